@@ -1,0 +1,37 @@
+"""Parse a text that must be exactly one JSON value."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+
+_END = "end of the enclosed document"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def parse_document(text: Column, schema: DataType, outline: DataType) -> Column:
+    """`text` as a value of `schema`, or null unless it is one complete value shaped like `outline`.
+
+    Plain `from_json` stops at the end of the first value, and takes an object for an array of
+    one. Inside an envelope it can do neither. It also cannot tell broken syntax from a field of
+    the wrong type, so a text that it finds fault with, and only such a text, is checked against
+    the `outline`, a looser schema that any acceptable document fits.
+    """
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+
+    def parsed(kind: DataType, faultless: bool = True) -> Column:
+        shape = StructType().add("values", ArrayType(kind)).add(_END, BooleanType())
+        result = F.from_json(envelope, shape.add("fault", StringType()), _STANDARD_JSON)
+
+        def sole_value(found: Column) -> Column:
+            whole = found[_END] & (F.size(found["values"]) == 1)
+            return F.when(whole & found["fault"].isNull() if faultless else whole, found["values"][0])
+
+        # The lambda names the result, which would otherwise be parsed once per mention.
+        return F.transform(F.array(result), sole_value)[0]
+
+    lenient = F.when(parsed(outline).isNotNull(), parsed(schema, faultless=False))
+    return F.when(F.is_valid_utf8(text), F.coalesce(parsed(schema), lenient))
