@@ -34,11 +34,14 @@ def elapsed_micros(stats: Column) -> Column:
 
 def response_count(stats: Column, status_class: int) -> Column:
     """Responses with an HTTP status in one class, such as 4 for 400 to 499; never null."""
-    pattern = rf"\A{_RESPONSE_KEY}{status_class}\d\d\z"
-    counters = F.map_values(F.map_filter(stats, lambda key, _: key.rlike(pattern)))
-    zero = F.lit(0).cast("bigint")
-    total = F.aggregate(counters, zero, lambda sum_, n: sum_ + F.coalesce(whole_number(n), zero))
-    return F.coalesce(total, zero)
+    prefix, zero = f"{_RESPONSE_KEY}{status_class}", F.lit(0).cast("bigint")
+
+    def add(total: Column, key: Column) -> Column:
+        # The prefix test spares most keys the pattern.
+        in_class = key.startswith(prefix) & key.rlike(rf"\A{prefix}\d\d\z")
+        return F.when(in_class, total + F.coalesce(whole_number(stats[key]), zero)).otherwise(total)
+
+    return F.coalesce(F.aggregate(F.map_keys(stats), zero, add), zero)
 
 
 def host_of(website: Column) -> Column:

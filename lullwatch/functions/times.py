@@ -27,10 +27,12 @@ def parse_utc(text: Column) -> Column:
     Spark's own cast is more lenient (it trims, and accepts a bare year) and drops the offset, so
     the shape is checked first and the offset applied by hand.
     """
-    has_offset = text.like("%:__%+__:__") | text.like("%:__%-__:__")
-    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    utc = F.when(has_offset, local - offset).otherwise(text.try_cast("timestamp_ntz"))
+    sign, size = F.substring(text, -6, 1), F.octet_length(text)
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    offset = F.expr("INTERVAL 1 MINUTE") * F.when(sign == "+", minutes).otherwise(-minutes)
+    with_offset = F.substring(text, 1, size - 6).try_cast("timestamp_ntz") - offset
+    without = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
+    utc = F.when(sign.isin("+", "-") & (size > len("YYYY-MM-DD")), with_offset).otherwise(without)
     return F.when(text.rlike(_ISO_TIME), utc)
 
 

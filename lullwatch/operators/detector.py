@@ -27,6 +27,7 @@ from lullwatch.functions.runs import (
 from lullwatch.functions.times import days, micros_between
 from lullwatch.operators.normalize import dated, with_territory
 from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
 
 
@@ -50,17 +51,14 @@ def summarize(runs: DataFrame, *also_by: str) -> DataFrame:
 
     `latest` and `last_productive` are `recency` values.
     """
-    return (
-        with_territory(runs)
-        .withColumn("_recency", recency())
-        .groupBy("territory_uid", *also_by)
-        .agg(
-            F.count("*").alias("run_count"),
-            F.count("id").alias("id_count"),
-            F.max("item_scraped_count").alias("best_count"),
-            F.max("_recency").alias("latest"),
-            F.max(F.when(is_productive(), F.col("_recency"))).alias("last_productive"),
-        )
+    return aggregate_records(
+        with_territory(runs).withColumn("_recency", recency()),
+        ["territory_uid", *also_by],
+        F.count("*").alias("run_count"),
+        F.count("id").alias("id_count"),
+        F.max("item_scraped_count").alias("best_count"),
+        F.max("_recency").alias("latest"),
+        F.max(F.when(is_productive(), F.col("_recency"))).alias("last_productive"),
     )
 
 
@@ -170,10 +168,6 @@ def find_candidates(
 
 def _first_run(runs: DataFrame, order: list[Column]) -> DataFrame:
     rest = [name for name in runs.columns if name != "territory_uid"]
-    return (
-        runs.select("territory_uid", F.struct(*order).alias("place"), F.struct(*rest).alias("run"))
-        .groupBy("territory_uid")
-        .agg(F.min_by("run", "place").alias("run"))
-        .select("territory_uid", "run.*")
-        .select(runs.columns)
-    )
+    placed = runs.select("territory_uid", F.struct(*order).alias("place"), F.struct(*rest).alias("run"))
+    first = aggregate_records(placed, ["territory_uid"], F.min_by("run", "place").alias("run"))
+    return first.select("territory_uid", "run.*").select(runs.columns)

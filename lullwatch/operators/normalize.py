@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import finish_reason, item_count
 from lullwatch.functions.times import parse_utc
+from lullwatch.scale.tuning import computed_once
 from lullwatch.schemas import RAW_RECORD, RUN_COLUMNS, require_schema
 
 
@@ -50,4 +51,4 @@ def with_territory(runs: DataFrame) -> DataFrame:
 
 def dated(runs: DataFrame) -> DataFrame:
     """The runs that have a place in a territory's history: a territory and a time."""
-    return with_territory(runs).where(F.col("updated_at").isNotNull())
+    return computed_once(with_territory(runs), "updated_at").where(F.col("updated_at").isNotNull())

@@ -13,6 +13,7 @@ from lullwatch.operators.quality import with_rejection_reasons
 from lullwatch.operators.replay import alerts_at_cutoffs
 from lullwatch.operators.stages import keep_territories
 from lullwatch.plans.loading import load_exports, load_territory_lists
+from lullwatch.scale.tuning import computed_once
 from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
@@ -63,7 +64,7 @@ def update_alert_sheet(sheet: Table, candidates: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame, output: str) -> tuple[Table, Table]:
     """Split raw records into the tables `accepted` and `quarantine`, the latter with `reasons`."""
-    checked = with_rejection_reasons(raw)
+    checked = computed_once(with_rejection_reasons(raw), "reasons")
     clean = F.col("reasons") == ""
     accepted, rejected = (Table(raw.sparkSession, child(output, n)) for n in ("accepted", "quarantine"))
     rejected.replace(checked.where(~clean))

@@ -65,7 +65,11 @@ def group_sum(value: Column) -> Measure:
     """The sum over the whole group, on each of its rows."""
     value = F.coalesce(value, F.lit(0))
     return Measure(
-        lambda w: F.sum(value).over(_whole(w)), lambda _: F.sum(value), F.sum, _add, True
+        lambda w: F.sum(value).over(_whole(w)),
+        lambda _: F.sum(value),
+        F.sum,
+        lambda own, carry: F.coalesce(carry, own),
+        whole_group=True,
     )
 
 
@@ -205,8 +209,8 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]
     step = max(1, round(hot_rows * fraction / _SLICES_PER_PARTITION))
     in_group = Window.partitionBy(*keys).orderBy(*columns)
     cuts = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
+        # Unlike `sample`, a filter reaches the scan, so only the drawn rows are ever parsed.
+        rows.where(F.rand(seed=0) < fraction)
         .select(
             F.struct(*columns).alias("position"),
             _group_hash(keys).alias("group_hash"),
@@ -218,7 +222,7 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]
         .limit(2 * MAX_SLICES)
     )
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return cuts.withColumn("position", F.to_json("position", exact_times)).collect()
+    return cuts.select("group_hash", F.to_json("position", exact_times).alias("position")).collect()
 
 
 def _count_at_most(sorted_values: Column, size: int, value: Column) -> Column:

@@ -11,8 +11,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """
     defaults = {
         "spark.ui.enabled": "false",
+        # Recording the Python line behind every expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Lets Spark clear the checkpoints of finished batches while a stream keeps running.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("lullwatch").config(map=defaults | (settings or {}))
     if master:

@@ -126,7 +126,9 @@ def _stacked(sheets: Sequence[Sheet], group: Column) -> tuple[DataFrame, dict[_S
         for place, (name, type_name) in enumerate(sheet.rows.dtypes, start=1):
             slot = _Slot(place, name, type_name, sheet.formulas.get(name, ""))
             slots.setdefault(slot, f"_slot_{len(slots)}" if name in slots.values() else name)
-            columns.append(F.col(f"`{name}`").alias(slots[slot]))
+            # A formula is written even without a result; the struct marks the rows that have it.
+            value = F.struct(F.col(f"`{name}`").alias("result")) if slot.formula else F.col(f"`{name}`")
+            columns.append(value.alias(slots[slot]))
         tables.append(sheet.rows.select(group.alias("_group"), F.lit(index).alias("_sheet"), *columns))
     return union_batches(*tables), slots
 
@@ -144,8 +146,9 @@ def _paginated(rows: DataFrame, order: Sequence[Column], max_rows: int) -> DataF
     )
 
 
-def _cell_xml(slot: _Slot, value: Column) -> Column:
+def _cell_xml(slot: _Slot, column: Column) -> Column:
     """One cell as XML; null for a blank one."""
+    value = column["result"] if slot.formula else column
     opening, closing, attributes = "<v>", "</v>", ""
     if slot.type_name == "timestamp_ntz":
         value, attributes = time_to_serial(value), ' s="1"'
@@ -161,7 +164,7 @@ def _cell_xml(slot: _Slot, value: Column) -> Column:
         start += f"<f>{escape(slot.formula.removeprefix('='))}</f>"
         content = F.coalesce(content, F.lit(""))
     numbered = F.replace(F.lit(start), F.lit("{row}"), F.col("_row").cast("string"))
-    return F.concat(numbered, content, F.lit("</c>"))
+    return F.when(column.isNotNull(), F.concat(numbered, content, F.lit("</c>")))
 
 
 def _xml_text(text: Column) -> Column:

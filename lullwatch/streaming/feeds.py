@@ -1,17 +1,17 @@
 """Streams of Parquet files, and the replay of a stored table as such a stream."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lullwatch.functions.times import epoch_micros, from_epoch_micros
+from lullwatch.functions.times import epoch_micros, from_epoch_micros, period_number
 from lullwatch.operators.normalize import union_batches
 from lullwatch.sources.folders import write_files
 from lullwatch.sources.scratch import scratch_folder
+from lullwatch.sources.storage import child, list_folder, move_files
 from lullwatch.streaming.ingest import ExportIngest
 from lullwatch.streaming.job import StreamJob
 
@@ -34,33 +34,38 @@ def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = 3) -> DataFrame
 
     The job is stopped after every batch and resumed from its checkpoint.
     """
+    wave_of = _waves([(feed.rows, feed.arrival) for feed in feeds], batches)
     folders = [scratch_folder(job.spark, "feed") for _ in feeds]
-    for wave in _waves([(feed.rows, feed.arrival) for feed in feeds], batches):
+    for feed, folder in zip(feeds, folders, strict=True):
+        in_waves = feed.rows.withColumn("wave", wave_of(feed.arrival))
+        in_waves.write.partitionBy("wave").parquet(child(folder, "held"))
+        if not any(name.startswith("wave=") for name, _ in list_folder(child(folder, "held"))):
+            # One empty file makes one batch, which is what creates the job's tables.
+            feed.rows.write.parquet(child(folder, "landed"))
+    for wave in range(batches):
         streams = []
-        for rows, folder, feed in zip(wave, folders, feeds, strict=True):
-            rows.write.mode("append").parquet(folder)
-            streams.append(read_feed(job.spark, folder, feed.schema))
+        for feed, folder in zip(feeds, folders, strict=True):
+            landing = child(folder, "landed")
+            move_files(child(folder, "held", f"wave={wave}"), landing, prefix=f"{wave}-")
+            streams.append(read_feed(job.spark, landing, feed.schema))
         job.start(*streams).awaitTermination()
     return job.result()
 
 
 def replay_exports(job: ExportIngest, files: DataFrame, batches: int = 3) -> DataFrame:
     """`replay` for an archive of export files, which are restored to the job's landing folder."""
-    for (wave,) in _waves([(files, "exported_at")], batches):
-        write_files(wave, job.landing)
+    wave_of = _waves([(files, "exported_at")], batches)
+    for wave in range(batches):
+        write_files(files.where(wave_of("exported_at") == wave), job.landing)
         job.start().awaitTermination()
     return job.result()
 
 
-def _waves(tables: Sequence[tuple[DataFrame, str]], count: int) -> list[list[DataFrame]]:
-    """Cut tables at the same moments into `count` equally long spans of their arrival column."""
+def _waves(tables: Sequence[tuple[DataFrame, str]], count: int) -> Callable[[str], Column]:
+    """Cut the time that the tables' arrival columns cover into `count` spans, numbered from 0."""
     arrivals = union_batches(*[rows.select(F.col(arrival).alias("at")) for rows, arrival in tables])
     first, last = arrivals.select(
         F.zeroifnull(epoch_micros(F.min("at"))), F.zeroifnull(epoch_micros(F.max("at")))
     ).first()
-    span = last + 1 - first
-    edges = [from_epoch_micros(F.lit(first + span * step // count)) for step in range(count + 1)]
-    return [
-        [rows.where((F.col(at) >= start) & (F.col(at) < end)) for rows, at in tables]
-        for start, end in pairwise(edges)
-    ]
+    length, origin = (last - first) // count + 1, from_epoch_micros(F.lit(first))
+    return lambda arrival: period_number(F.col(arrival), length, origin)

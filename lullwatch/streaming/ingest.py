@@ -7,9 +7,10 @@ from lullwatch.functions.times import monday_of
 from lullwatch.operators.normalize import normalize
 from lullwatch.plans.loading import Delivery
 from lullwatch.schemas import RUN_COLUMNS
-from lullwatch.sources.exports import EXPORT_SUFFIX, export_entries
+from lullwatch.sources.exports import EXPORT_SUFFIX, export_entries, loaded_runs
 from lullwatch.sources.folders import as_text, overlooked_files, stream_files
 from lullwatch.sources.storage import child
+from lullwatch.sources.tables import empty_frame
 from lullwatch.streaming.job import StreamJob
 
 
@@ -41,6 +42,8 @@ class ExportIngest(StreamJob):
         self.delivery.table.append(rows, batch)
 
     def result(self) -> DataFrame:
+        if not self.delivery.table.exists():
+            return loaded_runs(empty_frame(self.spark, self.transform().schema))
         return self.delivery.rows()
 
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lullwatch.sources.scratch import checkpoint
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
@@ -50,11 +51,6 @@ class StreamJob(ABC):
         return Table(self.spark, child(self.folder, name), partition_by)
 
     def _store_computed(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            # Spark commits a batch's state only if all of it is computed, even when the tables
-            # turn out to hold it already.
-            rows.count()
-            self.store(rows, batch)
-        finally:
-            rows.unpersist()
+        # The batch is computed once, and in full even if the tables turn out to hold it already:
+        # Spark commits a batch's state only then.
+        self.store(checkpoint(rows), batch)

@@ -5,6 +5,7 @@ import pytest
 
 from lullwatch.scale.timeline import HOT_GROUP_SETTING
 from lullwatch.session import build_session
+from tests import awkward
 from tests.support import settings
 
 
@@ -29,6 +30,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["ordinary", "awkward"])
+def data_dir(request, spark):
+    """A data folder. The awkward one is run as huge data would be: sliced, with no broadcasts."""
+    if request.param == "ordinary":
+        yield str(request.getfixturevalue("data_root") / "sf0.001")
+    else:
+        at_scale = {HOT_GROUP_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with settings(spark, at_scale):
+            yield str(request.getfixturevalue("awkward_dir"))
+
+
 @pytest.fixture
 def eager_slicing(spark):
     """Treat even tiny groups as hot, so that small inputs take the path meant for huge ones."""

@@ -1,10 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
+import io
 import math
+import zipfile
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
+from xml.dom import minidom
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lullwatch.functions.addresses import split_address
+from lullwatch.queries.catalog import sql_statements
+from lullwatch.sources import tables
 
 RUNS = (
     "updated_at timestamp_ntz, website string, territory_uid string, id bigint, "
@@ -39,6 +46,20 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(table: tables.Table):
+    """Make writes to one table stop at the last moment, when their files are already there."""
+    publish = tables.publish_file
+
+    def refuse(folder: str, name: str):
+        if folder == table.path:
+            raise OSError("stopped for the test")
+        return publish(folder, name)
+
+    with patch.object(tables, "publish_file", refuse):
+        yield
+
+
 def arrow_table(rows: Iterable[tuple], schema: str | StructType) -> pa.Table:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -71,6 +92,70 @@ def cell(address: str, content, cached=None, sheet: str = "data", file: str = "b
     return file, sheet, sheet == "data", address, *split_address(address), kind, *stored
 
 
+def workbook(sheets: dict[str, str], strings: str = "", active: int | None = None) -> bytes:
+    """An XLSX file from hand-written XML: the rows of each sheet, and the shared strings.
+
+    The sheets are stored in reverse, so that a reader has to follow the links to find them.
+    """
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+    def links(*targets: tuple[str, str]) -> str:
+        items = [
+            f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        ]
+        return f"<Relationships>{''.join(items)}</Relationships>"
+
+    parts = [f"worksheets/sheet{len(sheets) - index}.xml" for index in range(len(sheets))]
+    tabs = "".join(f'<sheet name="{title}" r:id="r{index}"/>' for index, title in enumerate(sheets))
+    view = "" if active is None else f'<bookViews><workbookView activeTab="{active}"/></bookViews>'
+    members = {
+        "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{view}<sheets>{tabs}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": links(
+            *[("worksheet", part) for part in parts], ("sharedStrings", "/xl/texts.xml")
+        ),
+        "xl/texts.xml": f"<sst {main}>{strings}</sst>",
+    }
+    for part, rows in zip(parts, sheets.values(), strict=True):
+        members[f"xl/{part}"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, xml in members.items():
+            archive.writestr(name, xml)
+    return content.getvalue()
+
+
+def workbook_grid(content: bytes) -> dict[str, dict[tuple[int, int], tuple]]:
+    """A second, simple XLSX reader: by sheet, row and column, the typed value and the formula."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(member: str, tag: str) -> list:
+        present = member in archive.namelist()
+        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if present else []
+
+    def text(node, tag: str) -> str:
+        return "".join(part.data for found in node.getElementsByTagName(tag) for part in found.childNodes)
+
+    strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
+    readers = {"": float, "b": lambda stored: stored == "1", "s": lambda stored: strings[int(stored)]}
+    members = {
+        link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
+    book = {}
+    for sheet in elements("xl/workbook.xml", "sheet"):
+        grid = book[sheet.getAttribute("name")] = {}
+        for node in elements(members[sheet.getAttribute("r:id")], "c"):
+            kind, stored, formula = node.getAttribute("t"), text(node, "v"), text(node, "f")
+            value = readers.get(kind, str)(stored) if stored else None
+            value = text(node, "t") if kind == "inlineStr" else value
+            if formula or value is not None:
+                grid[split_address(node.getAttribute("r"))] = value, f"={formula}" if formula else None
+    return book
+
+
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table of a data folder."""
     connection = duckdb.connect()
@@ -79,6 +164,33 @@ def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: Path, name: str) -> list[dict]:
+    """What DuckDB gives for a query's SQL statement."""
+    return duck(data_dir).sql(sql_statements()[name]).to_arrow_table().to_pylist()
+
+
+def listed_territories(data_dir: Path) -> list[tuple]:
+    """The path, code and name of each line of the territory lists, by the csv module."""
+    rows = []
+    for path, text in duck(data_dir).sql("SELECT file_path, file_text FROM territory_files").fetchall():
+        lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter="\t") if line]
+        if lines and {"code commune", "nom commune"} <= set(lines[0]):
+            records = [dict(zip(lines[0], line, strict=False)) for line in lines[1:]]
+            rows += [(path, r.get("code commune") or None, r.get("nom commune") or None) for r in records]
+    return rows
+
+
+def groups_of(edges: Iterable[tuple]) -> list[set]:
+    """The connected groups of a small graph, by merging sets."""
+    group_of = {}
+    for a, b in edges:
+        large, small = sorted((group_of.setdefault(n, {n}) for n in (a, b)), key=len, reverse=True)
+        if large is not small:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
