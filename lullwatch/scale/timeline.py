@@ -50,12 +50,6 @@ def running_sum(value: Column) -> Measure:
     return Measure(lambda w: F.sum(value).over(_so_far(w)), lambda _: F.sum(value), F.sum, _add)
 
 
-def running_count(condition: Column) -> Measure:
-    """How many rows meet `condition` so far, counting all that tie with this one."""
-    count = F.count_if(condition)
-    return Measure(count.over, lambda _: count, F.sum, _add)
-
-
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a bigint."""
     return running_sum(F.lit(1))
@@ -164,10 +158,11 @@ class Timeline:
 
         With `only`, just the stretches that meet it take a new number; the others keep the last.
         """
-        starts = ~F.col("_label_before").eqNullSafe(label)
-        numbered = self.with_measures(_label_before=previous(label)).with_measures(
-            **{name: running_count(starts if only is None else starts & only)}
-        )
+        changed = ~F.col("_label_before").eqNullSafe(label)
+        starts = F.count_if(changed if only is None else changed & only)
+        # The default frame takes in tied rows, so it does not matter which of them saw the change.
+        number = Measure(starts.over, lambda _: starts, F.sum, _add)
+        numbered = self.with_measures(_label_before=previous(label)).with_measures(**{name: number})
         return replace(numbered, _rows=numbered._rows.drop("_label_before"))
 
     @property

@@ -48,13 +48,22 @@ def test_sliced_measures_equal_plain_windows(spark, eager_slicing, shape, keys):
         "whole": (timeline.group_sum(value), F.sum(F.zeroifnull(value)).over(Window.partitionBy(*keys))),
         "high": (timeline.running_max(value), F.max(value).over(so_far)),
         "low": (timeline.running_min(value), F.min(value).over(so_far)),
-        "gains": (timeline.running_count(value > 0), F.count_if(value > 0).over(in_order)),
         "before": (timeline.previous(value), F.lag(value).over(in_order)),
     }
     sliced = Timeline.of(rows, keys, ["at"]).with_measures(**{n: p[0] for n, p in pairs.items()})
     assert_same_rows(sliced.rows, rows.withColumns({name: p[1] for name, p in pairs.items()}))
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_stretches_run_on_across_slices(spark, eager_slicing, shape):
+    rows, label = shaped(spark, shape), F.zeroifnull("value") > 0
+    in_order = Window.partitionBy("key").orderBy("at")
+    expected = rows.withColumn("stretch", ~F.lag(label).over(in_order).eqNullSafe(label))
+    expected = expected.withColumn("stretch", F.count_if("stretch").over(in_order))
+    numbered = Timeline.of(rows, ["key"], ["at"]).with_stretch_number("stretch", label)
+    assert_same_rows(numbered.rows, expected)
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_no_task_gets_a_whole_hot_group(spark, eager_slicing, shape):
     with settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "32"}):
