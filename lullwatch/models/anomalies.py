@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import elapsed_micros, response_count, whole_number
 from lullwatch.functions.times import SECOND
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 from lullwatch.sources.scratch import materialize
 
 # A territory's spread is blended with this many runs' worth of the fleet's usual spread, so that
@@ -31,9 +31,8 @@ def score_runs(runs: DataFrame, unusual_above: float = 4.0) -> DataFrame:
     }
     identity = ["id", "territory_uid", "updated_at", "item_scraped_count"]
     observed = materialize(runs.withColumns(signals).select(*identity, *signals), "run-signals")
-    habits = observed.groupBy("territory_uid").agg(
-        *[_habit(name).alias(f"{name}_habit") for name in signals]
-    )
+    per_signal = [_habit(name).alias(f"{name}_habit") for name in signals]
+    habits = materialize(observed.groupBy("territory_uid").agg(*per_signal), "habits")
     fleet = habits.select([_fleet_habit(F.col(f"{name}_habit")) for name in signals]).first()
     deviations = {
         f"{name}_z": _deviation(F.col(name), F.col(f"{name}_habit"), usual)
@@ -44,7 +43,7 @@ def score_runs(runs: DataFrame, unusual_above: float = 4.0) -> DataFrame:
         *[F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in signals]
     )
     return (
-        join_skewed(observed, habits, "territory_uid", "left")
+        join_lookup(observed, habits, "territory_uid", "left")
         .withColumns(deviations)
         .select(
             *identity,

@@ -22,7 +22,7 @@ from lullwatch.functions.cells import (
 )
 from lullwatch.functions.runs import whole_number
 from lullwatch.operators.detector import DEFAULTS
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.schemas import RUN_COLUMNS
 
 _SHEET = ["file_path", "sheet"]
@@ -134,7 +134,7 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
     )
     problem = F.when(formula.isNull(), "overwritten").otherwise("different")
     return (
-        join_skewed(data_rows, patchy, _SHEET)
+        join_lookup(data_rows, patchy, _SHEET, sample_from=cells)
         .join(data.withColumn("problem", problem), [*_SHEET, "column", "row"], "left")
         .where(~pattern.eqNullSafe(F.col("usual")))
         .select(*_SHEET, F.concat("column", row).alias("address"), "problem", formula)
@@ -191,7 +191,7 @@ def sheet_records(cells: DataFrame, sheet: str, headings: Sequence[str]) -> Data
         for name in headings
     ]
     return (
-        join_skewed(values.where(F.col("row_num") > 1), columns, ["file_path", "col_num"], "left")
+        join_lookup(values.where(F.col("row_num") > 1), columns, ["file_path", "col_num"], "left")
         .groupBy("file_path", "row_num")
         .agg(*fields)
     )

@@ -26,7 +26,7 @@ from lullwatch.functions.runs import (
 )
 from lullwatch.functions.times import days, micros_between
 from lullwatch.operators.normalize import dated, with_territory
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
 
@@ -94,9 +94,11 @@ def lasted(since: Column, until: Column, silent_days: float) -> Column:
 
 
 def silent_runs(runs: DataFrame, summary: DataFrame, *also_by: str) -> DataFrame:
-    """The dated empty runs that no productive run follows, each beside its summary row."""
+    """The dated empty runs that no productive run follows, with their territory's `latest`."""
     empty = dated(runs.where(is_empty()))
-    return join_skewed(empty, summary, ["territory_uid", *also_by]).where(
+    keys = ["territory_uid", *also_by]
+    ends = summary.select(*keys, "latest", "last_productive")
+    return join_lookup(empty, ends, keys, sample_from=runs).where(
         F.col("last_productive").isNull() | (recency() > F.col("last_productive"))
     )
 

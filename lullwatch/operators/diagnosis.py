@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import is_empty, is_productive, newest_first, response_count
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 
 
 def diagnose(runs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def diagnose(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     silent = is_empty() & (F.col("updated_at") >= F.col("silent_since"))
     fruitful = is_productive() & F.col("updated_at").isNotNull()
     errors = {"client_errors": 4, "server_errors": 5}
-    evidence = join_skewed(runs, stopped, "territory_uid").select(
+    evidence = join_lookup(runs, stopped, "territory_uid").select(
         *alert,
         silent.alias("silent"),
         F.when(silent, F.col("finish_reason")).alias("reason"),

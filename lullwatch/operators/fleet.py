@@ -9,8 +9,9 @@ from lullwatch.functions.runs import elapsed_micros, host_of, is_empty
 from lullwatch.functions.times import plus_micros
 from lullwatch.operators.normalize import dated
 from lullwatch.scale.components import connected_components
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.scale.timeline import Timeline, running_sum
+from lullwatch.scale.tuning import computed_once
 from lullwatch.sources.scratch import materialize
 
 
@@ -63,32 +64,27 @@ def shared_host_groups(runs: DataFrame, candidates: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.count("stopped").alias("stopped_count"),
     )
-    return join_skewed(members, groups, "group").drop("group", "stopped")
+    return join_lookup(members, groups, "group").drop("group", "stopped")
 
 
 def peak_concurrent_runs(runs: DataFrame) -> DataFrame:
     """Per day: the runs started, and the most that were under way at once. Needs `stats`.
 
-    A sweep over time adds each run at its start and takes it off at its end.
+    A sweep over time adds each run at its start and takes it off at its end. At any one
+    instant the ends go first.
     """
     end, elapsed = F.col("updated_at"), F.col("elapsed")
-    spans = (
-        runs.select("id", "territory_uid", end, elapsed_micros(F.col("stats")).alias("elapsed"))
-        .where(end.isNotNull() & (elapsed > 0))
-        .distinct()
-    )
-    steps = (
-        spans.select(F.posexplode(F.array(end, plus_micros(end, -elapsed))).alias("starts", "at"))
-        .groupBy("at")
-        .agg(F.sum("starts").alias("started"), F.sum(2 * F.col("starts") - 1).alias("change"))
-    )
+    spans = runs.select("id", "territory_uid", end, elapsed_micros(F.col("stats")).alias("elapsed"))
+    spans = computed_once(spans, "updated_at", "elapsed")
+    spans = spans.where(end.isNotNull() & (elapsed > 0)).distinct()
+    steps = spans.select(F.posexplode(F.array(end, plus_micros(end, -elapsed))).alias("starts", "at"))
     return (
-        Timeline.of(steps, [], ["at"], sample_from=runs.select(end.alias("at")))
-        .with_measures(under_way=running_sum(F.col("change")))
-        .rows.where(F.col("started") > 0)
+        Timeline.of(steps, [], ["at", "starts"], runs.select(end.alias("at"), F.lit(0).alias("starts")))
+        .with_measures(under_way=running_sum(2 * F.col("starts") - 1))
+        .rows.where(F.col("starts") == 1)
         .groupBy(F.col("at").cast("date").alias("run_day"))
         .agg(
-            F.sum("started").alias("started_count"),
+            F.count("*").alias("started_count"),
             F.max("under_way").alias("peak_count"),
             F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"),
         )

@@ -19,7 +19,7 @@ from lullwatch.functions.times import (
 )
 from lullwatch.operators.detector import DEFAULTS, lasted
 from lullwatch.operators.normalize import dated
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.scale.ranking import exact_medians
 from lullwatch.scale.timeline import Timeline, previous, running_sum
 from lullwatch.sources.scratch import materialize
@@ -86,7 +86,7 @@ def overdue_territories(
         .where(F.col("idle") >= days(idle_days)),
         "idle",
     )
-    idle_times = join_skewed(times, idle.select("territory_uid"), _TERRITORY, "left_semi")
+    idle_times = join_lookup(times, idle.select(_TERRITORY), _TERRITORY, "left_semi", runs)
     gaps = (
         Timeline.of(idle_times, _TERRITORY, [time])
         .with_measures(before=previous(time))
@@ -116,7 +116,8 @@ def yield_drops(
     """Scrapers whose recent productive runs return only a small share of what they used to."""
     latest = runs.groupBy("territory_uid").agg(F.max("updated_at").alias("last_run_at"))
     age = micros_between(F.col("updated_at"), F.col("last_run_at"))
-    productive = join_skewed(dated(runs.where(is_productive())), latest, _TERRITORY).withColumn(
+    productive = dated(runs.where(is_productive()))
+    productive = join_lookup(productive, latest, _TERRITORY, sample_from=runs).withColumn(
         "side", F.when(age < days(recent_days), "recent").otherwise("earlier")
     )
     sides = (
@@ -146,18 +147,19 @@ def trailing_totals(runs: DataFrame, period_days: float = DEFAULTS.silent_days)
         "empty_count": is_empty().cast("int"),
         "item_total": F.col("item_scraped_count"),
     }
+    expiry = plus_micros(time, days(period_days))
     steps = (
         dated(runs)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("updated_at", F.when(sign > 0, time).otherwise(plus_micros(time, days(period_days))))
-        .groupBy("territory_uid", "updated_at")
-        .agg(F.max(sign).alias("sign"), *[F.sum(sign * a).alias(n) for n, a in amounts.items()])
+        .select("territory_uid", time, "item_scraped_count", F.explode(F.lit([1, -1])).alias("sign"))
+        .withColumn("updated_at", F.when(sign > 0, time).otherwise(expiry))
     )
+    # At one instant the old runs leave before the new ones enter, so the last total is the greatest.
     return (
-        Timeline.of(steps, _TERRITORY, [time], sample_from=runs)
-        .with_measures(**{name: running_sum(F.col(name)) for name in amounts})
+        Timeline.of(steps, _TERRITORY, [time, sign], runs.withColumn("sign", F.lit(1)))
+        .with_measures(**{name: running_sum(sign * amount) for name, amount in amounts.items()})
         .rows.where(sign > 0)
-        .drop("sign")
+        .groupBy("territory_uid", "updated_at")
+        .agg(*[F.max(name).alias(name) for name in amounts])
     )
 
 

@@ -7,7 +7,7 @@ from lullwatch.functions.runs import item_count
 from lullwatch.functions.territories import code_of
 from lullwatch.functions.times import HOUR, micros_between, monday_of, parse_utc
 from lullwatch.operators.normalize import dated, with_territory
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.scale.timeline import Timeline, running_max
 from lullwatch.schemas import RAW_RECORD, require_schema
 from lullwatch.sources.scratch import materialize
@@ -50,7 +50,7 @@ def audit_exports(entries: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        join_skewed(entries, redelivered, "id", "left")
+        join_lookup(entries, redelivered, "id", "left")
         .groupBy("file_path", "verdict")
         .agg(
             F.count_if(is_run).alias("record_count"),

@@ -4,6 +4,7 @@ Runs are first aggregated to one row per territory and period. The windows here
 most one row per cutoff or day asked for, however many runs a territory has.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from lullwatch.functions.territories import department_group_of
 from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.normalize import dated
+from lullwatch.scale.tuning import aggregate_records, integer_array
 from lullwatch.sources.scratch import materialize
 
 
@@ -31,11 +33,10 @@ def alerts_at_cutoffs(
     cutoffs = sorted(set(cutoffs))
     calendar = F.lit(cutoffs)
     run_day = F.col("updated_at").cast("date")
-    in_periods = (
-        dated(runs)
-        .where(run_day < cutoffs[-1])
-        .withColumn("period", F.size(F.filter(calendar, lambda cutoff: cutoff <= run_day)))
-    )
+    offsets = [(cutoff - cutoffs[0]).days for cutoff in cutoffs]
+    by_offset = integer_array(bisect_right(offsets, offset) for offset in range(offsets[-1]))
+    period = F.zeroifnull(F.get(by_offset, F.datediff(run_day, F.lit(cutoffs[0])))).cast("int")
+    in_periods = dated(runs).where(run_day < cutoffs[-1]).withColumn("period", period)
     periods = materialize(detector.summarize(in_periods, "period"), "period-summary")
     may_end_silent = periods.where(F.zeroifnull(count_of("latest")) == 0)
     silence_starts = (
@@ -87,14 +88,12 @@ def daily_stopped_counts(runs: DataFrame, first_day: date, last_day: date) -> Da
     if first_day > last_day:
         raise ValueError(f"{first_day} lies after {last_day}")
     day = F.col("updated_at").cast("date")
-    states = (
-        dated(runs)
-        .where(day <= last_day)
-        .select("territory_uid", F.greatest(day, F.lit(first_day)).alias("run_day"), recency().alias("run"))
-        .groupBy("territory_uid", "run_day")
-        .agg(F.max("run").alias("latest"))
-        .withColumn("stopped", count_of("latest").eqNullSafe(0).cast("int"))
-    )
+    run_day = F.greatest(day, F.lit(first_day))
+    states = aggregate_records(
+        dated(runs).where(day <= last_day).withColumn("run_day", run_day),
+        ["territory_uid", "run_day"],
+        F.max(recency()).alias("latest"),
+    ).withColumn("stopped", count_of("latest").eqNullSafe(0).cast("int"))
     day_before = Window.partitionBy("territory_uid").orderBy("run_day")
     changes = (
         states.withColumn("before", F.lag("stopped").over(day_before))

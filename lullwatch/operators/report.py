@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.territories import code_of, department_code_of, kind_of
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 
 # The headings of the published report; other columns keep their names.
 REPORT_LABELS = {
@@ -27,7 +27,7 @@ def with_territory_name(rows: DataFrame, territories: DataFrame) -> DataFrame:
     Unlisted territories vanish; `quality.territory_coverage` says which those are.
     """
     coded = rows.withColumn("code_commune", code_of(F.col("territory_uid")))
-    return join_skewed(coded, territories.select("code_commune", "nom_commune"), "code_commune")
+    return join_lookup(coded, territories.select("code_commune", "nom_commune"), "code_commune")
 
 
 def with_department_name(
@@ -35,7 +35,7 @@ def with_department_name(
 ) -> DataFrame:
     """Add `department_name`, null if unknown. By default the code comes from the uid."""
     code = department_code_of(F.col("territory_uid")) if code is None else code
-    named = join_skewed(rows.withColumn("department_code", code), departments, "department_code", "left")
+    named = join_lookup(rows.withColumn("department_code", code), departments, "department_code", "left")
     return named.drop("department_code")
 
 

@@ -15,7 +15,7 @@ from lullwatch.functions.times import DAY, days
 from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.normalize import with_territory
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 from lullwatch.scale.ranking import sort_with_position
 from lullwatch.scale.timeline import Timeline, running_sum
 from lullwatch.sources.scratch import materialize
@@ -76,7 +76,7 @@ class Stages:
         """The runs of territories with enough history to judge."""
         too_short = self.summary.where(F.col("id_count") < self.thresholds.min_runs)
         runs = with_territory(self.runs)
-        return join_skewed(runs, too_short.select("territory_uid"), "territory_uid", "left_anti")
+        return join_lookup(runs, too_short.select("territory_uid"), "territory_uid", "left_anti")
 
     def pairs(self) -> DataFrame:
         """Each of those runs beside the time and count of its territory's latest run."""
@@ -123,7 +123,7 @@ class Stages:
 
     def _pairs_where(self, condition: Callable[[Thresholds], Column]) -> DataFrame:
         latest = self.summary.where(condition(self.thresholds)).select("territory_uid", "latest")
-        return detector.with_last_run(join_skewed(self.runs, latest, "territory_uid"))
+        return detector.with_last_run(join_lookup(self.runs, latest, "territory_uid"))
 
 
 def with_running_total(runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
@@ -140,7 +140,8 @@ def with_running_total(runs: DataFrame, sample_from: DataFrame | None = None) ->
 
 def keep_territories(rows: DataFrame, territories: DataFrame) -> DataFrame:
     """The rows whose territory occurs in `territories`, each as often as before."""
-    return join_skewed(rows, territories.select("territory_uid"), "territory_uid", "left_semi")
+    uids = territories.select("territory_uid").distinct()
+    return join_lookup(rows, uids, "territory_uid", "left_semi")
 
 
 def keep_silent_streak(totals: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ from lullwatch.operators.cells import CellRequest
 from lullwatch.plans import stage_tables
 from lullwatch.plans.loading import load_workbooks
 from lullwatch.queries.dataset import Dataset
+from lullwatch.sources.folders import read_files
 from lullwatch.sources.workbook_input import workbook_entries
 
 _SPOT_CHECKS = (
@@ -32,8 +33,8 @@ def read_workbook_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the archived workbooks in place; an unreadable one shows as a 'malformed' row."""
-    return workbook_entries(Dataset(spark, data_dir).table("workbook_files"))
+    """Decode a folder of workbooks without storing it; an unreadable file is a 'malformed' row."""
+    return workbook_entries(read_files(spark, Dataset(spark, data_dir).restored("workbook_files")))
 
 
 def resolve_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:

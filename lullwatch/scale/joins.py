@@ -1,17 +1,49 @@
 """Joins from a large, skewed table to a table with few rows per key."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.scale.hot_keys import find_cuts, is_hot
+from lullwatch.sources.scratch import materialize
+
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join a very large table to a lookup, as an inner, left, semi or anti join.
+
+    1. A lookup under the session's broadcast limit is broadcast, and `rows` is not shuffled.
+    2. One that merely looks larger, as aggregates do, is stored first to learn its true size.
+    3. Beyond the limit both sides are shuffled, and the hot keys of `rows` (or of the cheaper
+       `sample_from`) are salted. The salt comes from the input partition, so it is the same when
+       a task is retried and it also separates copies of one row.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if not _fits_broadcast(lookup):
+        lookup = materialize(lookup, "lookup")
+        source = rows if sample_from is None else sample_from
+        if not _fits_broadcast(lookup) and (cuts := find_cuts(source, keys)):
+            salts = F.when(is_hot(cuts, keys), max(Counter(cuts).values()) + 1).otherwise(1)
+            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append(_SALT)
+    return join_skewed(rows, lookup, keys, how).drop(_SALT)
 
 
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution is free to split a hot key of `rows`.
+    """A lazy equi-join in which adaptive execution is free to split a hot key of `rows`.
 
     There is no broadcast hint: Spark broadcasts `lookup` only if it finds it small. Beyond that
     it can cut an oversized join partition into pieces, but only if both sides come straight from
@@ -27,3 +59,9 @@ def join_skewed(
     )
     added = [name for name in joined.columns if name not in (*rows.columns, _KEY_HASH)]
     return joined.select(*rows.columns, *added)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's own test for a broadcast join: its size estimate against the session's limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

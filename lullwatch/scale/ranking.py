@@ -1,12 +1,12 @@
 """Exact positions and medians without sending a table or a group to one task."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.scale.timeline import Timeline, group_sum, running_sum
+from lullwatch.scale.tuning import integer_array
 from lullwatch.sources.scratch import checkpoint, materialize
 
 
@@ -32,7 +32,7 @@ def sort_with_position(rows: DataFrame, order: Sequence[Column], name: str) -> D
     for number, size, first_place in sorted(ranges):
         shifts[number] = next_position - first_place
         next_position += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    shift = integer_array(shifts)[F.col("_range")]
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 

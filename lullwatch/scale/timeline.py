@@ -5,10 +5,11 @@ group that is larger than an average shuffle partition is cut into slices of con
 points taken from a sample. Each slice is an ordinary window partition. What a slice needs from
 the rest of its group, its *carry*, comes from one aggregated row per slice.
 
-The sample only decides how evenly the work is spread. The results are exact for any cut points,
-and groups of ordinary size cost one shuffle, as a plain window does.
+The results are exact for any cut points. Without a hot group this is a plain window; with one,
+the rows are stored once with their slice, and then shuffled once.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,20 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from lullwatch.scale.hot_keys import Cut, find_cuts, is_hot
+from lullwatch.scale.tuning import integer_array
 from lullwatch.sources.scratch import materialize
 
-# Session setting: groups with fewer rows than this are never worth slicing.
-HOT_GROUP_SETTING = "spark.lullwatch.minHotGroupRows"
-_MIN_HOT_GROUP_ROWS = 20_000
-
-# There are at most about this many slices, whatever the data. That bounds the sample, the
-# collected cut points and the broadcast carries.
-MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
-
 _SLICE = "_slice"
-_LOT = "_lot"
 
 
 @dataclass(frozen=True)
@@ -96,7 +88,7 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_hot: Column | None
+    _is_sliced: bool
 
     @classmethod
     def of(
@@ -119,29 +111,17 @@ class Timeline:
         }
         rows = rows.withColumns(sort_keys)
         source = rows if sample_from is None else sample_from.withColumns(sort_keys)
-        columns = (*keys, *sort_keys)
-        cuts = _cut_points(source, keys, columns)
-        if not cuts:
-            return cls(rows, keys, tuple(sort_keys), None)
-        if len(set(cuts)) < len(cuts):
-            # Copies of one row fill whole slices. Lots tell them apart, once they are stored.
-            rows = source = materialize(rows.withColumn(_LOT, F.rand()), "lots")
-            columns = (*columns, _LOT)
-            cuts = _cut_points(source, keys, columns)
-        is_hot = _group_hash(keys).isin({cut.group_hash for cut in cuts})
-        positions = F.from_json(
-            F.lit(f"[{','.join(cut.position for cut in cuts)}]"),
-            ArrayType(rows.select(*columns).schema),
-        )
-        slice_no = _count_at_most(positions, len(cuts), F.struct(*columns))
-        return cls(rows.withColumn(_SLICE, F.when(is_hot, slice_no)), keys, tuple(sort_keys), is_hot)
+        cuts = find_cuts(source, keys, list(sort_keys))
+        if cuts:
+            rows = materialize(_with_slice(rows, keys, list(sort_keys), cuts), "slices")
+        return cls(rows, keys, tuple(sort_keys), bool(cuts))
 
     def with_measures(self, **measures: Measure) -> "Timeline":
         """Add a column per measure. Calls can be chained without shuffling the rows again."""
-        groups = self._keys if self._is_hot is None else (*self._keys, _SLICE)
+        groups = (*self._keys, _SLICE) if self._is_sliced else self._keys
         window = Window.partitionBy(*groups).orderBy(*self._order)
         rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
-        if self._is_hot is not None:
+        if self._is_sliced:
             carries = F.broadcast(self._carries(measures))
             rows = (
                 rows.join(carries, F.struct(*groups) == F.col("_carried_to"), "left")
@@ -168,14 +148,14 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The input columns and the measures."""
-        return self._rows.drop(_SLICE, _LOT, *self._order)
+        return self._rows.drop(_SLICE, *self._order)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot group, so at most two per cut point."""
+        """One row per slice of a hot group, so a few times `hot_keys.MAX_CUTS` at most."""
         position = F.struct(*self._order)
         slices = (
-            self._rows.where(self._is_hot)
-            .groupBy(*self._keys, _SLICE)
+            self._rows.where(F.col(_SLICE).isNotNull())
+            .groupBy(_SLICE, *self._keys)
             .agg(*[m.summarize(position).alias(name) for name, m in measures.items()])
         )
         window = Window.partitionBy(*self._keys).orderBy(_SLICE)
@@ -189,50 +169,26 @@ class Timeline:
         )
 
 
-def _cut_points(rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> list:
-    """Evenly spaced positions inside the hot groups, in order, each as JSON text."""
-    settings = rows.sparkSession.conf
-    partitions = min(
-        int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_PARTITION
-    )
-    total = rows.count()
-    smallest_hot = int(settings.get(HOT_GROUP_SETTING, str(_MIN_HOT_GROUP_ROWS)))
-    if total <= smallest_hot:
-        return []
-    hot_rows = max(smallest_hot, total / partitions)
-    fraction = min(1.0, _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE / hot_rows)
-    step = max(1, round(hot_rows * fraction / _SLICES_PER_PARTITION))
-    in_group = Window.partitionBy(*keys).orderBy(*columns)
-    cuts = (
-        # Unlike `sample`, a filter reaches the scan, so only the drawn rows are ever parsed.
-        rows.where(F.rand(seed=0) < fraction)
-        .select(
-            F.struct(*columns).alias("position"),
-            _group_hash(keys).alias("group_hash"),
-            F.row_number().over(in_group).alias("place"),
-            F.count("*").over(_whole(in_group)).alias("sampled"),
-        )
-        .where((F.col("sampled") > hot_rows * fraction) & (F.col("place") % step == 0))
-        .orderBy("position")
-        .limit(2 * MAX_SLICES)
-    )
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return cuts.select("group_hash", F.to_json("position", exact_times).alias("position")).collect()
-
-
-def _count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search: how many of `sorted_values` are at most `value`."""
-    steps = F.lit([1 << power for power in reversed(range(size.bit_length() or 1))])
-
-    def advance(found: Column, step: Column) -> Column:
-        fits = F.try_element_at(sorted_values, found + step) <= value
-        return F.when(fits, found + step).otherwise(found)
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: list[str], cuts: list[Cut]) -> DataFrame:
+    """Give each row of a hot group the number of cuts before it, by binary search.
 
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _group_hash(keys: tuple[str, ...]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+    A row that lies exactly on some cuts may take any of the slices around them, and draws one.
+    That is what spreads a large number of copies of one row.
+    """
+    text = f"[{','.join(cut.position for cut in cuts)}]"
+    positions = F.from_json(F.lit(text), ArrayType(rows.select(*keys, *order).schema))
+    repeats = Counter(cuts)
+    position, found = F.col("_position"), F.col(_SLICE)
+    rows = rows.withColumns(
+        {"_position": F.struct(*keys, *order), _SLICE: F.when(is_hot(cuts, keys), 0)}
+    )
+    for power in reversed(range(len(cuts).bit_length())):
+        ahead = found + (1 << power)
+        passed = F.get(positions, ahead - 1) < position
+        rows = rows.withColumn(_SLICE, F.when(passed, ahead).otherwise(found))
+    drawn = F.rand() * (F.get(integer_array(repeats[cut] for cut in cuts), found) + 1)
+    on_cut = F.get(positions, found) == position
+    return rows.withColumn(_SLICE, found + F.when(on_cut, drawn.cast("int")).otherwise(0)).drop(position)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

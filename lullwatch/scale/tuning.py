@@ -1,16 +1,21 @@
-"""Two ways around plans that Spark would otherwise make needlessly slow. Neither changes a result."""
+"""Ways around plans that Spark would otherwise make needlessly slow. None changes a result."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, column: str) -> DataFrame:
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later conditions on a costly derived column from each deriving it again.
 
     Spark pushes a condition below the projection that defines its column by copying the whole
     expression into it. It does not push one through a generator, even of a single row.
     """
-    return rows.withColumn(column, F.explode_outer(F.array(column)))
+    for column in columns:
+        rows = rows.withColumn(column, F.explode_outer(F.array(column)))
+    return rows
 
 
 def aggregate_records(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -20,3 +25,8 @@ def aggregate_records(rows: DataFrame, keys: list[str], *aggregates: Column) ->
     Uids and paths share long prefixes, so their hash goes in front.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_prefix"), *keys).agg(*aggregates).drop("_prefix")
+
+
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array of any length. `lit` would make one call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

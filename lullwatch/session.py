@@ -22,3 +22,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling of `spark` with some SQL settings changed; `spark` itself stays as it is."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lullwatch.session import session_with
 from lullwatch.sources import storage
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,6 +40,9 @@ def stream_files(
     spark: SparkSession, folder: str, suffix: str = "", recursive: bool = True, **options: str
 ) -> DataFrame:
     """Like `read_files` for files as they land, but without the `overlooked_files`."""
+    # By default Spark starts one task per new file, just to ask for its size.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    spark = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
     return _scan(spark.readStream.options(**options), folder, suffix, recursive)
 
 

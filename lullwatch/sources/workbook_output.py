@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.addresses import MAX_ROWS, column_letters
 from lullwatch.functions.cells import time_to_serial
 from lullwatch.operators.normalize import union_batches
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup
 from lullwatch.scale.ranking import sort_with_position
 from lullwatch.sources import storage
 from lullwatch.sources.scratch import materialize
@@ -141,7 +141,7 @@ def _paginated(rows: DataFrame, order: Sequence[Column], max_rows: int) -> DataF
         F.min("_position").alias("_first"), (F.count("*") > _LARGE_SHEET_ROWS).alias("_is_large")
     )
     index = F.col("_position") - F.col("_first")
-    return join_skewed(placed, extents, sheet).withColumns(
+    return join_lookup(placed, extents, sheet).withColumns(
         {"_part": F.call_function("div", index, F.lit(max_rows)), "_row": index % max_rows + 2}
     )
 

@@ -67,9 +67,8 @@ class DistinctCollects(StreamJob):
         weeks = [row.week for row in rows.select("week").distinct().collect()]
         run = F.struct(*RUN_COLUMNS)
         known = self.collects.read(weeks, like=rows).select(run.alias("known"))
-        arrived = rows.groupBy("week", run.alias("run")).count()
-        new = arrived.join(known, F.col("run") == F.col("known"), "left").where(F.isnull("known"))
-        self.collects.append(new.select("run.*", "week").hint("rebalance", "week"), batch)
+        new = rows.distinct().join(known, run == F.col("known"), "left_anti")
+        self.collects.append(new.hint("rebalance", "week"), batch)
 
     def result(self) -> DataFrame:
         return self.collects.read().drop("week")

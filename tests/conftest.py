@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lullwatch.scale.timeline import HOT_GROUP_SETTING
+from lullwatch.scale.hot_keys import HOT_GROUP_SETTING
 from lullwatch.session import build_session
 from tests import awkward
 from tests.support import settings

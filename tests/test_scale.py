@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lullwatch.queries import detection
 from lullwatch.scale import timeline
 from lullwatch.scale.components import connected_components
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.scale.ranking import exact_medians, sort_with_position
 from lullwatch.scale.timeline import Timeline
 from tests.support import assert_same_rows, frame, groups_of, settings
@@ -104,6 +104,26 @@ def test_a_join_to_an_aggregate_is_split_on_its_hot_key(spark, capsys):
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, eager_slicing, how):
+    rows = spark.range(9000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 499) AS key")
+    lookup = spark.range(600).selectExpr("id % 400 AS key", "id AS name")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, UNMERGED | no_broadcast):
+        joined = join_lookup(rows, lookup, "key", how)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) < 9000 / 6
+
+
+def test_a_lookup_that_only_looks_large_is_broadcast(spark, capsys):
+    rows = spark.range(90_000).selectExpr("id % 7 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = plan_of(join_lookup(rows, rows.groupBy("key").count(), "key"), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_components_of_chains_stars_and_scraps(spark):
     rng = random.Random(0)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
