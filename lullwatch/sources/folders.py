@@ -8,8 +8,9 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lullwatch.session import session_with
 from lullwatch.sources import storage
@@ -28,6 +29,7 @@ def read_files(
 
     The path of a single file reads as a folder that holds only that file.
     """
+    folder = storage.qualified(spark, folder)
     if storage.is_file(folder):
         file = spark.read.format("binaryFile").load(_without_wildcards(folder))
         return file.select(F.substring_index("path", "/", -1), "content").toDF("file_path", "file_bytes")
@@ -43,7 +45,7 @@ def stream_files(
     # By default Spark starts one task per new file, just to ask for its size.
     tasks = str(spark.sparkContext.defaultParallelism)
     spark = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-    return _scan(spark.readStream.options(**options), folder, suffix, recursive)
+    return _scan(spark.readStream.options(**options), storage.qualified(spark, folder), suffix, recursive)
 
 
 def overlooked_files(
@@ -53,6 +55,7 @@ def overlooked_files(
 
     An empty export is a fault that has to be reported, so these are found from the listing.
     """
+    folder = storage.qualified(spark, folder)
     sizes = {
         name: info.size
         for name, info in storage.list_folder(folder, recursive)
@@ -82,6 +85,7 @@ def as_text(files: DataFrame) -> DataFrame:
 
 def write_files(files: DataFrame, folder: str) -> str:
     """Restore a folder from a table with `file_path` and `file_bytes` or `file_text`."""
+    folder = storage.qualified(files.sparkSession, folder)
     content = "file_bytes" if "file_bytes" in files.columns else "file_text"
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +103,7 @@ def write_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _scan(reader, folder: str, suffix: str, recursive: bool) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, recursive: bool) -> DataFrame:
     # A recursive lookup keeps Spark from taking subfolders for partitions. Conditions on
     # `_metadata` are applied to the listing, so the files they exclude are never opened.
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)

@@ -1,29 +1,41 @@
 """File access from Python, for the few things Spark's readers and writers cannot do.
 
-Paths are whatever Spark takes: plain, `file:`, `hdfs:`, `s3a:`, `gs:` and so on.
+It goes through `pyarrow.fs`, which also works inside tasks. Pass paths through `qualified` first.
 """
 
-import os
 import posixpath
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in a form that names the same place to Spark and to Python, on every machine.
+
+    To Spark, a path without a scheme lies on the cluster's default file system.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString().removeprefix("file:")
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds `path`, and the path within it."""
-    path = re.sub(r"^file:/+", "/", str(path))
-    if "://" in path:
-        return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
-    return fs.LocalFileSystem(), os.path.abspath(path)
+    scheme, is_remote, rest = str(path).partition("://")
+    if not is_remote:
+        return fs.LocalFileSystem(), str(path)
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(rest, '/:@')}")
 
 
 def is_file(path: str) -> bool:

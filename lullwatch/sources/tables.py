@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lullwatch.sources.storage import child, list_folder, publish_file, read_file
+from lullwatch.sources.storage import child, list_folder, publish_file, qualified, read_file
 
 _POINTER = "_current.json"
 _PARTITION = "partition"
@@ -36,7 +36,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.path = str(path)
+        self.path = qualified(spark, path)
         self.partition_by = partition_by
 
     def exists(self) -> bool:

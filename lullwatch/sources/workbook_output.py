@@ -97,6 +97,7 @@ def write_workbooks(
         for title, sheet in zip(titles, sheets, strict=True)
     }
     rows, slots = _stacked(sheets, group)
+    folder = storage.qualified(rows.sparkSession, folder)
     cells = [_cell_xml(slot, F.col(f"`{column}`")) for slot, column in sorted(slots.items())]
     row_xml = F.concat_ws("", F.lit('<row r="'), "_row", F.lit('">'), *cells, F.lit("</row>"))
     written = (

@@ -11,7 +11,7 @@ from lullwatch.functions.times import epoch_micros, from_epoch_micros, period_nu
 from lullwatch.operators.normalize import union_batches
 from lullwatch.sources.folders import write_files
 from lullwatch.sources.scratch import scratch_folder
-from lullwatch.sources.storage import child, list_folder, move_files
+from lullwatch.sources.storage import child, list_folder, move_files, qualified
 from lullwatch.streaming.ingest import ExportIngest
 from lullwatch.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = 3) -> DataFrame
     The job is stopped after every batch and resumed from its checkpoint.
     """
     wave_of = _waves([(feed.rows, feed.arrival) for feed in feeds], batches)
-    folders = [scratch_folder(job.spark, "feed") for _ in feeds]
+    folders = [qualified(job.spark, scratch_folder(job.spark, "feed")) for _ in feeds]
     for feed, folder in zip(feeds, folders, strict=True):
         in_waves = feed.rows.withColumn("wave", wave_of(feed.arrival))
         in_waves.write.partitionBy("wave").parquet(child(folder, "held"))

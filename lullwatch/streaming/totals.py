@@ -16,6 +16,7 @@ from lullwatch.functions.times import (
 from lullwatch.operators.normalize import dated, normalize
 from lullwatch.operators.report import with_department_name
 from lullwatch.schemas import RUN_COLUMNS
+from lullwatch.sources.tables import Table
 from lullwatch.streaming.job import StreamJob
 
 MAX_DELAY_DAYS = 7
@@ -123,7 +124,8 @@ class RetryBursts(StreamJob):
         self.gap = gap_minutes * MINUTE
         self.min_runs = min_runs
         self.max_delay_days = max_delay_days
-        self.series = self.table("series", partition_by="week")
+        self.bursts = self.table("bursts", partition_by="week")
+        self._series = self.table("series", partition_by="week")
 
     def transform(self, raw: DataFrame) -> DataFrame:
         runs = dated(normalize(raw, keep=["exported_at"])).where(~is_too_late(self.max_delay_days))
@@ -144,13 +146,18 @@ class RetryBursts(StreamJob):
             .drop("slot")
         )
         (reach,) = rows.select(monday_of(plus_micros(F.min(time), -self.gap))).first()
-        weeks = [week for week in self.series.partitions() if reach and week >= str(reach)]
-        series = self._joined(pieces.union(self.series.read(weeks, like=pieces).drop("week")))
-        by_week = series.withColumn("week", monday_of(F.col("ended_at"))).hint("rebalance", "week")
-        self.series.replace_partitions(by_week, weeks, batch)
+
+        def in_reach(table: Table) -> list[str]:
+            return [week for week in table.partitions() if reach and week >= reach.isoformat()]
+
+        stored = self._series.read(in_reach(self._series), like=pieces).drop("week")
+        series = self._joined(pieces.union(stored)).withColumn("week", monday_of(F.col("ended_at")))
+        self._series.replace_partitions(series, in_reach(self._series), batch)
+        bursts = self._series.read(in_reach(self._series)).where(F.col("run_count") >= self.min_runs)
+        self.bursts.replace_partitions(bursts, in_reach(self.bursts), batch)
 
     def result(self) -> DataFrame:
-        return self.series.read().where(F.col("run_count") >= self.min_runs).drop("week")
+        return self.bursts.read().drop("week")
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("territory_uid").orderBy("started_at")

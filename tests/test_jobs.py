@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from lullwatch import cli
 from lullwatch.operators.detector import find_candidates

@@ -19,7 +19,7 @@ JOBS = {
     "stream_latest_collect": (LatestCollects, lambda job: job.status),
     "stream_distinct_collects": (DistinctCollects, lambda job: job.collects),
     "stream_daily_department_totals": (DailyDepartmentTotals, lambda job: job.totals),
-    "stream_retry_bursts": (RetryBursts, lambda job: job.series),
+    "stream_retry_bursts": (RetryBursts, lambda job: job.bursts),
     "stream_alert_recoveries": (AlertRecoveries, lambda job: job.recoveries),
 }
 
