@@ -7,6 +7,7 @@ form into another gives a form again, so a chain need not be walked link by link
 2. if any links are left, every form takes in the forms it links to, all at once. That halves the
    length of every chain, so a sheet of a million rows needs about seven joins.
 
+A link also records the most `steps` by which it is reached, from which the depth follows.
 A form whose `constant` is null has failed, and so does everything that takes it in.
 """
 
@@ -21,7 +22,9 @@ from lullwatch.scale.joins import join_skewed
 from lullwatch.sources.scratch import materialize
 
 _CHAIN = rf"\A={ADDRESS}(?:[+-]{ADDRESS})*+\z"
-_FORM = "constant double, depth double, links array<struct<target:string,weight:double,steps:double>>"
+_FORM = (
+    "constant double, depth double, links array<struct<target:string,weight:double,steps:double>>"
+)
 _FAILED = {"constant": None, "depth": None, "links": []}
 _TARGET = ["file_path", "sheet", "target"]
 
@@ -115,17 +118,24 @@ def _settle(open_forms: DataFrame, closed_forms: DataFrame) -> DataFrame:
 
 
 def _substitute(forms: DataFrame, known: DataFrame) -> DataFrame:
+    """Put in place of each link the form that it points to, and add up links to the same cell."""
     weight, steps, inner = F.col("weight"), F.col("steps"), F.col("inner")
     links = forms.select(
         *CELL_KEY, "constant", "depth", F.size("links").alias("width"), F.inline("links")
     )
-    targets = known.select(*CELL_KEY, F.struct("constant", "depth", "links")).toDF(*_TARGET, "inner")
-    usable = targets.where(F.size(inner["links"]) <= _MAX_LINKS)
+    usable = (
+        known.where(F.size("links") <= _MAX_LINKS)
+        .select(*CELL_KEY, F.struct("constant", "depth", "links"))
+        .toDF(*_TARGET, "inner")
+    )
     takes_in = (F.size(inner["links"]) == 0) | (F.col("width") <= _MAX_LINKS)
     unchanged = F.struct("target", F.lit(1.0).alias("weight"), F.lit(0.0).alias("steps"))
-    itself = F.struct(F.lit(0.0).alias("constant"), F.lit(0.0).alias("depth"), F.array(unchanged).alias("links"))
+    itself = F.struct(
+        F.lit(0.0).alias("constant"), F.lit(0.0).alias("depth"), F.array(unchanged).alias("links")
+    )
     # A weight may have overflowed, and still counts for nothing on a value of 0.
     share = F.when(inner["constant"] == 0, 0.0).otherwise(weight * inner["constant"])
+    link_left = F.when(F.isnotnull("target"), F.struct("target", "weight", "steps"))
     substituted = (
         join_skewed(links, usable, _TARGET, "left")
         .withColumn("inner", F.when(inner.isNotNull() & takes_in, inner).otherwise(itself))
@@ -143,7 +153,7 @@ def _substitute(forms: DataFrame, known: DataFrame) -> DataFrame:
             F.sum("added").alias("added"),
             F.bool_or("failed").alias("failed"),
             F.max("deepest").alias("deepest"),
-            F.collect_list(F.when(F.isnotnull("target"), F.struct("target", "weight", "steps"))).alias("links"),
+            F.collect_list(link_left).alias("links"),
         )
         .select(
             *CELL_KEY,

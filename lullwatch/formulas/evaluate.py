@@ -46,7 +46,9 @@ def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     before, left = None, results.count()
     while left not in (0, before):
         operands = _operands(results.where(waiting), given.union(results))
-        solved = map_tiles(operands.withColumn("tile", tile_of_cell(tile_rows)), _solve_tile, _OUTCOME)
+        solved = map_tiles(
+            operands.withColumn("tile", tile_of_cell(tile_rows)), _solve_tile, _OUTCOME
+        )
         results = materialize(results.where(~waiting).union(solved), "formula-results")
         before, left = left, results.where(waiting).count()
     return results.select(
@@ -132,7 +134,9 @@ def _solve_tile(formulas: dict[str, list[dict]]) -> dict[str, dict]:
     outcomes = dict.fromkeys(formulas, {"warning": _CIRCULAR, "waiting": False})
     needs = {address: [row["link"] for row in rows] for address, rows in formulas.items()}
     for address in in_dependency_order(needs):
-        outcomes[address] = _solve([row | outcomes.get(row["link"], {}) for row in formulas[address]])
+        outcomes[address] = _solve(
+            [row | outcomes.get(row["link"], {}) for row in formulas[address]]
+        )
     return {
         address: {name: rows[0][name] for name in _FORMULA} | outcomes[address]
         for address, rows in formulas.items()

@@ -60,7 +60,9 @@ def map_tiles(
 
 def in_dependency_order(needs: Mapping[str, Iterable[str | None]]) -> Iterator[str]:
     """The formulas of a tile, each after those it needs; any that hang on a cycle are left out."""
-    sorter = TopologicalSorter({key: [n for n in needed if n in needs] for key, needed in needs.items()})
+    sorter = TopologicalSorter(
+        {key: [n for n in needed if n in needs] for key, needed in needs.items()}
+    )
     with suppress(CycleError):
         sorter.prepare()
     while ready := sorter.get_ready():

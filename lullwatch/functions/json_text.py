@@ -28,7 +28,8 @@ def parse_document(text: Column, schema: DataType, outline: DataType) -> Column:
 
         def sole_value(found: Column) -> Column:
             whole = found[_END] & (F.size(found["values"]) == 1)
-            return F.when(whole & found["fault"].isNull() if faultless else whole, found["values"][0])
+            accepted = whole & found["fault"].isNull() if faultless else whole
+            return F.when(accepted, found["values"][0])
 
         # The lambda names the result, which would otherwise be parsed once per mention.
         return F.transform(F.array(result), sole_value)[0]

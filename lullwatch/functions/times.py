@@ -28,8 +28,9 @@ def parse_utc(text: Column) -> Column:
     the shape is checked first and the offset applied by hand.
     """
     sign, size = F.substring(text, -6, 1), F.octet_length(text)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.expr("INTERVAL 1 MINUTE") * F.when(sign == "+", minutes).otherwise(-minutes)
+    hours, minutes = (F.substring(text, place, 2).try_cast("int") for place in (-5, -2))
+    ahead = F.when(sign == "+", 1).otherwise(-1) * (60 * hours + minutes)
+    offset = F.expr("INTERVAL 1 MINUTE") * ahead
     with_offset = F.substring(text, 1, size - 6).try_cast("timestamp_ntz") - offset
     without = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
     utc = F.when(sign.isin("+", "-") & (size > len("YYYY-MM-DD")), with_offset).otherwise(without)

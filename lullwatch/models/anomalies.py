@@ -27,7 +27,9 @@ def score_runs(runs: DataFrame, unusual_above: float = 4.0) -> DataFrame:
     signals = {
         "items": F.log1p("item_scraped_count"),
         "duration": F.log1p(elapsed_micros(stats) / SECOND),
-        "errors": F.try_divide(errors, F.greatest(whole_number(stats["downloader/request_count"]), errors)),
+        "errors": F.try_divide(
+            errors, F.greatest(whole_number(stats["downloader/request_count"]), errors)
+        ),
     }
     identity = ["id", "territory_uid", "updated_at", "item_scraped_count"]
     observed = materialize(runs.withColumns(signals).select(*identity, *signals), "run-signals")
@@ -57,7 +59,9 @@ def score_runs(runs: DataFrame, unusual_above: float = 4.0) -> DataFrame:
 
 def _habit(name: str) -> Column:
     size = F.count(name)
-    return F.struct(size.alias("n"), F.avg(name).alias("mean"), (F.var_pop(name) * size).alias("squares"))
+    return F.struct(
+        size.alias("n"), F.avg(name).alias("mean"), (F.var_pop(name) * size).alias("squares")
+    )
 
 
 def _fleet_habit(habit: Column) -> Column:

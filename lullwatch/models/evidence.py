@@ -27,7 +27,9 @@ def signals() -> Column:
     observed = is_empty() & requests.isNotNull()
 
     def share_of(status_class: int) -> Column:
-        return F.least(response_count(stats, status_class) / F.greatest(requests, F.lit(1)), F.lit(1))
+        return F.least(
+            response_count(stats, status_class) / F.greatest(requests, F.lit(1)), F.lit(1)
+        )
 
     of_empty_runs = {
         "log_requests": F.log1p(requests),

@@ -32,6 +32,8 @@ def fit_probability(examples: DataFrame) -> Column:
     total, true = examples.select(F.count("*"), F.count_if("outcome")).first()
     if true in (0, total):
         return F.lit((true + 1) / (total + 2))
-    training = as_vectors(examples).select("features", F.col("outcome").cast("double").alias("label"))
+    training = as_vectors(examples).select(
+        "features", F.col("outcome").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.002 + 10 / total, maxIter=30, tol=1e-5).fit(training)
     return 1 / (1 + F.exp(-linear_score(model)))

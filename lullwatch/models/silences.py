@@ -11,6 +11,7 @@ from lullwatch.models import evidence
 from lullwatch.models.fitting import feature_array, fit_probability
 from lullwatch.operators.detector import DEFAULTS
 from lullwatch.operators.normalize import dated
+from lullwatch.scale.tuning import aggregate_records
 from lullwatch.sources.scratch import materialize
 
 
@@ -44,8 +45,9 @@ def _cases(runs: DataFrame, cutoff: datetime, length: int, lessons: int) -> Data
             recency().alias("recency"),
             evidence.signals().alias("run"),
         )
-        .groupBy("territory_uid", "period")
-        .agg(
+        .transform(
+            aggregate_records,
+            ["territory_uid", "period"],
             F.max("productive_at").alias("productive_at"),
             F.max(F.struct("recency", "run")).alias("latest"),
             F.struct(*[F.sum(f"run.{name}").alias(name) for name in evidence.SIGNALS]).alias("own"),
@@ -66,7 +68,9 @@ def _cases(runs: DataFrame, cutoff: datetime, length: int, lessons: int) -> Data
     features = (
         evidence.symptom_features("latest", F.col("latest.run").getField, overall)
         | evidence.symptom_features("recent", own, overall)
-        | evidence.habit_features(own, overall, F.col("productive_at"), plus_micros(start, moment * length))
+        | evidence.habit_features(
+            own, overall, F.col("productive_at"), plus_micros(start, moment * length)
+        )
     )
     return (
         states.where((period < 0) & (count_of("latest.recency") == 0))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import is_productive
@@ -24,7 +24,9 @@ def predict_verdicts(reviews: DataFrame, runs: DataFrame, cutoff: datetime) -> D
     arrived when it was sent, and never from anything that was typed about it.
     """
     moment, label = instant(cutoff), F.col("label")
-    alerts = reviews.select("review_id", "territory_uid", "reported_at", "reviewed_at", verdict_label())
+    alerts = reviews.select(
+        "review_id", "territory_uid", "reported_at", "reviewed_at", verdict_label()
+    )
     alerts = materialize(alerts.join(_features(reviews, runs), "review_id"), "alert-features")
     settled = (F.col("reported_at") < moment) & (F.col("reviewed_at") < moment) & label.isNotNull()
     p_broken = fit_probability(alerts.where(settled).withColumn("outcome", label == "broken"))
@@ -34,7 +36,7 @@ def predict_verdicts(reviews: DataFrame, runs: DataFrame, cutoff: datetime) -> D
 
 
 def _features(reviews: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each alert reads its territory's running sums twice: when it was sent, and a period before."""
+    """Each alert reads its territory's running sums when it was sent, and a period before."""
     sent, is_now = F.col("reported_at"), F.col("reading") == 1
     arrivals = (
         keep_territories(runs, reviews)
@@ -51,7 +53,9 @@ def _features(reviews: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     moments = F.array(plus_micros(sent, -days(DEFAULTS.silent_days)), sent)
-    readings = reviews.select("review_id", "territory_uid", F.posexplode(moments).alias("reading", "at"))
+    readings = reviews.select(
+        "review_id", "territory_uid", F.posexplode(moments).alias("reading", "at")
+    )
     events = materialize(union_batches(arrivals, readings), "alert-evidence")
     sums = F.struct("at", "productive_at", *evidence.SIGNALS)
     read = (
@@ -66,7 +70,7 @@ def _features(reviews: DataFrame, runs: DataFrame) -> DataFrame:
     )
     now, then = F.col("now"), F.col("then")
 
-    def recent(name: str):
+    def recent(name: str) -> Column:
         return now[name] - then[name]
 
     features = evidence.symptom_features("recent", recent, now.getField) | evidence.habit_features(

@@ -32,7 +32,9 @@ def forecast_yield(runs: DataFrame, cutoff: datetime, horizon_days: int = 30) ->
         "yield-levels",
     )
     past, now = (_with_features(views.select("territory_uid", f"{v}.*")) for v in ("past", "now"))
-    examples = past.select("features", (F.log1p("actual_items") - F.col("level")).alias("label")).dropna()
+    examples = past.select(
+        "features", (F.log1p("actual_items") - F.col("level")).alias("label")
+    ).dropna()
     correction = F.lit(0.0)
     if examples.count() >= _MIN_EXAMPLES:
         model = LinearRegression(solver="normal", regParam=0.01).fit(as_vectors(examples))
@@ -65,5 +67,14 @@ def _with_features(view: DataFrame) -> DataFrame:
     drift = F.col("long") - level
     # Small differences between spans are noise and large ones are real shifts; the cubes let the
     # model treat them differently.
-    features = [trend, F.tanh(trend) ** 3, drift, F.tanh(drift) ** 3, F.col("typical") - level, 1 / F.col("run_count")]
-    return view.where(F.col("run_count") > 0).select("*", level.alias("level"), feature_array(features))
+    features = [
+        trend,
+        F.tanh(trend) ** 3,
+        drift,
+        F.tanh(drift) ** 3,
+        F.col("typical") - level,
+        1 / F.col("run_count"),
+    ]
+    return view.where(F.col("run_count") > 0).select(
+        "*", level.alias("level"), feature_array(features)
+    )

@@ -23,6 +23,7 @@ from lullwatch.functions.cells import (
 from lullwatch.functions.runs import whole_number
 from lullwatch.operators.detector import DEFAULTS
 from lullwatch.scale.joins import join_lookup, join_skewed
+from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
 
 _SHEET = ["file_path", "sheet"]
@@ -67,7 +68,7 @@ def lookup(cells: DataFrame, requests: Sequence[CellRequest]) -> DataFrame:
 def check_indicator_formulas(
     cells: DataFrame, active_above: int = DEFAULTS.active_above, tolerance: float = 1e-6
 ) -> DataFrame:
-    """Recompute the three indicator formulas, and list those whose cached result is absent or stale.
+    """Recompute the three indicator formulas; list those whose cached result is absent or stale.
 
     A blank operand is 0, as in a spreadsheet. One that is not a number gives no result.
     """
@@ -75,8 +76,14 @@ def check_indicator_formulas(
     is_difference = formula.rlike(rf"\A=\({ADDRESS}-{ADDRESS}\)\z")
     is_flag = formula.rlike(rf'\A=IF\({ADDRESS}(?:=0|>{active_above}), "TRUE", "FALSE"\)\z')
     operands = F.regexp_extract_all(formula, F.lit(ADDRESS), 0)
-    rows = cells.where(is_difference | is_flag).select(*CELL_KEY, formula, cached, operands.alias("operands"))
-    values = cells.select(*_SHEET, F.col("address").alias("operand"), F.struct(numeric_value().alias("number")).alias("cell"))
+    rows = cells.where(is_difference | is_flag).select(
+        *CELL_KEY, formula, cached, operands.alias("operands")
+    )
+    values = cells.select(
+        *_SHEET,
+        F.col("address").alias("operand"),
+        F.struct(numeric_value().alias("number")).alias("cell"),
+    )
     # A flag has one operand, which then serves as both.
     for name, place in (("first", 1), ("last", -1)):
         rows = rows.withColumn("operand", F.try_element_at("operands", F.lit(place)))
@@ -94,7 +101,12 @@ def check_indicator_formulas(
         rows.withColumn("number_value", F.when(subtracts, first - F.col("last")))
         .withColumn("text_value", F.when(~subtracts & first.isNotNull(), flag_text(holds)))
         .where(cached.isNull() | stale)
-        .select(*CELL_KEY, number, text, F.when(cached.isNull(), "absent").otherwise("stale").alias("cache_state"))
+        .select(
+            *CELL_KEY,
+            number,
+            text,
+            F.when(cached.isNull(), "absent").otherwise("stale").alias("cache_state"),
+        )
     )
 
 
@@ -110,7 +122,9 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
         F.regexp_extract_all(formula, F.lit(row_digits), 0),
         lambda digits: digits.try_cast("bigint") - row,
     )
-    pattern = F.concat(F.array_join(distances, ","), F.lit(":"), F.regexp_replace(formula, row_digits, "0"))
+    pattern = F.concat(
+        F.array_join(distances, ","), F.lit(":"), F.regexp_replace(formula, row_digits, "0")
+    )
     data = (
         cells.where(F.col("address").rlike(rf"\A{ADDRESS}\z"))
         .select(
@@ -124,7 +138,9 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
     data_rows = data.select(*_SHEET, row).distinct()
     heights = data_rows.groupBy(_SHEET).agg(F.count("*").alias("height"))
     uses = F.col("count")
-    patterns = data.where(formula.isNotNull()).groupBy(*_SHEET, "column", pattern.alias("usual")).count()
+    patterns = (
+        data.where(formula.isNotNull()).groupBy(*_SHEET, "column", pattern.alias("usual")).count()
+    )
     # A column that is filled on every row has no gaps. For the others, the join with the data
     # rows gives fewer than twice as many places as the column has formulas.
     patchy = (
@@ -156,14 +172,12 @@ def revision_diff(cells: DataFrame, before: str = "sent/", after: str = "returne
     )
     in_both = (F.bool_or(is_after) & F.bool_or(~is_after)).alias("in_both")
     paired = copies.groupBy("workbook").agg(in_both).where("in_both").select("workbook")
-    changes = (
-        copies.groupBy("workbook", "sheet", "address")
-        .agg(
-            F.max(F.when(~is_after, F.col("content"))).alias("old_content"),
-            F.max(F.when(is_after, F.col("content"))).alias("new_content"),
-        )
-        .where(~old.eqNullSafe(new))
-    )
+    changes = aggregate_records(
+        copies,
+        ["workbook", "sheet", "address"],
+        F.max(F.when(~is_after, F.col("content"))).alias("old_content"),
+        F.max(F.when(is_after, F.col("content"))).alias("new_content"),
+    ).where(~old.eqNullSafe(new))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return join_skewed(changes, paired, "workbook", "left_semi").select(
         "workbook", "sheet", "address", kind.alias("change_kind"), old, new
@@ -190,11 +204,9 @@ def sheet_records(cells: DataFrame, sheet: str, headings: Sequence[str]) -> Data
         F.min_by("value", F.when(F.col("heading") == name, F.col("address"))).alias(name)
         for name in headings
     ]
-    return (
-        join_lookup(values.where(F.col("row_num") > 1), columns, ["file_path", "col_num"], "left")
-        .groupBy("file_path", "row_num")
-        .agg(*fields)
-    )
+    data = values.where(F.col("row_num") > 1)
+    headed = join_lookup(data, columns, ["file_path", "col_num"], "left")
+    return aggregate_records(headed, ["file_path", "row_num"], *fields)
 
 
 def sheet_runs(cells: DataFrame, sheet: str = "collects") -> DataFrame:

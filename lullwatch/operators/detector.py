@@ -170,6 +170,8 @@ def find_candidates(
 
 def _first_run(runs: DataFrame, order: list[Column]) -> DataFrame:
     rest = [name for name in runs.columns if name != "territory_uid"]
-    placed = runs.select("territory_uid", F.struct(*order).alias("place"), F.struct(*rest).alias("run"))
+    placed = runs.select(
+        "territory_uid", F.struct(*order).alias("place"), F.struct(*rest).alias("run")
+    )
     first = aggregate_records(placed, ["territory_uid"], F.min_by("run", "place").alias("run"))
     return first.select("territory_uid", "run.*").select(runs.columns)

@@ -18,6 +18,7 @@ def item_quantiles(runs: DataFrame, active_above: int = DEFAULTS.active_above) -
     """The median, 90th and 99th percentile of productive runs, per department and for 'ALL'."""
     count = F.col("item_scraped_count")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = F.percentile_approx(count, list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         with_territory(runs)
         .where(is_productive())
@@ -26,7 +27,7 @@ def item_quantiles(runs: DataFrame, active_above: int = DEFAULTS.active_above) -
         .agg(
             F.count("*").alias("run_count"),
             F.count_if(count > active_above).alias("active_count"),
-            F.percentile_approx(count, list(quantiles.values()), _QUANTILE_ACCURACY).alias("values"),
+            estimates.alias("values"),
         )
         .select(
             F.coalesce("department", F.lit("ALL")).alias("department"),
@@ -43,7 +44,7 @@ def productive_territories(runs: DataFrame, period_days: int = 12) -> DataFrame:
     Each day gets one theta sketch, and a period is the union of its days' sketches. A theta
     sketch keeps the smallest hashes it saw, so neither repeats nor row order move an estimate.
     """
-    # Sketches ignore the empty string, which is a territory like any other; its hash is not ignored.
+    # Sketches ignore the empty string, which is a territory like any other, but not its hash.
     uid = F.xxhash64("territory_uid")
     daily = (
         dated(runs.where(is_productive()))

@@ -18,7 +18,7 @@ from lullwatch.sources.scratch import materialize
 def host_outage_days(
     runs: DataFrame, min_territories: int = 3, empty_share: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """Days on which nearly all territories on a host came back empty: one outage, not many faults."""
+    """Days when nearly all territories on a host came back empty: one outage, not many faults."""
     territories, empty = F.col("territory_count"), F.col("empty_count")
     visits = dated(runs).select(
         host_of(F.col("website")).alias("host"),
@@ -54,7 +54,7 @@ def shared_host_groups(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     # A territory without any host is a group of its own.
     group = F.struct(F.coalesce("component", "node"), F.when(F.isnull("node"), uid))
     members = materialize(
-        join_skewed(homes, connected_components(edges), "node", "left")
+        join_lookup(homes, connected_components(edges), "node", "left")
         .join(stopped, "territory_uid", "left")
         .select(uid, group.alias("group"), "stopped"),
         "host-groups",
@@ -77,9 +77,11 @@ def peak_concurrent_runs(runs: DataFrame) -> DataFrame:
     spans = runs.select("id", "territory_uid", end, elapsed_micros(F.col("stats")).alias("elapsed"))
     spans = computed_once(spans, "updated_at", "elapsed")
     spans = spans.where(end.isNotNull() & (elapsed > 0)).distinct()
-    steps = spans.select(F.posexplode(F.array(end, plus_micros(end, -elapsed))).alias("starts", "at"))
+    both_ends = F.array(end, plus_micros(end, -elapsed))
+    steps = spans.select(F.posexplode(both_ends).alias("starts", "at"))
+    ends_only = runs.select(end.alias("at"), F.lit(0).alias("starts"))
     return (
-        Timeline.of(steps, [], ["at", "starts"], runs.select(end.alias("at"), F.lit(0).alias("starts")))
+        Timeline.of(steps, [], ["at", "starts"], sample_from=ends_only)
         .with_measures(under_way=running_sum(2 * F.col("starts") - 1))
         .rows.where(F.col("starts") == 1)
         .groupBy(F.col("at").cast("date").alias("run_day"))

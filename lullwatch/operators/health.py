@@ -87,7 +87,9 @@ def body_silence_share(health: DataFrame, territories: DataFrame) -> DataFrame:
             code_of(uid).alias(code), (F.col("health") == "stopped").alias(flag)
         )
 
-    members = territories.dropna(subset=["code_epci"]).select("code_epci", "code_commune").distinct()
+    members = (
+        territories.dropna(subset=["code_epci"]).select("code_epci", "code_commune").distinct()
+    )
     counts = (
         join_skewed(members, states(TOWN, "code_commune", "stopped"), "code_commune", "left")
         .groupBy("code_epci")
@@ -133,7 +135,7 @@ def threshold_sweep(
         "silent_days": (whole_days_between(F.col("silent_since"), time_of("latest")), silent_days),
     }
     highest_passed = [
-        F.coalesce(*[F.when(value >= step, step) for step in sorted(steps, reverse=True)]).alias(name)
+        F.array_max(F.array(*[F.when(value >= step, step) for step in steps])).alias(name)
         for name, (value, steps) in ladders.items()
     ]
     classes = (

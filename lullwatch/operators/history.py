@@ -148,14 +148,15 @@ def trailing_totals(runs: DataFrame, period_days: float = DEFAULTS.silent_days)
         "item_total": F.col("item_scraped_count"),
     }
     expiry = plus_micros(time, days(period_days))
-    steps = (
-        dated(runs)
-        .select("territory_uid", time, "item_scraped_count", F.explode(F.lit([1, -1])).alias("sign"))
-        .withColumn("updated_at", F.when(sign > 0, time).otherwise(expiry))
-    )
-    # At one instant the old runs leave before the new ones enter, so the last total is the greatest.
+
+    def steps(rows: DataFrame) -> DataFrame:
+        narrow = rows.select("territory_uid", time, "item_scraped_count")
+        signed = narrow.withColumn("sign", F.explode(F.lit([1, -1])))
+        return signed.withColumn("updated_at", F.when(sign > 0, time).otherwise(expiry))
+
+    # At one instant old runs leave before new ones enter, so the last total is the greatest.
     return (
-        Timeline.of(steps, _TERRITORY, [time, sign], runs.withColumn("sign", F.lit(1)))
+        Timeline.of(steps(dated(runs)), _TERRITORY, [time, sign], sample_from=steps(runs))
         .with_measures(**{name: running_sum(sign * amount) for name, amount in amounts.items()})
         .rows.where(sign > 0)
         .groupBy("territory_uid", "updated_at")
@@ -207,5 +208,11 @@ def website_history(runs: DataFrame) -> DataFrame:
         F.col("valid_from").alias("valid_to"),
     )
     return versions.join(successors, ["territory_uid", "version_no"], "left").select(
-        "territory_uid", "version_no", "website", "valid_from", "valid_to", "run_count", "item_total"
+        "territory_uid",
+        "version_no",
+        "website",
+        "valid_from",
+        "valid_to",
+        "run_count",
+        "item_total",
     )

@@ -86,7 +86,9 @@ def merge_alert_sheet(sheet: DataFrame, candidates: DataFrame) -> DataFrame:
     reported = sheet.where(
         (F.col("times_reported") > 0) | F.coalesce("alert_ref", "verdict").isNotNull()
     )
-    stopped = candidates.select("territory_uid", F.col("updated_at").alias("silent_since"), "website")
+    stopped = candidates.select(
+        "territory_uid", F.col("updated_at").alias("silent_since"), "website"
+    )
     state = (
         F.when(F.col("silent_since").isNull(), "cleared")
         .when(F.col("times_reported") > 0, "open")

@@ -39,7 +39,12 @@ def audit_exports(entries: DataFrame) -> DataFrame:
     # Read twice below; storing these few columns is far cheaper than parsing the JSON again.
     entries = materialize(
         entries.select(
-            "file_path", "exported_at", "verdict", "id", "updated_at", incomplete.alias("incomplete")
+            "file_path",
+            "exported_at",
+            "verdict",
+            "id",
+            "updated_at",
+            incomplete.alias("incomplete"),
         ),
         "export-entries",
     )

@@ -35,7 +35,9 @@ def with_department_name(
 ) -> DataFrame:
     """Add `department_name`, null if unknown. By default the code comes from the uid."""
     code = department_code_of(F.col("territory_uid")) if code is None else code
-    named = join_lookup(rows.withColumn("department_code", code), departments, "department_code", "left")
+    named = join_lookup(
+        rows.withColumn("department_code", code), departments, "department_code", "left"
+    )
     return named.drop("department_code")
 
 

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.operators.cells import with_values
-from lullwatch.sources.exports import LOADED, MALFORMED, export_entries, read_exports
-from lullwatch.sources.folders import read_files
+from lullwatch.sources.exports import export_entries, read_exports
+from lullwatch.sources.folders import LOADED, MALFORMED, read_files
 from lullwatch.sources.lookups import read_territory_lists, territory_entries
 from lullwatch.sources.tables import Table
 from lullwatch.sources.workbook_input import workbook_entries

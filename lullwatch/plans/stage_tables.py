@@ -102,6 +102,10 @@ def _measure(tables: list[DataFrame]) -> DataFrame:
             total_items().alias("item_total"),
         )
     )
-    titles = [F.struct(F.lit(no), F.lit(name), F.lit(len(rows.columns))) for no, (name, rows) in numbered]
+    titles = [
+        F.struct(F.lit(no), F.lit(name), F.lit(len(rows.columns))) for no, (name, rows) in numbered
+    ]
     stages = sizes.sparkSession.range(1).select(F.inline(F.array(*titles)))
-    return stages.toDF("stage_no", "stage", "column_count").join(sizes, "stage_no", "left").fillna(0)
+    return (
+        stages.toDF("stage_no", "stage", "column_count").join(sizes, "stage_no", "left").fillna(0)
+    )

@@ -66,7 +66,9 @@ def quarantine(raw: DataFrame, output: str) -> tuple[Table, Table]:
     """Split raw records into the tables `accepted` and `quarantine`, the latter with `reasons`."""
     checked = computed_once(with_rejection_reasons(raw), "reasons")
     clean = F.col("reasons") == ""
-    accepted, rejected = (Table(raw.sparkSession, child(output, n)) for n in ("accepted", "quarantine"))
+    accepted, rejected = (
+        Table(raw.sparkSession, child(output, n)) for n in ("accepted", "quarantine")
+    )
     rejected.replace(checked.where(~clean))
     accepted.replace(checked.where(clean).drop("reasons"))
     return accepted, rejected

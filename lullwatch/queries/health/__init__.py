@@ -21,7 +21,9 @@ def department_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def epci_silence_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inter-municipal body, how many of its towns are monitored and how many silent."""
     data = Dataset(spark, data_dir)
-    return health.body_silence_share(health.territory_health(data.runs()), data.table("territories"))
+    return health.body_silence_share(
+        health.territory_health(data.runs()), data.table("territories")
+    )
 
 
 def daily_stopped_counts(spark: SparkSession, data_dir: str) -> DataFrame:

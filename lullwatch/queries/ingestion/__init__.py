@@ -11,6 +11,7 @@ from lullwatch.plans.loading import load_exports
 from lullwatch.plans.upkeep import CollectStore, quarantine
 from lullwatch.queries.dataset import Dataset
 from lullwatch.sources import exports
+from lullwatch.sources.folders import LOADED
 
 
 def ingest_collect_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def scan_collects_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported records as they were sent, one row each; a missing field is null."""
     records = exports.export_records(Dataset(spark, data_dir).table("export_files"))
-    return records.where(F.col("verdict") == exports.LOADED).select(
+    return records.where(F.col("verdict") == LOADED).select(
         "file_path",
         "id",
         "territory_uid",

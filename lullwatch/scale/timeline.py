@@ -133,7 +133,9 @@ class Timeline:
         finished = {name: m.finish(F.col(name)) for name, m in measures.items() if m.finish}
         return replace(self, _rows=rows.withColumns(finished))
 
-    def with_stretch_number(self, name: str, label: Column, only: Column | None = None) -> "Timeline":
+    def with_stretch_number(
+        self, name: str, label: Column, only: Column | None = None
+    ) -> "Timeline":
         """Number the stretches of consecutive rows that share a never-null `label`, from 1.
 
         With `only`, just the stretches that meet it take a new number; the others keep the last.
@@ -169,7 +171,9 @@ class Timeline:
         )
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: list[str], cuts: list[Cut]) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: list[str], cuts: list[Cut]
+) -> DataFrame:
     """Give each row of a hot group the number of cuts before it, by binary search.
 
     A row that lies exactly on some cuts may take any of the slices around them, and draws one.
@@ -188,7 +192,8 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: list[str], cuts: li
         rows = rows.withColumn(_SLICE, F.when(passed, ahead).otherwise(found))
     drawn = F.rand() * (F.get(integer_array(repeats[cut] for cut in cuts), found) + 1)
     on_cut = F.get(positions, found) == position
-    return rows.withColumn(_SLICE, found + F.when(on_cut, drawn.cast("int")).otherwise(0)).drop(position)
+    chosen = found + F.when(on_cut, drawn.cast("int")).otherwise(0)
+    return rows.withColumn(_SLICE, chosen).drop(position)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -1,7 +1,7 @@
 """Declared shapes of the tables. Nothing is ever inferred from text files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, MapType, StringType, StructType, TimestampNTZType
 
 # One scraper run as the source sends it.
 RAW_RECORD = (
@@ -15,7 +15,7 @@ RAW_RECORD = (
 )
 
 # The same record with the time at which it arrived.
-RAW_COLLECT = StructType([*RAW_RECORD.fields, StructField("exported_at", TimestampNTZType())])
+RAW_COLLECT = StructType(list(RAW_RECORD)).add("exported_at", TimestampNTZType())
 
 # One line of the sheet in which alerts are checked by hand.
 ALERT_REVIEW = (

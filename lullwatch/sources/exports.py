@@ -4,16 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lullwatch.functions.documents import parse_document
+from lullwatch.functions.json_text import parse_document
 from lullwatch.operators.normalize import normalize
 from lullwatch.schemas import RAW_RECORD, RUN_COLUMNS
-from lullwatch.sources.folders import as_text, read_files
+from lullwatch.sources.folders import EMPTY, LOADED, MALFORMED, SKIPPED, as_text, read_files
 
 EXPORT_SUFFIX = ".json"
 
-# What became of a file.
-LOADED, EMPTY, MALFORMED, SKIPPED = "loaded", "empty", "malformed", "skipped"
-
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The export files that lie directly in `folder`, as `file_path` and `file_text`."""
@@ -56,5 +53,5 @@ def loaded_runs(entries: DataFrame) -> DataFrame:
 
 
 def _records(text: Column) -> Column:
-    """The records of a complete JSON array; a field of the wrong type is null, and harms no other."""
+    """The records of a complete JSON array; a field of the wrong type is simply null."""
     return parse_document(text, ArrayType(RAW_RECORD), outline=ArrayType(StructType()))

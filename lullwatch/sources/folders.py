@@ -15,6 +15,12 @@ from pyspark.sql.streaming import DataStreamReader
 from lullwatch.session import session_with
 from lullwatch.sources import storage
 
+# What became of a file when it was parsed.
+LOADED, EMPTY, MALFORMED, SKIPPED = "loaded", "empty", "malformed", "skipped"
+
+# By default a file stream silently skips a file dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE = "file_path string, file_bytes binary"
 
@@ -32,7 +38,8 @@ def read_files(
     folder = storage.qualified(spark, folder)
     if storage.is_file(folder):
         file = spark.read.format("binaryFile").load(_without_wildcards(folder))
-        return file.select(F.substring_index("path", "/", -1), "content").toDF("file_path", "file_bytes")
+        name = F.substring_index("path", "/", -1)
+        return file.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
     files = _scan(spark.read, folder, suffix, recursive)
     overlooked = overlooked_files(spark, folder, suffix, recursive)
     return files if overlooked is None else files.union(overlooked)
@@ -45,7 +52,8 @@ def stream_files(
     # By default Spark starts one task per new file, just to ask for its size.
     tasks = str(spark.sparkContext.defaultParallelism)
     spark = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-    return _scan(spark.readStream.options(**options), storage.qualified(spark, folder), suffix, recursive)
+    reader = spark.readStream.options(**ANY_FILE_AGE | options)
+    return _scan(reader, storage.qualified(spark, folder), suffix, recursive)
 
 
 def overlooked_files(
@@ -103,7 +111,9 @@ def write_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, recursive: bool) -> DataFrame:
+def _scan(
+    reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, recursive: bool
+) -> DataFrame:
     # A recursive lookup keeps Spark from taking subfolders for partitions. Conditions on
     # `_metadata` are applied to the listing, so the files they exclude are never opened.
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)

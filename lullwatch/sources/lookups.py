@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
-from lullwatch.functions.documents import parse_document
-from lullwatch.sources.exports import EMPTY, LOADED, MALFORMED
-from lullwatch.sources.folders import as_text, read_files
+from lullwatch.functions.json_text import parse_document
+from lullwatch.sources.folders import EMPTY, LOADED, MALFORMED, as_text, read_files
 
 # The columns taken from a territory list, and the headings they have there.
 LIST_HEADINGS = {"code_commune": "code commune", "nom_commune": "nom commune"}
 
+# A field is either wrapped in quotes from end to end, or runs to the next tab or line end.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?>{_QUOTED}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)"
 _LINE = rf"\G({_FIELD}(?:\t{_FIELD})*+)(?:\r?\n|\z)"
@@ -33,19 +33,18 @@ def territory_entries(files: DataFrame) -> DataFrame:
     header = _fields(F.get(lines, 0))
     places = [F.array_position(header, heading).cast("int") for heading in LIST_HEADINGS.values()]
     usable = F.array_min("places") > 0
+    data_lines = F.when(usable, F.slice(lines, 2, F.size(lines)))
+    values = [
+        F.nullif(F.get("fields", F.col("places")[i] - 1), F.lit("")).alias(name)
+        for i, name in enumerate(LIST_HEADINGS)
+    ]
+    verdict = F.when(F.col("line").isNotNull(), LOADED).when(usable, EMPTY).otherwise(MALFORMED)
     return (
-        files.select("file_path", F.array_remove(F.regexp_extract_all(text, F.lit(_LINE)), "").alias("lines"))
+        files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_LINE)), ""))
         .withColumn("places", F.array(*places))
-        .select("file_path", "places", F.explode_outer(F.when(usable, F.slice(lines, 2, F.size(lines)))).alias("line"))
+        .select("file_path", "places", F.explode_outer(data_lines).alias("line"))
         .withColumn("fields", _fields(F.col("line")))
-        .select(
-            "file_path",
-            *[
-                F.nullif(F.get("fields", F.col("places")[i] - 1), F.lit("")).alias(name)
-                for i, name in enumerate(LIST_HEADINGS)
-            ],
-            F.when(F.col("line").isNotNull(), LOADED).when(usable, EMPTY).otherwise(MALFORMED).alias("verdict"),
-        )
+        .select("file_path", *values, verdict.alias("verdict"))
     )
 
 

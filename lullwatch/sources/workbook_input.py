@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lullwatch.functions.addresses import column_letters, moved_formula, split_address
-from lullwatch.sources.exports import LOADED, MALFORMED
+from lullwatch.sources.folders import LOADED, MALFORMED
 
 _ENTRY = pa.schema(
     [
@@ -92,8 +92,9 @@ def _cells(content: bytes) -> Iterator[tuple]:
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The archive members that a part points to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)
+    links = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
     parts = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in ElementTree.fromstring(links):
         target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target[1:]
     return parts

@@ -104,6 +104,7 @@ def write_workbooks(
         _paginated(rows, [*order, *(F.col(f"`{c}`") for c in slots.values())], max_rows)
         .repartition("_group", "_part")
         .sortWithinPartitions("_group", "_part", "_sheet", "_row")
+        .withColumn("_row", F.col("_row").cast("string"))
         .select("_group", "_part", "_sheet", "_is_large", row_xml.alias("xml"))
         .mapInArrow(partial(_write_files, folder=folder, stem=stem, layout=layout), _WRITTEN)
     )
@@ -127,10 +128,14 @@ def _stacked(sheets: Sequence[Sheet], group: Column) -> tuple[DataFrame, dict[_S
         for place, (name, type_name) in enumerate(sheet.rows.dtypes, start=1):
             slot = _Slot(place, name, type_name, sheet.formulas.get(name, ""))
             slots.setdefault(slot, f"_slot_{len(slots)}" if name in slots.values() else name)
-            # A formula is written even without a result; the struct marks the rows that have it.
-            value = F.struct(F.col(f"`{name}`").alias("result")) if slot.formula else F.col(f"`{name}`")
+            value = F.col(f"`{name}`")
+            if slot.formula:
+                # A formula is written even without a result; the struct marks its sheet's rows.
+                value = F.struct(value.alias("result"))
             columns.append(value.alias(slots[slot]))
-        tables.append(sheet.rows.select(group.alias("_group"), F.lit(index).alias("_sheet"), *columns))
+        tables.append(
+            sheet.rows.select(group.alias("_group"), F.lit(index).alias("_sheet"), *columns)
+        )
     return union_batches(*tables), slots
 
 
@@ -158,13 +163,14 @@ def _cell_xml(slot: _Slot, column: Column) -> Column:
     elif not re.match("tinyint|smallint|int$|bigint|float|double|decimal", slot.type_name):
         value, attributes = _xml_text(value.cast("string")), ' t="str"'
         if not slot.formula:
-            opening, closing, attributes = '<is><t xml:space="preserve">', "</t></is>", ' t="inlineStr"'
+            opening, closing = '<is><t xml:space="preserve">', "</t></is>"
+            attributes = ' t="inlineStr"'
     content = F.concat(F.lit(opening), value.cast("string"), F.lit(closing))
     start = f'<c r="{column_letters(slot.place)}{{row}}"{attributes}>'
     if slot.formula:
         start += f"<f>{escape(slot.formula.removeprefix('='))}</f>"
         content = F.coalesce(content, F.lit(""))
-    numbered = F.replace(F.lit(start), F.lit("{row}"), F.col("_row").cast("string"))
+    numbered = F.call_function("concat_ws", F.col("_row"), *map(F.lit, start.split("{row}")))
     return F.when(column.isNotNull(), F.concat(numbered, content, F.lit("</c>")))
 
 
@@ -177,10 +183,11 @@ def _xml_text(text: Column) -> Column:
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
 
     def notated(piece: Column) -> Column:
-        return F.when(piece.rlike(forbidden), F.format_string("_x%04X_", F.ascii(piece))).otherwise(piece)
+        code = F.format_string("_x%04X_", F.ascii(piece))
+        return F.when(piece.rlike(forbidden), code).otherwise(piece)
 
     pieces = F.split(escaped, f"(?={forbidden})|(?<={forbidden})")
-    needs_care = text.rlike(rf"[&<>\r]|{forbidden}|{lookalike}")
+    needs_care = text.rlike(rf"[&<>\r{forbidden}]") | text.contains("_x")
     return F.when(needs_care, F.array_join(F.transform(pieces, notated), "")).otherwise(text)
 
 
@@ -193,7 +200,7 @@ def _write_files(
         counts = {}
         with (
             storage.publish_file(folder, name) as stream,
-            zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive,
+            zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
         ):
             for member, xml in _package_parts(list(layout)).items():
                 archive.writestr(member, _PROLOGUE + xml)
@@ -221,7 +228,11 @@ def _file_name(stem: str, group: str, part: int) -> str:
 
 
 def _write_sheet(
-    archive: zipfile.ZipFile, index: int, widths: dict[str, int], rows: Iterable[str], is_large: bool
+    archive: zipfile.ZipFile,
+    index: int,
+    widths: dict[str, int],
+    rows: Iterable[str],
+    is_large: bool,
 ) -> int:
     columns = "".join(
         f'<col min="{place}" max="{place}" width="{width}" customWidth="1"/>'

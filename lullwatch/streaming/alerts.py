@@ -47,9 +47,10 @@ class AlertRecoveries(StreamJob):
         self._events = self.table("events", partition_by="block")
 
     def transform(self, reviews: DataFrame, raw: DataFrame) -> DataFrame:
+        alerts = with_territory(reviews).select(_ALERT)
         runs = dated(normalize(raw).where(is_productive())).select(_RUN)
         block = period_number(F.coalesce("reported_at", "updated_at"), days(self.period_days))
-        return union_batches(with_territory(reviews).select(_ALERT), runs).withColumn("block", block)
+        return union_batches(alerts, runs).withColumn("block", block)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_alert = F.col("reported_at").isNotNull()

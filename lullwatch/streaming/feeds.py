@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lullwatch.functions.times import epoch_micros, from_epoch_micros, period_number
 from lullwatch.operators.normalize import union_batches
-from lullwatch.sources.folders import write_files
+from lullwatch.sources.folders import ANY_FILE_AGE, write_files
 from lullwatch.sources.scratch import scratch_folder
 from lullwatch.sources.storage import child, list_folder, move_files, qualified
 from lullwatch.streaming.ingest import ExportIngest
@@ -26,7 +26,7 @@ class Feed(NamedTuple):
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that land in a folder. Bound a batch with `maxBytesPerTrigger`."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE | options).parquet(folder)
 
 
 def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = 3) -> DataFrame:

@@ -153,7 +153,9 @@ class RetryBursts(StreamJob):
         stored = self._series.read(in_reach(self._series), like=pieces).drop("week")
         series = self._joined(pieces.union(stored)).withColumn("week", monday_of(F.col("ended_at")))
         self._series.replace_partitions(series, in_reach(self._series), batch)
-        bursts = self._series.read(in_reach(self._series)).where(F.col("run_count") >= self.min_runs)
+        bursts = self._series.read(in_reach(self._series)).where(
+            F.col("run_count") >= self.min_runs
+        )
         self.bursts.replace_partitions(bursts, in_reach(self.bursts), batch)
 
     def result(self) -> DataFrame:
@@ -162,8 +164,9 @@ class RetryBursts(StreamJob):
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("territory_uid").orderBy("started_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = micros_between(reached, F.col("started_at"))
         return (
-            pieces.withColumn("after_pause", micros_between(reached, F.col("started_at")) > self.gap)
+            pieces.withColumn("after_pause", pause > self.gap)
             .withColumn("series_no", F.count_if("after_pause").over(in_order))
             .groupBy("territory_uid", "series_no")
             .agg(

@@ -17,7 +17,16 @@ from tests.support import CELLS, arrow_table, cell, workbook
 _UIDS = [
     *(f"FRCOMM{department}{town:03}" for department in ("01", "2A", "97") for town in range(22)),
     *(f"FREPCI01000000{body}" for body in range(5)),
-    *("", "FRCOMM", "FRCOMM0", "frcomm01001", "FRCOMM01001 ", "FRCOMM/.x", "FRCOMM😀é1", "XXXXXX01002"),
+    *(
+        "",
+        "FRCOMM",
+        "FRCOMM0",
+        "frcomm01001",
+        "FRCOMM01001 ",
+        "FRCOMM/.x",
+        "FRCOMM😀é1",
+        "XXXXXX01002",
+    ),
 ]
 _CODES = [uid[6:] for uid in _UIDS[5:]] + ["55555", None]
 _NAMES = ["Aubrac", "aubrac ", "Épinay", "Épinay", 'Val "Haut"', "NA", "Deux\tMonts", None]
@@ -47,7 +56,10 @@ def write(folder: Path, seed: int = 1) -> Path:
         "department_files": (
             [
                 ("a.json", '{"01": "First", "2A": "Corse", "971": "Isle", "": "Nowhere"}'),
-                ("b.json", '{"01": "Early", "2A": 5, "01": "A\\u00efn ", "0": null, "EPCI": "Odd"}'),
+                (
+                    "b.json",
+                    '{"01": "Early", "2A": 5, "01": "A\\u00efn ", "0": null, "EPCI": "Odd"}',
+                ),
                 ("c.json", '[{"01": "Not an object"}]'),
                 ("d.json", '{"01": "Cut off"'),
             ],
@@ -91,7 +103,9 @@ def _written(rng: random.Random, time: datetime) -> str | None:
 def _stats(rng: random.Random, count: int) -> dict:
     optional = {
         "finish_reason": rng.choice(["finished", "finished", "shutdown", "Zed", "unknown", None]),
-        "elapsed_time_seconds": rng.choice(["1800", "0.000001", "172800.5", "0", "1e3", "7.", None]),
+        "elapsed_time_seconds": rng.choice(
+            ["1800", "0.000001", "172800.5", "0", "1e3", "7.", None]
+        ),
         "downloader/request_count": str(count + rng.randrange(9)),
         "downloader/response_status_count/404": rng.choice(["1", "7", "x", None]),
         "downloader/response_status_count/503": "2",
@@ -125,7 +139,9 @@ def _raw_collects(rng: random.Random) -> list[tuple]:
                     _written(rng, time),
                     rng.choice([*sites, sites[0], sites[0], None, "", "bare.example", "http:///"]),
                     rng.choice(["success", "failed", "FAILED", None]),
-                    rng.choice([None, {"stats": None}]) if rng.random() < 0.04 else {"stats": stats},
+                    rng.choice([None, {"stats": None}])
+                    if rng.random() < 0.04
+                    else {"stats": stats},
                     datetime(time.year, time.month, time.day) + timedelta(days=delay),
                 )
             )
@@ -135,9 +151,13 @@ def _raw_collects(rng: random.Random) -> list[tuple]:
             time = _START + timedelta(days=day)
             stats = _stats(rng, rng.choice([0, 0, 40 if day < 28 else 8 + town]))
             site = rng.choice(["https://portal.example/a", "HTTP://Portal.Example#b"])
-            rows.append((day, f"FRCOMM03{town}", time.isoformat(), site, None, {"stats": stats}, time))
+            rows.append(
+                (day, f"FRCOMM03{town}", time.isoformat(), site, None, {"stats": stats}, time)
+            )
     rows += rng.sample(rows, 100)
-    rows += [(7, _UIDS[0], "2024-01-15", None, None, {"stats": {"item_scraped_count": "12"}}, _START)] * 400
+    rows += [
+        (7, _UIDS[0], "2024-01-15", None, None, {"stats": {"item_scraped_count": "12"}}, _START)
+    ] * 400
     rng.shuffle(rows)
     return rows
 
@@ -146,7 +166,9 @@ def _export_files(rng: random.Random, raw: list[tuple]) -> list[tuple]:
     def record(row: tuple) -> dict:
         fields = dict(zip(RAW_RECORD.names, row, strict=False)) | {"extra": [{"id": 1}]}
         if rng.random() < 0.3:
-            fields["updated_at"] = _written(rng, _moment(rng) - timedelta(days=100 * rng.randrange(2)))
+            fields["updated_at"] = _written(
+                rng, _moment(rng) - timedelta(days=100 * rng.randrange(2))
+            )
         if rng.random() < 0.1:
             name = rng.choice(["id", "infos"])
             fields[name] = rng.choice(["12", 1.5, True, [1], 10**20, 1000, {"stats": "none"}])
@@ -154,7 +176,9 @@ def _export_files(rng: random.Random, raw: list[tuple]) -> list[tuple]:
         return dict(rng.sample(kept, len(kept)))
 
     texts = {
-        f"batch {number}+%.json": json.dumps([record(row) for row in raw[number::24]], indent=number % 2)
+        f"batch {number}+%.json": json.dumps(
+            [record(row) for row in raw[number::24]], indent=number % 2
+        )
         for number in range(12)
     }
     one = json.dumps([record(raw[0])])
@@ -228,7 +252,9 @@ def _cells(rng: random.Random) -> list[tuple]:
                 for column, formula in filled.items():
                     meant = row + (rng.random() < 0.1)
                     typed_over = rng.random() < 0.1
-                    contents[f"{column}{row}"] = 3 if typed_over else formula.format(row=meant, above=meant - 1)
+                    contents[f"{column}{row}"] = 3 if typed_over else formula.format(
+                        row=meant, above=meant - 1
+                    )
             rows += [
                 cell(address, content, rng.choice([None, 0, 1.0, "TRUE", "FALSE"]), sheet, file)
                 for address, content in contents.items()

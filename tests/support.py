@@ -112,7 +112,9 @@ def workbook(sheets: dict[str, str], strings: str = "", active: int | None = Non
     view = "" if active is None else f'<bookViews><workbookView activeTab="{active}"/></bookViews>'
     members = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{view}<sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {main} xmlns:r="{kinds}">{view}<sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": links(
             *[("worksheet", part) for part in parts], ("sharedStrings", "/xl/texts.xml")
         ),
@@ -133,13 +135,19 @@ def workbook_grid(content: bytes) -> dict[str, dict[tuple[int, int], tuple]]:
 
     def elements(member: str, tag: str) -> list:
         present = member in archive.namelist()
-        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if present else []
+        return (
+            minidom.parseString(archive.read(member)).getElementsByTagName(tag) if present else []
+        )
 
     def text(node, tag: str) -> str:
-        return "".join(part.data for found in node.getElementsByTagName(tag) for part in found.childNodes)
+        return "".join(
+            part.data for found in node.getElementsByTagName(tag) for part in found.childNodes
+        )
 
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    readers = {"": float, "b": lambda stored: stored == "1", "s": lambda stored: strings[int(stored)]}
+    readers = {
+        "": float, "b": lambda stored: stored == "1", "s": lambda stored: strings[int(stored)]
+    }
     members = {
         link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/")
         for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -152,7 +160,9 @@ def workbook_grid(content: bytes) -> dict[str, dict[tuple[int, int], tuple]]:
             value = readers.get(kind, str)(stored) if stored else None
             value = text(node, "t") if kind == "inlineStr" else value
             if formula or value is not None:
-                grid[split_address(node.getAttribute("r"))] = value, f"={formula}" if formula else None
+                grid[split_address(node.getAttribute("r"))] = (
+                    value, f"={formula}" if formula else None
+                )
     return book
 
 
@@ -172,11 +182,15 @@ def sql_rows(data_dir: Path, name: str) -> list[dict]:
 def listed_territories(data_dir: Path) -> list[tuple]:
     """The path, code and name of each line of the territory lists, by the csv module."""
     rows = []
-    for path, text in duck(data_dir).sql("SELECT file_path, file_text FROM territory_files").fetchall():
+    for path, text in duck(data_dir).sql(
+        "SELECT file_path, file_text FROM territory_files"
+    ).fetchall():
         lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter="\t") if line]
         if lines and {"code commune", "nom commune"} <= set(lines[0]):
             records = [dict(zip(lines[0], line, strict=False)) for line in lines[1:]]
-            rows += [(path, r.get("code commune") or None, r.get("nom commune") or None) for r in records]
+            rows += [
+                (path, r.get("code commune") or None, r.get("nom commune") or None) for r in records
+            ]
     return rows
 
 

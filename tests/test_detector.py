@@ -42,7 +42,9 @@ def runs(spark):
 
 
 def test_boundaries_ties_and_nulls(runs):
-    found = {row.territory_uid: (row.id, row.interval / DAY) for row in find_candidates(runs).collect()}
+    found = {
+        row.territory_uid: (row.id, row.interval / DAY) for row in find_candidates(runs).collect()
+    }
     assert found == {uid: start for uid, (_, start) in HISTORIES.items() if start}
 
 
@@ -61,7 +63,9 @@ def test_thresholds_are_parameters(runs, thresholds, ids):
 
 def test_report_names(spark, runs):
     codes = [(uid[6:], "Town") for uid in HISTORIES if uid and uid != "FRCOMM01011"]
-    territories = frame(spark, [*codes, ("2A004", "Twin")], "code_commune string, nom_commune string")
+    territories = frame(
+        spark, [*codes, ("2A004", "Twin")], "code_commune string, nom_commune string"
+    )
     names = [("01", "Ain"), ("2A", "Corse-du-Sud"), ("971", "Guadeloupe")]
     departments = frame(spark, names, "department_code string, department_name string")
     started = date.today().isoformat()
@@ -78,7 +82,9 @@ def walk_back(history: list[tuple]) -> tuple | None:
     dated = [row for row in history if row[0]]
     dated.sort(key=lambda row: (day(99) - row[0], row[3] is None, row[3], row[4] is None, row[4]))
     was_active = any((row[4] or 0) > 9 for row in history)
-    if sum(row[3] is not None for row in history) < 2 or not (was_active and dated and dated[0][4] == 0):
+    if sum(row[3] is not None for row in history) < 2 or not (
+        was_active and dated and dated[0][4] == 0
+    ):
         return None
     start = None
     for row in dated:

@@ -51,7 +51,9 @@ def test_item_quantiles_are_close_in_rank(spark, data_dir):
         assert (row.run_count, row.active_count) == (size, sum(value > 9 for value in values))
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in values
-            assert bisect_left(values, value) + 1 - slack <= share * size <= bisect_right(values, value) + slack
+            assert bisect_left(values, value) + 1 - slack <= share * size <= bisect_right(
+                values, value
+            ) + slack
 
 
 def test_productive_territories(spark, data_dir):
@@ -60,7 +62,12 @@ def test_productive_territories(spark, data_dir):
         if run["updated_at"]:
             uids[run["updated_at"].date()].append(run["territory_uid"])
     expected = [
-        (day, len(ran), len(set(ran)), len({u for n in range(12) for u in uids.get(day - timedelta(n), [])}))
+        (
+            day,
+            len(ran),
+            len(set(ran)),
+            len({u for n in range(12) for u in uids.get(day - timedelta(n), [])}),
+        )
         for day, ran in uids.items()
     ]
     assert_same_rows(fleet.approx_productive_territories(spark, data_dir), expected)
@@ -81,7 +88,10 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
 
 
 def test_the_sample_takes_its_share_of_every_state(spark, data_dir):
-    states = {(r["territory_uid"], r["health"], r["run_count"]) for r in sql_rows(data_dir, "territory_health")}
+    states = {
+        (r["territory_uid"], r["health"], r["run_count"])
+        for r in sql_rows(data_dir, "territory_health")
+    }
     drawn = health.sample_territory_histories(spark, data_dir).collect()
     assert len(states & set(drawn)) == len(drawn)
     sizes = Counter(state for _, state, _ in states)
@@ -95,7 +105,9 @@ def test_the_sample_keeps_whole_histories(spark, awkward_dir, tmp_path):
 
 
 def test_the_draw_is_fair_and_repeatable(spark, eager_slicing):
-    states = spark.range(3000).selectExpr("format_string('T%04d', id) AS territory_uid", "'watch' AS health", "1 AS run_count")
+    states = spark.range(3000).selectExpr(
+        "format_string('T%04d', id) AS territory_uid", "'watch' AS health", "1 AS run_count"
+    )
 
     def draw(rows, seed: int) -> set[str]:
         return {row.territory_uid for row in sample_by_health(rows, 0.07, seed).collect()}

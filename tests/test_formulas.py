@@ -29,14 +29,20 @@ def chains_by_recursion(cells: list[tuple]) -> list[tuple]:
         if place in on_path or not is_chain(formula):
             return None
         on_path.add(place)
-        terms = [(sign, value((*place[:2], name))) for sign, name in re.findall(r"(\W)(\w+)", formula)]
+        terms = [
+            (sign, value((*place[:2], name))) for sign, name in re.findall(r"(\W)(\w+)", formula)
+        ]
         on_path.remove(place)
         if not all(found for _, found in terms):
             return None
         total = sum(-number if sign == "-" else number for sign, (number, _) in terms)
         return total, 1 + max(depth for _, (_, depth) in terms)
 
-    return [(*place, *(value(place) or (None, None))) for place in by_place if is_chain(by_place[place][2])]
+    return [
+        (*place, *(value(place) or (None, None)))
+        for place in by_place
+        if is_chain(by_place[place][2])
+    ]
 
 
 def test_stored_chains(spark, data_dir):
@@ -50,10 +56,19 @@ def test_chains_across_tiles_with_circles_and_bad_operands(spark, tile_rows):
     cells = [cell(f"A{row}", row % 7) for row in range(1, 600)]
     cells += [cell(f"B{row}", f"=A{row}-B{row - 1}") for row in range(1, 600)]
     cells += [cell(f"C{row}", f"=C{row % 37 + 1}+A1") for row in range(1, 38)]
-    cells += [cell("D1", "=B599+C5"), cell("D2", "=B599-B599"), cell("D3", "=D3"), cell("D4", "text")]
-    cells += [cell("D5", "=" + "+".join(f"B{row}" for row in range(9, 500, 7))), cell("D99", "=D5-A2")]
+    cells += [
+        cell("D1", "=B599+C5"),
+        cell("D2", "=B599-B599"),
+        cell("D3", "=D3"),
+        cell("D4", "text"),
+    ]
+    cells += [
+        cell("D5", "=" + "+".join(f"B{row}" for row in range(9, 500, 7))), cell("D99", "=D5-A2")
+    ]
     for row in range(1, 90):
-        terms = [rng.choice("AEE") + str(rng.randint(1, row + (row % 29 == 0)) - 1) for _ in range(3)]
+        terms = [
+            rng.choice("AEE") + str(rng.randint(1, row + (row % 29 == 0)) - 1) for _ in range(3)
+        ]
         cells.append(cell(f"E{row}", "={}+{}-{}".format(*terms) + "+D4" * (row == 70)))
     expected = chains_by_recursion(cells)
     assert max(row[-1] or 0 for row in expected) == 600
@@ -86,13 +101,20 @@ def test_single_formulas(formula, value):
 
 @pytest.mark.parametrize(
     ("formula", "error"),
-    [("=1/0+1", "#DIV/0!"), ('=-"a"', "#VALUE!"), ("=SQRT(-1)", "#NUM!"), ("=SUM(1, #N/A)", "#N/A")],
+    [
+        ("=1/0+1", "#DIV/0!"),
+        ('=-"a"', "#VALUE!"),
+        ("=SQRT(-1)", "#NUM!"),
+        ("=SUM(1, #N/A)", "#N/A"),
+    ],
 )
 def test_errors_are_values(formula, error):
     assert str(scalar.evaluate(formula, {})) == error
 
 
-@pytest.mark.parametrize("formula", ["=", "=1+", "=(1", "=1 2", "=NOSUCH(1)", "=IF(1)", "=name", "={1,2}"])
+@pytest.mark.parametrize(
+    "formula", ["=", "=1+", "=(1", "=1 2", "=NOSUCH(1)", "=IF(1)", "=name", "={1,2}"]
+)
 def test_unsupported_formulas(formula):
     with pytest.raises(scalar.Unsupported):
         scalar.evaluate(formula, {})
@@ -102,7 +124,11 @@ def test_ranges_sheets_and_failures(spark):
     rng = random.Random(0)
     numbers = {row: rng.randrange(100) for row in rng.sample(range(1, 70_000), 900)}
     cells = [cell(f"AB{row}", number, sheet="It's long") for row, number in numbers.items()]
-    cells += [cell("AA5", "text", sheet="It's long"), cell("X1", "=1+1", cached=7), cell("X2", "#N/A")]
+    cells += [
+        cell("AA5", "text", sheet="It's long"),
+        cell("X1", "=1+1", cached=7),
+        cell("X2", "#N/A"),
+    ]
     cases = {
         "=X1*2": ("14", None),
         "=SUM(X1:X2)": ("#N/A", None),
@@ -118,7 +144,10 @@ def test_ranges_sheets_and_failures(spark):
         "=gone!A1": (None, "names a sheet that is missing or empty"),
     }
     for _ in range(150):
-        ends = [rng.choice([rng.choice(list(numbers)), 16 ** rng.randrange(5)]) + rng.randrange(2) for _ in "ab"]
+        ends = [
+            rng.choice([rng.choice(list(numbers)), 16 ** rng.randrange(5)]) + rng.randrange(2)
+            for _ in "ab"
+        ]
         total = sum(number for row, number in numbers.items() if min(ends) <= row <= max(ends))
         cases["=SUM('It''s long'!AA{}:AC{})".format(*ends)] = (str(total), None)
     cells += [cell(f"A{row}", formula) for row, formula in enumerate(cases, start=1)]

@@ -55,16 +55,23 @@ def on_exports(connection, name: str):
 
 
 def test_stage_tables(spark, data_dir, tmp_path):
-    sizes = stage_tables.write_stage_tables(spark, Dataset(spark, data_dir).restored("export_files"), tmp_path)
+    sizes = stage_tables.write_stage_tables(
+        spark, Dataset(spark, data_dir).restored("export_files"), tmp_path
+    )
     expected_sizes = []
     for number, (stage, name) in enumerate(zip(STAGE_NAMES, STAGE_QUERIES, strict=True), start=1):
-        expected, written = on_exports(duck(data_dir), name), stage_tables.stage_table(spark, tmp_path, stage).read()
+        expected, written = (
+            on_exports(duck(data_dir), name),
+            stage_tables.stage_table(spark, tmp_path, stage).read(),
+        )
         assert written.columns == expected.column_names
         assert_same_rows(written, expected)
         rows = expected.to_pylist()
         territories = {row["territory_uid"] for row in rows} - {None}
         items = sum(row.get("item_scraped_count") or 0 for row in rows)
-        expected_sizes.append((number, stage, expected.num_columns, len(rows), len(territories), items))
+        expected_sizes.append(
+            (number, stage, expected.num_columns, len(rows), len(territories), items)
+        )
     assert_same_rows(sizes, expected_sizes)
 
 
@@ -87,8 +94,12 @@ def test_review_workbooks_hold_the_stages(spark, data_dir):
             department = "none" if uid is None else "EPCI" if uid.startswith("FREPCI") else uid[6:8]
             expected[department, number].append([as_cell(*item) for item in row.items()])
     departments = {department for department, _ in expected}
-    assert sorted(row[:2] for row in manifest) == sorted((d, n) for d in departments for n in headers)
-    books = {path: workbook_grid(Path(path).read_bytes()) for path in {row.file_path for row in manifest}}
+    assert sorted(row[:2] for row in manifest) == sorted(
+        (d, n) for d in departments for n in headers
+    )
+    books = {
+        path: workbook_grid(Path(path).read_bytes()) for path in {row.file_path for row in manifest}
+    }
     assert len(books) == len(departments)
     for department, number, title, row_count, path in manifest:
         assert list(books[path])[number - 1] == title == STAGE_NAMES[number - 1][:31]
@@ -113,9 +124,13 @@ def test_review_workbooks_hold_the_stages(spark, data_dir):
 
 def test_published_report(spark, data_dir):
     connection = duck(data_dir)
-    lists = arrow_table(listed_territories(data_dir), "path string, code_commune string, nom_commune string")
+    lists = arrow_table(
+        listed_territories(data_dir), "path string, code_commune string, nom_commune string"
+    )
     connection.from_arrow(lists).create_view("territories")
-    assert_same_rows(reporting.publish_alert_report(spark, data_dir), on_exports(connection, "alert_report"))
+    assert_same_rows(
+        reporting.publish_alert_report(spark, data_dir), on_exports(connection, "alert_report")
+    )
 
 
 def test_publishing_replaces_only_its_own_date(spark, tmp_path):
@@ -130,7 +145,9 @@ def test_publishing_replaces_only_its_own_date(spark, tmp_path):
         return sorted(tuples(published.select("Date de mise à jour", "Nom département")))
 
     publish(silent, 1)
-    assert publish(silent, 2) == publish(silent, 2) == [("2024-04-01", "Ain"), ("2024-04-02", "Ain")]
+    assert publish(silent, 2) == publish(silent, 2) == [
+        ("2024-04-01", "Ain"), ("2024-04-02", "Ain")
+    ]
     assert publish([*silent, run("FRCOMM01001", 4, 21, 5)], 2) == [("2024-04-01", "Ain")]
 
 
@@ -152,7 +169,9 @@ def test_a_stopped_merge_can_be_run_again(spark, awkward_dir, tmp_path):
 def test_merging_the_same_candidates_again_changes_nothing(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     sheet = Table(spark, tmp_path).replace(sheet_from_reviews(data.table("alert_reviews")))
-    first, second = (upkeep.update_alert_sheet(sheet, find_candidates(data.runs())) for _ in range(2))
+    first, second = (
+        upkeep.update_alert_sheet(sheet, find_candidates(data.runs())) for _ in range(2)
+    )
     assert {row.alert_state for row in first.collect()} == {"new", "open", "cleared"}
     assert_same_rows(second, first)
 
@@ -162,7 +181,9 @@ def test_rerunning_one_cutoff_leaves_the_others(spark, tmp_path):
     first, second = day(18).date(), day(25).date()
     upkeep.backfill_alerts(frame(spark, silent, RUNS), [first, second], tmp_path)
     corrected = frame(spark, [*silent, run("T", 4, 10, 1)], RUNS)
-    assert_same_rows(upkeep.backfill_alerts(corrected, [second], tmp_path), [(first, "T", 2, day(2), day(15))])
+    assert_same_rows(
+        upkeep.backfill_alerts(corrected, [second], tmp_path), [(first, "T", 2, day(2), day(15))]
+    )
 
 
 def test_late_runs_raise_move_and_clear_an_alert(spark, tmp_path):
@@ -173,13 +194,17 @@ def test_late_runs_raise_move_and_clear_an_alert(spark, tmp_path):
         21: ([(7, 20, 1)], ("cleared", day(8), None)),
     }
     for load, (values, change) in loads.items():
-        tracker, runs = AlertTracker(spark, tmp_path), frame(spark, [run("T", *v) for v in values], RUNS)
+        tracker, runs = AlertTracker(spark, tmp_path), frame(
+            spark, [run("T", *v) for v in values], RUNS
+        )
         with failing_write(tracker.alerts), pytest.raises(OSError):
             tracker.apply(runs, load)
         tracker.apply(runs, load)
         tracker.apply(runs, load)
         assert_same_rows(tracker.changes_of(load), [("T", *change)])
-        assert [row.silent_since for row in tracker.alerts.read().collect()] == list(filter(None, change[2:]))
+        assert [row.silent_since for row in tracker.alerts.read().collect()] == list(
+            filter(None, change[2:])
+        )
 
 
 def test_command_line(spark, tmp_path, capsys):
@@ -187,7 +212,12 @@ def test_command_line(spark, tmp_path, capsys):
     for folder in folders.values():
         folder.mkdir()
     records = [
-        {"id": n, "territory_uid": "FRCOMM01001", "updated_at": f"2024-03-0{n}", "infos": {"stats": stats}}
+        {
+            "id": n,
+            "territory_uid": "FRCOMM01001",
+            "updated_at": f"2024-03-0{n}",
+            "infos": {"stats": stats},
+        }
         for n, stats in [(1, {"item_scraped_count": 20}), (2, {}), (6, {})]
     ]
     (folders["exports"] / "a.json").write_text(json.dumps(records))

@@ -45,9 +45,15 @@ def test_verdicts_use_nothing_later_or_typed(spark, awkward_dir):
     reviews = data.table("alert_reviews").where(F.col("reported_at") <= last_alert)
     runs = data.runs("infos.stats", "exported_at")
     settled = F.greatest("reported_at", "reviewed_at") < instant(CUTOFF)
-    blind = reviews.withColumns({"verdict": F.when(settled, F.col("verdict")), "alert_ref": F.lit("")})
+    blind = reviews.withColumns(
+        {"verdict": F.when(settled, F.col("verdict")), "alert_ref": F.lit("")}
+    )
     scores = predict_verdicts(reviews, runs, CUTOFF).drop("label")
-    assert scores.dropna(subset=["p_broken"]).count() == reviews.where(F.col("reported_at") >= instant(CUTOFF)).count()
+    assert (
+        scores.dropna(subset=["p_broken"])
+        .count() == reviews.where(F.col("reported_at") >= instant(CUTOFF))
+        .count()
+    )
     arrived = runs.where(F.col("exported_at") <= last_alert)
     assert_same_rows(predict_verdicts(blind, arrived, CUTOFF).drop("label"), scores)
 
@@ -77,7 +83,9 @@ def test_lasting_silence_rows_and_blindness(spark, awkward_dir):
 def test_yield_accuracy(spark, sized):
     rows = learning.forecast_item_yield(spark, sized[0]).toPandas()
     assert np.isfinite(rows.expected_items).all() and (rows.expected_items >= 0).all()
-    actual, expected = (np.log1p(rows.dropna()[name]) for name in ("actual_items", "expected_items"))
+    actual, expected = (
+        np.log1p(rows.dropna()[name]) for name in ("actual_items", "expected_items")
+    )
     assert (actual - expected).abs().mean() <= 0.4 * (actual - actual.median()).abs().mean()
 
 
@@ -97,9 +105,11 @@ def test_yield_rows_and_blindness(spark, awkward_dir):
 def test_clusters_are_tight(spark, sized):
     clustered = learning.cluster_territory_profiles(spark, sized[0])
     traits = """
-        SELECT territory_uid, avg((item_scraped_count = 0)::INT), count(*) FILTER (status = 'failed') / count(*),
+        SELECT territory_uid, avg((item_scraped_count = 0)::INT),
+               count(*) FILTER (status = 'failed') / count(*),
                ln(1 + avg(item_scraped_count)), ln(count(*))
-        FROM runs WHERE item_scraped_count IS NOT NULL GROUP BY territory_uid HAVING count(*) >= 5"""
+        FROM runs WHERE item_scraped_count IS NOT NULL
+        GROUP BY territory_uid HAVING count(*) >= 5"""
     assert_same_rows(clustered.drop("cluster_no"), on_runs(sized[0], traits))
     rows = clustered.toPandas()
     points = rows.iloc[:, 1:5]

@@ -45,7 +45,9 @@ def test_sliced_measures_equal_plain_windows(spark, eager_slicing, shape, keys):
     pairs = {
         "place": (timeline.row_number(), F.row_number().over(in_order)),
         "total": (timeline.running_sum(value), F.sum(F.zeroifnull(value)).over(so_far)),
-        "whole": (timeline.group_sum(value), F.sum(F.zeroifnull(value)).over(Window.partitionBy(*keys))),
+        "whole": (
+            timeline.group_sum(value), F.sum(F.zeroifnull(value)).over(Window.partitionBy(*keys))
+        ),
         "high": (timeline.running_max(value), F.max(value).over(so_far)),
         "low": (timeline.running_min(value), F.min(value).over(so_far)),
         "before": (timeline.previous(value), F.lag(value).over(in_order)),
@@ -67,14 +69,19 @@ def test_stretches_run_on_across_slices(spark, eager_slicing, shape):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_no_task_gets_a_whole_hot_group(spark, eager_slicing, shape):
     with settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "32"}):
-        rows = Timeline.of(shaped(spark, shape), ["key"], ["at"]).with_measures(n=timeline.row_number())
+        rows = (
+            Timeline.of(shaped(spark, shape), ["key"], ["at"])
+            .with_measures(n=timeline.row_number())
+        )
         loads = rows.rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)).collect()
     assert max(load for _, load in loads) < 3000 / 6
 
 
 def test_positions_spread_copies_over_tasks(spark):
     with settings(spark, UNMERGED):
-        placed = sort_with_position(shaped(spark, "copies"), [F.desc("key"), F.asc("at")], "position")
+        placed = sort_with_position(
+            shaped(spark, "copies"), [F.desc("key"), F.asc("at")], "position"
+        )
         rows = placed.withColumn("task", F.spark_partition_id()).collect()
     assert [row.position for row in rows] == list(range(1, 3001))
     assert [row.key for row in rows] == sorted((row.key for row in rows), reverse=True)
@@ -97,7 +104,9 @@ def test_a_join_to_an_aggregate_is_split_on_its_hot_key(spark, capsys):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 997) AS key"
+    )
     with settings(spark, small_limits):
         joined = join_skewed(rows, rows.groupBy("key").agg(F.max("id").alias("top")), "key")
         plan = plan_of(joined.where("id < top").groupBy("key").count(), capsys)
@@ -108,7 +117,10 @@ def test_a_join_to_an_aggregate_is_split_on_its_hot_key(spark, capsys):
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, eager_slicing, how):
     rows = spark.range(9000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 499) AS key")
     lookup = spark.range(600).selectExpr("id % 400 AS key", "id AS name")
-    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    no_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
     with settings(spark, UNMERGED | no_broadcast):
         joined = join_lookup(rows, lookup, "key", how)
         assert_same_rows(joined, rows.join(lookup, "key", how))
@@ -130,7 +142,9 @@ def test_components_of_chains_stars_and_scraps(spark):
     edges += [("hub", f"leaf{n}") for n in range(600)]
     edges += [(f"x{rng.randrange(400)}", f"y{rng.randrange(400)}") for _ in range(350)]
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, edges, "a string, b string")).collect():
+    for node, component in connected_components(
+        frame(spark, edges, "a string, b string")
+    ).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(edges)))
 

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, and after a stop in mid-batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -78,7 +80,20 @@ def test_each_export_is_loaded_once(spark, awkward_dir, tmp_path, monkeypatch):
     run_with_a_lost_commit(job, [], monkeypatch)
     write_files(files.where(wave == 2), job.landing)
     job.start().awaitTermination()
-    assert_same_rows(job.result(), [row.values() for row in sql_rows(awkward_dir, "stream_export_ingest")])
+    assert_same_rows(
+        job.result(), [row.values() for row in sql_rows(awkward_dir, "stream_export_ingest")]
+    )
     audit = sql_rows(awkward_dir, "validate_export_files")
     malformed = [(row["file_path"],) for row in audit if row["verdict"] == "malformed"]
     assert_same_rows(job.delivery.malformed_files(), malformed)
+
+
+def test_a_file_that_lands_with_an_old_date_is_loaded(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = ExportIngest(spark, str(landing), str(tmp_path / "job"))
+    for number, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        (landing / f"{number}.json").write_text(f'[{{"id": {number}}}]')
+        os.utime(landing / f"{number}.json", (modified, modified))
+        job.start().awaitTermination()
+    assert_same_rows(job.result().select("id"), [(0,), (1,)])

@@ -56,7 +56,17 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 
 
 def test_folders_come_back_as_they_were_written(spark, tmp_path):
-    names = ["plain", "a b+c%20.json", "é/deep/x", "k=v/y", "_hidden", ".dot", "10:30", "[*]", "_d/z"]
+    names = [
+        "plain",
+        "a b+c%20.json",
+        "é/deep/x",
+        "k=v/y",
+        "_hidden",
+        ".dot",
+        "10:30",
+        "[*]",
+        "_d/z",
+    ]
     files = [(name, name.encode()) for name in names] + [("empty", b"")]
     folder = str(tmp_path / "in [a] box+")
     write_files(frame(spark, files, "file_path string, file_bytes binary"), folder)

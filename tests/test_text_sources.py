@@ -53,7 +53,9 @@ def test_damaged_json_is_judged_as_a_strict_parser_judges_it(spark):
 def test_malformed_exports_are_set_aside_or_fail_a_strict_load(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "collects"
     landing.mkdir()
-    for name, text in {"a.json": '[{"id": 1}, {}]', "b.json": "[{", "c.json": "", "d.txt": "?"}.items():
+    for name, text in {
+        "a.json": '[{"id": 1}, {}]', "b.json": "[{", "c.json": "", "d.txt": "?"
+    }.items():
         (landing / name).write_text(text)
     for _ in range(2):
         delivery = load_exports(spark, landing, output)
@@ -70,7 +72,10 @@ def test_territory_lists_agree_with_the_csv_module(spark, data_dir):
 def test_quoting_survives_any_content(spark):
     rng = random.Random(0)
     pairs = [
-        tuple("".join(rng.choices(['"', "\t", "\n", "\r\n", " ", "é", "0"], k=rng.randint(1, 6))) for _ in "ab")
+        tuple(
+            "".join(rng.choices(['"', "\t", "\n", "\r\n", " ", "é", "0"], k=rng.randint(1, 6)))
+            for _ in "ab"
+        )
         for _ in range(500)
     ]
     pairs.append(("long", 'x"' * 200_000))
@@ -83,7 +88,9 @@ def test_quoting_survives_any_content(spark):
 def test_quotes_that_wrap_nothing_stay_as_written(spark):
     text = '﻿nom commune\tcode commune\n"Le" Pont\t1\n5" wide\t"2\n'
     entries = territory_entries(frame(spark, [("f", text)], FILES))
-    assert_same_rows(entries.select("code_commune", "nom_commune"), [("1", '"Le" Pont'), ('"2', '5" wide')])
+    assert_same_rows(
+        entries.select("code_commune", "nom_commune"), [("1", '"Le" Pont'), ('"2', '5" wide')]
+    )
 
 
 def test_lists_without_the_columns_are_reported(spark, awkward_dir, tmp_path):
@@ -94,7 +101,9 @@ def test_lists_without_the_columns_are_reported(spark, awkward_dir, tmp_path):
 
 def test_refreshed_territories(spark, data_dir):
     stored, landed = defaultdict(list), defaultdict(list)
-    for code, name in duck(data_dir).sql("SELECT code_commune, nom_commune FROM territories").fetchall():
+    for code, name in duck(data_dir).sql(
+        "SELECT code_commune, nom_commune FROM territories"
+    ).fetchall():
         if code is not None and name is not None:
             stored[code].append(name)
     for path, code, name in listed_territories(data_dir):
@@ -103,12 +112,18 @@ def test_refreshed_territories(spark, data_dir):
     expected = []
     for code in {*stored, *landed}:
         old = min(stored[code], default=None)
-        new = min((name for path, name in landed[code] if path == max(landed[code])[0]), default=old)
-        expected.append((code, new, old, "inserted" if old is None else "kept" if new == old else "renamed"))
+        new = min(
+            (name for path, name in landed[code] if path == max(landed[code])[0]), default=old
+        )
+        expected.append(
+            (code, new, old, "inserted" if old is None else "kept" if new == old else "renamed")
+        )
     assert_same_rows(reporting.refresh_territories(spark, data_dir), expected)
 
 
 def test_merging_the_same_lists_again_changes_no_name(spark, awkward_dir, tmp_path):
-    lists, store = Dataset(spark, awkward_dir).restored("territory_files"), TerritoryStore(spark, tmp_path)
+    lists, store = (
+        Dataset(spark, awkward_dir).restored("territory_files"), TerritoryStore(spark, tmp_path)
+    )
     first, second = tuples(store.merge_lists(lists)), store.merge_lists(lists)
     assert_same_rows(second, [(code, name, name, "kept") for code, name, *_ in first])

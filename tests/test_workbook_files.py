@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, duck, frame, workbook, workbook_grid
 def test_the_stored_workbooks_read_as_a_second_reader_reads_them(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     expected = []
-    for path, content in duck(data_dir).sql("SELECT file_path, file_bytes FROM workbook_files").fetchall():
+    for path, content in duck(data_dir).sql(
+        "SELECT file_path, file_bytes FROM workbook_files"
+    ).fetchall():
         with suppress(zipfile.BadZipFile):
             for sheet, grid in workbook_grid(content).items():
                 expected += [(path, sheet, *place, *cell) for place, cell in grid.items()]
@@ -24,7 +26,14 @@ def test_the_stored_workbooks_read_as_a_second_reader_reads_them(spark, data_roo
     cells = workbooks.read_workbook_values(spark, data_dir)
     assert_same_rows(
         [
-            (c.file_path, c.sheet, c.row_num, c.col_num, typed.get(c.value_type, str)(c.cell_value), c.formula)
+            (
+                c.file_path,
+                c.sheet,
+                c.row_num,
+                c.col_num,
+                typed.get(c.value_type, str)(c.cell_value),
+                c.formula,
+            )
             for c in cells.collect()
         ],
         expected,
@@ -59,7 +68,15 @@ def test_every_kind_of_cell(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content)
     delivery = load_workbooks(spark, tmp_path / "in", tmp_path / "out")
-    shown = ["sheet", "is_active_sheet", "address", "value_type", "formula", "cell_value", "resolution"]
+    shown = [
+        "sheet",
+        "is_active_sheet",
+        "address",
+        "value_type",
+        "formula",
+        "cell_value",
+        "resolution",
+    ]
     assert_same_rows(
         delivery.rows().select(shown),
         [
@@ -78,7 +95,16 @@ def test_every_kind_of_cell(spark, tmp_path):
 
 
 def test_long_sheets_continue_and_any_text_comes_back(spark, tmp_path):
-    texts = ["", " <a> & b ", "line\r\nbreak", "\x00\x01￾", "_x0041_x0042_", "=1+1", "😀", "x" * 50_000]
+    texts = [
+        "",
+        " <a> & b ",
+        "line\r\nbreak",
+        "\x00\x01￾",
+        "_x0041_x0042_",
+        "=1+1",
+        "😀",
+        "x" * 50_000,
+    ]
     rows = frame(spark, enumerate(texts), "n int, text string")
     sheets = [Sheet("all", rows), Sheet("few", rows.where("n < 2")), Sheet("none", rows.limit(0))]
     for _ in range(2):
@@ -95,7 +121,9 @@ def test_long_sheets_continue_and_any_text_comes_back(spark, tmp_path):
 
 
 def test_column_letters():
-    assert [column_letters(n) for n in (1, 26, 27, 702, 703, 16384)] == ["A", "Z", "AA", "ZZ", "AAA", "XFD"]
+    assert [column_letters(n) for n in (1, 26, 27, 702, 703, 16384)] == [
+        "A", "Z", "AA", "ZZ", "AAA", "XFD"
+    ]
     assert all(column_number(column_letters(n)) == n for n in range(1, 16385))
 
 
