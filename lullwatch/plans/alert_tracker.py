@@ -12,6 +12,8 @@ from lullwatch.functions.runs import time_of
 from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.replay import alert_changes
+from lullwatch.scale.tuning import aggregate_records
+from lullwatch.sources.scratch import checkpoint
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
@@ -38,22 +40,18 @@ class AlertTracker:
         the same call finishes the job.
         """
         fresh = detector.summarize(runs)
-        merged = (
-            self._summary.read(like=fresh)
-            .union(fresh)
-            .groupBy("territory_uid")
-            .agg(*[value.alias(name) for name, value in detector.merged_summary().items()])
+        merged = aggregate_records(
+            self._summary.read(like=fresh).union(fresh),
+            ["territory_uid"],
+            *[value.alias(name) for name, value in detector.merged_summary().items()],
         )
         summary = self._summary.replace(merged, load).read()
         self._store_silent_runs(runs.select(_SILENT_RUN), summary, load)
         if self.alerts.last_batch() != load:
-            alerts = self._current_alerts(summary).persist()
-            try:
-                changes = alert_changes(self.alerts.read(like=alerts), alerts)
-                self.changes.append(changes.withColumn("load", F.lit(load).cast("bigint")), load)
-                self.alerts.replace(alerts, load)
-            finally:
-                alerts.unpersist()
+            alerts = checkpoint(self._current_alerts(summary))
+            changes = alert_changes(self.alerts.read(like=alerts), alerts)
+            self.changes.append(changes.withColumn("load", F.lit(load).cast("bigint")), load)
+            self.alerts.replace(alerts, load)
 
     def changes_of(self, load: int) -> DataFrame:
         """The alerts that one load raised, cleared or moved."""

@@ -10,7 +10,7 @@ from lullwatch.functions.runs import total_items
 from lullwatch.functions.territories import department_group_of
 from lullwatch.functions.times import DAY
 from lullwatch.operators.detector import DEFAULTS, Thresholds
-from lullwatch.operators.normalize import union_batches
+from lullwatch.operators.normalize import collect_columns, union_batches
 from lullwatch.operators.stages import STAGE_NAMES, Stages, review_order
 from lullwatch.plans.loading import load_exports
 from lullwatch.sources.storage import child
@@ -92,9 +92,12 @@ def _stages(
 
 
 def _measure(tables: list[DataFrame]) -> DataFrame:
-    numbered = list(enumerate(zip(STAGE_NAMES, tables, strict=True), start=1))
+    titles, contents = [], []
+    for number, (name, rows) in enumerate(zip(STAGE_NAMES, tables, strict=True), start=1):
+        titles.append(F.struct(F.lit(number), F.lit(name), F.lit(len(rows.columns))))
+        contents.append(collect_columns(rows).withColumn("stage_no", F.lit(number)))
     sizes = (
-        union_batches(*[rows.withColumn("stage_no", F.lit(no)) for no, (_, rows) in numbered])
+        union_batches(*contents)
         .groupBy("stage_no")
         .agg(
             F.count("*").alias("row_count"),
@@ -102,10 +105,6 @@ def _measure(tables: list[DataFrame]) -> DataFrame:
             total_items().alias("item_total"),
         )
     )
-    titles = [
-        F.struct(F.lit(no), F.lit(name), F.lit(len(rows.columns))) for no, (name, rows) in numbered
-    ]
-    stages = sizes.sparkSession.range(1).select(F.inline(F.array(*titles)))
-    return (
-        stages.toDF("stage_no", "stage", "column_count").join(sizes, "stage_no", "left").fillna(0)
-    )
+    # An empty stage has no group above, and still gets its row.
+    heading = F.inline(F.array(*titles)).alias("stage_no", "stage", "column_count")
+    return sizes.sparkSession.range(1).select(heading).join(sizes, "stage_no", "left").fillna(0)

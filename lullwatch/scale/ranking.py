@@ -15,10 +15,10 @@ def sort_with_position(rows: DataFrame, order: Sequence[Column], name: str) -> D
 
     One range shuffle does both. Each row is stored with its place inside its range, and adding
     the sizes of the earlier ranges gives its position. A random last sort key spreads copies of
-    one row over several ranges. It is drawn in a fixed row order, so a retried task draws the same.
+    one row over several ranges. It is drawn in a fixed row order, so a retry draws the same.
     """
     placed = checkpoint(
-        rows.sortWithinPartitions(F.xxhash64("*"))
+        rows.sortWithinPartitions(F.xxhash64(*rows.columns))
         .withColumn("_lot", F.rand())
         .orderBy(*order, "_lot")
         .select(

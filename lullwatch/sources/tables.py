@@ -86,7 +86,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: list[str], batch: int | None = None) -> "Table":
         """Put `rows` in place of the stored rows that have the same never-null keys."""
         untouched = self.read(like=rows).join(rows, keys, "left_anti")
-        return self.replace(rows.unionByName(untouched), batch)
+        return self.replace(rows.unionByName(untouched).hint("rebalance"), batch)
 
     def superseded(self) -> list[str]:
         """Subfolders that the table no longer uses, for a retention policy to clear."""
