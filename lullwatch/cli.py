@@ -7,23 +7,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lullwatch.formulas.evaluate import recalculated
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.plans import loading, reports, stage_tables, upkeep
 from lullwatch.queries.catalog import all_queries
+from lullwatch.schemas import RAW_COLLECT
 from lullwatch.session import build_session
 from lullwatch.sources.tables import Table
-from lullwatch.streaming.ingest import ExportIngest
+from lullwatch.streaming.alerts import StoppedCandidates
+from lullwatch.streaming.feeds import read_feed
+from lullwatch.streaming.ingest import DistinctCollects, ExportIngest
+from lullwatch.streaming.totals import LatestCollects, RetryBursts
 
 Arguments = argparse.Namespace
 
 _LOCATIONS = {
     "exports": "folder of JSON exports",
+    "records": "folder of Parquet files with raw records",
     "lists": "folder of tab-separated territory lists",
     "departments": "JSON file of department names, or a folder of them",
     "workbooks": "folder of XLSX files",
     "output": "folder to write to",
     "table": "folder of a stored table",
 }
+_RUN_STREAMS = {
+    "alerts": StoppedCandidates,
+    "latest": LatestCollects,
+    "distinct": DistinctCollects,
+    "bursts": RetryBursts,
+}
 
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -43,6 +55,13 @@ def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.result()
 
 
+def follow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a table current from the raw records that land in a folder."""
+    job = _RUN_STREAMS[args.keep](spark, args.output)
+    job.start(read_feed(spark, args.records, RAW_COLLECT), every=args.every).awaitTermination()
+    return job.result()
+
+
 def stages(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the detector and store its ten stages as tables."""
     return stage_tables.write_stage_tables(spark, args.exports, args.output, _thresholds(args))
@@ -50,7 +69,8 @@ def stages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the detector and write its ten stages as one workbook per department."""
-    return stage_tables.write_review_workbooks(spark, args.exports, args.output, _thresholds(args))
+    locations = args.exports, args.output
+    return stage_tables.write_review_workbooks(spark, *locations, _thresholds(args), args.name)
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -66,7 +86,8 @@ def territories(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def cells(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of workbooks as one table of cells."""
-    return loading.load_workbooks(spark, args.workbooks, args.output).rows()
+    rows = loading.load_workbooks(spark, args.workbooks, args.output).rows()
+    return recalculated(rows) if args.evaluate else rows
 
 
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -113,16 +134,21 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="fail on a malformed file"
     )
     add(merge, "exports", "output")
-    add(watch, "exports", "output").add_argument(
-        "--every", help="keep running, with a batch at this interval, such as '10 minutes'"
-    )
+    following = add(follow, "records", "output")
+    following.add_argument("--keep", choices=_RUN_STREAMS, default="alerts")
+    for command in (add(watch, "exports", "output"), following):
+        command.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     add(stages, "exports", "output", detects=True)
-    add(workbooks, "exports", "output", detects=True)
+    add(workbooks, "exports", "output", detects=True).add_argument(
+        "--name", default="department", help="how the file names start"
+    )
     add(report, "exports", "lists", "departments", "output", detects=True).add_argument(
         "--date", type=date.fromisoformat, help="YYYY-MM-DD; by default today"
     )
     add(territories, "lists", "output")
-    add(cells, "workbooks", "output")
+    add(cells, "workbooks", "output").add_argument(
+        "--evaluate", action="store_true", help="give results for formulas that have none cached"
+    )
     add(show, "table")
     named = add(query)
     named.add_argument("name", choices=sorted(all_queries()), metavar="name")

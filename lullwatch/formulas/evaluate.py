@@ -14,8 +14,9 @@ from lullwatch.formulas.ranges import summarize_ranges
 from lullwatch.formulas.tiles import TILE_ROWS, in_dependency_order, map_tiles, tile_of_cell
 from lullwatch.functions.addresses import MAX_ROWS, OPERAND, STRING_LITERAL
 from lullwatch.functions.cells import CELL_KEY, effective_value, finite_number
+from lullwatch.operators.cells import with_values
 from lullwatch.operators.normalize import union_batches
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.sources.scratch import materialize
 
 _FORMULA = [*CELL_KEY, "row_num", "col_num", "formula"]
@@ -60,6 +61,26 @@ def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     )
 
 
+def recalculated(cells: DataFrame) -> DataFrame:
+    """The cell table with the missing results stored as `cached`, as if it had been saved again.
+
+    A formula that cannot be computed stays without a result, and has a `warning`.
+    """
+    results = evaluate_missing(cells).select(
+        *CELL_KEY,
+        F.col("value_type").alias("result_type"),
+        F.col("cell_value").alias("result"),
+        "warning",
+    )
+    filled = cells.join(results, list(CELL_KEY), "left").withColumns(
+        {
+            "cached": F.coalesce("cached", "result"),
+            "value_type": F.coalesce("result_type", "value_type"),
+        }
+    )
+    return with_values(filled.select(*cells.columns, "warning"))
+
+
 def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per formula and distinct `operand` in it, with what is known of its value."""
     grid = cells.select(
@@ -90,7 +111,7 @@ def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
     spans = spans.fillna(0, ["total", "numbers", "filled"]).select(
         *mentions.columns, F.struct(*scalar.Span._fields).alias("span"), "waiting", "failed"
     )
-    operands = join_skewed(union_batches(singles, spans), sheets, _TARGET_SHEET, "left")
+    operands = join_lookup(union_batches(singles, spans), sheets, _TARGET_SHEET, "left", mentions)
     return operands.drop("target_sheet", "target")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.cells import finite_number
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 
 # Each level's blocks are 2 ** 4 times as long as those below, so five levels span a sheet.
 _BITS = 4
@@ -41,7 +41,7 @@ def summarize_ranges(ranges: DataFrame, keys: Sequence[str], grid: DataFrame) ->
     merges = [merge(name).alias(name) for name, merge in _MERGES.items()]
     enclosing = [F.shiftright(F.col("target_row") - 1, _BITS * level) for level in range(_LEVELS)]
     blocks = (
-        join_skewed(grid, strips.select(_COLUMN).distinct(), _COLUMN, "left_semi")
+        join_lookup(grid, strips.select(_COLUMN).distinct(), _COLUMN, "left_semi")
         .select(
             *_COLUMN,
             F.posexplode(F.array(*enclosing)).alias("level", "block"),

@@ -114,7 +114,8 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
     """Places where a filled-down formula is 'missing', 'overwritten' or 'different'.
 
     A column counts as filled down if most of the sheet's data rows, and at least two, hold the
-    same formula once row numbers are taken relative to the cell.
+    same formula once row numbers are taken relative to the cell. `expected_formula` is that
+    formula as it should read in the gap.
     """
     row_digits = r"(?<=[A-Z])[0-9]+"
     formula, row = F.col("formula"), F.col("row")
@@ -122,8 +123,9 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
         F.regexp_extract_all(formula, F.lit(row_digits), 0),
         lambda digits: digits.try_cast("bigint") - row,
     )
-    pattern = F.concat(
-        F.array_join(distances, ","), F.lit(":"), F.regexp_replace(formula, row_digits, "0")
+    pattern = F.struct(F.split(formula, row_digits).alias("texts"), distances.alias("distances"))
+    refilled = F.zip_with(
+        "usual.texts", "usual.distances", lambda text, step: F.concat_ws("", text, row + step)
     )
     data = (
         cells.where(F.col("address").rlike(rf"\A{ADDRESS}\z"))
@@ -153,7 +155,13 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
         join_lookup(data_rows, patchy, _SHEET, sample_from=cells)
         .join(data.withColumn("problem", problem), [*_SHEET, "column", "row"], "left")
         .where(~pattern.eqNullSafe(F.col("usual")))
-        .select(*_SHEET, F.concat("column", row).alias("address"), "problem", formula)
+        .select(
+            *_SHEET,
+            F.concat("column", row).alias("address"),
+            "problem",
+            formula,
+            F.array_join(refilled, "").alias("expected_formula"),
+        )
         .fillna({"problem": "missing"})
     )
 

@@ -80,6 +80,7 @@ def department_rollup(health: DataFrame, departments: DataFrame) -> DataFrame:
 
 def body_silence_share(health: DataFrame, territories: DataFrame) -> DataFrame:
     """Per inter-municipal body: how many of its towns are monitored, and how many stopped."""
+    health = materialize(health.select("territory_uid", "health"), "health")
 
     def states(kind: str, code: str, flag: str) -> DataFrame:
         uid = F.col("territory_uid")

@@ -54,11 +54,15 @@ def write_stage_tables(
 
 
 def write_review_workbooks(
-    spark: SparkSession, exports: str, output: str, thresholds: Thresholds = DEFAULTS
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    thresholds: Thresholds = DEFAULTS,
+    stem: str = "department",
 ) -> DataFrame:
     """Deliver the stages as one ten-sheet workbook per department, in the folder `output`.
 
-    Returns the rows written per department and sheet.
+    The file names start with `stem`. Returns the rows written per department and sheet.
     """
     formulas = {
         "interval": "=(H{row}-A{row})",
@@ -78,7 +82,7 @@ def write_review_workbooks(
         group=F.coalesce(department_group_of(F.col("territory_uid")), F.lit("none")),
         order=review_order(),
         folder=output,
-        stem="department",
+        stem=stem,
         widths=_COLUMN_WIDTHS,
     )
     return written.withColumnRenamed("group", "department")

@@ -13,6 +13,7 @@ from lullwatch.plans import stage_tables
 from lullwatch.plans.alert_tracker import AlertTracker
 from lullwatch.plans.upkeep import backfill_alerts
 from lullwatch.queries.dataset import CUTOFF, FIRST_DAY, LAST_DAY, Dataset
+from lullwatch.sources.scratch import materialize
 
 
 def stopped_collect_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def furthest_silent_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the spreadsheet form and the code form of a stage disagree."""
-    return reconcile(Stages.shared(Dataset(spark, data_dir).runs()))
+    return reconcile(Stages.shared(materialize(Dataset(spark, data_dir).runs(), "runs")))
 
 
 def incremental_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.formulas.chains import evaluate_chains
-from lullwatch.formulas.evaluate import evaluate_missing
+from lullwatch.formulas.evaluate import evaluate_missing, recalculated
 from lullwatch.operators import cells
 from lullwatch.operators.cells import CellRequest
 from lullwatch.plans import stage_tables
@@ -47,6 +47,11 @@ def lookup_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.lookup(_cells(spark, data_dir), _SPOT_CHECKS)
 
 
+def lookup_computed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the same cells, computing any formula that has no cached result."""
+    return cells.lookup(recalculated(_cells(spark, data_dir)), _SPOT_CHECKS).drop("resolution")
+
+
 def evaluate_indicator_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the indicator formulas whose cached result is absent or stale."""
     return cells.check_indicator_formulas(_cells(spark, data_dir))
@@ -64,6 +69,11 @@ def evaluate_any_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows where a filled-down formula is missing, typed over or points elsewhere."""
+    return refill_formula_gaps(spark, data_dir).drop("expected_formula")
+
+
+def refill_formula_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those gaps, each with the formula that filling the column down would put there."""
     return cells.fill_gaps(_cells(spark, data_dir))
 
 

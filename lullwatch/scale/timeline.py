@@ -26,7 +26,12 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """A value that depends on other rows of the group, in a form that can be done by slice."""
+    """A value that depends on other rows of the group, in a form that can be done by slice.
+
+    `within` gives the value from the row's own slice. `summarize` aggregates a slice, given its
+    rows' position. `fold` turns the summaries of the earlier slices, or with `whole_group` of all
+    of them, into the carry. `combine` joins value and carry, and `finish` unwraps the result.
+    """
 
     within: Callable[[WindowSpec], Column]
     summarize: Callable[[Column], Column]

@@ -8,9 +8,9 @@ import pytest
 from lullwatch.formulas import scalar
 from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.formulas.evaluate import evaluate_missing
-from lullwatch.operators.cells import check_indicator_formulas
+from lullwatch.operators.cells import check_indicator_formulas, fill_gaps
 from lullwatch.queries import workbooks
-from tests.support import CELLS, assert_same_rows, cell, duck, frame
+from tests.support import CELLS, assert_same_rows, cell, duck, frame, sql_rows
 
 
 def chains_by_recursion(cells: list[tuple]) -> list[tuple]:
@@ -172,3 +172,40 @@ def test_every_missing_result_in_the_stored_workbooks_is_computed(spark, data_ro
             assert float(value) == pytest.approx(other.number_value)
         elif other.text_value is not None:
             assert value == other.text_value
+
+
+def test_a_lookup_falls_back_on_computing(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    stored = {tuple(row.values())[:4]: row for row in sql_rows(data_dir, "lookup_cell_values")}
+    indicators = {
+        tuple(r.values())[:3]: r for r in sql_rows(data_dir, "evaluate_indicator_formulas")
+    }
+    found = workbooks.lookup_computed_values(spark, data_dir).collect()
+    assert_same_rows([row[:4] for row in found], stored)
+    computed = 0
+    for row in found:
+        other = indicators.get((row.file_path, row.sheet, row.address), {})
+        if stored[row[:4]]["resolution"] != "unevaluated":
+            assert row.cell_value == stored[row[:4]]["cell_value"]
+        elif other.get("number_value") is not None:
+            assert float(row.cell_value) == pytest.approx(other["number_value"])
+            computed += 1
+        elif other.get("text_value"):
+            assert row.cell_value == other["text_value"]
+            computed += 1
+    assert computed > 0
+
+
+def test_gaps_get_the_formula_that_belongs_there(spark):
+    contents = {row: f"=(M{row - 1}+E{row})*E$2" for row in range(2, 12)}
+    damaged = contents | {4: 17, 10: "=(M8+E10)*E$2"}
+    cells = [cell(f"M{row}", content) for row, content in damaged.items() if row != 11]
+    gaps = fill_gaps(frame(spark, [*cells, cell("E11", 1)], CELLS))
+    assert_same_rows(
+        gaps.select("address", "problem", "expected_formula"),
+        [
+            ("M4", "overwritten", contents[4]),
+            ("M10", "different", contents[10]),
+            ("M11", "missing", contents[11]),
+        ],
+    )
