@@ -30,6 +30,14 @@ _LOCATIONS = {
     "output": "folder to write to",
     "table": "folder of a stored table",
 }
+# By default Spark's text formats cut times to milliseconds, and CSV also trims its fields.
+_FAITHFUL_TEXT = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _RUN_STREAMS = {
     "alerts": StoppedCandidates,
     "latest": LatestCollects,
@@ -105,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     result = args.job(build_session(args.master), args)
     if args.save:
-        result.write.format(args.format).option("header", True).save(args.save)
+        result.write.format(args.format).options(**_FAITHFUL_TEXT).save(args.save)
     else:
         result.show(args.rows)
 
