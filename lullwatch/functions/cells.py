@@ -13,7 +13,7 @@ CELL_KEY = ("file_path", "sheet", "address")
 # Spreadsheets store a time as the number of days since this date.
 SERIAL_EPOCH = date(1899, 12, 30)
 
-_DECIMAL = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_DECIMAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
 def effective_value() -> Column:

@@ -23,8 +23,7 @@ _PARTITION = "partition"
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class Table:

@@ -81,8 +81,12 @@ def _cells(content: bytes) -> Iterator[tuple]:
         if "sharedStrings" in parts:
             strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
         view = book.find("{*}bookViews/{*}workbookView")
+        sheets = book.findall("{*}sheets/{*}sheet")
+        if not sheets:
+            raise ValueError("the archive holds another kind of document")
         active = 0 if view is None else int(view.get("activeTab", 0))
-        for index, sheet in enumerate(book.iterfind("{*}sheets/{*}sheet")):
+        active = active if 0 <= active < len(sheets) else 0
+        for index, sheet in enumerate(sheets):
             attributes = {_local(name): value for name, value in sheet.items()}
             rows = _elements(archive, parts[attributes["id"]], "row")
             for cell in _sheet_cells(rows, strings):

@@ -104,7 +104,9 @@ def test_single_formulas(formula, value):
     [
         ("=1/0+1", "#DIV/0!"),
         ('=-"a"', "#VALUE!"),
+        ('=1+"1_0"', "#VALUE!"),
         ("=SQRT(-1)", "#NUM!"),
+        ("=1e999", "#NUM!"),
         ("=SUM(1, #N/A)", "#N/A"),
     ],
 )

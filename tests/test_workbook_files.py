@@ -62,6 +62,7 @@ def test_every_kind_of_cell(spark, tmp_path):
         "cut.xlsx": good[:-40],
         "empty.xlsx": b"",
         "bad second sheet.xlsx": workbook({"a": values, "b": "<row>"}, strings),
+        "no sheets.xlsx": workbook({}),
         "lost string.xlsx": workbook({"a": values}),
     }
     (tmp_path / "in").mkdir()
