@@ -2,14 +2,15 @@
 
 Each pass joins the waiting formulas to the cells they name, aggregates their ranges, and computes
 all that is ready, tile by tile. Links between single cells of one tile resolve within the pass;
-a range, sheet or tile that is still waiting costs one more. When a pass makes no progress, what
-is left depends on a circle.
+a range, sheet or tile that is still waiting costs one more, except along a plain chain of sums.
+When a pass makes no progress, what is left depends on a circle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.formulas import scalar
+from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.formulas.ranges import summarize_ranges
 from lullwatch.formulas.tiles import TILE_ROWS, in_dependency_order, map_tiles, tile_of_cell
 from lullwatch.functions.addresses import MAX_ROWS, OPERAND, STRING_LITERAL
@@ -46,10 +47,14 @@ def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     given, results = start.where(~waiting), start.where(waiting)
     before, left = None, results.count()
     while left not in (0, before):
+        if before is not None:
+            # Only a few workbooks need more than one pass.
+            unfinished = results.where(waiting).select("file_path").distinct()
+            given = materialize(join_lookup(given, unfinished, "file_path", "left_semi"), "cells")
+            results = materialize(_with_chains_solved(results, given, tile_rows), "formula-results")
         operands = _operands(results.where(waiting), given.union(results))
-        solved = map_tiles(
-            operands.withColumn("tile", tile_of_cell(tile_rows)), _solve_tile, _OUTCOME
-        )
+        tiled = operands.withColumn("tile", tile_of_cell(tile_rows))
+        solved = map_tiles(tiled, _solve_tile, _OUTCOME)
         results = materialize(results.where(~waiting).union(solved), "formula-results")
         before, left = left, results.where(waiting).count()
     return results.select(
@@ -81,6 +86,27 @@ def recalculated(cells: DataFrame) -> DataFrame:
     return with_values(filled.select(*cells.columns, "warning"))
 
 
+def _with_chains_solved(results: DataFrame, given: DataFrame, tile_rows: int) -> DataFrame:
+    """Finish the running totals that span many tiles at once, instead of one tile per pass."""
+    waiting, number = F.col("waiting"), F.col("number_value")
+    as_it_stands = given.union(results).withColumns(
+        {
+            "literal": F.col("cell_value"),
+            "formula": F.when(waiting, F.col("formula")),
+            "cached": F.lit(None),
+        }
+    )
+    chains = evaluate_chains(as_it_stands, tile_rows)
+    solved = {
+        "value_type": F.when(number.isNotNull(), "number").otherwise(F.col("value_type")),
+        "cell_value": F.coalesce(
+            F.regexp_replace(number.cast("string"), r"\.0\z", ""), "cell_value"
+        ),
+        "waiting": waiting & number.isNull(),
+    }
+    return results.join(chains, list(CELL_KEY), "left").withColumns(solved).select(results.columns)
+
+
 def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per formula and distinct `operand` in it, with what is known of its value."""
     grid = cells.select(

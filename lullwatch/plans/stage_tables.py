@@ -62,7 +62,9 @@ def write_review_workbooks(
 ) -> DataFrame:
     """Deliver the stages as one ten-sheet workbook per department, in the folder `output`.
 
-    The file names start with `stem`. Returns the rows written per department and sheet.
+    The file names start with `stem`. Returns the rows written per department and sheet, and
+    stores that as the table `manifest` once all files are there. A rerun replaces the files in
+    place; one that it no longer needs is not deleted, so the manifest says what is current.
     """
     formulas = {
         "interval": "=(H{row}-A{row})",
@@ -85,7 +87,8 @@ def write_review_workbooks(
         stem=stem,
         widths=_COLUMN_WIDTHS,
     )
-    return written.withColumnRenamed("group", "department")
+    manifest = Table(spark, child(output, "manifest"))
+    return manifest.replace(written.withColumnRenamed("group", "department")).read()
 
 
 def _stages(

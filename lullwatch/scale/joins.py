@@ -31,12 +31,13 @@ def join_lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not _fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
-        source = rows if sample_from is None else sample_from
-        if not _fits_broadcast(lookup) and (cuts := find_cuts(source, keys)):
-            salts = F.when(is_hot(cuts, keys), max(Counter(cuts).values()) + 1).otherwise(1)
-            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-            keys.append(_SALT)
+    if _fits_broadcast(lookup):
+        return _left_first(rows.join(F.broadcast(lookup), keys, how), rows)
+    if cuts := find_cuts(rows if sample_from is None else sample_from, keys):
+        salts = F.when(is_hot(cuts, keys), max(Counter(cuts).values()) + 1).otherwise(1)
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append(_SALT)
     return join_skewed(rows, lookup, keys, how).drop(_SALT)
 
 
@@ -57,8 +58,12 @@ def join_skewed(
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
         lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
-    added = [name for name in joined.columns if name not in (*rows.columns, _KEY_HASH)]
-    return joined.select(*rows.columns, *added)
+    return _left_first(joined.drop(_KEY_HASH), rows)
+
+
+def _left_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    """Undo the moving of the join keys to the front."""
+    return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -211,3 +211,14 @@ def test_gaps_get_the_formula_that_belongs_there(spark):
             ("M11", "missing", contents[11]),
         ],
     )
+
+
+def test_a_running_total_over_hundreds_of_tiles(spark):
+    cells = [cell(f"A{row}", f"={row}*2") for row in range(1, 2001)]
+    cells += [cell(f"B{row}", f"=B{row - 1}+A{row}") for row in range(1, 2001)]
+    results = evaluate_missing(
+        frame(spark, [*cells, cell("C1", "=MAX(B:B)/2")], CELLS), tile_rows=8
+    )
+    values = {row.address: row.cell_value for row in results.collect()}
+    assert all(values[f"B{row}"] == str(row * (row + 1)) for row in range(1, 2001))
+    assert values["C1"] == "2001000"
