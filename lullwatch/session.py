@@ -7,11 +7,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Return the active session, or start one.
 
     Nothing here is needed for right results: the jobs run in any session, whatever its time zone
-    or ANSI mode. Adaptive execution is what splits hot join keys and sizes broadcasts.
+    or ANSI mode. Adaptive execution sizes the shuffles and splits skewed joins.
     """
     defaults = {
         "spark.ui.enabled": "false",
-        # Recording the Python line behind every expression doubles the time to build a plan.
+        # Recording the Python line behind every expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -17,7 +17,8 @@ from lullwatch.streaming.job import StreamJob
 class ExportIngest(StreamJob):
     """Watch a landing folder and append each new JSON export to the collect table exactly once.
 
-    Files must land whole, for instance by being renamed from `.json.tmp`.
+    Files must land whole, for instance by being renamed from `.json.tmp`. One whose name starts
+    with `_` or `.` does not start a batch, and is loaded with the next.
     """
 
     def __init__(self, spark: SparkSession, landing: str, folder: str, **source_options: str):

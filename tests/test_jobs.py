@@ -151,6 +151,13 @@ def test_publishing_replaces_only_its_own_date(spark, tmp_path):
     assert publish([*silent, run("FRCOMM01001", 4, 21, 5)], 2) == [("2024-04-01", "Ain")]
 
 
+def test_accepted_and_quarantined_records_make_up_the_input(spark, awkward_dir, tmp_path):
+    raw = Dataset(spark, awkward_dir).table("raw_collects")
+    accepted, rejected = (table.read() for table in upkeep.quarantine(raw, tmp_path))
+    assert 0 < accepted.count() < raw.count()
+    assert_same_rows(accepted.union(rejected.drop("reasons")), raw)
+
+
 def test_a_stopped_merge_can_be_run_again(spark, awkward_dir, tmp_path):
     data, store = Dataset(spark, awkward_dir), upkeep.CollectStore(spark, tmp_path)
     exports = data.restored("export_files")

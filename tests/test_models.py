@@ -141,3 +141,18 @@ def test_planted_faults_get_the_top_scores(spark):
     assert len(scored) == len(rows) and all(row.score >= 0 for row in scored)
     # The planted values are ordinary for other territories: only the habits give them away.
     assert {row.id: row.main_signal for row in scored if row.is_unusual} == faults
+
+
+def test_item_deviations_equal_leaving_each_run_out(spark, data_dir):
+    rows = learning.score_unusual_runs(spark, data_dir).toPandas()
+    assert len(rows) == Dataset(spark, data_dir).runs().count()
+    assert np.isfinite(rows.score).all()
+    known = rows.dropna(subset="item_scraped_count")
+    values = np.log1p(known.item_scraped_count)
+    fleet_variance = values.groupby(known.territory_uid, dropna=False).var().mean()
+    for _, group in values.groupby(known.territory_uid):
+        for place, (index, value) in enumerate(group.items() if len(group) > 1 else ()):
+            others = np.delete(group.to_numpy(), place)
+            variance = (others.var() * len(others) + 4 * fleet_variance) / (len(others) + 3)
+            spread = np.sqrt(variance * (1 + 1 / len(others)))
+            assert rows.items_z[index] == pytest.approx((value - others.mean()) / spread, abs=1e-9)
