@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.formulas.tiles import TILE_ROWS, in_dependency_order, map_tiles, tile_of_cell
 from lullwatch.functions.cells import ADDRESS, CELL_KEY, is_finite, numeric_value
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_salted
 from lullwatch.sources.scratch import materialize
 
 _CHAIN = rf"\A={ADDRESS}(?:[+-]{ADDRESS})*+\z"
@@ -67,7 +67,7 @@ def _operands(cells: DataFrame, tile_rows: int) -> DataFrame:
         formula.rlike(_CHAIN).alias("is_chain"),
     )
     targets = cells.select(*CELL_KEY, content).toDF(*_TARGET, "cell")
-    return join_skewed(uses, targets, _TARGET, "left").select(
+    return join_salted(uses, targets, _TARGET, "left").select(
         *CELL_KEY,
         "tile",
         "place",
@@ -137,7 +137,7 @@ def _substitute(forms: DataFrame, known: DataFrame) -> DataFrame:
     share = F.when(inner["constant"] == 0, 0.0).otherwise(weight * inner["constant"])
     link_left = F.when(F.isnotnull("target"), F.struct("target", "weight", "steps"))
     substituted = (
-        join_skewed(links, usable, _TARGET, "left")
+        join_salted(links, usable, _TARGET, "left")
         .withColumn("inner", F.when(inner.isNotNull() & takes_in, inner).otherwise(itself))
         .select("*", F.posexplode_outer(inner["links"]).alias("place", "link"))
         .groupBy(*CELL_KEY, "constant", "depth", F.col("link.target").alias("target"))

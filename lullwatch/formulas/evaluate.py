@@ -17,7 +17,7 @@ from lullwatch.functions.addresses import MAX_ROWS, OPERAND, STRING_LITERAL
 from lullwatch.functions.cells import CELL_KEY, effective_value, finite_number
 from lullwatch.operators.cells import with_values
 from lullwatch.operators.normalize import union_batches
-from lullwatch.scale.joins import join_lookup, join_skewed
+from lullwatch.scale.joins import join_lookup, join_salted
 from lullwatch.sources.scratch import materialize
 
 _FORMULA = [*CELL_KEY, "row_num", "col_num", "formula"]
@@ -123,7 +123,7 @@ def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
     sheets = grid.select(_TARGET_SHEET).distinct().withColumn("sheet_found", F.lit(True))
     mentions = _mentions(formulas)
     is_range = F.coalesce(F.col("target").contains(":"), F.lit(False))
-    singles = join_skewed(mentions.where(~is_range), grid, [*_TARGET_SHEET, "target"], "left")
+    singles = join_salted(mentions.where(~is_range), grid, [*_TARGET_SHEET, "target"], "left")
     singles = singles.select(
         *mentions.columns,
         F.when(F.col("target_sheet") == F.lower("sheet"), F.col("target")).alias("link"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.cells import finite_number
-from lullwatch.scale.joins import join_lookup, join_skewed
+from lullwatch.scale.joins import join_lookup, join_salted
 
 # Each level's blocks are 2 ** 4 times as long as those below, so five levels span a sheet.
 _BITS = 4
@@ -58,7 +58,7 @@ def summarize_ranges(ranges: DataFrame, keys: Sequence[str], grid: DataFrame) ->
     cover = [_blocks_at(level, F.col("top") - 1, F.col("bottom")) for level in range(_LEVELS)]
     pieces = strips.select("*", F.posexplode(F.array(*cover)).alias("level", "blocks"))
     pieces = pieces.withColumn("block", F.explode("blocks")).drop("blocks")
-    return join_skewed(pieces, blocks, _BLOCK, "left").groupBy(*keys).agg(*merges)
+    return join_salted(pieces, blocks, _BLOCK, "left").groupBy(*keys).agg(*merges)
 
 
 def _blocks_at(level: int, start: Column, stop: Column) -> Column:

@@ -22,7 +22,7 @@ from lullwatch.functions.cells import (
 )
 from lullwatch.functions.runs import whole_number
 from lullwatch.operators.detector import DEFAULTS
-from lullwatch.scale.joins import join_lookup, join_skewed
+from lullwatch.scale.joins import join_lookup, join_salted, join_skewed
 from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
 
@@ -88,7 +88,7 @@ def check_indicator_formulas(
     for name, place in (("first", 1), ("last", -1)):
         rows = rows.withColumn("operand", F.try_element_at("operands", F.lit(place)))
         rows = (
-            join_skewed(rows, values, [*_SHEET, "operand"], "left")
+            join_salted(rows, values, [*_SHEET, "operand"], "left")
             .withColumn(name, F.when(F.isnull("cell"), 0.0).otherwise(F.col("cell.number")))
             .drop("cell")
         )
@@ -187,7 +187,7 @@ def revision_diff(cells: DataFrame, before: str = "sent/", after: str = "returne
         F.max(F.when(is_after, F.col("content"))).alias("new_content"),
     ).where(~old.eqNullSafe(new))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return join_skewed(changes, paired, "workbook", "left_semi").select(
+    return join_lookup(changes, paired, "workbook", "left_semi", sample_from=copies).select(
         "workbook", "sheet", "address", kind.alias("change_kind"), old, new
     )
 

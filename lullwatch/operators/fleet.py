@@ -9,7 +9,7 @@ from lullwatch.functions.runs import elapsed_micros, host_of, is_empty
 from lullwatch.functions.times import plus_micros
 from lullwatch.operators.normalize import dated
 from lullwatch.scale.components import connected_components
-from lullwatch.scale.joins import join_lookup, join_skewed
+from lullwatch.scale.joins import join_lookup, join_salted
 from lullwatch.scale.timeline import Timeline, running_sum
 from lullwatch.scale.tuning import computed_once
 from lullwatch.sources.scratch import materialize
@@ -49,7 +49,7 @@ def shared_host_groups(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     sites = runs.where(F.length(uid) > 6).select(uid, "website").distinct()
     uses = materialize(sites.select(uid, host_of(F.col("website")).alias("host")), "host-uses")
     homes = uses.groupBy(uid).agg(F.min("host").alias("node"))
-    edges = join_skewed(uses, homes, "territory_uid").select("host", "node").toDF("a", "b")
+    edges = join_salted(uses, homes, "territory_uid").select("host", "node").toDF("a", "b")
     stopped = candidates.select(uid, F.lit(True).alias("stopped"))
     # A territory without any host is a group of its own.
     group = F.struct(F.coalesce("component", "node"), F.when(F.isnull("node"), uid))

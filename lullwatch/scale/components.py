@@ -9,7 +9,7 @@ Contractions", 2018).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_salted
 from lullwatch.sources.scratch import materialize
 
 
@@ -46,5 +46,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    joined = join_skewed(rows, leaders.toDF(column, "_leader"), column, "left")
+    joined = join_salted(rows, leaders.toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

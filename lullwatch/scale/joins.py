@@ -20,17 +20,31 @@ def join_lookup(
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a very large table to a lookup, as an inner, left, semi or anti join.
+    """`join_salted` for a lookup that is probably small, such as an aggregate of `rows`.
 
-    1. A lookup under the session's broadcast limit is broadcast, and `rows` is not shuffled.
-    2. One that merely looks larger, as aggregates do, is stored first to learn its true size.
-    3. Beyond the limit both sides are shuffled, and the hot keys of `rows` (or of the cheaper
-       `sample_from`) are salted. The salt comes from the input partition, so it is the same when
-       a task is retried and it also separates copies of one row.
+    Spark can only guess at such a size, and would shuffle all of `rows` before it learned better.
+    So a lookup that looks too large to broadcast is stored first, which tells its true size.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
     if not _fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
+    return join_salted(rows, lookup, keys, how, sample_from)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task gets all rows of a hot key.
+
+    A lookup under the session's broadcast limit is broadcast, and `rows` is not shuffled. Beyond
+    the limit both sides are, and the hot keys of `rows` (or of the cheaper `sample_from`) are
+    salted. The salt comes from the input partition, so it is the same when a task is retried and
+    it also separates copies of one row.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(lookup):
         return _left_first(rows.join(F.broadcast(lookup), keys, how), rows)
     if cuts := find_cuts(rows if sample_from is None else sample_from, keys):

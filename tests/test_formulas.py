@@ -10,7 +10,7 @@ from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.formulas.evaluate import evaluate_missing
 from lullwatch.operators.cells import check_indicator_formulas, fill_gaps
 from lullwatch.queries import workbooks
-from tests.support import CELLS, assert_same_rows, cell, duck, frame, sql_rows
+from tests.support import CELLS, assert_same_rows, cell, duck, frame, settings, sql_rows
 
 
 def chains_by_recursion(cells: list[tuple]) -> list[tuple]:
@@ -222,3 +222,16 @@ def test_a_running_total_over_hundreds_of_tiles(spark):
     values = {row.address: row.cell_value for row in results.collect()}
     assert all(values[f"B{row}"] == str(row * (row + 1)) for row in range(1, 2001))
     assert values["C1"] == "2001000"
+
+
+def test_one_cell_and_one_range_that_every_formula_names(spark, eager_slicing):
+    cells = [cell("Z1", 5), cell("Z2", 6)]
+    for row in range(1, 301):
+        cells += [cell(f"A{row}", row), cell(f"B{row}", f"=Z1+A{row}")]
+        cells.append(cell(f"C{row}", f"=SUM(Z1:Z40)*B{row}"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        results = evaluate_missing(frame(spark, cells, CELLS).repartition(8))
+        assert_same_rows(
+            results.where("address LIKE 'C%'").select("address", "cell_value"),
+            [(f"C{row}", str(11 * (5 + row))) for row in range(1, 301)],
+        )
