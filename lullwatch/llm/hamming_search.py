@@ -158,5 +158,5 @@ def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int)
 
 
 def _segments(rows: pa.Table) -> np.ndarray:
-    codes = texts.bytes_of(rows["code"].combine_chunks())[0].reshape(rows.num_rows, -1)
+    codes = texts.bytes_of(rows["code"])[0].reshape(rows.num_rows, -1)
     return np.pad(codes, [(0, 0), (0, codes.shape[1] % 2)]).view(np.uint16)

@@ -112,9 +112,11 @@ def packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated bytes of texts or binary values, and their offsets."""
     values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -183,7 +185,7 @@ def split_words(
     utf8, byte_offsets = bytes_of(texts)
     first_bytes = np.flatnonzero(np.append((utf8 & 0xC0) != 0x80, True))
     text_starts = np.searchsorted(first_bytes, byte_offsets)
-    kinds = _kinds(code_points(utf8), kind_of)
+    kinds = kinds_of(code_points(utf8), kind_of)
 
     cuts = np.ones(len(kinds) + 1, bool)
     cuts[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == ALONE)
@@ -203,7 +205,8 @@ def split_words(
     return Words(encoded.dictionary, ids, offsets, starts - shift, ends - shift)
 
 
-def _kinds(points: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
+def kinds_of(points: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
+    """The kind of each code point."""
     table = np.zeros(points.max(initial=0) + 1, np.uint8)
     table[:128] = 1
     table[points[points >= 128]] = 1
