@@ -1,13 +1,55 @@
 """Ready-made queries: each applies one operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.llm import bpe, hamming_search, sharding
+from lullwatch.llm import (
+    bpe,
+    decontamination,
+    hamming_search,
+    language,
+    licenses,
+    lm_scoring,
+    near_duplicates,
+    sharding,
+    toxicity,
+)
 from lullwatch.queries.dataset import Dataset
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 64
+# The documents that each model does not learn from, as arguments of `in_fold`.
+TOXICITY_HELD_OUT = 3, 1
+LANGUAGE_HELD_OUT = 4, 2
+NGRAM_HELD_OUT = 10, 0
+
+
+def in_fold(folds: int, remainder: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id`, as text, leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit(documents, labels.where(~in_fold(*TOXICITY_HELD_OUT)))
+
+
+def language_model(documents: DataFrame) -> language.LanguageModel:
+    return language.fit(documents.where(~in_fold(*LANGUAGE_HELD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third of the labels are held out from learning."""
+    data = Dataset(spark, data_dir)
+    documents = data.table("documents")
+    scores = toxicity.score_toxicity(documents, toxicity_model(documents, data.table("labels")))
+    return _with_held_out(scores, TOXICITY_HELD_OUT)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the languages of every document. A quarter of them are held out from learning."""
+    documents = Dataset(spark, data_dir).table("documents")
+    labelled = language.identify_languages(documents, language_model(documents))
+    return _with_held_out(labelled, LANGUAGE_HELD_OUT)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +59,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hamming_search.nearest_codes(codes.where(F.col("vec_id") % 20 == 0), codes)
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, flagged if it holds an item of the benchmark."""
+    data = Dataset(spark, data_dir)
+    return decontamination.flag_contamination(data.table("documents"), data.table("benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, at a Jaccard similarity of 0.85."""
+    documents = Dataset(spark, data_dir).table("documents")
+    return near_duplicates.find_near_duplicates(documents, min_similarity=0.85)
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to 64 shards, and read back each one's shard, size and digest."""
     data = Dataset(spark, data_dir)
@@ -38,3 +92,19 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with an n-gram model of nine tenths of them."""
+    documents = Dataset(spark, data_dir).table("documents")
+    scores = lm_scoring.score_documents(documents, trains=~in_fold(*NGRAM_HELD_OUT))
+    return _with_held_out(scores.drop("trains"), NGRAM_HELD_OUT)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licence texts and notices found in it."""
+    return licenses.scan_licenses(Dataset(spark, data_dir).table("documents"))
+
+
+def _with_held_out(rows: DataFrame, fold: tuple[int, int]) -> DataFrame:
+    return rows.select("doc_id", in_fold(*fold).alias("held_out"), *rows.columns[1:])
