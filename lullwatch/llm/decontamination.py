@@ -1,6 +1,6 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-1. Items fall into size classes. For each class, a window nearly as long as its shortest items
+1. Items fall into size classes. For each class, a window of four fifths of its shortest items
    slides over every document, and each position gets the 64-bit SimHash of its words.
 2. Fingerprints are cut into four blocks. If two are within the radius, one of their blocks is
    within a quarter of it, so an equi-join on blocks finds every such pair.
@@ -11,6 +11,7 @@ offset. So a copy of an item always has a window at distance 0, wherever it star
 is found if any one of its windows stays within the radius.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -29,10 +30,11 @@ RADIUS = 9
 MAX_BROADCAST_ROWS = 4_000_000
 
 # A run of letters and digits, or one character of a script that is written without spaces.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
-# The size classes. A tile's bits are counted in nibbles, so it has at most 15 words.
-_TILE_WORDS = 1, 2, 3, 5, 8, 13
+_SHORT_WORD_BYTES = 3
+# The size classes, for items from 5, 10, 20 and 40 words. Each tile is two of the class before.
+_TILE_WORDS = 1, 2, 4, 8
 _TILES = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
 _EACH_NIBBLE, _EACH_BYTE, _SIGN = 0x1111111111111111, 0x0101010101010101, -(1 << 63)
@@ -59,7 +61,7 @@ def find_leaks(
     documents = docs.select(_row_key(), "doc_id", "text")
     candidates = _candidates(documents, items, radius, max_broadcast_rows)
     suspects = join_lookup(documents, candidates.select("row_key").distinct(), "row_key", "semi")
-    suspects = suspects.select("row_key", "doc_id", _word_hashes())
+    suspects = suspects.select("row_key", "doc_id", _words())
 
     # The margin leaves room for words that were inserted into the copy.
     margin = F.ceil(F.col("length") / 10).cast("int")
@@ -107,29 +109,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return join_lookup(rows, materialize(leaks, "leaks"), "row_key", "anti").select("row.*")
 
 
-def window_fingerprints(rows: DataFrame) -> DataFrame:
-    """Replace hashed `words` by a row per window of `tile`: its `first` word and `fingerprint`.
+def window_fingerprints(rows: DataFrame, tiles: Sequence[int]) -> DataFrame:
+    """Replace `features` by a row per window: its `tile`, `first` word and `fingerprint`.
 
-    A SimHash bit is the majority of that bit over the window's word hashes. The 64 counters are
+    A SimHash bit is the majority of that bit over the window's features. The 64 counters are
     packed side by side into a few integers, so one addition advances 16 or 8 of them.
     """
-    tile, kept = F.col("tile"), [name for name in rows.columns if name != "words"]
-
-    def tile_counts(bit: int) -> Column:
-        def add(counts: Column, place: Column) -> Column:
-            return counts + _bits(F.col("words")[place], bit, _EACH_NIBBLE)
-
-        def count(first: Column) -> Column:
-            # Counting up from the smallest integer keeps the top nibble from overflowing.
-            return F.aggregate(F.sequence(first, first + tile - 1, F.lit(1)), F.lit(_SIGN), add)
-
-        return F.transform(F.sequence(F.lit(0), F.size("words") - tile, tile), count)
-
-    tiled = rows.where(F.size("words") >= _TILES * tile)
-    tiled = tiled.select(*kept, *(tile_counts(bit).alias(f"bit{bit}") for bit in range(4)))
+    tile, kept = F.col("tile"), [name for name in rows.columns if name != "features"]
+    for width in _TILE_WORDS:
+        rows = rows.withColumns({f"by{width}_{bit}": _tile_counts(width, bit) for bit in range(4)})
+    classes = (
+        F.struct(
+            F.lit(width).alias("tile"),
+            *(F.col(f"by{width}_{bit}").alias(f"bit{bit}") for bit in range(4)),
+        )
+        for width in tiles
+    )
+    tiled = rows.select(*kept, F.inline(F.array(*classes))).where(F.size("bit0") >= _TILES)
     windows = tiled.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("bit0") - _TILES)))
     counts = {
-        f"bit{bit}_{n}": F.coalesce(F.get(f"bit{bit}", F.col("at") + n), F.lit(0)).bitwiseXOR(_SIGN)
+        f"bit{bit}_{n}": F.coalesce(F.get(f"bit{bit}", F.col("at") + n), F.lit(0))
         for bit in range(4)
         for n in range(_TILES)
     }
@@ -142,6 +141,7 @@ def window_fingerprints(rows: DataFrame) -> DataFrame:
         majorities.append(F.shiftleft(_bits(total, 6, _EACH_BYTE), bit))
     return windows.withColumns(counts | {"lift": F.coalesce(lift, F.lit(0))}).select(
         *kept,
+        "tile",
         (F.col("at") * tile).alias("first"),
         reduce(lambda low, high: low.bitwiseOR(high), majorities).alias("fingerprint"),
     )
@@ -180,15 +180,21 @@ def within_radius(
 
 def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
     """Where in which document an item would `start`, going by each pair of close windows."""
-    shifted = items.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("tile") - 1)))
-    shifted = shifted.withColumn("words", F.slice("words", F.col("shift") + 1, F.col("length")))
-    offset = (F.col("first") + F.col("shift")).alias("offset")
-    known = window_fingerprints(shifted).select("item", "length", "tile", "fingerprint", offset)
-    known = materialize(known, "item-windows")
-
-    tiles = F.lit(sorted(known.agg(F.collect_set("tile")).first()[0])).cast("array<int>")
-    words = documents.select("row_key", _word_hashes()).withColumn("tile", F.explode(tiles))
-    close = within_radius(window_fingerprints(words), known, radius, max_rows)
+    tiles = sorted(items.agg(F.collect_set("size_class")).first()[0]) or _TILE_WORDS[-1:]
+    shift = F.col("shift")
+    shifted = (
+        items.select("item", "length", "size_class", _features())
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size_class") - 1)))
+        # The last word is left out, since its feature can depend on what follows the item.
+        .withColumn("features", F.slice("features", shift + 1, F.col("length") - 1 - shift))
+    )
+    offset = (F.col("first") + shift).alias("offset")
+    known = window_fingerprints(shifted, tiles).where(F.col("tile") == F.col("size_class"))
+    known = materialize(known.select("item", "length", "tile", "fingerprint", offset), "windows")
+
+    features = documents.select("row_key", _words()).select("row_key", _features())
+    windows = window_fingerprints(features, tiles)
+    close = within_radius(windows, known, radius, max_rows)
     found = join_skewed(close, known.withColumnRenamed("fingerprint", "near"), ["tile", "near"])
     start = (F.col("first") - F.col("offset")).alias("start")
     return materialize(found.select("row_key", "item", "length", start).distinct(), "candidates")
@@ -196,12 +202,12 @@ def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_rows: i
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with the widest tile for which any copy holds a whole window."""
-    distinct = benchmark.select("item_id", _word_hashes()).groupBy("words")
+    distinct = benchmark.select("item_id", _words()).groupBy("words")
     distinct = distinct.agg(F.min("item_id").alias("item_id"))
     length = F.size("words")
-    fitting = F.filter(F.lit(list(_TILE_WORDS)), lambda tile: (_TILES + 1) * tile - 1 <= length)
+    fitting = F.filter(F.lit(list(_TILE_WORDS)), lambda tile: (_TILES + 1) * tile <= length)
     items = distinct.where(length >= SHINGLE_WORDS).withColumns(
-        {"item": F.xxhash64("words"), "length": length, "tile": F.array_max(fitting)}
+        {"item": F.xxhash64("words"), "length": length, "size_class": F.array_max(fitting)}
     )
     return materialize(items, "items")
 
@@ -235,9 +241,34 @@ def _shingles() -> Column:
     return F.array_distinct(F.array_compact(F.transform("words", shingle)))
 
 
-def _word_hashes() -> Column:
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
+
+
+def _features() -> Column:
+    """A hash per word. A short one is hashed with the next, or "the" would make texts alike."""
+
+    def feature(word: Column, place: Column) -> Column:
+        is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get("words", place + 1)))
+
+    return F.transform("words", feature).alias("features")
+
+
+def _tile_counts(width: int, bit: int) -> Column:
+    """Per whole tile, how many of its features have that bit of each nibble set."""
+    if width == 1:
+        return F.transform("features", lambda feature: _bits(feature, bit, _EACH_NIBBLE))
+    halves = F.col(f"by{width // 2}_{bit}")
+
+    def count(first: Column) -> Column:
+        if width < 8:
+            return halves[first] + halves[first + 1]
+        # A count of 8 in the top nibble is the sign bit, which a plain sum may not overflow into.
+        return (halves[first].bitwiseXOR(_SIGN) + halves[first + 1]).bitwiseXOR(_SIGN)
+
+    firsts = F.sequence(F.lit(0), F.size(halves) - 2, F.lit(2))
+    return F.when(F.size(halves) >= 2, F.transform(firsts, count))
 
 
 def _row_key() -> Column:
