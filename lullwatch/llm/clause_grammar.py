@@ -130,13 +130,16 @@ def reported_speech(state: tuple[bool, bool], tag: Tag) -> Arc:
     return (reporting or tag == Tag.REPORT, quoting), tag, weight
 
 
+# Each rule with its start state. `target` goes first, since `threat` rewrites the tags it reads.
+RULES = [
+    (False, target),
+    (False, insult),
+    ((False, False, 0), threat),
+    (0, negation),
+    ((False, False), reported_speech),
+]
+
+
 def composed_grammar() -> Transducer:
-    """All five rules as one machine. `target` goes first, as `threat` rewrites its tags."""
-    rules = [
-        (False, target),
-        (False, insult),
-        ((False, False, 0), threat),
-        (0, negation),
-        ((False, False), reported_speech),
-    ]
-    return reduce(Transducer.compose, (Transducer.from_rule(*rule) for rule in rules))
+    """All rules as one machine."""
+    return reduce(Transducer.compose, (Transducer.from_rule(*rule) for rule in RULES))

@@ -1,5 +1,7 @@
 """Ready-made queries: each applies one operator to a whole table of a data folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ TOXICITY_HELD_OUT = 3, 1
 LANGUAGE_HELD_OUT = 4, 2
 NGRAM_HELD_OUT = 10, 0
 
+# What `duplicate_groups` returns, by comparing all pairs, for DuckDB.
+DUPLICATE_GROUPS_SQL = resources.files(__package__).joinpath("duplicate_groups.sql").read_text()
+
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id`, as text, leaves this remainder."""

@@ -12,7 +12,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lullwatch.llm import texts
@@ -22,6 +22,7 @@ from lullwatch.sources.scratch import materialize
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = 7, 6, 5, 4
+_SHINGLE_WORDS = 4
 _MIN_DOCUMENTS = 3
 # The share of a term's documents that must be toxic. A stem also matches words never seen.
 _WORD_PRECISION, _STEM_PRECISION = 0.75, 0.97
@@ -78,7 +79,7 @@ def fit(
 
     At most `max_labels` of them are used, drawn by a hash of the id, and at most `max_terms`
     insults are learned. These two bound all that is broadcast or collected. Null labels and ids
-    are ignored, repeated texts count once, and where labels disagree a text is toxic. Without
+    are ignored. Copies and most near copies count once, as toxic if any of them is. Without
     examples of both classes the result is the bare grammar.
     """
     drawn = (
@@ -89,12 +90,11 @@ def fit(
         .limit(max_labels)
     )
     labelled = texts.id_and_text(docs).join(F.broadcast(drawn), "doc_id")
-    sample = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
+    sample = materialize(_without_copies(labelled), "labelled")
     toxic_share = sample.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
-    suspects = _telling_terms(sample, toxic_share, max_terms)
-    model = ToxicityModel(_without_bystanders(suspects, sample.where("toxic = 1"), max_labels))
+    model = ToxicityModel(_telling_terms(sample, toxic_share, max_terms))
     return replace(model, coefficients=_calibrated(model, sample, max_labels))
 
 
@@ -122,8 +122,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return texts.filter_by_text(docs, lambda values: model.assess(values)[0] < threshold)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One text per MinHash value, or every word of a much copied rant would seem an insult."""
+
+    def with_hashes(chunk):
+        words = _words(chunk["text"])
+        shingles = words.shingles(_SHINGLE_WORDS).view(np.int64)
+        lowest, highest = np.zeros((2, chunk.num_rows), np.int64)
+        np.minimum.at(lowest, words.owners, shingles)
+        np.maximum.at(highest, words.owners, shingles)
+        return chunk["toxic"], chunk["text"], lowest, highest
+
+    rows = texts.map_chunks(labelled, with_hashes, "toxic int, text string, low long, high long")
+    for key in ("low", "high"):
+        rows = rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("one")).select("one.*")
+    return rows.select("text", "toxic")
+
+
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """Terms found in toxic documents more often than chance explains, the clearest first."""
+    """Terms found in toxic documents more often than chance explains, with their strengths."""
 
     def count(batches):
         for chunk in texts.chunks(batches):
@@ -149,30 +166,19 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dic
         .where(evidence > log(1 + counts.count()))
         .orderBy(evidence.desc(), is_stem, F.length("term").desc(), "term")
     )
-    return dict(telling.select("term", precision).limit(max_terms).collect())
-
+    clearest = telling.select("term", "toxic", precision.alias("strength")).limit(max_terms)
+    return _without_needless_stems(clearest.collect())
 
-def _without_bystanders(
-    suspects: dict[str, float], toxic: DataFrame, max_labels: int
-) -> dict[str, float]:
-    """Drop each term that only occurs beside one clearer term, as in near copies of one rant."""
-    names = pa.array(suspects, pa.large_string())
 
-    def flags(chunk):
-        words = _words(chunk["text"])
-        present = np.zeros((chunk.num_rows, len(names) + 1), bool)
-        for terms in _terms(words.vocabulary):
-            present[_occurrences(words, pc.index_in(terms, names))] = True
-        return [[row.tobytes() for row in np.packbits(present, axis=1)]]
-
-    rows = texts.map_chunks(toxic, flags, "flags binary").limit(max_labels).toArrow()
-    present = texts.bytes_of(rows["flags"])[0].reshape(rows.num_rows, -1)
-    kept = {}
-    for place, term in enumerate(suspects):
-        documents = int.from_bytes(np.packbits(present[:, place // 8] & 128 >> place % 8))
-        if all(documents & ~others for others in kept.values()):
-            kept[term] = documents
-    return {term: suspects[term] for term in kept}
+def _without_needless_stems(terms: list[Row]) -> dict[str, float]:
+    """Keep a stem only if it accounts for more documents than any one longer term does."""
+    explained = {
+        (f"{row.term[:length]}*", row.toxic)
+        for row in terms
+        for length in _STEM_LENGTHS
+        if f"{row.term[:length]}*" != row.term
+    }
+    return {row.term: row.strength for row in terms if (row.term, row.toxic) not in explained}
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, max_labels: int) -> tuple[float, ...]:
