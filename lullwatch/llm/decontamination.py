@@ -51,8 +51,8 @@ def find_leaks(
 
     `benchmark` has `item_id` and `text`. Case and punctuation do not matter. `similarity` is the
     share of the item's shingles in the best item-sized passage, by weight; a shingle weighs less
-    the more items have it. Of equally good passages the first is named. `row_key` tells apart
-    documents with a null or repeated id.
+    the more items have it. Of equally good passages, the one with the closest window is named,
+    and then the first. `row_key` tells apart documents with a null or repeated id.
 
     Items with the same words count as one, under their smallest id. An item too short for a
     shingle, as a null or empty one is, matches nothing.
@@ -71,7 +71,7 @@ def find_leaks(
     passages = computed_once(passages, "words").withColumn("found", _shingles()).drop("words")
     compared = join_skewed(passages, _weighted_shingles(items), "item")
     compared = compared.withColumn("similarity", _similarity(F.col("found")))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliest")))
+    best = F.max(F.struct("similarity", -F.col("distance"), (-F.col("start")).alias("earliest")))
     return (
         computed_once(compared, "similarity")
         .where(F.col("similarity") >= min_similarity)
@@ -152,7 +152,7 @@ def within_radius(
 ) -> DataFrame:
     """Join windows to each `known` fingerprint of their `tile` that is at most `radius` bits away.
 
-    The known one is added as `near`. A pair appears once for each block that leads to it.
+    Adds the known one as `near`, and their `distance`. A pair appears once per block that finds it.
     """
     # Were each block further off than its own radius, they would add up to more than `radius`.
     flips = [
@@ -175,7 +175,7 @@ def within_radius(
     else:
         pairs = join_skewed(probes, index, "key")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near")))
-    return pairs.where(distance <= radius).drop("key")
+    return pairs.withColumn("distance", distance).where(distance <= radius).drop("key")
 
 
 def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
@@ -197,7 +197,8 @@ def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_rows: i
     close = within_radius(windows, known, radius, max_rows)
     found = join_skewed(close, known.withColumnRenamed("fingerprint", "near"), ["tile", "near"])
     start = (F.col("first") - F.col("offset")).alias("start")
-    return materialize(found.select("row_key", "item", "length", start).distinct(), "candidates")
+    places = found.groupBy("row_key", "item", "length", start)
+    return materialize(places.agg(F.min("distance").alias("distance")), "candidates")
 
 
 def _items(benchmark: DataFrame) -> DataFrame:

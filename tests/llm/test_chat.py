@@ -90,4 +90,5 @@ def test_odd_and_long_conversations_read_back_whole(spark, limits):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert read_back_digests(format_conversations(documents(spark, [], f"{TURNS}, {PARTS}"))).isEmpty()
+    pages = format_conversations(documents(spark, [], f"{TURNS}, {PARTS}"))
+    assert read_back_digests(pages).isEmpty()

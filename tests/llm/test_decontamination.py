@@ -28,7 +28,7 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> dict[tuple, float]:
         return sum(ceil(1000 * log1p(len(items) / spread[shingle])) for shingle in some)
 
     found = ((doc_id, shingles(value)) for doc_id, value in docs)
-    shares = {(d, i): weight(own & has) / weight(own) for d, has in found for i, own in sets.items()}
+    shares = {(d, i): weight(sets[i] & has) / weight(sets[i]) for d, has in found for i in sets}
     return {pair: share for pair, share in shares.items() if share >= 0.8}
 
 

@@ -12,7 +12,7 @@ CODES = "vec_id long, code binary"
 
 
 def brute_force(asked: list[tuple], codes: list[tuple], k: int) -> list[tuple]:
-    asked, codes = ({row for row in rows if row[0] is not None and row[1]} for rows in (asked, codes))
+    asked, codes = ({(n, c) for n, c in rows if n is not None and c} for rows in (asked, codes))
     result = []
     for query_id, query in asked:
         ranked = sorted(

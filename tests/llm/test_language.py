@@ -18,7 +18,7 @@ LABELLED = f"{DOCS}, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, text(n, 200, letters), lang) for lang, letters in LETTERS.items() for n in range(30)]
+    rows = [(n, text(n, 200, LETTERS[lang]), lang) for lang in LETTERS for n in range(30)]
     rows += [(*row, None) for row in ODD_ROWS] + [(1, None, "aa"), (2, "123", "bb")]
     return language.fit(documents(spark, rows, LABELLED))
 

@@ -26,7 +26,8 @@ def scan(value: str) -> list[tuple]:
 def test_every_template_is_found_as_itself_and_as_nothing_else():
     for template in TEMPLATES:
         wording = plain(template).upper().rstrip(".")
-        assert scan(f"é🙂 {text(1, 40)}\n{wording}\n{text(2, 9)}") == [(template.license, 1, wording)]
+        found = scan(f"é🙂 {text(1, 40)}\n{wording}\n{text(2, 9)}")
+        assert found == [(template.license, 1, wording)]
 
 
 def test_an_edited_text_is_found_with_its_coverage():

@@ -39,7 +39,7 @@ def brute_force(rows: list[tuple], trains, order: int, prior: float) -> list[tup
     ]
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 3_000), (4, 10**6), (4, 3_000)])
+@pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 3000), (4, 10**6), (4, 3000)])
 def test_scores_are_those_of_plain_counts(spark, order, block_tokens):
     rows = [(n, " ".join(text(n % 150, n % 90, "abAÉé"))) for n in range(200)] + ODD_ROWS
     trains = F.col("doc_id") % 3 != 0

@@ -72,7 +72,7 @@ def test_the_depth_adapts_to_each_region():
     paths = np.array([[1, 1, 1], [1, 1, 2], [1, 1, 3], [1, 2, 1], [1, 2, 2], [1, 2, 3]])
     paths = np.vstack([paths, [[2, 1, 1], [2, 2, 2], [2, 3, 3], [3, 3, 3]]])
     pairs = {pair for some in forest.neighbours_in(paths[:, 0], paths) for pair in zip(*some)}
-    assert pairs == {pair for first in (0, 3, 6) for pair in combinations(range(first, first + 3), 2)}
+    assert pairs == {pair for at in (0, 3, 6) for pair in combinations(range(at, at + 3), 2)}
 
 
 def test_one_document_of_each_group_stays(spark):

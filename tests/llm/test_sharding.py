@@ -5,13 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lullwatch.llm import queries
-from lullwatch.llm.sharding import (
-    assign_shards,
-    lookup_table,
-    numbered_shards,
-    planned_moves,
-    write_shards,
-)
+from lullwatch.llm.sharding import lookup_table, numbered_shards, planned_moves, write_shards
 from tests.llm.samples import ODD_ROWS, documents
 from tests.support import assert_same_rows
 
