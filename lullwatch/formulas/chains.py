@@ -1,37 +1,33 @@
 """Chains of additions and subtractions, such as running totals, to any depth.
 
-Such a formula is a linear form: a constant plus weighted links to other formulas. Putting one
-form into another gives a form again, so a chain need not be walked link by link:
-
-1. inside each tile, forms are reduced until they only link to other tiles;
-2. if any links are left, every form takes in the forms it links to, all at once. That halves the
-   length of every chain, so a sheet of a million rows needs about seven joins.
-
-A link also records the most `steps` by which it is reached, from which the depth follows.
-A form whose `constant` is null has failed, and so does everything that takes it in.
+Each pass computes, tile by tile, all formulas whose links lead to values, and hands those values
+to the tiles that wait for them. Every formula adds up its own operands from left to right, so the
+results are the same to the last bit wherever the edges of the tiles fall.
 """
 
+from math import isfinite
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.formulas.tiles import TILE_ROWS, in_dependency_order, map_tiles, tile_of_cell
-from lullwatch.functions.cells import ADDRESS, CELL_KEY, is_finite, numeric_value
-from lullwatch.scale.joins import join_salted
+from lullwatch.formulas.tiles import (
+    TILE_ROWS,
+    in_dependency_order,
+    map_tiles,
+    packed_into_tiles,
+    tile_of_cell,
+)
+from lullwatch.functions.cells import ADDRESS, CELL_KEY, numeric_value
+from lullwatch.scale.joins import join_lookup, join_salted
 from lullwatch.sources.scratch import materialize
 
 _CHAIN = rf"\A={ADDRESS}(?:[+-]{ADDRESS})*+\z"
-_FORM = (
-    "constant double, depth double, links array<struct<target:string,weight:double,steps:double>>"
-)
-_FAILED = {"constant": None, "depth": None, "links": []}
+_RESULT = "row_num int, col_num int, number_value double, depth int, waiting boolean"
+_FAILED = {"number_value": None, "depth": None, "waiting": False}
+_WAITING = _FAILED | {"waiting": True}
 _TARGET = ["file_path", "sheet", "target"]
 
-# A form with more links than this waits for their values instead of taking in their links,
-# which keeps the forms from growing.
-_MAX_LINKS = 32
-
 
 def evaluate_chains(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The `number_value` and `depth` of every formula made only of addresses, + and -.
@@ -39,28 +35,26 @@ def evaluate_chains(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     Cached results are ignored and a blank cell is 0. An operand that is neither a number nor such
     a formula makes both null, as does a circle, also for all that depends on it.
     """
-    forms = materialize(map_tiles(_operands(cells, tile_rows), _reduce_tile, _FORM), "forms")
-    is_open = F.size("links") > 0
-    open_forms = forms.where(is_open)
-    if not open_forms.isEmpty():
-        forms = forms.where(~is_open).union(_settle(open_forms, forms.where(~is_open)))
-    solved = ~is_open & is_finite(F.col("constant"))
-    return forms.select(
-        *CELL_KEY,
-        F.when(solved, F.col("constant")).alias("number_value"),
-        F.when(solved, F.col("depth").cast("int")).alias("depth"),
-    )
+    waiting, operands = F.col("waiting"), _operands(cells)
+    tiled = operands.withColumn("tile", tile_of_cell(tile_rows))
+    results = materialize(map_tiles(tiled, _solve_tile, _RESULT), "chains")
+    if not results.where(waiting).isEmpty():
+        packed = packed_into_tiles(results.where(waiting), tile_rows).select(*CELL_KEY, "tile")
+        operands = materialize(operands.join(packed, list(CELL_KEY)), "chain-operands")
+        results = results.where(~waiting).union(_settle(operands, results))
+    return results.select(*CELL_KEY, "number_value", "depth")
 
 
-def _operands(cells: DataFrame, tile_rows: int) -> DataFrame:
+def _operands(cells: DataFrame) -> DataFrame:
     """One row per operand: its `sign` and either its `number` or a `link`; neither if unusable."""
     formula, term = F.col("formula"), F.col("term")
     terms = F.regexp_extract_all(formula, F.lit(f"[=+-]{ADDRESS}"), 0)
     uses = (
         cells.where(formula.rlike(_CHAIN))
-        .select(*CELL_KEY, tile_of_cell(tile_rows), F.posexplode(terms).alias("place", "term"))
+        .select(*CELL_KEY, "row_num", "col_num", F.posexplode(terms).alias("place", "term"))
         .withColumn("sign", F.when(term.startswith("-"), -1.0).otherwise(1.0))
         .withColumn("target", F.substr(term, F.lit(2)))
+        .drop("term")
     )
     content = F.struct(
         F.when(formula.isNull(), numeric_value()).alias("number"),
@@ -68,98 +62,49 @@ def _operands(cells: DataFrame, tile_rows: int) -> DataFrame:
     )
     targets = cells.select(*CELL_KEY, content).toDF(*_TARGET, "cell")
     return join_salted(uses, targets, _TARGET, "left").select(
-        *CELL_KEY,
-        "tile",
-        "place",
-        "sign",
+        *uses.columns,
         F.when(F.isnull("cell"), 0.0).otherwise(F.col("cell.number")).alias("number"),
         F.when(F.col("cell.is_chain"), F.col("target")).alias("link"),
     )
 
 
-def _reduce_tile(formulas: dict[str, list[dict]]) -> dict[str, dict]:
-    forms = dict.fromkeys(formulas, _FAILED)
+def _settle(operands: DataFrame, first_results: DataFrame) -> DataFrame:
+    """Hand values on until a pass settles nothing; what still waits then hangs on a circle."""
+    waiting = F.col("waiting")
+
+    def values(results: DataFrame) -> DataFrame:
+        value = F.struct("number_value", "depth", "waiting")
+        return results.where(~waiting).select(*CELL_KEY, value).toDF(*_TARGET, "handed")
+
+    needed = operands.select(_TARGET).distinct()
+    anchors = materialize(values(first_results).join(needed, _TARGET, "left_semi"), "anchors")
+    results = first_results.where(waiting)
+    before, left = None, results.count()
+    while left not in (0, before):
+        rows = operands.join(results.where(waiting), list(CELL_KEY), "left_semi")
+        rows = join_lookup(rows, anchors.union(values(results)), _TARGET, "left", operands)
+        solved = map_tiles(rows, _solve_tile, _RESULT)
+        results = materialize(results.where(~waiting).union(solved), "chains")
+        before, left = left, results.where(waiting).count()
+    return results
+
+
+def _solve_tile(formulas: dict[str, list[dict]]) -> dict[str, dict]:
+    results = dict.fromkeys(formulas, _FAILED)
     needs = {address: [row["link"] for row in rows] for address, rows in formulas.items()}
     for address in in_dependency_order(needs):
-        forms[address] = _reduce(sorted(formulas[address], key=itemgetter("place")), forms)
-    return forms
+        results[address] = _add_up(sorted(formulas[address], key=itemgetter("place")), results)
+    return {address: rows[0] | results[address] for address, rows in formulas.items()}
 
 
-def _reduce(operands: list[dict], forms: dict[str, dict]) -> dict:
-    constant, depth, links = 0.0, 0, {}
+def _add_up(operands: list[dict], results: dict[str, dict]) -> dict:
+    total, depth = 0.0, 0
     for operand in operands:
-        link, sign = operand["link"], operand["sign"]
-        if link is None:
-            form = {"constant": operand["number"], "depth": 0, "links": []}
-        elif link in forms and len(forms[link]["links"]) <= _MAX_LINKS:
-            form = forms[link]
-        else:
-            form = {"constant": 0.0, "depth": 0, "links": [(link, 1.0, 0)]}
-        if form["constant"] is None:
-            return _FAILED
-        constant += sign * form["constant"]
-        depth = max(depth, form["depth"] + 1)
-        for target, weight, steps in form["links"]:
-            _, known_weight, known_steps = links.get(target, (target, 0.0, 0))
-            links[target] = target, known_weight + sign * weight, max(known_steps, steps + 1)
-    return {"constant": constant, "depth": depth, "links": list(links.values())}
-
-
-def _settle(open_forms: DataFrame, closed_forms: DataFrame) -> DataFrame:
-    """Substitute until a step closes no form; what is still open then hangs on a circle."""
-    needed = open_forms.select("file_path", "sheet", F.explode("links.target").alias("address"))
-    anchors = materialize(closed_forms.join(needed.distinct(), list(CELL_KEY)), "anchors")
-    forms, left = open_forms, open_forms.count()
-    while True:
-        forms = materialize(_substitute(forms, forms.union(anchors)), "forms")
-        before, left = left, forms.where(F.size("links") > 0).count()
-        if left in (0, before):
-            return forms
-
-
-def _substitute(forms: DataFrame, known: DataFrame) -> DataFrame:
-    """Put in place of each link the form that it points to, and add up links to the same cell."""
-    weight, steps, inner = F.col("weight"), F.col("steps"), F.col("inner")
-    links = forms.select(
-        *CELL_KEY, "constant", "depth", F.size("links").alias("width"), F.inline("links")
-    )
-    usable = (
-        known.where(F.size("links") <= _MAX_LINKS)
-        .select(*CELL_KEY, F.struct("constant", "depth", "links"))
-        .toDF(*_TARGET, "inner")
-    )
-    takes_in = (F.size(inner["links"]) == 0) | (F.col("width") <= _MAX_LINKS)
-    unchanged = F.struct("target", F.lit(1.0).alias("weight"), F.lit(0.0).alias("steps"))
-    itself = F.struct(
-        F.lit(0.0).alias("constant"), F.lit(0.0).alias("depth"), F.array(unchanged).alias("links")
-    )
-    # A weight may have overflowed, and still counts for nothing on a value of 0.
-    share = F.when(inner["constant"] == 0, 0.0).otherwise(weight * inner["constant"])
-    link_left = F.when(F.isnotnull("target"), F.struct("target", "weight", "steps"))
-    substituted = (
-        join_salted(links, usable, _TARGET, "left")
-        .withColumn("inner", F.when(inner.isNotNull() & takes_in, inner).otherwise(itself))
-        .select("*", F.posexplode_outer(inner["links"]).alias("place", "link"))
-        .groupBy(*CELL_KEY, "constant", "depth", F.col("link.target").alias("target"))
-        .agg(
-            F.sum(F.when(F.zeroifnull("place") == 0, share)).alias("added"),
-            F.bool_or(inner["constant"].isNull()).alias("failed"),
-            F.max(steps + inner["depth"]).alias("deepest"),
-            F.sum(weight * F.col("link.weight")).alias("weight"),
-            F.max(steps + F.col("link.steps")).alias("steps"),
-        )
-        .groupBy(*CELL_KEY, "constant", "depth")
-        .agg(
-            F.sum("added").alias("added"),
-            F.bool_or("failed").alias("failed"),
-            F.max("deepest").alias("deepest"),
-            F.collect_list(link_left).alias("links"),
-        )
-        .select(
-            *CELL_KEY,
-            F.when(~F.col("failed"), F.col("constant") + F.col("added")).alias("constant"),
-            F.greatest("depth", "deepest").alias("depth"),
-            F.filter("links", lambda _: ~F.col("failed")).alias("links"),
-        )
-    )
-    return substituted.union(forms.where(F.size("links") == 0))
+        found = {"number_value": operand["number"], "depth": 0, "waiting": False}
+        if operand["link"] is not None:
+            found = results.get(operand["link"]) or operand.get("handed") or _WAITING
+        if found["number_value"] is None:
+            return _WAITING if found["waiting"] else _FAILED
+        total += operand["sign"] * found["number_value"]
+        depth = max(depth, found["depth"] + 1)
+    return {"number_value": total, "depth": depth, "waiting": False} if isfinite(total) else _FAILED

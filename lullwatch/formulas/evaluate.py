@@ -1,21 +1,37 @@
 """Compute the formulas that have no cached result: functions, ranges and links between sheets.
 
-Each pass joins the waiting formulas to the cells they name, aggregates their ranges, and computes
-all that is ready, tile by tile. Links between single cells of one tile resolve within the pass;
-a range, sheet or tile that is still waiting costs one more, except along a plain chain of sums.
+The two filled-down shapes, indicators and chains of sums, go to their own evaluators first. For
+the rest, each pass joins the waiting formulas to the cells they name, aggregates their ranges, and
+computes all that is ready, tile by tile. Links and ranges within one tile resolve in that pass;
+another sheet or tile that is still waiting costs one more.
 When a pass makes no progress, what is left depends on a circle.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.formulas import scalar
 from lullwatch.formulas.chains import evaluate_chains
-from lullwatch.formulas.ranges import summarize_ranges
-from lullwatch.formulas.tiles import TILE_ROWS, in_dependency_order, map_tiles, tile_of_cell
+from lullwatch.formulas.ranges import WaitingBlocks, summarize_ranges
+from lullwatch.formulas.tiles import (
+    TILE_ROWS,
+    in_dependency_order,
+    map_tiles,
+    packed_into_tiles,
+    tile_of_cell,
+)
 from lullwatch.functions.addresses import MAX_ROWS, OPERAND, STRING_LITERAL
-from lullwatch.functions.cells import CELL_KEY, effective_value, finite_number
-from lullwatch.operators.cells import with_values
+from lullwatch.functions.cells import (
+    CELL_KEY,
+    effective_value,
+    finite_number,
+    is_finite,
+    number_text,
+)
+from lullwatch.operators.cells import check_indicator_formulas, with_values
 from lullwatch.operators.normalize import union_batches
 from lullwatch.scale.joins import join_lookup, join_salted
 from lullwatch.sources.scratch import materialize
@@ -23,20 +39,26 @@ from lullwatch.sources.scratch import materialize
 _FORMULA = [*CELL_KEY, "row_num", "col_num", "formula"]
 _OUTCOME = (
     "row_num int, col_num int, formula string, "
-    "value_type string, cell_value string, warning string, waiting boolean"
+    "value_type string, cell_value string, warning string, waiting boolean, number double"
 )
 _TARGET_SHEET = ["file_path", "target_sheet"]
+_BOUNDS = ["top", "bottom", "left", "right"]
 _CIRCULAR = "depends on a circle of formulas"
 _VALUE_TYPES = {float: "number", str: "text", bool: "boolean", scalar.SheetError: "error"}
 
 
-def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def evaluate_missing(
+    cells: DataFrame, tile_rows: int = TILE_ROWS, only: Column | None = None
+) -> DataFrame:
     """One row per formula without a cached result: `value_type`, `cell_value` and `warning`.
 
     Operands count at their effective value, so cached results are trusted. An error such as
     #DIV/0! is a value. A formula that cannot be computed has a null value and says why.
+
+    `only` is a condition on `sheet` and `address`. With it, just those formulas are returned, and
+    work on a workbook ends as soon as they are known.
     """
-    waiting = F.col("waiting")
+    waiting, wanted = F.col("waiting"), F.lit(True) if only is None else only
     start = cells.select(
         *_FORMULA,
         "value_type",
@@ -45,19 +67,34 @@ def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
         (F.col("formula").isNotNull() & F.col("cached").isNull()).alias("waiting"),
     )
     given, results = start.where(~waiting), start.where(waiting)
-    before, left = None, results.count()
-    while left not in (0, before):
-        if before is not None:
-            # Only a few workbooks need more than one pass.
-            unfinished = results.where(waiting).select("file_path").distinct()
-            given = materialize(join_lookup(given, unfinished, "file_path", "left_semi"), "cells")
-            results = materialize(_with_chains_solved(results, given, tile_rows), "formula-results")
-        operands = _operands(results.where(waiting), given.union(results))
-        tiled = operands.withColumn("tile", tile_of_cell(tile_rows))
-        solved = map_tiles(tiled, _solve_tile, _OUTCOME)
-        results = materialize(results.where(~waiting).union(solved), "formula-results")
-        before, left = left, results.where(waiting).count()
-    return results.select(
+    shapes = [check_indicator_formulas, partial(evaluate_chains, tile_rows=tile_rows)]
+    before = None
+    while True:
+        left, needed = results.where(waiting).select(F.count("*"), F.count_if(wanted)).first()
+        if needed == 0 or left == before:
+            break
+        books = results.where(waiting & wanted).select("file_path").distinct()
+        books = materialize(books.withColumn("is_open", F.lit(True)), "workbooks")
+        marked, is_open = join_lookup(results, books, "file_path", "left"), F.isnotnull("is_open")
+        due, rest, nearby = (
+            marked.where(chosen).drop("is_open")
+            for chosen in (waiting & is_open, ~(waiting & is_open), is_open)
+        )
+        if only is not None or before is not None:
+            given = materialize(join_lookup(given, books, "file_path", "left_semi"), "cells")
+        grid = given.union(nearby)
+        if shapes:
+            solved = _solved_by_shape(due, grid, shapes.pop(0))
+        else:
+            if before is None:
+                due = due.withColumn("tile", tile_of_cell(tile_rows))
+            else:
+                due = packed_into_tiles(due, tile_rows)
+            before, solved = left, map_tiles(_operands(due, grid), _solve_tile, _OUTCOME)
+        shown = F.coalesce(number_text(F.col("number")), "cell_value")
+        solved = solved.withColumn("cell_value", shown).select(rest.columns)
+        results = materialize(rest.union(solved), "formula-results")
+    return results.where(wanted).select(
         *CELL_KEY,
         "formula",
         "value_type",
@@ -66,12 +103,12 @@ def evaluate_missing(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     )
 
 
-def recalculated(cells: DataFrame) -> DataFrame:
+def recalculated(cells: DataFrame, only: Column | None = None) -> DataFrame:
     """The cell table with the missing results stored as `cached`, as if it had been saved again.
 
-    A formula that cannot be computed stays without a result, and has a `warning`.
+    Their `resolution` is 'computed'. One that cannot be computed has a `warning` instead.
     """
-    results = evaluate_missing(cells).select(
+    results = evaluate_missing(cells, only=only).select(
         *CELL_KEY,
         F.col("value_type").alias("result_type"),
         F.col("cell_value").alias("result"),
@@ -83,28 +120,29 @@ def recalculated(cells: DataFrame) -> DataFrame:
             "value_type": F.coalesce("result_type", "value_type"),
         }
     )
-    return with_values(filled.select(*cells.columns, "warning"))
+    source = F.when(F.col("result").isNotNull(), "computed").otherwise(F.col("resolution"))
+    resolved = with_values(filled.select(*cells.columns, "warning", "result"))
+    return resolved.withColumn("resolution", source).drop("result")
 
 
-def _with_chains_solved(results: DataFrame, given: DataFrame, tile_rows: int) -> DataFrame:
-    """Finish the running totals that span many tiles at once, instead of one tile per pass."""
-    waiting, number = F.col("waiting"), F.col("number_value")
-    as_it_stands = given.union(results).withColumns(
+def _solved_by_shape(
+    formulas: DataFrame, cells: DataFrame, evaluator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The formulas, with the results that an evaluator for one shape finds."""
+    as_they_stand = cells.withColumns(
         {
             "literal": F.col("cell_value"),
-            "formula": F.when(waiting, F.col("formula")),
-            "cached": F.lit(None),
+            "formula": F.when(F.col("waiting"), F.col("formula")),
+            "cached": F.lit(None).cast("string"),
         }
     )
-    chains = evaluate_chains(as_it_stands, tile_rows)
-    solved = {
-        "value_type": F.when(number.isNotNull(), "number").otherwise(F.col("value_type")),
-        "cell_value": F.coalesce(
-            F.regexp_replace(number.cast("string"), r"\.0\z", ""), "cell_value"
-        ),
-        "waiting": waiting & number.isNull(),
-    }
-    return results.join(chains, list(CELL_KEY), "left").withColumns(solved).select(results.columns)
+    found = evaluator(as_they_stand)
+    number = F.when(is_finite(F.col("number_value")), F.col("number_value"))
+    text = F.col("text_value") if "text_value" in found.columns else F.lit(None).cast("string")
+    kind = F.when(number.isNotNull(), "number").when(text.isNotNull(), "text")
+    return formulas.join(found, list(CELL_KEY), "left").withColumns(
+        {"value_type": kind, "cell_value": text, "number": number, "waiting": kind.isNull()}
+    )
 
 
 def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
@@ -120,25 +158,31 @@ def _operands(formulas: DataFrame, cells: DataFrame) -> DataFrame:
         "waiting",
         F.col("warning").isNotNull().alias("failed"),
     )
-    sheets = grid.select(_TARGET_SHEET).distinct().withColumn("sheet_found", F.lit(True))
-    mentions = _mentions(formulas)
+    sheets = grid.groupBy(_TARGET_SHEET).agg(F.max("target_col").alias("sheet_width"))
+    mentions = join_lookup(_mentions(formulas), sheets, _TARGET_SHEET, "left")
+    on_own_sheet = F.col("target_sheet") == F.lower("sheet")
     is_range = F.coalesce(F.col("target").contains(":"), F.lit(False))
     singles = join_salted(mentions.where(~is_range), grid, [*_TARGET_SHEET, "target"], "left")
     singles = singles.select(
         *mentions.columns,
-        F.when(F.col("target_sheet") == F.lower("sheet"), F.col("target")).alias("link"),
+        F.when(on_own_sheet, F.col("target")).alias("link"),
         "value_type",
         "cell_value",
         F.when(F.col("value_type") == "number", finite_number(F.col("cell_value"))).alias("number"),
         "waiting",
         "failed",
     )
-    spans = summarize_ranges(_with_bounds(mentions.where(is_range)), mentions.columns, grid)
-    spans = spans.fillna(0, ["total", "numbers", "filled"]).select(
-        *mentions.columns, F.struct(*scalar.Span._fields).alias("span"), "waiting", "failed"
+    ranges = _with_bounds(mentions.where(is_range))
+    spans = summarize_ranges(ranges, ranges.columns, grid)
+    spans = spans.fillna(0, ["total", "numbers", "filled", "waiting"]).select(
+        *mentions.columns,
+        F.struct(*scalar.Span._fields).alias("span"),
+        F.when(on_own_sheet & (F.col("waiting") > 0), F.array(*_BOUNDS)).alias("bounds"),
+        F.col("waiting").alias("waiting_cells"),
+        (F.col("waiting") > 0).alias("waiting"),
+        "failed",
     )
-    operands = join_lookup(union_batches(singles, spans), sheets, _TARGET_SHEET, "left", mentions)
-    return operands.drop("target_sheet", "target")
+    return union_batches(singles, spans).drop("target_sheet", "target")
 
 
 def _mentions(formulas: DataFrame) -> DataFrame:
@@ -147,7 +191,9 @@ def _mentions(formulas: DataFrame) -> DataFrame:
     operand = F.col("operand")
     title = F.replace(F.regexp_extract(operand, r"(?s)\A('?)(.*)\1!", 2), F.lit("''"), F.lit("'"))
     return formulas.select(
-        *_FORMULA, F.explode_outer(F.array_distinct(F.array_remove(found, ""))).alias("operand")
+        *_FORMULA,
+        "tile",
+        F.explode_outer(F.array_distinct(F.array_remove(found, ""))).alias("operand"),
     ).withColumns(
         {
             "target_sheet": F.lower(F.when(operand.contains("!"), title).otherwise(F.col("sheet"))),
@@ -167,12 +213,13 @@ def _with_bounds(ranges: DataFrame) -> DataFrame:
 
     first, last = (F.substring_index("target", ":", end) for end in (1, -1))
     rows, columns = (row(first, 1), row(last, MAX_ROWS)), (column(first), column(last))
+    used_columns = F.zeroifnull("sheet_width")
     return ranges.withColumns(
         {
             "top": F.least(*rows),
             "bottom": F.greatest(*rows),
             "left": F.least(*columns),
-            "right": F.greatest(*columns),
+            "right": F.greatest(F.least(*columns), F.least(F.greatest(*columns), used_columns)),
         }
     )
 
@@ -180,21 +227,43 @@ def _with_bounds(ranges: DataFrame) -> DataFrame:
 def _solve_tile(formulas: dict[str, list[dict]]) -> dict[str, dict]:
     outcomes = dict.fromkeys(formulas, {"warning": _CIRCULAR, "waiting": False})
     needs = {address: [row["link"] for row in rows] for address, rows in formulas.items()}
-    for address in in_dependency_order(needs):
-        outcomes[address] = _solve(
-            [row | outcomes.get(row["link"], {}) for row in formulas[address]]
-        )
+    blocks = WaitingBlocks({key: (r["col_num"], r["row_num"]) for key, (r, *_) in formulas.items()})
+    for address, rows in formulas.items():
+        for row in (row for row in rows if row["bounds"]):
+            cover = dict(blocks.cover(*row["bounds"]))
+            if sum(cover.values()) == row["waiting_cells"]:
+                row["parts"] = list(cover)
+                needs[address] += cover
+
+    def completed(row: dict) -> dict:
+        if "parts" in row:
+            return row | _merged([row | {"waiting": False}, *map(outcomes.get, row["parts"])])
+        return row | outcomes.get(row["link"], {})
+
+    for key in in_dependency_order(needs | blocks.halves):
+        if key in formulas:
+            outcomes[key] = _solve(list(map(completed, formulas[key])))
+        else:
+            outcomes[key] = _merged([outcomes[half] for half in blocks.halves[key]])
     return {
         address: {name: rows[0][name] for name in _FORMULA} | outcomes[address]
         for address, rows in formulas.items()
     }
 
 
+def _merged(parts: list[dict]) -> dict:
+    """The outcome of a range, from those of its parts."""
+    states = {state: any(part.get(state) for part in parts) for state in ("waiting", "failed")}
+    if any(states.values()):
+        return states
+    return states | {"span": scalar.merged_span(list(map(_value, parts)), tolerant=True)}
+
+
 def _solve(rows: list[dict]) -> dict:
     """A formula's outcome, in the same terms as an operand row so that it can serve as one."""
     operands = [row for row in rows if row["operand"]]
     try:
-        if not all(row["sheet_found"] for row in operands):
+        if not all(row["sheet_width"] for row in operands):
             raise scalar.Unsupported("names a sheet that is missing or empty")
         if any(row["failed"] for row in operands):
             raise scalar.Unsupported("depends on a formula that could not be computed")
@@ -205,25 +274,18 @@ def _solve(rows: list[dict]) -> dict:
         return {"warning": str(reason), "failed": True, "waiting": False}
     return {
         "value_type": _VALUE_TYPES[type(value)],
-        "cell_value": _stored_text(value),
+        "cell_value": str(value).upper() if isinstance(value, bool) else str(value),
         "number": value if isinstance(value, float) else None,
         "waiting": False,
     }
 
 
 def _value(operand: dict) -> scalar.Value:
-    if operand["span"]:
-        return scalar.Span(**operand["span"])
+    if span := operand.get("span"):
+        return scalar.Span(**span) if isinstance(span, dict) else span
     text = operand["cell_value"]
     if text is not None and operand["value_type"] == "error":
         return scalar.SheetError(text)
     if text is not None and operand["value_type"] == "boolean":
         return text == "TRUE"
     return text if operand["number"] is None else operand["number"]
-
-
-def _stored_text(value: scalar.Value) -> str:
-    """A result as a file would store it; numbers keep every digit."""
-    if isinstance(value, float):
-        return repr(value + 0.0).removesuffix(".0")
-    return str(value).upper() if isinstance(value, bool) else str(value)

@@ -4,7 +4,9 @@ A filled-down `=SUM(E$2:E9)` would make that join quadratic. Instead every colum
 aligned blocks of 1, 16, 256, ... rows, and a range is the union of a few dozen blocks per column.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,13 @@ _MERGES = {
     "least": F.min,
     "greatest": F.max,
     "error": F.min,
-    "waiting": F.bool_or,
+    "waiting": F.sum,
     "failed": F.bool_or,
 }
 
 
 def summarize_ranges(ranges: DataFrame, keys: Sequence[str], grid: DataFrame) -> DataFrame:
-    """Per range: its sum, counts, extremes and any error, and whether a cell is waiting or failed.
+    """Per range: its sum, counts, extremes and any error, how many cells wait and if one failed.
 
     `ranges` has `keys`, `target_sheet` and the bounds `top`, `bottom`, `left` and `right`. `grid`
     has a row per cell, placed by `target_sheet`, `target_col` and `target_row`.
@@ -49,7 +51,7 @@ def summarize_ranges(ranges: DataFrame, keys: Sequence[str], grid: DataFrame) ->
             number.isNotNull().cast("int").alias("numbers"),
             F.col("cell_value").isNotNull().cast("int").alias("filled"),
             F.when(F.col("value_type") == "error", F.col("cell_value")).alias("error"),
-            "waiting",
+            F.col("waiting").cast("int").alias("waiting"),
             "failed",
         )
         .groupBy(_BLOCK)
@@ -61,6 +63,39 @@ def summarize_ranges(ranges: DataFrame, keys: Sequence[str], grid: DataFrame) ->
     return join_salted(pieces, blocks, _BLOCK, "left").groupBy(*keys).agg(*merges)
 
 
+class WaitingBlocks:
+    """The same for the formulas of one tile: aligned blocks of 2, 4, 8, ... of each column's.
+
+    `halves` gives each block's two parts, which are smaller blocks or addresses. Blocks are only
+    made when a range asks for them.
+    """
+
+    def __init__(self, places: dict[str, tuple[int, int]]):
+        self.halves: dict[tuple, list] = {}
+        self._columns: dict[int, list[tuple[int, str]]] = {}
+        for address, (column, row) in sorted(places.items(), key=itemgetter(1)):
+            self._columns.setdefault(column, []).append((row, address))
+
+    def cover(self, top: int, bottom: int, left: int, right: int) -> Iterator[tuple]:
+        """The blocks that make up the tile's formulas within a range, each with its size."""
+        for column, cells in self._columns.items():
+            if left <= column <= right:
+                start = bisect_left(cells, top, key=itemgetter(0))
+                stop = bisect_right(cells, bottom, key=itemgetter(0))
+                while start < stop:
+                    size = min(1 << (stop - start).bit_length() - 1, start & -start or stop)
+                    yield self._block(column, start, size), size
+                    start += size
+
+    def _block(self, column: int, start: int, size: int) -> str | tuple:
+        if size == 1:
+            return self._columns[column][start][1]
+        if (block := (column, start, size)) not in self.halves:
+            firsts = start, start + size // 2
+            self.halves[block] = [self._block(column, first, size // 2) for first in firsts]
+        return block
+
+
 def _blocks_at(level: int, start: Column, stop: Column) -> Column:
     """The blocks of one level that lie within rows [start, stop) while their parents do not."""
 

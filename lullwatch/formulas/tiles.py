@@ -4,7 +4,7 @@ Most formulas depend on cells close to them. Settling those links inside a tile,
 fixed size, saves a join per link, and the fixed size keeps a huge sheet from landing in one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from itertools import batched, groupby
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lullwatch.scale.ranking import sort_with_position
+
 TILE_ROWS = 8_192
 TILE_COLUMNS = 32
 
@@ -29,6 +31,17 @@ def tile_of_cell(rows: int = TILE_ROWS) -> Column:
     return (F.shiftleft(down, 32) + across).alias("tile")
 
 
+def packed_into_tiles(formulas: DataFrame, rows: int = TILE_ROWS) -> DataFrame:
+    """Give formulas a `tile` by their order, filling each with as many as a rectangle can hold.
+
+    Those that wait for other tiles are usually a few long columns. Packed like this, a column of a
+    million rows crosses four or five edges instead of 128.
+    """
+    order = [F.col(name) for name in ("file_path", "sheet", "row_num", "col_num")]
+    placed = sort_with_position(formulas, order, "tile")
+    return placed.withColumn("tile", F.floor(F.col("tile") / (rows * TILE_COLUMNS)))
+
+
 def map_tiles(
     operands: DataFrame, solve: Callable[[dict[str, list[dict]]], dict[str, dict]], columns: str
 ) -> DataFrame:
@@ -58,7 +71,7 @@ def map_tiles(
     )
 
 
-def in_dependency_order(needs: Mapping[str, Iterable[str | None]]) -> Iterator[str]:
+def in_dependency_order(needs: Mapping[Hashable, Iterable[Hashable]]) -> Iterator[Hashable]:
     """The formulas of a tile, each after those it needs; any that hang on a cycle are left out."""
     sorter = TopologicalSorter(
         {key: [n for n in needed if n in needs] for key, needed in needs.items()}

@@ -12,6 +12,8 @@ CELL_KEY = ("file_path", "sheet", "address")
 
 # Spreadsheets store a time as the number of days since this date.
 SERIAL_EPOCH = date(1899, 12, 30)
+# A workbook may count from this date instead.
+SERIAL_EPOCH_1904 = date(1904, 1, 1)
 
 _DECIMAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
@@ -46,6 +48,12 @@ def numeric_value() -> Column:
     return F.when(F.col("value_type") == "number", finite_number(effective_value()))
 
 
+def number_text(number: Column) -> Column:
+    """A number as it is stored: a whole one as digits, any other with all that it takes."""
+    whole = number.try_cast("bigint")
+    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))
+
+
 def flag_text(condition: Column) -> Column:
     """A condition as the text 'TRUE' or 'FALSE'; null counts as false."""
     return F.when(condition, "TRUE").otherwise("FALSE")
@@ -59,3 +67,17 @@ def serial_to_time(serial: Column) -> Column:
     """A day number as a time, to the nearest second; null outside the plausible 1 to 100000."""
     seconds = F.floor(serial * (DAY // SECOND) + 0.5)
     return F.when(serial.between(1, 100_000), plus_micros(instant(SERIAL_EPOCH), seconds * SECOND))
+
+
+def date_cell_time(serial: Column, date_system: Column) -> Column:
+    """What a date cell shows, to the nearest millisecond; null below 1 and past the year 9999.
+
+    The 1900 system counts a 29 February 1900 that never was, so its earlier days are one off.
+    """
+    early = F.when(serial < 60, DAY).otherwise(0)
+    epoch = F.when(date_system == 1900, plus_micros(instant(SERIAL_EPOCH), early)).when(
+        date_system == 1904, instant(SERIAL_EPOCH_1904)
+    )
+    time = plus_micros(epoch, F.floor(serial * (DAY // 1000) + 0.5) * 1000)
+    last_day = (date.max - SERIAL_EPOCH).days
+    return F.when(serial.between(1, last_day + 1), F.when(F.year(time) <= date.max.year, time))

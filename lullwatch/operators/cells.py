@@ -4,10 +4,12 @@ A cell is identified by `file_path`, `sheet` and `address`. Work is keyed by cel
 very large sheet is spread over many tasks.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.cells import (
@@ -41,8 +43,20 @@ def with_values(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"cell_value": effective_value(), "resolution": resolution()})
 
 
+def may_be_requested(requests: Sequence[CellRequest]) -> Column:
+    """Whether a cell has the address of a request, and its sheet if it names one."""
+    matches = (
+        (F.col("address") == address) & (F.lit(True) if sheet is None else F.col("sheet") == sheet)
+        for address, sheet in requests
+    )
+    return reduce(operator.or_, matches, F.lit(False))
+
+
 def lookup(cells: DataFrame, requests: Sequence[CellRequest]) -> DataFrame:
-    """One row per workbook and request, numbered from 1; a cell that is not there is 'blank'."""
+    """One row per workbook and request, numbered from 1; a cell that is not there is 'blank'.
+
+    Recalculated cells keep their own `resolution` and their `warning`.
+    """
     if not requests:
         raise ValueError("Give at least one request")
     active = F.min(F.when(F.col("is_active_sheet"), F.col("sheet")))
@@ -54,13 +68,15 @@ def lookup(cells: DataFrame, requests: Sequence[CellRequest]) -> DataFrame:
         )
         for number, request in enumerate(requests, start=1)
     ]
-    found = with_values(cells.where(F.col("address").isin([r.address for r in requests])))
+    found = cells.where(may_be_requested(requests))
+    found = found if "resolution" in cells.columns else with_values(found)
+    warning = {"warning"} & set(cells.columns)
     return (
         cells.groupBy("file_path")
         .agg(active.alias("active"))
         .select("file_path", F.inline(F.array(*wanted)))
         .join(found, list(CELL_KEY), "left")
-        .select("file_path", "request_no", "sheet", "address", "cell_value", "resolution")
+        .select("file_path", "request_no", "sheet", "address", "cell_value", "resolution", *warning)
         .fillna({"resolution": "blank"})
     )
 
@@ -217,12 +233,14 @@ def sheet_records(cells: DataFrame, sheet: str, headings: Sequence[str]) -> Data
     return aggregate_records(headed, ["file_path", "row_num"], *fields)
 
 
-def sheet_runs(cells: DataFrame, sheet: str = "collects") -> DataFrame:
+def sheet_runs(
+    cells: DataFrame, sheet: str = "collects", headings: Sequence[str] = RUN_COLUMNS
+) -> DataFrame:
     """The run sheets of all workbooks as a typed collect table."""
-    return sheet_records(cells, sheet, RUN_COLUMNS).withColumns(
-        {
-            "updated_at": serial_to_time(finite_number(F.col("updated_at"))),
-            "id": whole_number(F.col("id"), max_digits=18),
-            "item_scraped_count": whole_number(F.col("item_scraped_count"), max_digits=18),
-        }
-    )
+    typed = {}
+    for name in headings:
+        if name.startswith("updated_at"):
+            typed[name] = serial_to_time(finite_number(F.col(name)))
+        elif name == "id" or name.startswith("item_scraped_count"):
+            typed[name] = whole_number(F.col(name), max_digits=18)
+    return sheet_records(cells, sheet, headings).withColumns(typed)
