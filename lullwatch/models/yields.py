@@ -12,17 +12,13 @@ from lullwatch.models.fitting import as_vectors, feature_array, linear_score
 from lullwatch.operators.normalize import dated
 from lullwatch.sources.scratch import materialize
 
-_MIN_EXAMPLES = 30
-# The forecast stays within this many natural-log units of the territory's own recent level.
-_MAX_CORRECTION = 5
-
 
 def forecast_yield(runs: DataFrame, cutoff: datetime, horizon_days: int = 30) -> DataFrame:
     """`expected_items` per productive run after the cutoff, beside the `actual_items`.
 
     The forecast is the territory's recent level with a learned correction for trend, spread and
     thin history. The correction is fitted on the same task one horizon earlier, across all
-    territories; with too few of them the level stands as it is.
+    territories. Its penalty fades as they accumulate; without any, the level stands as it is.
     """
     horizon = timedelta(days=horizon_days)
     views = materialize(
@@ -36,9 +32,9 @@ def forecast_yield(runs: DataFrame, cutoff: datetime, horizon_days: int = 30) ->
         "features", (F.log1p("actual_items") - F.col("level")).alias("label")
     ).dropna()
     correction = F.lit(0.0)
-    if examples.count() >= _MIN_EXAMPLES:
-        model = LinearRegression(solver="normal", regParam=0.01).fit(as_vectors(examples))
-        correction = _MAX_CORRECTION * F.tanh(linear_score(model) / _MAX_CORRECTION)
+    if total := examples.count():
+        ridge = LinearRegression(solver="normal", regParam=1 / total, standardization=False)
+        correction = linear_score(ridge.fit(as_vectors(examples)))
     expected = F.greatest(F.expm1(F.col("level") + correction), F.lit(1.0))
     return now.select("territory_uid", "actual_items", expected.alias("expected_items"))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import ceil
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.report import with_department_name
 from lullwatch.scale.joins import join_skewed
-from lullwatch.scale.timeline import Timeline, group_sum, row_number
+from lullwatch.scale.timeline import Timeline, row_number
 from lullwatch.sources.scratch import materialize
 
 ALL = "ALL"
@@ -178,12 +179,16 @@ def sample_by_health(health: DataFrame, fraction: float = 0.05, seed: int = 0) -
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    share = Fraction(fraction).limit_denominator(1_000_000)
     states = materialize(health.select("territory_uid", "health", "run_count"), "health")
+    quota = F.lit(0)
+    # One row per health state. The fraction counts as it is written, so 0.1 of 30 is 3.
+    for state, size in states.groupBy("health").count().collect():
+        drawn = ceil(Fraction(str(fraction)) * size)
+        quota = F.when(F.col("health") == state, drawn).otherwise(quota)
     lot = F.xxhash64(F.lit(seed), "territory_uid")
     return (
         Timeline.of(states, ["health"], [lot, "territory_uid"])
-        .with_measures(place=row_number(), size=group_sum(F.lit(1)))
-        .rows.where((F.col("place") - 1) * share.denominator < F.col("size") * share.numerator)
+        .with_measures(place=row_number())
+        .rows.where(F.col("place") <= quota)
         .select(states.columns)
     )
