@@ -26,7 +26,7 @@ from lullwatch.functions.runs import (
 )
 from lullwatch.functions.times import days, micros_between
 from lullwatch.operators.normalize import dated, with_territory
-from lullwatch.scale.joins import join_lookup
+from lullwatch.scale.joins import join_summary
 from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
 
@@ -97,8 +97,8 @@ def silent_runs(runs: DataFrame, summary: DataFrame, *also_by: str) -> DataFrame
     """The dated empty runs that no productive run follows, with their territory's `latest`."""
     empty = dated(runs.where(is_empty()))
     keys = ["territory_uid", *also_by]
-    ends = summary.select(*keys, "latest", "last_productive")
-    return join_lookup(empty, ends, keys, sample_from=runs).where(
+    ends = summary.select(*keys, "latest", "last_productive", "run_count")
+    return join_summary(empty, ends, keys, "run_count").where(
         F.col("last_productive").isNull() | (recency() > F.col("last_productive"))
     )
 
@@ -119,12 +119,13 @@ def latest_run(runs: DataFrame) -> DataFrame:
     return latest.where(F.col("updated_at").isNotNull())
 
 
-def with_last_run(runs_with_summary: DataFrame) -> DataFrame:
+def with_last_run(runs_with_summary: DataFrame, *keep: str) -> DataFrame:
     """The collect columns, then the time and count of the territory's latest run."""
     return runs_with_summary.select(
         *RUN_COLUMNS,
         time_of("latest").alias("updated_at_last"),
         count_of("latest").alias("item_scraped_count_last"),
+        *keep,
     )
 
 

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.operators.stages import Stages
+from lullwatch.operators import detector
+from lullwatch.operators.cells import sheet_runs
+from lullwatch.operators.detector import DEFAULTS, Thresholds
+from lullwatch.operators.stages import Stages, sheet_flags
+from lullwatch.scale.joins import join_lookup, join_summary
+from lullwatch.sources.scratch import materialize
+
+_RUN = ["territory_uid", "id", "updated_at"]
+_FLAGS = ["is_stopped", "was_active"]
+_PAIR = [*_RUN, "item_scraped_count", "updated_at_last", "item_scraped_count_last"]
 
 
 class StageMismatch(RuntimeError):
@@ -16,14 +25,18 @@ def surplus_rows(sheet: DataFrame, code: DataFrame) -> DataFrame:
     Nulls equal nulls. A signed count gives both directions in a single aggregation.
     """
     signed = sheet.withColumn("_sign", F.lit(1)).unionByName(code.withColumn("_sign", F.lit(-1)))
-    balance = F.col("_balance")
+    return _surplus(signed)
+
+
+def _surplus(signed: DataFrame) -> DataFrame:
+    balance, compared = F.col("_balance"), signed.drop("_sign").columns
     return (
-        signed.groupBy(sheet.columns)
+        signed.groupBy(compared)
         .agg(F.sum("_sign").alias("_balance"))
         .where(balance != 0)
         .select(
             F.when(balance > 0, "sheet").otherwise("code").alias("side"),
-            *sheet.columns,
+            *compared,
             F.abs(balance).alias("surplus"),
         )
     )
@@ -42,14 +55,34 @@ def reconcile(stages: Stages) -> DataFrame:
     Differences are expected: a sheet reads an unknown latest count as 0, and lists a whole silent
     streak where the code keeps its first run. The two ever-active stages must agree.
     """
-    require_same_territories(stages.ever_active_collects(), stages.ever_active_territories())
+    require_same_territories(stages.ever_active_runs(), stages.ever_active_territories())
+    # Both forms of the indicators come from the same pairs, so a pair on which they agree cancels
+    # out on the spot and is never shuffled.
+    sheet = F.array(*sheet_flags(stages.thresholds)).cast("array<boolean>")
+    code = F.array(detector.is_stopped(), detector.was_active(stages.thresholds))
+    sides = F.stack(F.lit(2), sheet[0], sheet[1], F.lit(1), code[0], code[1], F.lit(-1))
+    signed = stages.pairs().where(sheet != code).select(*_RUN, sides.alias(*_FLAGS, "_sign"))
+    streak = materialize(stages.silent_streak(), "silent-streak")
+    candidates = (rows.select(*_RUN, *_FLAGS) for rows in (streak, detector.earliest_run(streak)))
+    return (
+        _surplus(signed)
+        .select(F.lit("indicators").alias("stage"), "*")
+        .union(surplus_rows(*candidates).select(F.lit("candidates"), "*"))
+    )
 
-    def differences(stage: str, sheet: DataFrame, code: DataFrame) -> DataFrame:
-        flags = [F.col(name).cast("boolean") for name in ("is_stopped", "was_active")]
-        compared = ["territory_uid", "id", "updated_at", *flags]
-        rows = surplus_rows(sheet.select(compared), code.select(compared))
-        return rows.select(F.lit(stage).alias("stage"), "*")
 
-    return differences("indicators", stages.sheet_indicators(), stages.indicators()).union(
-        differences("candidates", stages.silent_streak(), stages.candidates())
-    )
+def reconcile_pair_sheets(cells: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Where a workbook's sheet 'pairs' differs from what the code makes of its sheet 'collects'.
+
+    Each workbook is checked on its own, and one that lacks either sheet is left out.
+    """
+    keys = ["territory_uid", "file_path"]
+    runs = materialize(sheet_runs(cells), "sheet-runs")
+    judged = detector.summarize(runs, "file_path").where(detector.has_history(thresholds))
+    paired = join_summary(runs, judged.select(*keys, "latest", "run_count"), keys, "run_count")
+    sides = sheet_runs(cells, "pairs", _PAIR), detector.with_last_run(paired, "file_path")
+    differences = surplus_rows(*(side.select("file_path", *_PAIR) for side in sides))
+    has_both = F.bool_or(F.col("sheet") == "collects") & F.bool_or(F.col("sheet") == "pairs")
+    complete = cells.groupBy("file_path").agg(has_both.alias("has_both")).where("has_both")
+    checked = join_lookup(differences, complete, "file_path", "left_semi", sample_from=runs)
+    return checked.select("file_path", "side", *_PAIR, "surplus")

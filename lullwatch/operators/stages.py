@@ -15,7 +15,7 @@ from lullwatch.functions.times import DAY, days
 from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.normalize import with_territory
-from lullwatch.scale.joins import join_lookup
+from lullwatch.scale.joins import join_lookup, join_summary
 from lullwatch.scale.ranking import sort_with_position
 from lullwatch.scale.timeline import Timeline, running_sum
 from lullwatch.sources.scratch import materialize
@@ -48,6 +48,7 @@ class Stages:
         self.runs = runs
         self.thresholds = thresholds
         self.summary = detector.summarize(runs) if summary is None else summary
+        self._is_shared = summary is not None
 
     @classmethod
     def shared(cls, runs: DataFrame, thresholds: Thresholds = DEFAULTS) -> "Stages":
@@ -88,13 +89,8 @@ class Stages:
 
     def sheet_indicators(self) -> DataFrame:
         """The indicators as formulas give them: days, flags as text, and blanks read as 0."""
-        last, own = F.zeroifnull("item_scraped_count_last"), F.zeroifnull("item_scraped_count")
-        return self.pairs().select(
-            "*",
-            (detector.interval_to_last() / DAY).alias("interval"),
-            flag_text(last == 0).alias("is_stopped"),
-            flag_text(own > self.thresholds.active_above).alias("was_active"),
-        )
+        interval = (detector.interval_to_last() / DAY).alias("interval")
+        return self.pairs().select("*", interval, *sheet_flags(self.thresholds))
 
     def currently_stopped(self) -> DataFrame:
         """The indicators over the whole history of territories whose latest run was empty."""
@@ -102,16 +98,19 @@ class Stages:
 
     def running_totals(self) -> DataFrame:
         """Those rows with `sum_scrapped`, the items from the latest run back to each run."""
-        return with_running_total(self.currently_stopped(), sample_from=self.runs)
+        return self._totals_of(Stages.currently_stopped)
 
     def ever_active_territories(self) -> DataFrame:
         """The currently stopped territories that were active at least once."""
         return self.summary.where(detector.went_quiet(self.thresholds)).select("territory_uid")
 
+    def ever_active_runs(self) -> DataFrame:
+        """The indicators over the whole history of those territories."""
+        return detector.with_indicators(self._pairs_where(detector.went_quiet), self.thresholds)
+
     def ever_active_collects(self) -> DataFrame:
         """The running totals of those territories."""
-        rows = detector.with_indicators(self._pairs_where(detector.went_quiet), self.thresholds)
-        return with_running_total(rows, sample_from=self.runs)
+        return self._totals_of(Stages.ever_active_runs)
 
     def silent_streak(self) -> DataFrame:
         """Their runs with a running total of 0 that lie long enough before the latest run."""
@@ -122,18 +121,37 @@ class Stages:
         return detector.find_candidates(self.runs, self.thresholds, self.summary)
 
     def _pairs_where(self, condition: Callable[[Thresholds], Column]) -> DataFrame:
-        latest = self.summary.where(condition(self.thresholds)).select("territory_uid", "latest")
-        return detector.with_last_run(join_lookup(self.runs, latest, "territory_uid"))
-
-
-def with_running_total(runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+        chosen = self.summary.where(condition(self.thresholds))
+        latest = chosen.select("territory_uid", "latest", "run_count")
+        paired = join_summary(self.runs, latest, ["territory_uid"], "run_count")
+        return detector.with_last_run(paired)
+
+    def _totals_of(self, stage: Callable[["Stages"], DataFrame]) -> DataFrame:
+        """The stored summary tells both the join and the sort how large the territories are."""
+        stages = self if self._is_shared else Stages.shared(self.runs, self.thresholds)
+        total = stages.summary.agg(F.zeroifnull(F.sum("run_count"))).first()[0]
+        return with_running_total(stage(stages), self.runs, total)
+
+
+def sheet_flags(thresholds: Thresholds = DEFAULTS) -> list[Column]:
+    """On the pairs: the two flags as formulas give them."""
+    last, own = F.zeroifnull("item_scraped_count_last"), F.zeroifnull("item_scraped_count")
+    return [
+        flag_text(last == 0).alias("is_stopped"),
+        flag_text(own > thresholds.active_above).alias("was_active"),
+    ]
+
+
+def with_running_total(
+    runs: DataFrame, sample_from: DataFrame | None = None, total: int | None = None
+) -> DataFrame:
     """Add `sum_scrapped`, row by row from each territory's newest run back.
 
     A run with an unknown count gets no total, so it can never pass for the start of a silence,
     but the total carries on past it.
     """
     count = F.col("item_scraped_count")
-    timeline = Timeline.of(runs, ["territory_uid"], newest_first(), sample_from)
+    timeline = Timeline.of(runs, ["territory_uid"], newest_first(), sample_from, total)
     totals = timeline.with_measures(sum_scrapped=running_sum(count)).rows
     return totals.withColumn("sum_scrapped", F.when(count.isNotNull(), F.col("sum_scrapped")))
 

@@ -28,15 +28,17 @@ class Cut(NamedTuple):
     position: str
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Cuts, in order, that divide each group larger than an average shuffle partition evenly."""
-    settings = rows.sparkSession.conf
-    smallest_hot = int(settings.get(HOT_GROUP_SETTING, str(_MIN_HOT_GROUP_ROWS)))
-    total = rows.count()
-    if total <= smallest_hot:
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
+) -> list[Cut]:
+    """Cuts, in order, that divide each group larger than an average shuffle partition evenly.
+
+    Giving the `total` number of rows saves counting them.
+    """
+    total = rows.count() if total is None else total
+    hot_rows = _hot_rows(rows, total)
+    if total <= hot_rows:
         return []
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(smallest_hot, total / min(partitions, MAX_CUTS // _SLICES_PER_PARTITION))
     fraction = min(1.0, _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE / hot_rows)
     step = max(1, round(hot_rows * fraction / _SLICES_PER_PARTITION))
     in_group = Window.partitionBy("group_hash").orderBy("position")
@@ -55,6 +57,17 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     return [Cut(*row) for row in cuts.collect()]
 
 
+def cuts_from_sizes(groups: DataFrame, keys: Sequence[str], size: str) -> list[Cut]:
+    """`find_cuts` without an order, from a table that already has the `size` of each group."""
+    total, largest = groups.select(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    hot_rows = _hot_rows(groups, total)
+    if largest <= hot_rows:
+        return []
+    hot = groups.where(F.col(size) > hot_rows).select(_group_hash(keys), size).collect()
+    slice_rows = hot_rows / _SLICES_PER_PARTITION
+    return [Cut(group, "") for group, rows in hot for _ in range(int(rows / slice_rows))]
+
+
 def is_hot(cuts: Sequence[Cut], keys: Sequence[str]) -> Column:
     """Whether a row belongs to one of the groups that were cut."""
     return _group_hash(keys).isin({cut.group_hash for cut in cuts})
@@ -62,3 +75,10 @@ def is_hot(cuts: Sequence[Cut], keys: Sequence[str]) -> Column:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
+
+
+def _hot_rows(rows: DataFrame, total: int) -> float:
+    settings = rows.sparkSession.conf
+    smallest_hot = int(settings.get(HOT_GROUP_SETTING, str(_MIN_HOT_GROUP_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    return max(smallest_hot, total / min(partitions, MAX_CUTS // _SLICES_PER_PARTITION))

@@ -1,12 +1,13 @@
 """Joins from a large, skewed table to a table with few rows per key."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.scale.hot_keys import find_cuts, is_hot
+from lullwatch.scale.hot_keys import Cut, cuts_from_sizes, find_cuts, is_hot
 from lullwatch.sources.scratch import materialize
 
 _KEY_HASH = "_key_hash"
@@ -30,6 +31,19 @@ def join_lookup(
     return join_salted(rows, lookup, keys, how, sample_from)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """An inner `join_lookup` to an aggregate whose column `size` counts the rows of each key.
+
+    That tells which keys are hot, so `rows` is neither counted nor sampled.
+    """
+    if not _fits_broadcast(summary):
+        summary = materialize(summary, "lookup")
+        if not _fits_broadcast(summary):
+            cuts = cuts_from_sizes(summary, keys, size)
+            return _join_around(cuts, rows, summary.drop(size), list(keys), "inner")
+    return _left_first(rows.join(F.broadcast(summary.drop(size)), list(keys)), rows)
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,7 +61,14 @@ def join_salted(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(lookup):
         return _left_first(rows.join(F.broadcast(lookup), keys, how), rows)
-    if cuts := find_cuts(rows if sample_from is None else sample_from, keys):
+    cuts = find_cuts(rows if sample_from is None else sample_from, keys)
+    return _join_around(cuts, rows, lookup, keys, how)
+
+
+def _join_around(
+    cuts: list[Cut], rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    if cuts:
         salts = F.when(is_hot(cuts, keys), max(Counter(cuts).values()) + 1).otherwise(1)
         rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -82,5 +103,14 @@ def _left_first(joined: DataFrame, left: DataFrame) -> DataFrame:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Spark's own test for a broadcast join: its size estimate against the session's limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = rows.sparkSession
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    estimate = re.search(r"sizeInBytes=([\d.E+]+ \w+)", plan)
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return estimate is not None and _bytes(estimate[1]) <= limit
+
+
+def _bytes(size: str) -> float:
+    """A size as Spark writes it, such as '256k', '10MB' or '1.5 GiB'."""
+    number, unit = re.fullmatch(r"(.*\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)

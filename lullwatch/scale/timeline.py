@@ -102,12 +102,14 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[Column | str],
         sample_from: DataFrame | None = None,
+        total: int | None = None,
     ) -> "Timeline":
         """Group `rows` by `keys` (none for a single group) and sort each group by `order`.
 
         The order is ascending with nulls first, and rows that tie on it must be interchangeable.
         Finding the hot groups takes a count and a sample. If `rows` is costly to compute, pass a
-        cheaper frame with the same key and order columns and a like spread as `sample_from`.
+        cheaper frame with the same key and order columns and a like spread as `sample_from`. If
+        the `total` number of its rows is known, the count is saved.
         """
         keys = tuple(keys)
         sort_keys = {
@@ -116,7 +118,7 @@ class Timeline:
         }
         rows = rows.withColumns(sort_keys)
         source = rows if sample_from is None else sample_from.withColumns(sort_keys)
-        cuts = find_cuts(source, keys, list(sort_keys))
+        cuts = find_cuts(source, keys, list(sort_keys), total)
         if cuts:
             rows = materialize(_with_slice(rows, keys, list(sort_keys), cuts), "slices")
         return cls(rows, keys, tuple(sort_keys), bool(cuts))
