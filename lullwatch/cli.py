@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.formulas.evaluate import recalculated
+from lullwatch.functions.times import ISO
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.plans import loading, reports, stage_tables, upkeep
 from lullwatch.queries.catalog import all_queries
@@ -48,43 +49,44 @@ _RUN_STREAMS = {
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of JSON exports as the collect table."""
-    return loading.load_exports(spark, args.exports, args.output, args.strict).rows()
+    return loading.load_exports(spark, args.exports, args.output, _rules(args)).rows()
 
 
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a folder of JSON exports into a collect table that holds each run once."""
-    return upkeep.CollectStore(spark, args.output).merge_exports(args.exports)
+    return upkeep.CollectStore(spark, args.output).merge_exports(args.exports, _rules(args))
 
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the exports that are new in a landing folder to the collect table."""
-    job = ExportIngest(spark, args.exports, args.output)
-    job.start(every=args.every).awaitTermination()
+    job = ExportIngest(spark, args.exports, args.output).with_time_formats(*args.time_formats)
+    job.run(args.every)
     return job.result()
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the raw records that land in a folder."""
-    job = _RUN_STREAMS[args.keep](spark, args.output)
+    job = _RUN_STREAMS[args.keep](spark, args.output).with_time_formats(*args.time_formats)
     job.start(read_feed(spark, args.records, RAW_COLLECT), every=args.every).awaitTermination()
     return job.result()
 
 
 def stages(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the detector and store its ten stages as tables."""
-    return stage_tables.write_stage_tables(spark, args.exports, args.output, _thresholds(args))
+    locations = args.exports, args.output
+    return stage_tables.write_stage_tables(spark, *locations, _thresholds(args), _rules(args))
 
 
 def workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the detector and write its ten stages as one workbook per department."""
-    locations = args.exports, args.output
-    return stage_tables.write_review_workbooks(spark, *locations, _thresholds(args), args.name)
+    settings = _thresholds(args), args.name, _rules(args)
+    return stage_tables.write_review_workbooks(spark, args.exports, args.output, *settings)
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the alert report of one day."""
     locations = args.exports, args.lists, args.departments, args.output
-    return reports.publish_report(spark, *locations, args.date, _thresholds(args))
+    return reports.publish_report(spark, *locations, args.date, _thresholds(args), _rules(args))
 
 
 def territories(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -94,7 +96,7 @@ def territories(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def cells(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of workbooks as one table of cells."""
-    rows = loading.load_workbooks(spark, args.workbooks, args.output).rows()
+    rows = loading.load_workbooks(spark, args.workbooks, args.output, args.dates).rows()
     return recalculated(rows) if args.evaluate else rows
 
 
@@ -132,15 +134,24 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name in locations:
             command.add_argument(name, help=_LOCATIONS[name])
+        if {"exports", "records"} & set(locations):
+            command.add_argument(
+                "--time-formats",
+                nargs="+",
+                default=[ISO],
+                help=f"how run times are written, in order: '{ISO}', 'DD/MM/YYYY hh:mm', ...",
+            )
+        if "exports" in locations and job is not watch:
+            command.add_argument(
+                "--strict", action="store_true", help="fail on a malformed file or unreadable time"
+            )
         if detects:
             command.add_argument("--min-runs", type=int, default=DEFAULTS.min_runs)
             command.add_argument("--active-above", type=int, default=DEFAULTS.active_above)
             command.add_argument("--silent-days", type=float, default=DEFAULTS.silent_days)
         return command
 
-    add(ingest, "exports", "output").add_argument(
-        "--strict", action="store_true", help="fail on a malformed file"
-    )
+    add(ingest, "exports", "output")
     add(merge, "exports", "output")
     following = add(follow, "records", "output")
     following.add_argument("--keep", choices=_RUN_STREAMS, default="alerts")
@@ -154,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         "--date", type=date.fromisoformat, help="YYYY-MM-DD; by default today"
     )
     add(territories, "lists", "output")
-    add(cells, "workbooks", "output").add_argument(
+    reading = add(cells, "workbooks", "output")
+    reading.add_argument("--dates", action="store_true", help="also read date cells as times")
+    reading.add_argument(
         "--evaluate", action="store_true", help="give results for formulas that have none cached"
     )
     add(show, "table")
@@ -166,3 +179,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.min_runs, args.active_above, args.silent_days)
+
+
+def _rules(args: Arguments) -> loading.ExportRules:
+    return loading.ExportRules(args.strict, tuple(args.time_formats))

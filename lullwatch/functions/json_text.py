@@ -1,10 +1,13 @@
 """Parse a text that must be exactly one JSON value."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-_END = "end of the enclosed document"
+# A key that no text can hold, so that none can end the envelope by itself.
+_END = f"end {uuid4().hex}"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,4 +38,6 @@ def parse_document(text: Column, schema: DataType, outline: DataType) -> Column:
         return F.transform(F.array(result), sole_value)[0]
 
     lenient = F.when(parsed(outline).isNotNull(), parsed(schema, faultless=False))
-    return F.when(F.is_valid_utf8(text), F.coalesce(parsed(schema), lenient))
+    # A text that closes the envelope's array has to open another, under a further key.
+    is_enclosed = F.size(F.json_object_keys(envelope)) == 2
+    return F.when(F.is_valid_utf8(text) & is_enclosed, F.coalesce(parsed(schema), lenient))

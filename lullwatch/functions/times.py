@@ -3,6 +3,8 @@
 None of these expressions goes through the session time zone.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -13,6 +15,19 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The name of the format that `parse_utc` reads.
+ISO = "iso"
+
+# The fields that a time format may hold, and the text that each of them matches.
+_FIELDS = {
+    "±hhmm": "[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)",
+    "YYYY": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "DD": "[0-9]{2}",
+    "hh": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 _ISO_TIME = (
     r"\A(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
@@ -37,6 +52,40 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), utc)
 
 
+def parse_format(text: Column, layout: str) -> Column:
+    """Read text that is written exactly as `layout` as a UTC time; anything else gives null.
+
+    A layout is ISO, or is made of YYYY, MM, DD, and optionally hh, mm, ss and an offset ±hhmm of
+    at most 18 hours. Any other character stands for itself.
+    """
+    if layout == ISO:
+        return parse_utc(text)
+    pieces = list(re.finditer("|".join([*_FIELDS, "."]), layout, re.DOTALL))
+    fields = [piece for piece in pieces if piece[0] in _FIELDS]
+    found = {
+        field[0]: F.substring(text, field.start() + 1, len(field[0])).try_cast("int")
+        for field in fields
+    }
+    if len(found) < len(fields) or not {"YYYY", "MM", "DD"} <= set(found):
+        raise ValueError(f"A time format needs YYYY, MM and DD, and no field twice: {layout!r}")
+    offset, *clock = (found.get(name, F.lit(0)) for name in _FIELDS)
+    minutes_ahead = F.call_function("div", offset, F.lit(100)) * 60 + offset % 100
+    utc = plus_micros(F.try_make_timestamp_ntz(*clock), -minutes_ahead * MINUTE)
+    shape = "".join(_FIELDS.get(piece[0], re.escape(piece[0])) for piece in pieces)
+    return F.when(text.rlike(rf"\A{shape}\z"), utc)
+
+
+def parse_formats(text: Column, layouts: Sequence[str]) -> Column:
+    """The time by the first of the layouts that fits."""
+    return F.coalesce(*(parse_format(text, layout) for layout in layouts))
+
+
+def fitting_format(text: Column, layouts: Sequence[str]) -> Column:
+    """The place of that layout, from 1."""
+    fits = (parse_format(text, layout).isNotNull() for layout in layouts)
+    return F.coalesce(*(F.when(fit, place) for place, fit in enumerate(fits, start=1)))
+
+
 def instant(moment: datetime | date | str) -> Column:
     """A UTC time literal. A date means its midnight, and a naive time is taken as UTC."""
     if not isinstance(moment, datetime):

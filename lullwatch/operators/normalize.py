@@ -7,23 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import finish_reason, item_count
-from lullwatch.functions.times import parse_utc
+from lullwatch.functions.times import ISO, parse_formats
 from lullwatch.scale.tuning import computed_once
 from lullwatch.schemas import RAW_RECORD, RUN_COLUMNS, require_schema
 
 
-def normalize(raw: DataFrame, strict: bool = False, keep: Sequence[str | Column] = ()) -> DataFrame:
+def normalize(
+    raw: DataFrame,
+    strict: bool = False,
+    keep: Sequence[str | Column] = (),
+    time_formats: Sequence[str] = (ISO,),
+) -> DataFrame:
     """One run per raw record, with the seven collect columns followed by those in `keep`.
 
-    Nothing is filtered and repeats stay. Unreadable time text becomes null, or fails the job if
-    `strict`.
+    Nothing is filtered and repeats stay. Time text that fits none of the `time_formats` becomes
+    null, or, unless it is empty, fails the job if `strict`.
     """
     require_schema(raw, RAW_RECORD)
     text, stats = F.col("updated_at"), F.col("infos.stats")
-    time = parse_utc(text)
+    time = parse_formats(text, time_formats)
     if strict:
         failure = F.raise_error(F.concat(F.lit("Unreadable updated_at: "), text))
-        time = F.coalesce(time, F.when(text.isNotNull(), failure))
+        time = F.coalesce(time, F.when(text != "", failure))
     flattened = raw.withColumns(
         {
             "updated_at": time,

@@ -13,14 +13,15 @@ from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.replay import alert_changes
 from lullwatch.scale.tuning import aggregate_records
-from lullwatch.sources.scratch import checkpoint
+from lullwatch.sources.scratch import materialize, releasing_scratch
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
+_KEY = ["territory_uid"]
 _SILENT_RUN = ["territory_uid", "updated_at", "id", "item_scraped_count"]
 
 # Silent runs are appended. Every so many loads they are rewritten without the silences that ended.
-_COMPACT_EVERY = 20
+_PRUNE_EVERY = 20
 
 
 class AlertTracker:
@@ -29,7 +30,7 @@ class AlertTracker:
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULTS):
         self.thresholds = thresholds
         self.alerts = Table(spark, child(folder, "alerts"))
-        self.changes = Table(spark, child(folder, "changes"), partition_by="load")
+        self.changes = Table(spark, child(folder, "changes"))
         self._summary = Table(spark, child(folder, "summary"))
         self._silent_runs = Table(spark, child(folder, "silent_runs"))
 
@@ -37,30 +38,43 @@ class AlertTracker:
         """Take in the runs of a load. Load numbers must rise.
 
         Each table records the last load it holds and skips it if it comes again, so after a stop
-        the same call finishes the job.
+        the same call finishes the job. Only the load's own territories are recomputed and written.
         """
-        fresh = detector.summarize(runs)
-        merged = aggregate_records(
-            self._summary.read(like=fresh).union(fresh),
-            ["territory_uid"],
-            *[value.alias(name) for name, value in detector.merged_summary().items()],
-        )
-        summary = self._summary.replace(merged, load).read()
-        self._store_silent_runs(runs.select(_SILENT_RUN), summary, load)
-        if self.alerts.last_batch() != load:
-            alerts = checkpoint(self._current_alerts(summary))
-            changes = alert_changes(self.alerts.read(like=alerts), alerts)
+        if self.alerts.last_batch() == load:
+            return
+        with releasing_scratch(runs.sparkSession):
+            fresh = materialize(detector.summarize(runs), "load-summary")
+            touched = fresh.select(_KEY)
+            summary = self._merged_summary(fresh, load)
+            self._store_silent_runs(runs.select(_SILENT_RUN), summary, load)
+            alerts = materialize(self._current_alerts(summary), "alerts")
+            before = self.alerts.read(like=alerts, matching=touched)
+            changes = alert_changes(before, alerts)
             self.changes.append(changes.withColumn("load", F.lit(load).cast("bigint")), load)
-            self.alerts.replace(alerts, load)
+            cleared = self.changes_of(load).where(F.col("new_silent_since").isNull())
+            self.alerts.upsert(alerts, _KEY, load, removed=cleared)
 
     def changes_of(self, load: int) -> DataFrame:
         """The alerts that one load raised, cleared or moved."""
-        return self.changes.read([load]).drop("load")
+        return self.changes.read().where(F.col("load") == load).drop("load")
+
+    def _merged_summary(self, fresh: DataFrame, load: int) -> DataFrame:
+        """Store and return the summaries of the load's territories over their whole history."""
+        summary = fresh
+        if self._summary.exists():
+            summary = self._summary.read(matching=fresh.select(_KEY))
+            if self._summary.last_batch() != load:
+                merges = [value.alias(name) for name, value in detector.merged_summary().items()]
+                summary = aggregate_records(summary.union(fresh), _KEY, *merges)
+            summary = materialize(summary, "summary")
+        self._summary.upsert(summary, _KEY, load)
+        return summary
 
     def _store_silent_runs(self, runs: DataFrame, summary: DataFrame, load: int) -> None:
         write = self._silent_runs.append
-        if load % _COMPACT_EVERY == 0:
-            write, runs = self._silent_runs.replace, self._silent_runs.read(like=runs).union(runs)
+        if load % _PRUNE_EVERY == 0 and self._silent_runs.exists():
+            write, summary = self._silent_runs.replace, self._summary.read()
+            runs = self._silent_runs.read().union(runs)
         write(detector.silent_runs(runs, summary).select(_SILENT_RUN), load)
 
     def _current_alerts(self, summary: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Load folders of files into stored tables, setting aside the files that cannot be read."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lullwatch.functions.times import ISO
 from lullwatch.operators.cells import with_values
-from lullwatch.sources.exports import export_entries, read_exports
+from lullwatch.sources.exports import export_faults, export_records, flattened, read_exports
 from lullwatch.sources.folders import LOADED, MALFORMED, read_files
 from lullwatch.sources.lookups import read_territory_lists, territory_entries
+from lullwatch.sources.scratch import materialize
+from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 from lullwatch.sources.workbook_input import workbook_entries
 
@@ -16,6 +20,39 @@ log = logging.getLogger(__name__)
 _PATHS_LOGGED = 20
 
 
+class FaultyExports(ValueError):
+    """A strict job found faults in its exports. `faults` has all of them."""
+
+    def __init__(self, stored: Table):
+        self.faults = stored.read()
+        files = self.faults.select("file_path").distinct().sort("file_path").head(_PATHS_LOGGED)
+        names = ", ".join(row.file_path for row in files)
+        super().__init__(f"Faulty exports, all listed in {stored.path}, include: {names}")
+
+
+@dataclass(frozen=True)
+class ExportRules:
+    """How a job reads its exports."""
+
+    strict: bool = False
+    """Fail on any malformed file or unreadable time, before any output is changed."""
+    time_formats: tuple[str, ...] = (ISO,)
+    """The ways in which `updated_at` may be written; see `times.parse_format`."""
+
+    def entries(self, files: DataFrame, output: str) -> DataFrame:
+        """`export_entries` under these rules. Faults go to the table `faults` in `output`."""
+        records = export_records(files)
+        if self.strict:
+            records = materialize(records, "records")
+            faults = Table(files.sparkSession, child(output, "faults"))
+            if not faults.replace(export_faults(records, self.time_formats)).read().isEmpty():
+                raise FaultyExports(faults)
+        return flattened(records, self.time_formats)
+
+
+LENIENT = ExportRules()
+
+
 class Delivery:
     """The rows read from a folder, stored together with the paths of the files set aside.
 
@@ -39,12 +76,11 @@ class Delivery:
         return self
 
 
-def load_exports(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Delivery:
-    """Store the runs in a folder of JSON exports, each with its `file_path`.
-
-    With `strict`, a malformed file fails the job and leaves the stored table as it was.
-    """
-    return Delivery(spark, output).replace(export_entries(read_exports(spark, folder), strict))
+def load_exports(
+    spark: SparkSession, folder: str, output: str, rules: ExportRules = LENIENT
+) -> Delivery:
+    """Store the runs in a folder of JSON exports, each with its `file_path`."""
+    return Delivery(spark, output).replace(rules.entries(read_exports(spark, folder), output))
 
 
 def load_territory_lists(spark: SparkSession, folder: str, output: str) -> Delivery:
@@ -52,6 +88,13 @@ def load_territory_lists(spark: SparkSession, folder: str, output: str) -> Deliv
     return Delivery(spark, output).replace(territory_entries(read_territory_lists(spark, folder)))
 
 
-def load_workbooks(spark: SparkSession, folder: str, output: str) -> Delivery:
-    """Store the cells of all workbooks under a folder, each with its effective value."""
-    return Delivery(spark, output).replace(with_values(workbook_entries(read_files(spark, folder))))
+def load_workbooks(
+    spark: SparkSession, folder: str, output: str, with_dates: bool = False
+) -> Delivery:
+    """Store the cells of all workbooks under a folder, each with its effective value.
+
+    `with_dates` keeps the `date_system` and `cell_time` of the cells that show a date.
+    """
+    cells = with_values(workbook_entries(read_files(spark, folder)))
+    unwanted = () if with_dates else ("date_system", "cell_time")
+    return Delivery(spark, output).replace(cells.drop(*unwanted))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.operators.detector import DEFAULTS, Thresholds, find_candidates
 from lullwatch.operators.report import REPORT_LABELS, build_report, with_labels, without_labels
-from lullwatch.plans.loading import load_exports, load_territory_lists
+from lullwatch.plans.loading import LENIENT, ExportRules, load_exports, load_territory_lists
 from lullwatch.sources.lookups import read_departments
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
@@ -43,10 +43,11 @@ def publish_report(
     output: str,
     report_date: date | None = None,
     thresholds: Thresholds = DEFAULTS,
+    rules: ExportRules = LENIENT,
 ) -> DataFrame:
     """`write_report` from files: JSON exports, territory lists and the department names."""
     return write_report(
-        load_exports(spark, exports, child(output, "exports")).rows(),
+        load_exports(spark, exports, child(output, "exports"), rules).rows(),
         load_territory_lists(spark, territory_lists, child(output, "territory_lists")).rows(),
         read_departments(spark, departments),
         output,

@@ -12,7 +12,7 @@ from lullwatch.functions.times import DAY
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.normalize import collect_columns, union_batches
 from lullwatch.operators.stages import STAGE_NAMES, Stages, review_order
-from lullwatch.plans.loading import load_exports
+from lullwatch.plans.loading import LENIENT, ExportRules, load_exports
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 from lullwatch.sources.workbook_output import Sheet, write_workbooks
@@ -36,13 +36,17 @@ def stage_table(spark: SparkSession, output: str, stage: str) -> Table:
 
 
 def write_stage_tables(
-    spark: SparkSession, exports: str, output: str, thresholds: Thresholds = DEFAULTS
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    thresholds: Thresholds = DEFAULTS,
+    rules: ExportRules = LENIENT,
 ) -> DataFrame:
     """Run the detector on a folder of exports and store each stage as a table under `output`.
 
     Returns the size of every stage, measured on what was written.
     """
-    stages = _stages(spark, exports, output, thresholds)
+    stages = _stages(spark, exports, output, thresholds, rules)
 
     @inheritable_thread_target(spark)
     def store(stage: str) -> DataFrame:
@@ -59,12 +63,13 @@ def write_review_workbooks(
     output: str,
     thresholds: Thresholds = DEFAULTS,
     stem: str = "department",
+    rules: ExportRules = LENIENT,
 ) -> DataFrame:
     """Deliver the stages as one ten-sheet workbook per department, in the folder `output`.
 
     The file names start with `stem`. Returns the rows written per department and sheet, and
-    stores that as the table `manifest` once all files are there. A rerun replaces the files in
-    place; one that it no longer needs is not deleted, so the manifest says what is current.
+    stores that as the table `manifest` once all files are there. Each run has a subfolder of
+    its own, and `CURRENT.txt` names the latest complete one.
     """
     formulas = {
         "interval": "=(H{row}-A{row})",
@@ -79,22 +84,24 @@ def write_review_workbooks(
             rows = rows.withColumn("interval", F.col("interval") / DAY)
         return Sheet(stage, rows)
 
+    sheets = [sheet(*stage) for stage in _stages(spark, exports, output, thresholds, rules).items()]
     written = write_workbooks(
-        [sheet(*stage) for stage in _stages(spark, exports, output, thresholds).items()],
+        sheets,
         group=F.coalesce(department_group_of(F.col("territory_uid")), F.lit("none")),
         order=review_order(),
         folder=output,
         stem=stem,
         widths=_COLUMN_WIDTHS,
+        longest=sheets[0],
     )
     manifest = Table(spark, child(output, "manifest"))
     return manifest.replace(written.withColumnRenamed("group", "department")).read()
 
 
 def _stages(
-    spark: SparkSession, exports: str, output: str, thresholds: Thresholds
+    spark: SparkSession, exports: str, output: str, thresholds: Thresholds, rules: ExportRules
 ) -> dict[str, DataFrame]:
-    runs = load_exports(spark, exports, child(output, "exports")).rows().drop("file_path")
+    runs = load_exports(spark, exports, child(output, "exports"), rules).rows().drop("file_path")
     return Stages.shared(runs, thresholds).by_name()
 
 

@@ -12,34 +12,79 @@ from lullwatch.operators.health import sample_by_health, territory_health
 from lullwatch.operators.quality import with_rejection_reasons
 from lullwatch.operators.replay import alerts_at_cutoffs
 from lullwatch.operators.stages import keep_territories
-from lullwatch.plans.loading import load_exports, load_territory_lists
+from lullwatch.plans.loading import LENIENT, Delivery, ExportRules, load_territory_lists
+from lullwatch.scale.joins import join_skewed
 from lullwatch.scale.tuning import computed_once
 from lullwatch.schemas import RUN_COLUMNS
+from lullwatch.sources.exports import EXPORT_SUFFIX
+from lullwatch.sources.folders import as_text, fetch_files, list_files
+from lullwatch.sources.scratch import materialize
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
+# Ranges of ids wrap around after this many, which bounds the partitions whatever the ids are.
+_ID_RANGES = 4_096
+
 
 class CollectStore:
-    """The stored collect table, which holds each run once after a merge."""
+    """The stored collect table, which holds each run once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    It is partitioned by ranges of ids. New runs have neighbouring ids, so a merge reads and
+    rewrites only a few partitions, and it opens only the exports that it has not merged before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24):
         self.spark = spark
         self.folder = folder
-        self.collects = Table(spark, child(folder, "collects"))
+        self.collects = Table(spark, child(folder, "collects"), partition_by="id_range")
         self.without_id = Table(spark, child(folder, "without_id"))
-
-    def merge_exports(self, exports: str) -> DataFrame:
+        self._merged_files = Table(spark, child(folder, "merged_files"))
+        self._id_range = F.pmod(F.floor(F.col("id") / ids_per_range), _ID_RANGES).alias("id_range")
+
+    def fill(self, runs: DataFrame) -> None:
+        """Start the table over from the newest version of each of these runs."""
+        runs = runs.select(*RUN_COLUMNS, F.lit(None).cast("string").alias("file_path"))
+        if self._merged_files.exists():
+            self._merged_files.replace(self._merged_files.read().limit(0))
+        self.without_id.replace(runs.where(F.col("id").isNull()))
+        newest = merge.merge_runs(runs, runs.limit(0)).select(*RUN_COLUMNS, self._id_range)
+        self.collects.replace(newest.hint("rebalance", "id_range"))
+
+    def merge_exports(self, exports: str, rules: ExportRules = LENIENT) -> DataFrame:
         """Merge a folder of exports in, and return the table with each run's `merge_action`.
 
-        Runs without an id cannot be matched. They are saved in `without_id`, each distinct one
-        once, before the table is replaced, so a stop at any point loses nothing.
+        Runs without an id cannot be matched, and go to `without_id` with their repeats, once per
+        file. The files are noted as merged last, so after a stop the same call finishes the job.
         """
-        delivery = load_exports(self.spark, exports, child(self.folder, "exports"))
-        incoming = delivery.rows().select(*RUN_COLUMNS)
-        stored = self.collects.read(like=incoming).select(*RUN_COLUMNS)
-        nameless = stored.union(incoming).where(F.col("id").isNull())
-        self.without_id.replace(self.without_id.read(like=nameless).union(nameless).distinct())
-        return self.collects.replace(merge.merge_runs(stored, incoming)).read()
+        listed = list_files(self.spark, exports, EXPORT_SUFFIX, recursive=False)
+        new = listed.join(self._merged_files.read(like=listed), listed.columns, "left_anti")
+        new, output = materialize(new, "new-exports"), child(self.folder, "exports")
+        entries = rules.entries(as_text(fetch_files(exports, new)), output)
+        delivery = Delivery(self.spark, output).replace(entries)
+
+        nameless = delivery.rows().where(F.col("id").isNull())
+        saved = self.without_id.read(like=nameless).select("file_path").distinct()
+        self.without_id.append(join_skewed(nameless, saved, "file_path", "left_anti"))
+        actions = self._merge(delivery.rows().where(F.col("id").isNotNull()))
+        self._merged_files.append(new.join(delivery.malformed_files(), "file_path", "left_anti"))
+        merged = self.collects.read().join(actions, "id", "left").fillna({"merge_action": "kept"})
+        return merged.select(*RUN_COLUMNS, "merge_action")
+
+    def _merge(self, runs: DataFrame) -> DataFrame:
+        """Apply the runs, and return the `id` and `merge_action` of those that took effect."""
+
+        def ranges_of(rows: DataFrame) -> list[int]:
+            return rows.agg(F.collect_set(self._id_range)).first()[0]
+
+        incoming = runs.select(*RUN_COLUMNS, self._id_range)
+        rivals = self.collects.read(ranges_of(incoming), incoming, incoming.select("id").distinct())
+        changes = merge.merge_runs(rivals, incoming).where(F.col("merge_action") != "kept")
+        changes = materialize(changes, "changed-runs")
+        touched = ranges_of(changes)
+        others = self.collects.read(touched, like=incoming).join(changes, "id", "left_anti")
+        fresh = changes.select(*RUN_COLUMNS, self._id_range).hint("rebalance", "id_range")
+        self.collects.replace_partitions(fresh.unionByName(others), touched)
+        return changes.select("id", "merge_action")
 
 
 class TerritoryStore:
@@ -51,10 +96,18 @@ class TerritoryStore:
         self.territories = Table(spark, child(folder, "territories"))
 
     def merge_lists(self, lists: str) -> DataFrame:
-        """Merge a folder of territory lists in, and return the table with what changed."""
+        """Merge a folder of territory lists in, and return each code's name and what changed.
+
+        The table keeps its other columns, such as the body that a town belongs to, and its lines
+        without a name. For a new code those columns are null.
+        """
         incoming = load_territory_lists(self.spark, lists, child(self.folder, "lists")).rows()
-        merged = merge.merge_territories(self.territories.read(like=incoming), incoming)
-        return self.territories.replace(merged).read()
+        stored = self.territories.read(like=incoming.drop("file_path"))
+        merged = materialize(merge.merge_territories(stored, incoming), "territories")
+        names = merged.select("code_commune", "nom_commune")
+        lines = stored.drop("nom_commune").distinct().join(names, "code_commune", "full")
+        self.territories.replace(lines.select(stored.columns))
+        return merged
 
 
 def update_alert_sheet(sheet: Table, candidates: DataFrame) -> DataFrame:

@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import finish_reason, item_count
-from lullwatch.functions.times import parse_utc
+from lullwatch.functions.times import ISO, fitting_format, parse_formats, parse_utc
 from lullwatch.operators import quality
 from lullwatch.operators.normalize import collect_columns, union_batches
 from lullwatch.plans.loading import load_exports
 from lullwatch.plans.upkeep import CollectStore, quarantine
 from lullwatch.queries.dataset import Dataset
 from lullwatch.sources import exports
-from lullwatch.sources.folders import LOADED
+from lullwatch.sources.folders import LOADED, MALFORMED
+
+# How the auditors' tools write times. A date that fits both of the last two is read month first.
+AUDIT_TIME_FORMATS = (
+    ISO,
+    "YYYY-MM-DD hh:mm",
+    "YYYY-MM-DDThh:mm:ss±hhmm",
+    "YYYYMMDDThhmmssZ",
+    "MM/DD/YYYY hh:mm",
+    "DD/MM/YYYY hh:mm",
+)
 
 
 def ingest_collect_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +39,7 @@ def upsert_collects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collect table, then merge the exports in so that each run is held once."""
     data = Dataset(spark, data_dir)
     store = CollectStore(spark, data.output())
-    store.collects.replace(data.runs())
+    store.fill(data.runs())
     return store.merge_exports(data.restored("export_files"))
 
 
@@ -57,13 +67,13 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_collects_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the export folder as runs, without storing them."""
+    """Read the export folder as runs, without storing them; a bad file is a 'malformed' row."""
     files = exports.read_exports(spark, Dataset(spark, data_dir).restored("export_files"))
-    return exports.loaded_runs(exports.export_entries(files))
+    return exports.export_entries(files).where(F.col("verdict").isin(LOADED, MALFORMED))
 
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported records as they were sent, one row each; a missing field is null."""
+    """The exported records as they were sent, with their statistics as JSON text."""
     records = exports.export_records(Dataset(spark, data_dir).table("export_files"))
     return records.where(F.col("verdict") == LOADED).select(
         "file_path",
@@ -72,7 +82,7 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated_at",
         "website",
         "status",
-        F.array_size(F.map_keys("infos.stats")).alias("stat_count"),
+        F.to_json("infos.stats").alias("stats"),
     )
 
 
@@ -95,6 +105,17 @@ def parse_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("id", text.alias("written"), parse_utc(text).alias("updated_at"))
 
 
+def parse_times_by_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audit's time as it was written, the first format that fits it, and the time it gives."""
+    text, audits = F.col("checked_at"), Dataset(spark, data_dir).table("run_audits")
+    return audits.select(
+        "audit_id",
+        text,
+        fitting_format(text, AUDIT_TIME_FORMATS).alias("format_no"),
+        parse_formats(text, AUDIT_TIME_FORMATS).alias("checked_utc"),
+    )
+
+
 def extract_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's item count, taken from its nested statistics."""
     raw = Dataset(spark, data_dir).table("raw_collects")

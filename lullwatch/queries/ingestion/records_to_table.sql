@@ -1 +1,2 @@
-SELECT * EXCLUDE (stats), len(json_keys(stats))::INT AS stat_count FROM {{exported_records}}
+SELECT * REPLACE (to_json(map(json_keys(stats), stats ->> '$.*'))::VARCHAR AS stats)
+FROM {{exported_records}}

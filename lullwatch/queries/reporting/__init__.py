@@ -1,5 +1,7 @@
 """Territory and department names, the alert report, and the follow-up of sent alerts."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from lullwatch.operators import quality, report, reviews
 from lullwatch.operators.detector import find_candidates
 from lullwatch.operators.diagnosis import diagnose
 from lullwatch.operators.merge import sheet_from_reviews
-from lullwatch.plans.loading import load_territory_lists
+from lullwatch.plans.loading import ExportRules, FaultyExports, load_territory_lists
 from lullwatch.plans.reports import publish_report, write_report
 from lullwatch.plans.upkeep import TerritoryStore, update_alert_sheet
 from lullwatch.queries.dataset import REPORT_DATE, Dataset
 from lullwatch.sources.lookups import read_departments
+from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
 
@@ -31,6 +34,17 @@ def publish_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_report(spark, *folders, data.output(), REPORT_DATE)
 
 
+def strict_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, try again in strict mode, and list every fault that blocked that run."""
+    data = Dataset(spark, data_dir)
+    folders = [*map(data.restored, ("export_files", "territory_files", "department_files"))]
+    output = data.output()
+    publish_report(spark, *folders, output, REPORT_DATE)
+    with suppress(FaultyExports):
+        publish_report(spark, *folders, output, REPORT_DATE, rules=ExportRules(strict=True))
+    return Table(spark, child(output, "exports", "faults")).read()
+
+
 def merge_alert_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's stopped territories into the alert sheet, keeping what was typed there."""
     data = Dataset(spark, data_dir)

@@ -1,11 +1,14 @@
 """Write, read, check and compare spreadsheet workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.formulas.evaluate import evaluate_missing, recalculated
+from lullwatch.functions.cells import CELL_KEY
 from lullwatch.operators import cells
 from lullwatch.operators.cells import CellRequest
+from lullwatch.operators.reconcile import reconcile_pair_sheets
 from lullwatch.plans import stage_tables
 from lullwatch.plans.loading import load_workbooks
 from lullwatch.queries.dataset import Dataset
@@ -32,6 +35,24 @@ def read_workbook_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_workbooks(spark, data.restored("workbook_files"), data.output()).rows()
 
 
+def read_workbook_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that are formatted as dates in the review and tally workbooks, as times."""
+    data = Dataset(spark, data_dir)
+
+    def dates(source: str) -> DataFrame:
+        loaded = load_workbooks(spark, data.restored(source), data.output(), with_dates=True).rows()
+        return loaded.where(F.col("date_system").isNotNull()).select(
+            F.lit(source).alias("source"), *CELL_KEY, "cell_value", "cell_time"
+        )
+
+    return dates("workbook_files").union(dates("tally_files"))
+
+
+def check_workbook_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute each workbook's pairs sheet from its run sheet, and list the rows that differ."""
+    return reconcile_pair_sheets(read_workbook_values(spark, data_dir))
+
+
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a folder of workbooks without storing it; an unreadable file is a 'malformed' row."""
     return workbook_entries(read_files(spark, Dataset(spark, data_dir).restored("workbook_files")))
@@ -48,8 +69,9 @@ def lookup_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_computed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the same cells, computing any formula that has no cached result."""
-    return cells.lookup(recalculated(_cells(spark, data_dir)), _SPOT_CHECKS).drop("resolution")
+    """Fetch the same cells, computing any formula without a cached result or saying why not."""
+    computed = recalculated(_cells(spark, data_dir), only=cells.may_be_requested(_SPOT_CHECKS))
+    return cells.lookup(computed, _SPOT_CHECKS)
 
 
 def evaluate_indicator_formulas(spark: SparkSession, data_dir: str) -> DataFrame:

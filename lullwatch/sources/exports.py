@@ -1,10 +1,13 @@
 """JSON exports: files that each hold one array of run records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lullwatch.functions.json_text import parse_document
+from lullwatch.functions.times import ISO, parse_formats
 from lullwatch.operators.normalize import normalize
 from lullwatch.schemas import RAW_RECORD, RUN_COLUMNS
 from lullwatch.sources.folders import EMPTY, LOADED, MALFORMED, SKIPPED, as_text, read_files
@@ -17,19 +20,17 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(read_files(spark, folder, EXPORT_SUFFIX, recursive=False))
 
 
-def export_records(files: DataFrame, strict: bool = False) -> DataFrame:
+def export_records(files: DataFrame) -> DataFrame:
     """One raw record per row, with the file's other columns and its `verdict`.
 
     A file that gives no records has a single row of nulls, so that one pass over the text yields
-    both the data and the account of the files. A file is loaded whole or not at all; with
-    `strict`, a malformed one fails the job.
+    both the data and the account of the files. A file is loaded whole or not at all.
     """
     path, records = F.col("file_path"), F.col("records")
     is_export = path.endswith(EXPORT_SUFFIX) & ~path.contains("/")
-    malformed = F.raise_error(F.concat(F.lit("Malformed export: "), path)) if strict else MALFORMED
     verdict = (
         F.when(~is_export, SKIPPED)
-        .when(records.isNull() | F.exists(records, F.isnull), malformed)
+        .when(records.isNull() | F.exists(records, F.isnull), MALFORMED)
         .when(F.size(records) == 0, EMPTY)
         .otherwise(LOADED)
     )
@@ -41,10 +42,29 @@ def export_records(files: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def export_entries(files: DataFrame, strict: bool = False) -> DataFrame:
+def export_entries(files: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """`export_records` with the records flattened to the seven collect columns."""
-    records = export_records(files, strict)
-    return normalize(records, keep=[c for c in records.columns if c not in RAW_RECORD.names])
+    return flattened(export_records(files), time_formats)
+
+
+def flattened(records: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
+    kept = [name for name in records.columns if name not in RAW_RECORD.names]
+    return normalize(records, keep=kept, time_formats=time_formats)
+
+
+def export_faults(records: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
+    """All that is wrong with `export_records`: `file_path`, `problem`, `time_text`, `record_count`.
+
+    A 'malformed_file' has one row, and any other file a 'bad_time' per text that fits no format.
+    A missing or empty time is no fault.
+    """
+    text, is_malformed = F.col("updated_at"), F.col("verdict") == MALFORMED
+    problem = F.when(is_malformed, "malformed_file").otherwise("bad_time")
+    return (
+        records.where(is_malformed | (text != "") & parse_formats(text, time_formats).isNull())
+        .groupBy("file_path", problem.alias("problem"), text.alias("time_text"))
+        .agg(F.count(text).alias("record_count"))
+    )
 
 
 def loaded_runs(entries: DataFrame) -> DataFrame:

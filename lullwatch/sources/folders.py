@@ -6,6 +6,7 @@ parallelism is the file.
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,6 +27,9 @@ _FILE = "file_path string, file_bytes binary"
 
 # Names that Spark's file sources treat as hidden, or that Hadoop cannot open.
 _AWKWARD_NAME = r"(^|/)[._]|:|\._COPYING_$"
+# Uploads and drafts in progress, checksums and markers. These are never data.
+_NOT_DATA = r"\._COPYING_$|(^|/)(_temporary/|_SUCCESS$|\.[^/]*\.(crc|tmp)$)"
+_LISTING = "file_path string, file_size bigint, modified_ns bigint"
 
 
 def read_files(
@@ -40,9 +44,8 @@ def read_files(
         file = spark.read.format("binaryFile").load(_without_wildcards(folder))
         name = F.substring_index("path", "/", -1)
         return file.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
-    files = _scan(spark.read, folder, suffix, recursive)
-    overlooked = overlooked_files(spark, folder, suffix, recursive)
-    return files if overlooked is None else files.union(overlooked)
+    overlooked = fetch_files(folder, overlooked_files(spark, folder, suffix, recursive))
+    return _scan(spark.read, folder, suffix, recursive).union(overlooked)
 
 
 def stream_files(
@@ -56,26 +59,38 @@ def stream_files(
     return _scan(reader, storage.qualified(spark, folder), suffix, recursive)
 
 
+def list_files(
+    spark: SparkSession, folder: str, suffix: str = "", recursive: bool = True
+) -> DataFrame:
+    """The `file_path`, `file_size` and `modified_ns` of the files, listed by a task."""
+    folder = storage.qualified(spark, folder)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (
+            {"file_path": name, "file_size": info.size, "modified_ns": info.mtime_ns or 0}
+            for name, info in storage.list_folder(folder, recursive)
+            if info.is_file and name.endswith(suffix) and not re.search(_NOT_DATA, name)
+        )
+        return (pa.RecordBatch.from_pylist(some) for some in batched(files, 10_000))
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, _LISTING)
+
+
 def overlooked_files(
     spark: SparkSession, folder: str, suffix: str = "", recursive: bool = True
-) -> DataFrame | None:
-    """The files that Spark's sources pass over in silence: empty ones and awkwardly named ones.
+) -> DataFrame:
+    """Those listed files that Spark's sources pass over: empty ones and awkwardly named ones.
 
-    An empty export is a fault that has to be reported, so these are found from the listing.
+    An empty export is a fault that has to be reported, so it must not go unseen.
     """
+    is_overlooked = (F.col("file_size") == 0) | F.col("file_path").rlike(_AWKWARD_NAME)
+    return list_files(spark, folder, suffix, recursive).where(is_overlooked)
+
+
+def fetch_files(folder: str, listed: DataFrame) -> DataFrame:
+    """The `file_path` and `file_bytes` of some listed files, spread over the cluster."""
+    spark = listed.sparkSession
     folder = storage.qualified(spark, folder)
-    sizes = {
-        name: info.size
-        for name, info in storage.list_folder(folder, recursive)
-        if info.is_file
-        and name.endswith(suffix)
-        and (info.size == 0 or re.search(_AWKWARD_NAME, name))
-    }
-    if not sizes:
-        return None
-    names = spark.createDataFrame(pa.table({"file_path": list(sizes)}))
-    if not any(sizes.values()):
-        return names.withColumn("file_bytes", F.lit(b""))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +98,8 @@ def overlooked_files(
                 content = storage.read_file(folder, name)
                 yield pa.record_batch({"file_path": [name], "file_bytes": [content]})
 
-    return names.mapInArrow(fetch, _FILE)
+    tasks = spark.sparkContext.defaultParallelism
+    return listed.select("file_path").repartition(tasks, "file_path").mapInArrow(fetch, _FILE)
 
 
 def as_text(files: DataFrame) -> DataFrame:

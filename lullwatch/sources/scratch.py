@@ -1,15 +1,20 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lullwatch.sources.storage import child
+from lullwatch.sources.storage import child, locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the folder that the cluster names in `spark.checkpoint.dir`."""
@@ -30,9 +35,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` made within the block, for work that is repeated."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, inner = locate(qualified(spark, folder))
+            with suppress(FileNotFoundError):
+                system.delete_dir(inner)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows whose partitions and order must stay exactly as they are."""
     context = rows.sparkSession.sparkContext

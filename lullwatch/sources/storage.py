@@ -3,9 +3,12 @@
 It goes through `pyarrow.fs`, which also works inside tasks. Pass paths through `qualified` first.
 """
 
+import os
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from getpass import getuser
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -25,9 +28,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
     To Spark, a path without a scheme lies on the cluster's default file system.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.makeQualified(hadoop_path).toString().removeprefix("file:")
+    path = str(path)
+    if not re.match(r"[A-Za-z][\w+.-]*:/", path):
+        default = spark.sql("SET fs.defaultFS").collect()[0].value
+        home = os.getcwd() if default.startswith("file:") else f"/user/{getuser()}"
+        path = default.rstrip("/") + posixpath.join(home, path)
+    system, inner = re.fullmatch(r"([^:]+:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
+    inner = posixpath.normpath("/" + inner.lstrip("/"))
+    return inner if system.startswith("file:") else system + inner
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

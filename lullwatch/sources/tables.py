@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,9 @@ from lullwatch.sources.storage import child, list_folder, publish_file, qualifie
 
 _POINTER = "_current.json"
 _PARTITION = "partition"
+_VERSION, _REMOVED = "_version", "_removed"
+# This many appended folders are merged into one of the next tier, and so on up.
+_FOLDERS_PER_TIER = 8
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,8 +51,13 @@ class Table:
         """The values of the partition column that hold rows, as text."""
         return sorted(self._pointer()["folders"])
 
-    def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of some partitions.
+    def read(
+        self,
+        partitions: Iterable | None = None,
+        like: DataFrame | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows: all, those of some partitions, or those `matching` a table of keys.
 
         A table that was never written reads as empty if `like` says what columns it will have.
         """
@@ -58,22 +66,21 @@ class Table:
             if like is None:
                 raise FileNotFoundError(f"No table at {self.path}")
             return empty_frame(self.spark, like.schema)
-        schema = StructType.fromJson(pointer["schema"])
         wanted = pointer["folders"] if partitions is None else set(map(str, partitions))
-        paths = [
-            child(self.path, folder)
-            for value in sorted(wanted)
-            for folder in pointer["folders"].get(value, [])
-        ]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        folders = [name for value in sorted(wanted) for name in pointer["folders"].get(value, [])]
+        rows = self._scan(pointer, folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        if "keys" not in pointer:
+            return rows
+        return _newest(rows, pointer["keys"]).where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Make `rows` the whole table."""
         return self._write(rows, batch, dropped=self.partitions())
 
     def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
+        """Add rows. Small folders are merged as they pile up, so the table keeps few of them."""
         return self._write(rows, batch, dropped=[])
 
     def replace_partitions(
@@ -82,10 +89,20 @@ class Table:
         """Put `rows` in place of the named partitions; one that gets no rows ends up empty."""
         return self._write(rows, batch, dropped=[str(value) for value in partitions])
 
-    def upsert(self, rows: DataFrame, keys: list[str], batch: int | None = None) -> "Table":
-        """Put `rows` in place of the stored rows that have the same never-null keys."""
-        untouched = self.read(like=rows).join(rows, keys, "left_anti")
-        return self.replace(rows.unionByName(untouched).hint("rebalance"), batch)
+    def upsert(
+        self, rows: DataFrame, keys: list[str], batch: int, removed: DataFrame | None = None
+    ) -> "Table":
+        """Put `rows` in place of the stored rows with their keys, and drop the `removed` keys.
+
+        Only these changes are written. Reading picks each key's newest version, and merging
+        folders leaves the older ones behind.
+        """
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            markers = removed.select(*keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        changes = changes.withColumn(_VERSION, F.lit(batch).cast("bigint"))
+        return self._write(changes, batch, dropped=[], keys=keys)
 
     def superseded(self) -> list[str]:
         """Subfolders that the table no longer uses, for a retention policy to clear."""
@@ -97,8 +114,8 @@ class Table:
             if name.startswith("write-") and name not in in_use
         ]
 
-    def _write(self, rows: DataFrame, batch: int | None, dropped: list[str]) -> "Table":
-        pointer = self._pointer()
+    def _write(self, rows: DataFrame, batch: int | None, dropped: list[str], **notes) -> "Table":
+        pointer = self._pointer() | notes
         if batch is not None and pointer["batch"] is not None:
             if batch == pointer["batch"]:
                 return self
@@ -109,15 +126,31 @@ class Table:
         for value, folder in self._write_files(rows).items():
             pointer["folders"].setdefault(value, []).append(folder)
         pointer["schema"] = rows.schema.jsonValue()
+        for folders in pointer["folders"].values():
+            self._compact(pointer, folders)
         if batch is not None:
             pointer["batch"] = batch
         with publish_file(self.path, _POINTER) as stream:
             stream.write(json.dumps(pointer).encode())
         return self
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _compact(self, pointer: dict, folders: list[str]) -> None:
+        """Merge the newest folders while they fill a tier, so a row is rewritten once per tier."""
+        newest = slice(-_FOLDERS_PER_TIER, None)
+        while len(folders) >= _FOLDERS_PER_TIER and len(set(map(_tier, folders[newest]))) == 1:
+            rows = self._scan(pointer, folders[newest])
+            rows = _newest(rows, pointer["keys"]) if "keys" in pointer else rows.hint("rebalance")
+            folders[newest] = self._write_files(rows, _tier(folders[-1]) + 1).values()
+
+    def _scan(self, pointer: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(pointer["schema"])
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(child(self.path, name) for name in folders))
+
+    def _write_files(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         """Write to a new subfolder and return where each partition went."""
-        name = f"write-{uuid4().hex}"
+        name = f"write-{'merged-' * tier}{uuid4().hex}"
         folder = child(self.path, name)
         if not self.partition_by:
             rows.write.parquet(folder)
@@ -135,3 +168,12 @@ class Table:
             return json.loads(read_file(self.path, _POINTER))
         except FileNotFoundError:
             return {"folders": {}, "batch": None}
+
+
+def _tier(folder: str) -> int:
+    return folder.split("/")[0].count("merged-")
+
+
+def _newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

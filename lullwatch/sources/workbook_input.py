@@ -6,14 +6,17 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from contextlib import suppress
+from itertools import batched, takewhile
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lullwatch.functions.addresses import column_letters, moved_formula, split_address
+from lullwatch.functions.cells import date_cell_time, effective_value
 from lullwatch.sources.folders import LOADED, MALFORMED
 
 _ENTRY = pa.schema(
@@ -28,6 +31,7 @@ _ENTRY = pa.schema(
         ("literal", pa.string()),
         ("formula", pa.string()),
         ("cached", pa.string()),
+        ("date_system", pa.int32()),
         ("verdict", pa.string()),
     ]
 )
@@ -35,6 +39,9 @@ _CELLS_PER_BATCH = 50_000
 
 # The format's codes for cell types; all others are text.
 _VALUE_TYPES = {"n": "number", "b": "boolean", "e": "error"}
+# The numbers of the built-in formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), 45, 47}
+_FORMAT_PIECE = re.compile(r'"[^"]*"|\[[^\]]*\]|\\?.', re.DOTALL)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -52,9 +59,13 @@ _DAMAGE = (
 def workbook_entries(files: DataFrame) -> DataFrame:
     """One row per cell that holds a value or a formula, with the file's `verdict`.
 
-    A file that cannot be read to its end is 'malformed' and has a single row of nulls.
+    A file that cannot be read to its end is 'malformed' and has a single row of nulls. A number
+    that is formatted as a date has its workbook's `date_system`, 1900 or 1904, and a `cell_time`.
     """
-    return files.select("file_path", "file_bytes").mapInArrow(_decode, from_arrow_schema(_ENTRY))
+    cells = files.select("file_path", "file_bytes").mapInArrow(_decode, from_arrow_schema(_ENTRY))
+    system = F.col("date_system")
+    time = date_cell_time(effective_value().try_cast("double"), system)
+    return cells.withColumn("cell_time", F.when(system.isNotNull(), time))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +91,8 @@ def _cells(content: bytes) -> Iterator[tuple]:
         strings = []
         if "sharedStrings" in parts:
             strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+        counts_from_1904 = {item.get("date1904") for item in book} & {"1", "true"}
+        dates = dict.fromkeys(_date_styles(archive, parts), 1904 if counts_from_1904 else 1900)
         view = book.find("{*}bookViews/{*}workbookView")
         sheets = book.findall("{*}sheets/{*}sheet")
         if not sheets:
@@ -89,7 +102,7 @@ def _cells(content: bytes) -> Iterator[tuple]:
         for index, sheet in enumerate(sheets):
             attributes = {_local(name): value for name, value in sheet.items()}
             rows = _elements(archive, parts[attributes["id"]], "row")
-            for cell in _sheet_cells(rows, strings):
+            for cell in _sheet_cells(rows, strings, dates):
                 yield attributes["name"], index == active, *cell
 
 
@@ -113,7 +126,28 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _sheet_cells(rows: Iterator[ElementTree.Element], strings: list[str]) -> Iterator[tuple]:
+def _date_styles(archive: zipfile.ZipFile, parts: dict[str, str]) -> Iterator[str]:
+    """The numbers of the cell styles that show a date; none if the styles are damaged."""
+    with suppress(*_DAMAGE):
+        styles = ElementTree.fromstring(archive.read(parts["styles"]))
+        formats = styles.iterfind("{*}numFmts/{*}numFmt")
+        written = {int(item.attrib["numFmtId"]): item.attrib["formatCode"] for item in formats}
+        for place, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
+            number = int(style.get("numFmtId", 0))
+            if _shows_date(written[number]) if number in written else number in _DATE_FORMATS:
+                yield str(place)
+
+
+def _shows_date(code: str) -> bool:
+    """Whether a format's first section has a date or time field, and is not an elapsed time."""
+    pieces = set(takewhile(lambda piece: piece != ";", _FORMAT_PIECE.findall(code.lower())))
+    is_elapsed = any(re.fullmatch(r"\[(h+|m+|s+)\]", piece) for piece in pieces)
+    return not is_elapsed and not pieces.isdisjoint("dmyhs")
+
+
+def _sheet_cells(
+    rows: Iterator[ElementTree.Element], strings: list[str], dates: dict[str, int]
+) -> Iterator[tuple]:
     shared_formulas = {}
     row_num = 0
     for row in rows:
@@ -132,7 +166,8 @@ def _sheet_cells(rows: Iterator[ElementTree.Element], strings: list[str]) -> Ite
             value_type = None if value is None else _VALUE_TYPES.get(kind, "text")
             literal, cached = (None, value) if formula else (value, None)
             address = f"{column_letters(col_num)}{row_num}"
-            yield address, row_num, col_num, value_type, literal, formula, cached
+            system = dates.get(cell.get("s", "0")) if value_type == "number" else None
+            yield address, row_num, col_num, value_type, literal, formula, cached, system
 
 
 def _value(kind: str, inside: dict[str, ElementTree.Element], strings: list[str]) -> str | None:

@@ -9,16 +9,18 @@ workbook's worth of a large group.
 import io
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
+from uuid import uuid4
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.functions.addresses import MAX_ROWS, column_letters
@@ -30,10 +32,11 @@ from lullwatch.sources import storage
 from lullwatch.sources.scratch import materialize
 
 MAX_TITLE_LENGTH = 31
+CURRENT_RUN = "CURRENT.txt"
 
 _DEFAULT_WIDTH = 22
-# Sheets with more rows than this are stored so that they may exceed 2 GiB.
-_LARGE_SHEET_ROWS = 10_000
+# Longer sheets get ZIP64 headers, which let them exceed 2 GiB but which some programs dislike.
+_SMALL_SHEET_CHARS = 1 << 24
 _WRITTEN = "group string, part bigint, file_path string, row_counts array<bigint>"
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -83,11 +86,15 @@ def write_workbooks(
     stem: str = "workbook",
     widths: Mapping[str, int] | None = None,
     max_rows: int = MAX_ROWS - 1,
+    longest: Sheet | None = None,
 ) -> DataFrame:
     """Write a workbook for each value of the never-null text `group`, its rows in `order`.
 
-    Returns `group`, `sheet_no`, `sheet`, the `row_count` written and the first `file_path`. File
-    names are fixed and each file appears whole, so a retry or rerun simply replaces it.
+    Returns `group`, `sheet_no`, `sheet`, the `row_count` written and the first `file_path`. Each
+    call writes to a new subfolder and names it in `CURRENT.txt` once it is complete, so files of
+    different runs never mix. Within it names are fixed and a retried task replaces its own files.
+
+    Naming a sheet that is the `longest` of every group saves counting the rows of the others.
     """
     titles = [sheet.title[:MAX_TITLE_LENGTH] for sheet in sheets]
     if len({title.lower() for title in titles}) < len(titles):
@@ -100,17 +107,25 @@ def write_workbooks(
     folder = storage.qualified(rows.sparkSession, folder)
     cells = [_cell_xml(slot, F.col(f"`{column}`")) for slot, column in sorted(slots.items())]
     row_xml = F.concat_ws("", F.lit('<row r="'), "_row", F.lit('">'), *cells, F.lit("</row>"))
-    written = (
-        _paginated(rows, [*order, *(F.col(f"`{c}`") for c in slots.values())], max_rows)
+    run = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    storage.make_folder(storage.child(folder, run))
+    write = partial(_write_files, folder=storage.child(folder, run), stem=stem, layout=layout)
+    order = [*order, *(F.col(f"`{column}`") for column in slots.values())]
+    counted = rows if longest is None else _stacked([longest], group)[0]
+    in_sheet = Window.partitionBy("_group", "_part", "_sheet").orderBy(*order)
+    written = materialize(
+        _with_part(rows, counted, order, max_rows)
         .repartition("_group", "_part")
-        .sortWithinPartitions("_group", "_part", "_sheet", "_row")
-        .withColumn("_row", F.col("_row").cast("string"))
-        .select("_group", "_part", "_sheet", "_is_large", row_xml.alias("xml"))
-        .mapInArrow(partial(_write_files, folder=folder, stem=stem, layout=layout), _WRITTEN)
+        .withColumn("_row", (F.row_number().over(in_sheet) + 1).cast("string"))
+        .sortWithinPartitions("_group", "_part", "_sheet", *order)
+        .select("_group", "_part", "_sheet", row_xml.alias("xml"))
+        .mapInArrow(write, _WRITTEN),
+        "workbooks-written",
     )
+    with storage.publish_file(folder, CURRENT_RUN) as stream:
+        stream.write(run.encode())
     return (
-        materialize(written, "workbooks-written")
-        .select("group", "part", "file_path", F.posexplode("row_counts").alias("index", "rows"))
+        written.select("*", F.posexplode("row_counts").alias("index", "rows"))
         .groupBy(
             "group",
             (F.col("index") + 1).alias("sheet_no"),
@@ -139,17 +154,21 @@ def _stacked(sheets: Sequence[Sheet], group: Column) -> tuple[DataFrame, dict[_S
     return union_batches(*tables), slots
 
 
-def _paginated(rows: DataFrame, order: Sequence[Column], max_rows: int) -> DataFrame:
-    """Give each row the `_part` of its group that it goes to, and its `_row` in the sheet."""
-    sheet = ["_group", "_sheet"]
-    placed = sort_with_position(rows, [*map(F.col, sheet), *order], "_position")
-    extents = placed.groupBy(sheet).agg(
-        F.min("_position").alias("_first"), (F.count("*") > _LARGE_SHEET_ROWS).alias("_is_large")
-    )
-    index = F.col("_position") - F.col("_first")
-    return join_lookup(placed, extents, sheet).withColumns(
-        {"_part": F.call_function("div", index, F.lit(max_rows)), "_row": index % max_rows + 2}
-    )
+def _with_part(
+    rows: DataFrame, counted: DataFrame, order: Sequence[Column], max_rows: int
+) -> DataFrame:
+    """Give each row the `_part` of its group that it goes to, sorting only the long groups."""
+    sheet, first_part = ["_group", "_sheet"], F.lit(0).cast("bigint")
+    overflowing = counted.groupBy(sheet).count().where(F.col("count") > max_rows)
+    overflowing = materialize(overflowing.select("_group"), "overflowing")
+    if overflowing.isEmpty():
+        return rows.withColumn("_part", first_part)
+    long, short = (join_lookup(rows, overflowing, "_group", how) for how in ("semi", "anti"))
+    placed = sort_with_position(long, [*map(F.col, sheet), *order], "_position")
+    starts = placed.groupBy(sheet).agg(F.min("_position").alias("_first"))
+    part = F.call_function("div", F.col("_position") - F.col("_first"), F.lit(max_rows))
+    parted = join_lookup(placed, starts, sheet).select(*rows.columns, part.alias("_part"))
+    return parted.unionByName(short.withColumn("_part", first_part))
 
 
 def _cell_xml(slot: _Slot, column: Column) -> Column:
@@ -205,11 +224,11 @@ def _write_files(
             for member, xml in _package_parts(list(layout)).items():
                 archive.writestr(member, _PROLOGUE + xml)
             sheets = list(layout.values())
-            for (index, is_large), lines in groupby(book, itemgetter(2, 3)):
-                row_xml = map(itemgetter(4), lines)
-                counts[index] = _write_sheet(archive, index, sheets[index], row_xml, is_large)
+            for index, lines in groupby(book, itemgetter(2)):
+                row_xml = map(itemgetter(3), lines)
+                counts[index] = _write_sheet(archive, index, sheets[index], row_xml)
             for index in sorted(set(range(len(sheets))) - set(counts)):
-                counts[index] = _write_sheet(archive, index, sheets[index], [], is_large=False)
+                counts[index] = _write_sheet(archive, index, sheets[index], iter([]))
         yield pa.record_batch(
             {
                 "group": [group],
@@ -228,11 +247,7 @@ def _file_name(stem: str, group: str, part: int) -> str:
 
 
 def _write_sheet(
-    archive: zipfile.ZipFile,
-    index: int,
-    widths: dict[str, int],
-    rows: Iterable[str],
-    is_large: bool,
+    archive: zipfile.ZipFile, index: int, widths: dict[str, int], rows: Iterator[str]
 ) -> int:
     columns = "".join(
         f'<col min="{place}" max="{place}" width="{width}" customWidth="1"/>'
@@ -242,12 +257,16 @@ def _write_sheet(
         f'<c r="{column_letters(place)}1" t="inlineStr"><is><t>{escape(name)}</t></is></c>'
         for place, name in enumerate(widths, start=1)
     )
-    count = 0
+    count, first_rows, size = 0, [], 0
+    while size <= _SMALL_SHEET_CHARS and (row := next(rows, None)):
+        first_rows.append(row)
+        size += len(row)
+    is_large = size > _SMALL_SHEET_CHARS
     member = archive.open(f"xl/worksheets/sheet{index + 1}.xml", "w", force_zip64=is_large)
     with io.TextIOWrapper(member, encoding="utf-8", newline="") as sheet:
         sheet.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}"><cols>{columns}</cols>')
         sheet.write(f'<sheetData><row r="1">{header}</row>')
-        for row in rows:
+        for row in chain(first_rows, rows):
             sheet.write(row)
             count += 1
         extent = f"A1:{column_letters(len(widths))}{count + 1}"

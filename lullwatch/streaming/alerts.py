@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lullwatch.functions.runs import is_productive
 from lullwatch.functions.times import days, period_number
 from lullwatch.operators.detector import DEFAULTS, Thresholds
-from lullwatch.operators.normalize import dated, normalize, union_batches, with_territory
+from lullwatch.operators.normalize import dated, union_batches, with_territory
 from lullwatch.operators.reviews import merge_recoveries, recoveries_within
+from lullwatch.operators.stages import keep_territories
 from lullwatch.plans.alert_tracker import AlertTracker
+from lullwatch.sources.scratch import materialize
 from lullwatch.streaming.job import StreamJob
 
 _ALERT = ["review_id", "territory_uid", "reported_at"]
@@ -23,7 +25,7 @@ class StoppedCandidates(StreamJob):
         self.tracker = AlertTracker(spark, folder, thresholds)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return normalize(raw).select(*_RUN, "id")
+        return self.runs_of(raw).select(*_RUN, "id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.tracker.apply(rows, batch)
@@ -48,7 +50,7 @@ class AlertRecoveries(StreamJob):
 
     def transform(self, reviews: DataFrame, raw: DataFrame) -> DataFrame:
         alerts = with_territory(reviews).select(_ALERT)
-        runs = dated(normalize(raw).where(is_productive())).select(_RUN)
+        runs = dated(self.runs_of(raw).where(is_productive())).select(_RUN)
         block = period_number(F.coalesce("reported_at", "updated_at"), days(self.period_days))
         return union_batches(alerts, runs).withColumn("block", block)
 
@@ -58,14 +60,15 @@ class AlertRecoveries(StreamJob):
         arrivals = rows.select(is_alert, "block").distinct().collect()
         new_alerts = {block for alert, block in arrivals if alert}
         new_runs = {block for alert, block in arrivals if not alert}
-        alerts = self._events.read(new_alerts | new_runs | {block - 1 for block in new_runs})
+        blocks = new_alerts | new_runs | {block - 1 for block in new_runs}
+        alerts = keep_territories(self._events.read(blocks).where(is_alert), rows)
         # Meeting a run twice does no harm: findings merge by minimum and maximum.
-        runs = rows.union(self._events.read(new_alerts | {block + 1 for block in new_alerts}))
-        found = recoveries_within(
-            alerts.where(is_alert).select(_ALERT), runs.select(_RUN), self.period_days
-        )
-        known = self.recoveries.read(like=found)
-        self.recoveries.replace(merge_recoveries(known.union(found)), batch)
+        earlier = self._events.read(new_alerts | {block + 1 for block in new_alerts})
+        runs = rows.union(keep_territories(earlier, rows.where(is_alert)))
+        found = recoveries_within(alerts.select(_ALERT), runs.select(_RUN), self.period_days)
+        found, keys = materialize(found, "recoveries"), ["review_id", "territory_uid"]
+        known = self.recoveries.read(like=found, matching=found.select(keys))
+        self.recoveries.upsert(merge_recoveries(known.union(found)), keys, batch)
 
     def result(self) -> DataFrame:
         return self.recoveries.read()

@@ -1,46 +1,78 @@
 """Streams that fill the collect table."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.times import monday_of
-from lullwatch.operators.normalize import normalize
+from lullwatch.operators.normalize import union_batches
 from lullwatch.plans.loading import Delivery
+from lullwatch.scale.joins import join_lookup
 from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.exports import EXPORT_SUFFIX, export_entries, loaded_runs
-from lullwatch.sources.folders import as_text, overlooked_files, stream_files
+from lullwatch.sources.folders import as_text, fetch_files, overlooked_files, stream_files
+from lullwatch.sources.scratch import materialize, releasing_scratch
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import empty_frame
 from lullwatch.streaming.job import StreamJob
 
+# The partition of the collect table that lists the files that a sweep has loaded.
+_SWEPT = "swept"
+
 
 class ExportIngest(StreamJob):
     """Watch a landing folder and append each new JSON export to the collect table exactly once.
 
-    Files must land whole, for instance by being renamed from `.json.tmp`. One whose name starts
-    with `_` or `.` does not start a batch, and is loaded with the next.
+    Files must land whole, for instance by being renamed from `.json.tmp`. Spark's source passes
+    over empty files and names that start with `_` or `.`. The job sweeps those up whenever it
+    starts, and under `run` every `sweep_seconds`, whether or not any other file lands.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, **source_options: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        sweep_seconds: float = 3600,
+        **source_options: str,
+    ):
         super().__init__(spark, folder)
         self.landing = landing
+        self.sweep_seconds = sweep_seconds
         self.source_options = source_options
         self.delivery = Delivery(spark, child(folder, "collects"))
-        self._overlooked = self.table("overlooked_files")
+        self._writing = Lock()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self.sweep()
+        return super().start(every=every)
+
+    def run(self, every: str | None = None) -> None:
+        """Start the stream and wait for its end, sweeping in between."""
+        stream = self.start(every)
+        while not stream.awaitTermination(self.sweep_seconds):
+            self.sweep()
 
     def transform(self) -> DataFrame:
         files = stream_files(self.spark, self.landing, EXPORT_SUFFIX, False, **self.source_options)
-        return export_entries(as_text(files))
+        return export_entries(as_text(files), self.time_formats)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Spark's source keeps no account of the files it passes over, so this job has its own.
-        files = overlooked_files(self.spark, self.landing, EXPORT_SUFFIX, recursive=False)
-        if files is not None:
-            names = files.select("file_path", F.lit(batch).cast("bigint").alias("batch"))
-            new = names.join(self._overlooked.read(like=names), "file_path", "left_anti")
-            due = self._overlooked.append(new, batch).read().where(F.col("batch") == batch)
-            rows = rows.union(export_entries(as_text(files.join(due, "file_path", "left_semi"))))
-        self.delivery.table.append(rows, batch)
+        with self._writing:
+            self.delivery.table.append(rows, batch)
+
+    def sweep(self) -> None:
+        """Load the new overlooked files. Their runs and their names are stored in one write."""
+        table = self.delivery.table
+        with self._writing, releasing_scratch(self.spark):
+            listed = overlooked_files(self.spark, self.landing, EXPORT_SUFFIX, recursive=False)
+            new = listed.join(table.read([_SWEPT], like=listed), "file_path", "left_anti")
+            new = materialize(new.select("file_path", F.lit(_SWEPT).alias("verdict")), "swept")
+            if not new.isEmpty():
+                files = as_text(fetch_files(self.landing, new))
+                table.append(union_batches(export_entries(files, self.time_formats), new))
 
     def result(self) -> DataFrame:
         if not self.delivery.table.exists():
@@ -53,7 +85,8 @@ class DistinctCollects(StreamJob):
 
     With no bound on lateness, `dropDuplicates` would keep a copy of the whole table in the state
     store. The table itself serves instead: a repeat has the same time as its original, so a batch
-    is compared only with the weeks that it has runs in.
+    is compared only with the weeks that it has runs in, and of those only the stored runs whose
+    hash it has are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,12 +95,14 @@ class DistinctCollects(StreamJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         week = F.coalesce(monday_of(F.col("updated_at")).cast("string"), F.lit("undated"))
-        return normalize(raw).withColumn("week", week)
+        return self.runs_of(raw).withColumn("week", week)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         weeks = [row.week for row in rows.select("week").distinct().collect()]
         run = F.struct(*RUN_COLUMNS)
-        known = self.collects.read(weeks, like=rows).select(run.alias("known"))
+        run_hash = F.xxhash64(*RUN_COLUMNS).alias("run_hash")
+        known = self.collects.read(weeks, like=rows).select(run.alias("known"), run_hash)
+        known = join_lookup(known, rows.select(run_hash).distinct(), "run_hash", "left_semi")
         new = rows.distinct().join(known, run == F.col("known"), "left_anti")
         self.collects.append(new.hint("rebalance", "week"), batch)
 

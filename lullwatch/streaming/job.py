@@ -1,11 +1,14 @@
 """What all streaming jobs share: their folder, their checkpoint and their batch sink."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lullwatch.sources.scratch import checkpoint
+from lullwatch.functions.times import ISO
+from lullwatch.operators.normalize import normalize
+from lullwatch.sources.scratch import materialize, releasing_scratch
 from lullwatch.sources.storage import child
 from lullwatch.sources.tables import Table
 
@@ -22,6 +25,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.time_formats = (ISO,)
+
+    def with_time_formats(self, *time_formats: str) -> Self:
+        """Read `updated_at` in these formats; see `times.parse_format`."""
+        self.time_formats = time_formats
+        return self
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -47,10 +56,14 @@ class StreamJob(ABC):
             .start()
         )
 
+    def runs_of(self, raw: DataFrame, *keep: str) -> DataFrame:
+        return normalize(raw, keep=keep, time_formats=self.time_formats)
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, child(self.folder, name), partition_by)
 
     def _store_computed(self, rows: DataFrame, batch: int) -> None:
         # The batch is computed once, and in full even if the tables turn out to hold it already:
         # Spark commits a batch's state only then.
-        self.store(checkpoint(rows), batch)
+        with releasing_scratch(self.spark):
+            self.store(materialize(rows, "batch"), batch)

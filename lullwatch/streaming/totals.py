@@ -13,7 +13,7 @@ from lullwatch.functions.times import (
     period_number,
     plus_micros,
 )
-from lullwatch.operators.normalize import dated, normalize
+from lullwatch.operators.normalize import dated
 from lullwatch.operators.report import with_department_name
 from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.tables import Table
@@ -38,7 +38,7 @@ class LatestCollects(StreamJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return (
-            dated(normalize(raw))
+            dated(self.runs_of(raw))
             .withColumn("run", F.struct(*newest_first(), "updated_at"))
             .groupBy("territory_uid")
             .agg(
@@ -74,7 +74,7 @@ class DailyDepartmentTotals(StreamJob):
         self.late_runs = self.table("late_runs")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return dated(normalize(raw, keep=["exported_at"]))
+        return dated(self.runs_of(raw, "exported_at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         late = is_too_late(self.max_delay_days)
@@ -128,7 +128,7 @@ class RetryBursts(StreamJob):
         self._series = self.table("series", partition_by="week")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        runs = dated(normalize(raw, keep=["exported_at"])).where(~is_too_late(self.max_delay_days))
+        runs = dated(self.runs_of(raw, "exported_at")).where(~is_too_late(self.max_delay_days))
         return runs.select("territory_uid", "updated_at", "item_scraped_count")
 
     def store(self, rows: DataFrame, batch: int) -> None:

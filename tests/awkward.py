@@ -34,6 +34,12 @@ _BAD_TIMES = [
     *(None, "", "n/a", "2024", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01\n"),
     *("2024-03-01T24:00:00", "2024-03-01T10:00", "2024-03-01Z", "2024-03-01T10:00:60"),
 ]
+_OTHER_TIMES = [
+    *("2024-03-01", "2024-03-01T11:00:00+01:00", "2024-03-31 02:30", "2024-03-01 24:00"),
+    *(f"2024-03-01T00:00:00{offset}" for offset in ("+1800", "-1801", "-0030", "+0160", "+01")),
+    *("20240229T235959Z", "20230229T000000Z", "20240301t100000z", "20240301T100060Z"),
+    *("03/01/2024 10:00", "13/01/2024 10:00", "31/02/2024 10:00", "3/1/2024 10:00"),
+]
 _BAD_COUNTS = [None, "", "n/a", "-3", "+3", " 3", "3\n", "3.0", "٣", "1" * 13]
 _START = datetime(2023, 12, 28)
 
@@ -75,7 +81,9 @@ def write(folder: Path, seed: int = 1) -> Path:
             ],
             "file_path string, file_bytes binary",
         ),
+        "run_audits": (enumerate(_BAD_TIMES + _OTHER_TIMES), "audit_id bigint, checked_at string"),
     }
+    tables["tally_files"] = tables["workbook_files"]
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return folder
@@ -197,6 +205,7 @@ def _export_files(rng: random.Random, raw: list[tuple]) -> list[tuple]:
         "object.json": one[1:-1],
         "mixed.json": one[:-1] + ", 3]",
         "null inside.json": one[:-1] + ", null]",
+        "reopened.json": '[{"id":1}]],"x":[1',
         "quotes.json": "[{'id': 1}]",
     }
     return [(name, text, _START + timedelta(days=rng.randrange(4))) for name, text in texts.items()]

@@ -92,7 +92,13 @@ def cell(address: str, content, cached=None, sheet: str = "data", file: str = "b
     return file, sheet, sheet == "data", address, *split_address(address), kind, *stored
 
 
-def workbook(sheets: dict[str, str], strings: str = "", active: int | None = None) -> bytes:
+def workbook(
+    sheets: dict[str, str],
+    strings: str = "",
+    active: int | None = None,
+    styles: str = "",
+    properties: str = "",
+) -> bytes:
     """An XLSX file from hand-written XML: the rows of each sheet, and the shared strings.
 
     The sheets are stored in reverse, so that a reader has to follow the links to find them.
@@ -113,11 +119,15 @@ def workbook(sheets: dict[str, str], strings: str = "", active: int | None = Non
     members = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook {main} xmlns:r="{kinds}">{view}<sheets>{tabs}</sheets></workbook>'
+            f'<workbook {main} xmlns:r="{kinds}"><workbookPr {properties}/>'
+            f"{view}<sheets>{tabs}</sheets></workbook>"
         ),
         "xl/_rels/workbook.xml.rels": links(
-            *[("worksheet", part) for part in parts], ("sharedStrings", "/xl/texts.xml")
+            *[("worksheet", part) for part in parts],
+            ("sharedStrings", "/xl/texts.xml"),
+            ("styles", "looks.xml"),
         ),
+        "xl/looks.xml": f"<styleSheet {main}>{styles}</styleSheet>",
         "xl/texts.xml": f"<sst {main}>{strings}</sst>",
     }
     for part, rows in zip(parts, sheets.values(), strict=True):

@@ -10,6 +10,10 @@ EXPECTED_ROWS = {
     "write_stage_tables": 10,
     "write_review_workbooks": 0,
     "publish_alert_report": 0,
+    "strict_publish_gate": 0,
+    "check_workbook_stages": 0,
+    "read_workbook_dates": 0,
+    "upsert_collects": 0,
     "sort_collects_desc": 0,
     "department_health_rollup": 0,
     "weekly_candidate_backfill": 0,

@@ -5,10 +5,16 @@ from functools import cache
 
 import pytest
 
-from lullwatch.formulas import scalar
+from lullwatch.formulas import evaluate, scalar
 from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.formulas.evaluate import evaluate_missing
-from lullwatch.operators.cells import check_indicator_formulas, fill_gaps
+from lullwatch.operators.cells import (
+    CellRequest,
+    check_indicator_formulas,
+    fill_gaps,
+    lookup,
+    may_be_requested,
+)
 from lullwatch.queries import workbooks
 from tests.support import CELLS, assert_same_rows, cell, duck, frame, settings, sql_rows
 
@@ -92,6 +98,7 @@ def test_chains_across_tiles_with_circles_and_bad_operands(spark, tile_rows):
         ("=SUM(A1, B1, C1, 3)*COUNT(A1, B1)*COUNTA(A1, B1, C1)", 10.0),
         ('=UPPER(LEFT(B1))&MID(B1, 2, 2)&RIGHT(B1, 2)&LEN(TRIM(" a  b "))', "Texxt3"),
         ("=C1", 0.0),
+        ("=ROUND(1E+27, 2)", 1e27),
     ],
 )
 def test_single_formulas(formula, value):
@@ -115,7 +122,11 @@ def test_errors_are_values(formula, error):
 
 
 @pytest.mark.parametrize(
-    "formula", ["=", "=1+", "=(1", "=1 2", "=NOSUCH(1)", "=IF(1)", "=name", "={1,2}"]
+    "formula",
+    [
+        *("=", "=1+", "=(1", "=1 2", "=NOSUCH(1)", "=IF(1)", "=name", "={1,2}"),
+        *('=SUM("3",TRUE)', '=MAX("3",1)', "=AVERAGE(TRUE,3)", '=AND(TRUE,"a")'),
+    ],
 )
 def test_unsupported_formulas(formula):
     with pytest.raises(scalar.Unsupported):
@@ -235,3 +246,55 @@ def test_one_cell_and_one_range_that_every_formula_names(spark, eager_slicing):
             results.where("address LIKE 'C%'").select("address", "cell_value"),
             [(f"C{row}", str(11 * (5 + row))) for row in range(1, 301)],
         )
+
+
+@pytest.mark.parametrize("tile_rows", [4, 8192])
+def test_tile_edges_change_neither_values_nor_their_text(spark, tile_rows):
+    rows = range(8_180, 8_380)
+    cells = [cell("B8178", 1), cell("B8179", 1), cell("M8179", 12_345_660)]
+    for row in rows:
+        cells += [cell(f"A{row}", 1), cell(f"M{row}", f"=M{row - 1}+A{row}")]
+        cells.append(cell(f"B{row}", f"=B{row - 1}+B{row - 2}-A{row}"))
+    expected = [(f"B{row}", "1") for row in rows]
+    expected += [(f"M{row}", str(12_345_661 + place)) for place, row in enumerate(rows)]
+    results = evaluate_missing(frame(spark, cells, CELLS), tile_rows)
+    assert_same_rows(results.select("address", "cell_value"), expected)
+
+
+@pytest.fixture
+def interpreted(monkeypatch) -> list[set]:
+    """For each pass, the formulas that were handed to the general evaluator."""
+    passes, map_tiles = [], evaluate.map_tiles
+
+    def watched(operands, *rest):
+        passes.append({row.address for row in operands.select("address").collect()})
+        return map_tiles(operands, *rest)
+
+    monkeypatch.setattr(evaluate, "map_tiles", watched)
+    return passes
+
+
+def test_a_chain_through_ranges_takes_one_pass_and_filled_shapes_none(spark, interpreted):
+    cells = [cell("M1", 1), cell("J1", "=(M1-A1)"), cell("K1", '=IF(M1=0, "TRUE", "FALSE")')]
+    cells += [cell("L1", "=J1+M1"), cell("N1", "=SUM(J1:M1)&COUNTA(M2:XFD300)")]
+    cells += [cell(f"M{row}", f"=MAX(M$1:M{row - 1})+1") for row in range(2, 202)]
+    results = evaluate_missing(frame(spark, cells, CELLS)).select("address", "cell_value")
+    chain = [(f"M{row}", str(row)) for row in range(2, 202)] + [("N1", "4200")]
+    assert_same_rows(results, [("J1", "1"), ("K1", "FALSE"), ("L1", "2"), *chain])
+    assert interpreted == [{address for address, _ in chain}]
+
+
+def test_a_lookup_computes_only_where_it_must_and_says_what_failed(spark, interpreted):
+    cells = [cell("A1", "=NOSUCH(1)", file="failing"), cell("A1", "=B1+B1", file="simple")]
+    cells += [cell("Z9", "=2*3", file=name) for name in ("simple", "blank")]
+    requests = [CellRequest("A1")]
+    computed = evaluate.recalculated(frame(spark, cells, CELLS), may_be_requested(requests))
+    assert_same_rows(
+        lookup(computed, requests).select("file_path", "cell_value", "resolution", "warning"),
+        [
+            ("failing", None, "unevaluated", "unknown function NOSUCH"),
+            ("simple", "0", "computed", None),
+            ("blank", None, "blank", None),
+        ],
+    )
+    assert interpreted == [{"A1"}]

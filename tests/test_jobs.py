@@ -13,10 +13,10 @@ from lullwatch.operators.merge import sheet_from_reviews
 from lullwatch.operators.stages import STAGE_NAMES
 from lullwatch.plans import reports, stage_tables, upkeep
 from lullwatch.plans.alert_tracker import AlertTracker
+from lullwatch.plans.loading import FaultyExports
 from lullwatch.queries import reporting, workbooks
 from lullwatch.queries.catalog import sql_statements
 from lullwatch.queries.dataset import Dataset
-from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.tables import Table
 from tests.support import (
     RUNS,
@@ -54,10 +54,13 @@ def on_exports(connection, name: str):
     return connection.sql(sql[name].replace(sql["normalize_collects"], exported)).to_arrow_table()
 
 
-def test_stage_tables(spark, data_dir, tmp_path):
-    sizes = stage_tables.write_stage_tables(
-        spark, Dataset(spark, data_dir).restored("export_files"), tmp_path
-    )
+def test_stage_tables_after_a_stop(spark, data_dir, tmp_path):
+    exports = Dataset(spark, data_dir).restored("export_files")
+    midway = stage_tables.stage_table(spark, tmp_path, STAGE_NAMES[5])
+    with failing_write(midway), pytest.raises(OSError):
+        stage_tables.write_stage_tables(spark, exports, tmp_path)
+    assert not midway.exists()
+    sizes = stage_tables.write_stage_tables(spark, exports, tmp_path)
     expected_sizes = []
     for number, (stage, name) in enumerate(zip(STAGE_NAMES, STAGE_QUERIES, strict=True), start=1):
         expected, written = (
@@ -161,18 +164,35 @@ def test_accepted_and_quarantined_records_make_up_the_input(spark, awkward_dir,
 def test_a_stopped_merge_can_be_run_again(spark, awkward_dir, tmp_path):
     data, store = Dataset(spark, awkward_dir), upkeep.CollectStore(spark, tmp_path)
     exports = data.restored("export_files")
-    store.collects.replace(data.runs())
+    store.fill(data.runs())
+    before = tuples(store.collects.read())
     with failing_write(store.collects), pytest.raises(OSError):
         store.merge_exports(exports)
-    assert_same_rows(store.collects.read(), data.runs())
+    assert_same_rows(store.collects.read(), before)
     expected = [list(row.values()) for row in sql_rows(awkward_dir, "upsert_collects")]
     assert_same_rows(store.merge_exports(exports), expected)
     assert_same_rows(store.merge_exports(exports), [[*row[:7], "kept"] for row in expected])
     everything = sql_rows(awkward_dir, "union_collect_batches")
-    nameless = {tuple(row[name] for name in RUN_COLUMNS) for row in everything if row["id"] is None}
+    nameless = [row.values() for row in everything if row["id"] is None]
     assert_same_rows(store.without_id.read(), nameless)
 
 
+def test_a_merge_opens_only_new_files_and_rewrites_only_their_ranges(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = upkeep.CollectStore(spark, tmp_path / "store", ids_per_range=10)
+    store.fill(frame(spark, [run("T", n, 1, 5) for n in range(100)], RUNS))
+    for name, run_id in (("a.json", 12), ("b.json", 57)):
+        (landing / name).write_text(json.dumps([{"id": run_id, "updated_at": "2024-04-01"}]))
+        before = set(store.collects.read().inputFiles())
+        merged = store.merge_exports(str(landing))
+        changed = before ^ set(store.collects.read().inputFiles())
+        assert {Path(path).parent.name for path in changed} == {f"partition={run_id // 10}"}
+        assert_same_rows(merged.where("merge_action != 'kept'").select("id"), [(run_id,)])
+        assert_same_rows(Table(spark, f"{store.folder}/exports").read().select("id"), [(run_id,)])
+    assert merged.count() == 100
+
+
 def test_merging_the_same_candidates_again_changes_nothing(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     sheet = Table(spark, tmp_path).replace(sheet_from_reviews(data.table("alert_reviews")))
@@ -244,3 +264,16 @@ def test_command_line(spark, tmp_path, capsys):
     assert "a.json" in output_of("watch {0}/exports {0}/watched")
     assert "inserted" in output_of("merge {0}/exports {0}/merged")
     assert "inserted" in output_of("territories {0}/lists {0}/merged")
+
+    published = tuples(reports.report_table(spark, tmp_path / "out").read())
+    recovery = records[0] | {"id": 7, "updated_at": "07/03/2024 10:00"}
+    (folders["exports"] / "b.json").write_text(json.dumps([recovery, {"updated_at": ""}]))
+    others = [name + " {0}/exports {0}/other" for name in ("stages", "workbooks", "merge")]
+    for job in (report, *others):
+        with pytest.raises(FaultyExports, match="include: b.json$") as failure:
+            output_of(f"{job} --strict")
+        assert_same_rows(failure.value.faults, [("b.json", "bad_time", "07/03/2024 10:00", 1)])
+    assert_same_rows(reports.report_table(spark, tmp_path / "out").read(), published)
+    arguments = f"{report} --silent-days 4 --strict --time-formats iso".format(tmp_path).split()
+    cli.main([*arguments, "DD/MM/YYYY hh:mm"])
+    assert reports.report_table(spark, tmp_path / "out").read().isEmpty()

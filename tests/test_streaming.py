@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the order of arrival, and after a stop in mid-batch."""
 
 import os
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from lullwatch.streaming.alerts import AlertRecoveries, StoppedCandidates
 from lullwatch.streaming.feeds import read_feed
 from lullwatch.streaming.ingest import DistinctCollects, ExportIngest
 from lullwatch.streaming.totals import DailyDepartmentTotals, LatestCollects, RetryBursts
-from tests.support import assert_same_rows, failing_write, sql_rows
+from tests.support import assert_same_rows, failing_write, frame, settings, sql_rows
 
 # Each job, and the last table that it writes in a batch.
 JOBS = {
@@ -68,6 +70,21 @@ def test_shuffled_arrival_and_stops(spark, awkward_dir, tmp_path, monkeypatch, n
         counted = job.result().agg(F.sum("run_count")).first()[0]
         dated = data.runs().dropna(subset=["territory_uid", "updated_at"])
         assert 0 < job.late_runs.read().count() == dated.count() - counted
+    elif kind is not RetryBursts:
+        assert_one_more_run_costs_little(spark, job, tmp_path, land)
+
+
+def assert_one_more_run_costs_little(spark, job, folder, land) -> None:
+    """A batch of one row writes a few rows, however much is stored, and leaves no scratch."""
+    before = set((folder / "job").rglob("*.parquet"))
+    one = [(10**9, "FRCOMM01007", "2024-03-01", None, None, None, datetime(2024, 5, 1))]
+    frame(spark, one, RAW_COLLECT).write.mode("append").parquet(str(folder / "raw_collects"))
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(folder / "scratch")}):
+            job.start(*land(-1)).awaitTermination()
+    written = set((folder / "job").rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 4
+    assert (folder / "scratch").exists() and not list((folder / "scratch").rglob("part-*"))
 
 
 def test_each_export_is_loaded_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -75,6 +92,9 @@ def test_each_export_is_loaded_once(spark, awkward_dir, tmp_path, monkeypatch):
     job = ExportIngest(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
     wave = F.when(F.col("file_path").startswith("batch"), F.crc32("file_path") % 3).otherwise(0)
     write_files(files.where(wave == 0), job.landing)
+    with failing_write(job.delivery.table), pytest.raises(OSError, match="stopped for the test"):
+        job.sweep()
+    job.sweep()
     run_after_a_failure(job, job.delivery.table, [])
     write_files(files.where(wave == 1), job.landing)
     run_with_a_lost_commit(job, [], monkeypatch)
@@ -97,3 +117,13 @@ def test_a_file_that_lands_with_an_old_date_is_loaded(spark, tmp_path):
         os.utime(landing / f"{number}.json", (modified, modified))
         job.start().awaitTermination()
     assert_same_rows(job.result().select("id"), [(0,), (1,)])
+
+
+def test_a_hidden_name_that_lands_alone_and_last_is_loaded_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, name in enumerate(["a.json", "_b.json", "c.json._COPYING_"]):
+        (landing / name).write_text(f'[{{"id": {number}}}]')
+        job = ExportIngest(spark, str(landing), str(tmp_path / "job"))
+        job.run()
+    assert_same_rows(job.result().select("id"), [(0,), (1,)])

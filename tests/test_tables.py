@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lullwatch.sources import scratch, storage
+from lullwatch.sources import scratch, storage, tables
 from lullwatch.sources.folders import read_files, write_files
 from lullwatch.sources.tables import Table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 ONE, TWO = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -43,6 +43,37 @@ def test_a_batch_is_taken_once(spark, tmp_path):
         table.append(dated_rows(spark), 0)
 
 
+def test_upserts_write_only_changes_and_folders_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_TIER", 3)
+    table = Table(spark, tmp_path)
+    table.upsert(dated_rows(spark, *[(ONE, n) for n in range(20)]), ["n"], 0)
+    first_files = set(table.read().inputFiles())
+    for batch in range(1, 10):
+        removed = dated_rows(spark, (None, batch + 10))
+        table.upsert(dated_rows(spark, (TWO, batch)), ["n"], batch, removed)
+        assert first_files.issubset(table.read().inputFiles()) == (batch < 2)
+    assert_same_rows(table.read(), [(ONE, 0), (ONE, 10), *[(TWO, n) for n in range(1, 10)]])
+    assert_same_rows(table.read(matching=frame(spark, [(3,), (13,)], "n int")), [(TWO, 3)])
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+
+
+def test_only_partitions_with_many_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_TIER", 3)
+    table = Table(spark, tmp_path, "day").append(dated_rows(spark, (ONE, 0), (TWO, 0)))
+    untouched = table.read([TWO]).inputFiles()
+    table.append(dated_rows(spark, (ONE, 1))).append(dated_rows(spark, (ONE, 1)))
+    assert_same_rows(table.read(), [(ONE, 0), (ONE, 1), (ONE, 1), (TWO, 0)])
+    assert len(table.read([ONE]).inputFiles()) == 1 and table.read([TWO]).inputFiles() == untouched
+
+
+def test_paths_are_resolved_as_spark_resolves_them(spark):
+    assert storage.qualified(spark, "a/../b/") == str(Path.cwd() / "b")
+    assert storage.qualified(spark, "file:///x//y") == storage.qualified(spark, "/x/y") == "/x/y"
+    with settings(spark, {"fs.defaultFS": "hdfs://names:8020"}):
+        assert storage.qualified(spark, "/x") == "hdfs://names:8020/x"
+        assert storage.qualified(spark, "s3a://bucket/x/") == "s3a://bucket/x"
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path):
     table = Table(spark, tmp_path, "day").replace(dated_rows(spark, (ONE, 1), (TWO, 2)))
     table.replace_partitions(dated_rows(spark), [ONE])

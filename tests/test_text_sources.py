@@ -7,9 +7,9 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import PySparkException
 
-from lullwatch.plans.loading import load_exports, load_territory_lists
+from lullwatch.operators.health import body_silence_share
+from lullwatch.plans.loading import ExportRules, FaultyExports, load_exports, load_territory_lists
 from lullwatch.plans.upkeep import TerritoryStore
 from lullwatch.queries import reporting
 from lullwatch.queries.dataset import Dataset
@@ -59,8 +59,8 @@ def test_malformed_exports_are_set_aside_or_fail_a_strict_load(spark, tmp_path):
         (landing / name).write_text(text)
     for _ in range(2):
         delivery = load_exports(spark, landing, output)
-    with pytest.raises(PySparkException, match="Malformed export: [bc].json"):
-        load_exports(spark, landing, output, strict=True)
+    with pytest.raises(FaultyExports, match="b.json, c.json"):
+        load_exports(spark, landing, output, ExportRules(strict=True))
     assert_same_rows(delivery.rows().select("id", "file_path"), [(1, "a.json"), (None, "a.json")])
     assert_same_rows(delivery.malformed_files(), [("b.json",), ("c.json",)])
 
@@ -127,3 +127,21 @@ def test_merging_the_same_lists_again_changes_no_name(spark, awkward_dir, tmp_pa
     )
     first, second = tuples(store.merge_lists(lists)), store.merge_lists(lists)
     assert_same_rows(second, [(code, name, name, "kept") for code, name, *_ in first])
+
+
+def test_a_refreshed_list_keeps_its_bodies_and_ignores_unfinished_uploads(spark, tmp_path):
+    lists, header = tmp_path / "lists", "code commune\tnom commune\n"
+    lists.mkdir()
+    (lists / "a.tsv").write_text(f"{header}01001\tAubrac\n01002\tNew\n")
+    for unfinished in ("b.tsv._COPYING_", ".a.tsv.crc", "_SUCCESS", ".0123abcd.tmp"):
+        (lists / unfinished).write_text(f"{header}01001\tAub\n01009\tCut")
+    store = TerritoryStore(spark, tmp_path / "store")
+    lines = [("01001", "Old", "200", "01"), ("01003", None, "200", "01"), ("200", "B", None, "01")]
+    columns = "code_commune string, nom_commune string, code_epci string, code_departement string"
+    store.territories.replace(frame(spark, lines, columns))
+    store.merge_lists(str(lists))
+    refreshed = [("01001", "Aubrac", "200", "01"), ("01002", "New", None, None), *lines[1:]]
+    assert_same_rows(store.territories.read(), refreshed)
+    health = frame(spark, [("FRCOMM01001", "stopped")], "territory_uid string, health string")
+    [body] = body_silence_share(health, store.territories.read()).collect()
+    assert (body.member_count, body.stopped_count) == (2, 1)

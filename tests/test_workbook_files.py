@@ -1,16 +1,18 @@
 import zipfile
 from contextlib import suppress
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lullwatch.functions.addresses import column_letters, column_number, moved_formula
+from lullwatch.operators.reconcile import reconcile_pair_sheets
 from lullwatch.plans.loading import load_workbooks
 from lullwatch.queries import workbooks
 from lullwatch.sources.folders import read_files
 from lullwatch.sources.workbook_input import workbook_entries
 from lullwatch.sources.workbook_output import Sheet, write_workbooks
-from tests.support import assert_same_rows, duck, frame, workbook, workbook_grid
+from tests.support import CELLS, assert_same_rows, cell, day, duck, frame, workbook, workbook_grid
 
 
 def test_the_stored_workbooks_read_as_a_second_reader_reads_them(spark, data_root):
@@ -39,7 +41,7 @@ def test_the_stored_workbooks_read_as_a_second_reader_reads_them(spark, data_roo
         expected,
     )
     in_place = workbooks.scan_workbook_cells(spark, data_dir).where("verdict = 'loaded'")
-    assert_same_rows(in_place.drop("verdict"), cells.drop("cell_value", "resolution"))
+    assert_same_rows(in_place.select(cells.columns[:-2]), cells.drop("cell_value", "resolution"))
 
 
 def test_every_kind_of_cell(spark, tmp_path):
@@ -108,19 +110,75 @@ def test_long_sheets_continue_and_any_text_comes_back(spark, tmp_path):
     ]
     rows = frame(spark, enumerate(texts), "n int, text string")
     sheets = [Sheet("all", rows), Sheet("few", rows.where("n < 2")), Sheet("none", rows.limit(0))]
-    for _ in range(2):
-        manifest = write_workbooks(sheets, F.lit("../a"), [F.desc("n")], str(tmp_path), max_rows=3)
+    for most in (2, 3):
+        manifest = write_workbooks(sheets, F.lit("../a"), [F.desc("n")], tmp_path, max_rows=most)
     assert_same_rows(manifest.select("sheet", "row_count"), [("all", 8), ("few", 2), ("none", 0)])
-    names = sorted((path.name for path in tmp_path.iterdir()), key=lambda name: (len(name), name))
+    # The first run needed a fourth file, which must not show among those of the second.
+    current = tmp_path / (tmp_path / "CURRENT.txt").read_text()
+    names = sorted((path.name for path in current.iterdir()), key=lambda name: (len(name), name))
     assert len(names) == 3
-    assert manifest.first().file_path == str(tmp_path / names[0])
-    cells = workbook_entries(read_files(spark, tmp_path)).where("sheet = 'all' AND col_num = 2")
+    assert manifest.first().file_path == str(current / names[0])
+    cells = workbook_entries(read_files(spark, current)).where("sheet = 'all' AND col_num = 2")
     assert_same_rows(
         cells.where("row_num > 1").select("file_path", "row_num", "literal"),
         [(names[place // 3], place % 3 + 2, text) for place, text in enumerate(reversed(texts))],
     )
 
 
+def test_date_cells_are_told_by_their_format(spark):
+    codes = ["dd/mm/yyyy", "[hh]:mm:ss", '0 "days"', "[Red]0\\d", "0;yyyy", '";"[$-F800]YY']
+    written = (f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for n, code in enumerate(codes, 164))
+    uses = (f"<xf numFmtId='{n}'/>" for n in (0, 14, 46, *range(164, 170)))
+    styles = f"<numFmts>{''.join(written)}</numFmts><cellXfs>{''.join(uses)}</cellXfs>"
+    times = {
+        "0.5": None,
+        "1": datetime(1900, 1, 1),
+        "59": datetime(1900, 2, 28),
+        "61.00000001": datetime(1900, 3, 1, microsecond=1000),
+        "2958465.5": datetime(9999, 12, 31, 12),
+        "2958466": None,
+        "1E+300": None,
+    }
+    by_style = "".join(f'<c s="{style}"><v>45352.25</v></c>' for style in range(9))
+    by_value = "".join(f'<c s="1"><v>{value}</v></c>' for value in times)
+    others = '<c s="1" t="str"><v>45352</v></c><c s="1"><f>A1</f></c>'
+    other_system = {"s": '<row><c s="1"><f>1+1</f><v>2</v></c></row>'}
+    usual_system = {"s": f"<row>{by_style}</row><row>{by_value}{others}</row>"}
+    files = [
+        ("a", workbook(usual_system, styles=styles)),
+        ("b", workbook(other_system, styles=styles, properties='date1904="1"')),
+    ]
+    cells = workbook_entries(frame(spark, files, "file_path string, file_bytes binary"))
+    expected = [(address, datetime(2024, 3, 1, 6)) for address in ("B1", "D1", "I1")]
+    expected += [(f"{column}2", time) for column, time in zip("ABCDEFG", times.values())]
+    dates = cells.where("date_system IS NOT NULL").select("address", "cell_time")
+    assert_same_rows(dates, [*expected, ("A1", datetime(1904, 1, 3))])
+
+
+def test_a_pairs_sheet_is_checked_against_its_own_run_sheet(spark):
+    def sheet(file: str, title: str, rows: list[tuple]) -> list[tuple]:
+        header = "territory_uid", "id", "updated_at", "item_scraped_count"
+        header += "updated_at_last", "item_scraped_count_last"
+        return [
+            cell(f"{column}{number}", value, sheet=title, file=file)
+            for number, row in enumerate([header, *rows], start=1)
+            for column, value in zip("ABCDEF", row)
+        ]
+
+    runs = [("T", 1, 45352, 25), ("T", 2, 45353, 0), ("lone", 3, 45352, 1)]
+    pairs = [(*row, 45353, 0) for row in runs[:2]]
+    cells = sheet("right", "collects", runs) + sheet("right", "pairs", pairs[::-1])
+    cells += sheet("wrong", "collects", runs) + sheet("wrong", "pairs", [pairs[0]] * 3)
+    cells += sheet("no pairs", "collects", [*runs, ("T", 4, 45360, 7)])
+    assert_same_rows(
+        reconcile_pair_sheets(frame(spark, cells, CELLS)),
+        [
+            ("wrong", "sheet", "T", 1, day(1), 25, day(2), 0, 2),
+            ("wrong", "code", "T", 2, day(2), 0, day(2), 0, 1),
+        ],
+    )
+
+
 def test_column_letters():
     assert [column_letters(n) for n in (1, 26, 27, 702, 703, 16384)] == [
         "A", "Z", "AA", "ZZ", "AAA", "XFD"
