@@ -15,6 +15,7 @@ from lullwatch.functions.times import DAY, days
 from lullwatch.operators import detector
 from lullwatch.operators.detector import DEFAULTS, Thresholds
 from lullwatch.operators.normalize import with_territory
+from lullwatch.scale.hot_keys import GroupSizes, group_sizes
 from lullwatch.scale.joins import join_lookup, join_summary
 from lullwatch.scale.ranking import sort_with_position
 from lullwatch.scale.timeline import Timeline, running_sum
@@ -129,8 +130,8 @@ class Stages:
     def _totals_of(self, stage: Callable[["Stages"], DataFrame]) -> DataFrame:
         """The stored summary tells both the join and the sort how large the territories are."""
         stages = self if self._is_shared else Stages.shared(self.runs, self.thresholds)
-        total = stages.summary.agg(F.zeroifnull(F.sum("run_count"))).first()[0]
-        return with_running_total(stage(stages), self.runs, total)
+        sizes = group_sizes(stages.summary, ["territory_uid"], "run_count")
+        return with_running_total(stage(stages), sizes)
 
 
 def sheet_flags(thresholds: Thresholds = DEFAULTS) -> list[Column]:
@@ -142,16 +143,14 @@ def sheet_flags(thresholds: Thresholds = DEFAULTS) -> list[Column]:
     ]
 
 
-def with_running_total(
-    runs: DataFrame, sample_from: DataFrame | None = None, total: int | None = None
-) -> DataFrame:
+def with_running_total(runs: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Add `sum_scrapped`, row by row from each territory's newest run back.
 
     A run with an unknown count gets no total, so it can never pass for the start of a silence,
     but the total carries on past it.
     """
     count = F.col("item_scraped_count")
-    timeline = Timeline.of(runs, ["territory_uid"], newest_first(), sample_from, total)
+    timeline = Timeline.of(runs, ["territory_uid"], newest_first(), sizes=sizes)
     totals = timeline.with_measures(sum_scrapped=running_sum(count)).rows
     return totals.withColumn("sum_scrapped", F.when(count.isNotNull(), F.col("sum_scrapped")))
 

@@ -28,6 +28,13 @@ class Cut(NamedTuple):
     position: str
 
 
+class GroupSizes(NamedTuple):
+    """The number of all rows, and for each hot group as many cuts as it needs, not yet placed."""
+
+    total: int
+    cuts: list[Cut]
+
+
 def find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
 ) -> list[Cut]:
@@ -57,15 +64,15 @@ def find_cuts(
     return [Cut(*row) for row in cuts.collect()]
 
 
-def cuts_from_sizes(groups: DataFrame, keys: Sequence[str], size: str) -> list[Cut]:
-    """`find_cuts` without an order, from a table that already has the `size` of each group."""
+def group_sizes(groups: DataFrame, keys: Sequence[str], size: str) -> GroupSizes:
+    """The hot groups by a table that already has the `size` of each group."""
     total, largest = groups.select(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
-    hot_rows = _hot_rows(groups, total)
-    if largest <= hot_rows:
-        return []
-    hot = groups.where(F.col(size) > hot_rows).select(_group_hash(keys), size).collect()
-    slice_rows = hot_rows / _SLICES_PER_PARTITION
-    return [Cut(group, "") for group, rows in hot for _ in range(int(rows / slice_rows))]
+    hot_rows, cuts = _hot_rows(groups, total), []
+    if largest > hot_rows:
+        hot = groups.where(F.col(size) > hot_rows).select(_group_hash(keys), size)
+        for group, rows in hot.collect():
+            cuts += [Cut(group, "")] * int(_SLICES_PER_PARTITION * rows / hot_rows)
+    return GroupSizes(total, cuts)
 
 
 def is_hot(cuts: Sequence[Cut], keys: Sequence[str]) -> Column:

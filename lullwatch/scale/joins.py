@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.scale.hot_keys import Cut, cuts_from_sizes, find_cuts, is_hot
+from lullwatch.scale.hot_keys import Cut, find_cuts, group_sizes, is_hot
 from lullwatch.sources.scratch import materialize
 
 _KEY_HASH = "_key_hash"
@@ -39,7 +39,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     if not _fits_broadcast(summary):
         summary = materialize(summary, "lookup")
         if not _fits_broadcast(summary):
-            cuts = cuts_from_sizes(summary, keys, size)
+            cuts = group_sizes(summary, keys, size).cuts
             return _join_around(cuts, rows, summary.drop(size), list(keys), "inner")
     return _left_first(rows.join(F.broadcast(summary.drop(size)), list(keys)), rows)
 
@@ -104,7 +104,8 @@ def _left_first(joined: DataFrame, left: DataFrame) -> DataFrame:
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Spark's own test for a broadcast join: its size estimate against the session's limit."""
     spark = rows.sparkSession
-    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    # Spark drops the view behind {rows} afterwards. Without the filter, that would uncache `rows`.
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where("true")).collect()[0].plan
     estimate = re.search(r"sizeInBytes=([\d.E+]+ \w+)", plan)
     limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return estimate is not None and _bytes(estimate[1]) <= limit

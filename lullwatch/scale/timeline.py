@@ -6,7 +6,7 @@ points taken from a sample. Each slice is an ordinary window partition. What a s
 the rest of its group, its *carry*, comes from one aggregated row per slice.
 
 The results are exact for any cut points. Without a hot group this is a plain window; with one,
-the rows are stored once with their slice, and then shuffled once.
+its rows alone are stored with their slice, and then all rows are shuffled once.
 """
 
 from collections import Counter
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lullwatch.scale.hot_keys import Cut, find_cuts, is_hot
+from lullwatch.scale.hot_keys import Cut, GroupSizes, find_cuts, is_hot
 from lullwatch.scale.tuning import integer_array
 from lullwatch.sources.scratch import materialize
 
@@ -102,14 +102,14 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[Column | str],
         sample_from: DataFrame | None = None,
-        total: int | None = None,
+        sizes: GroupSizes | None = None,
     ) -> "Timeline":
         """Group `rows` by `keys` (none for a single group) and sort each group by `order`.
 
         The order is ascending with nulls first, and rows that tie on it must be interchangeable.
         Finding the hot groups takes a count and a sample. If `rows` is costly to compute, pass a
         cheaper frame with the same key and order columns and a like spread as `sample_from`. If
-        the `total` number of its rows is known, the count is saved.
+        the `sizes` of the groups are known, only the rows of the hot ones are sampled.
         """
         keys = tuple(keys)
         sort_keys = {
@@ -117,10 +117,19 @@ class Timeline:
             for i, key in enumerate(order)
         }
         rows = rows.withColumns(sort_keys)
-        source = rows if sample_from is None else sample_from.withColumns(sort_keys)
-        cuts = find_cuts(source, keys, list(sort_keys), total)
+        if sizes is None:
+            source = rows if sample_from is None else sample_from.withColumns(sort_keys)
+            cuts = find_cuts(source, keys, list(sort_keys))
+            hot = is_hot(cuts, keys)
+            hot_rows = rows.where(hot)
+        else:
+            cuts, hot = [], is_hot(sizes.cuts, keys)
+            if sizes.cuts:
+                hot_rows = materialize(rows.where(hot), "hot-rows")
+                cuts = find_cuts(hot_rows, keys, list(sort_keys), sizes.total)
         if cuts:
-            rows = materialize(_with_slice(rows, keys, list(sort_keys), cuts), "slices")
+            sliced = materialize(_with_slice(hot_rows, keys, list(sort_keys), cuts), "slices")
+            rows = sliced.unionByName(rows.where(~hot), allowMissingColumns=True)
         return cls(rows, keys, tuple(sort_keys), bool(cuts))
 
     def with_measures(self, **measures: Measure) -> "Timeline":
