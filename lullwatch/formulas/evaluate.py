@@ -73,15 +73,15 @@ def evaluate_missing(
         left, needed = results.where(waiting).select(F.count("*"), F.count_if(wanted)).first()
         if needed == 0 or left == before:
             break
-        books = results.where(waiting & wanted).select("file_path").distinct()
-        books = materialize(books.withColumn("is_open", F.lit(True)), "workbooks")
-        marked, is_open = join_lookup(results, books, "file_path", "left"), F.isnotnull("is_open")
-        due, rest, nearby = (
-            marked.where(chosen).drop("is_open")
-            for chosen in (waiting & is_open, ~(waiting & is_open), is_open)
-        )
+        nearby, elsewhere = results, results.limit(0)
         if only is not None or before is not None:
-            given = materialize(join_lookup(given, books, "file_path", "left_semi"), "cells")
+            # Few workbooks hold a wanted formula, or need more than one pass.
+            books = results.where(waiting & wanted).select("file_path").distinct()
+            given = materialize(join_lookup(given, books, "file_path", "semi"), "cells")
+            nearby, elsewhere = (
+                join_lookup(results, books, "file_path", how) for how in ("semi", "anti")
+            )
+        due, rest = nearby.where(waiting), nearby.where(~waiting).union(elsewhere)
         grid = given.union(nearby)
         if shapes:
             solved = _solved_by_shape(due, grid, shapes.pop(0))
