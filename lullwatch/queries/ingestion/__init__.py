@@ -10,6 +10,7 @@ from lullwatch.operators.normalize import collect_columns, union_batches
 from lullwatch.plans.loading import load_exports
 from lullwatch.plans.upkeep import CollectStore, quarantine
 from lullwatch.queries.dataset import Dataset
+from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources import exports
 from lullwatch.sources.folders import LOADED, MALFORMED
 
@@ -69,7 +70,9 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_collects_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export folder as runs, without storing them; a bad file is a 'malformed' row."""
     files = exports.read_exports(spark, Dataset(spark, data_dir).restored("export_files"))
-    return exports.export_entries(files).where(F.col("verdict").isin(LOADED, MALFORMED))
+    verdict = F.col("verdict")
+    entries = exports.export_entries(files).where(verdict.isin(LOADED, MALFORMED))
+    return entries.withColumns({n: F.when(verdict == LOADED, F.col(n)) for n in RUN_COLUMNS})
 
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
