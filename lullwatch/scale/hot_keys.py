@@ -18,6 +18,8 @@ _MIN_HOT_GROUP_ROWS = 50_000
 MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# Any place will do for a cut, so its texts are shortened. That bounds the cuts in bytes, too.
+_CUT_CHARS = 256
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -48,6 +50,8 @@ def find_cuts(
         return []
     fraction = min(1.0, _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE / hot_rows)
     step = max(1, round(hot_rows * fraction / _SLICES_PER_PARTITION))
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    order = [F.substring(key, 1, _CUT_CHARS).alias(key) if key in texts else key for key in order]
     in_group = Window.partitionBy("group_hash").orderBy("position")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cuts = (

@@ -71,9 +71,10 @@ class Table:
         rows = self._scan(pointer, folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if "keys" not in pointer:
+        if not pointer.get("keys"):
             return rows
-        return _newest(rows, pointer["keys"]).where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        is_removed = F.col(_REMOVED).eqNullSafe(True)
+        return _newest(rows, pointer["keys"]).where(~is_removed).drop(_VERSION, _REMOVED)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Make `rows` the whole table."""
@@ -114,8 +115,10 @@ class Table:
             if name.startswith("write-") and name not in in_use
         ]
 
-    def _write(self, rows: DataFrame, batch: int | None, dropped: list[str], **notes) -> "Table":
-        pointer = self._pointer() | notes
+    def _write(
+        self, rows: DataFrame, batch: int | None, dropped: list[str], keys: list[str] | None = None
+    ) -> "Table":
+        pointer = self._pointer()
         if batch is not None and pointer["batch"] is not None:
             if batch == pointer["batch"]:
                 return self
@@ -123,6 +126,9 @@ class Table:
                 raise ValueError(f"{self.path} is at batch {pointer['batch']}, past batch {batch}")
         for value in dropped:
             pointer["folders"].pop(value, None)
+        if pointer["folders"] and pointer.get("keys") not in (None, keys):
+            raise ValueError(f"{self.path} only takes upserts by {pointer['keys']}")
+        pointer["keys"] = keys
         for value, folder in self._write_files(rows).items():
             pointer["folders"].setdefault(value, []).append(folder)
         pointer["schema"] = rows.schema.jsonValue()
@@ -138,8 +144,8 @@ class Table:
         """Merge the newest folders while they fill a tier, so a row is rewritten once per tier."""
         newest = slice(-_FOLDERS_PER_TIER, None)
         while len(folders) >= _FOLDERS_PER_TIER and len(set(map(_tier, folders[newest]))) == 1:
-            rows = self._scan(pointer, folders[newest])
-            rows = _newest(rows, pointer["keys"]) if "keys" in pointer else rows.hint("rebalance")
+            rows, keys = self._scan(pointer, folders[newest]), pointer["keys"]
+            rows = _newest(rows, keys) if keys else rows.hint("rebalance")
             folders[newest] = self._write_files(rows, _tier(folders[-1]) + 1).values()
 
     def _scan(self, pointer: dict, folders: list[str]) -> DataFrame:

@@ -55,6 +55,10 @@ def test_upserts_write_only_changes_and_folders_do_not_pile_up(spark, tmp_path,
     assert_same_rows(table.read(), [(ONE, 0), (ONE, 10), *[(TWO, n) for n in range(1, 10)]])
     assert_same_rows(table.read(matching=frame(spark, [(3,), (13,)], "n int")), [(TWO, 3)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="only takes upserts"):
+        table.append(dated_rows(spark))
+    table.replace(table.read().where("n < 2")).upsert(dated_rows(spark, (TWO, 0)), ["n"], 10)
+    assert_same_rows(table.read(), [(TWO, 0), (TWO, 1)])
 
 
 def test_only_partitions_with_many_appends_are_merged(spark, tmp_path, monkeypatch):
