@@ -21,8 +21,8 @@ from lullwatch.llm import texts
 from lullwatch.sources.scratch import materialize
 
 _SEGMENT_VALUES = 1 << 16
-# Probes or candidates that a task holds at once.
-_WORKING_SET = 1 << 19
+# Probes, or segments of candidates, that a task holds at once.
+_WORKING_SET = 1 << 20
 # A hit is one number, with the distance above the code's place, so that hits sort as they rank.
 _PLACE_BITS = 32
 _NO_HIT = np.iinfo(np.int64).max
@@ -111,7 +111,7 @@ class MultiIndex:
             for some in np.array_split(open_queries, probes // _WORKING_SET + 1):
                 buckets = queries[some, segment, None] ^ flips
                 sizes = self._sizes[segment][buckets].sum(axis=1)
-                for start, end in texts.even_runs(sizes, _WORKING_SET):
+                for start, end in texts.even_runs(sizes * queries.shape[1], _WORKING_SET):
                     part = some[start:end]
                     best[part] = self._improved(
                         best[part], queries[part], segment, buckets[start:end]
