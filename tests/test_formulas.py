@@ -99,6 +99,10 @@ def test_chains_across_tiles_with_circles_and_bad_operands(spark, tile_rows):
         ('=UPPER(LEFT(B1))&MID(B1, 2, 2)&RIGHT(B1, 2)&LEN(TRIM(" a  b "))', "Texxt3"),
         ("=C1", 0.0),
         ("=ROUND(1E+27, 2)", 1e27),
+        ('=SUM("3",TRUE)', 4.0),
+        ('=MAX("3",1)', 3.0),
+        ("=AVERAGE(TRUE,3)", 2.0),
+        ('=COUNT("3","a",B1)', 1.0),
     ],
 )
 def test_single_formulas(formula, value):
@@ -125,7 +129,7 @@ def test_errors_are_values(formula, error):
     "formula",
     [
         *("=", "=1+", "=(1", "=1 2", "=NOSUCH(1)", "=IF(1)", "=name", "={1,2}"),
-        *('=SUM("3",TRUE)', '=MAX("3",1)', "=AVERAGE(TRUE,3)", '=AND(TRUE,"a")'),
+        *('=SUM(IF(1,"3"))', '=AND(TRUE,"a")'),
     ],
 )
 def test_unsupported_formulas(formula):
