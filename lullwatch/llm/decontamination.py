@@ -56,6 +56,9 @@ def find_leaks(
 
     Items with the same words count as one, under their smallest id. An item too short for a
     shingle, as a null or empty one is, matches nothing.
+
+    The index has 308 rows per window of an item at a `radius` of 9, 68 at 7 and 4 at 3. For a
+    large benchmark a smaller radius keeps it fit to broadcast, and still finds every exact copy.
     """
     items = _items(benchmark)
     documents = docs.select(_row_key(), "doc_id", "text")
