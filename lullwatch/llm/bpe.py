@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from lullwatch.llm import texts
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 48 << 20
 _BYTES_PER_ENTRY = 120
 _NO_MERGE = np.iinfo(np.uint32).max
 

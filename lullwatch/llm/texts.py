@@ -1,6 +1,7 @@
 """Texts inside tasks: batches of bounded size, and their words as NumPy arrays.
 
 A task never works on more than a few megabytes of text at once, or on one text if that is longer.
+To that end, a session that has not chosen a size for its Arrow batches is given a small one.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+# By default Spark fills a batch with up to 64 MB, and holds several copies of it outside its heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 # Kinds of character. A word is a run of characters of one kind; any other number is a kind, too.
 GAP, LETTER, ALONE = 0, 1, 255
@@ -45,7 +48,7 @@ def map_batches(
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
 
-    return rows.mapInArrow(run, schema)
+    return _in_small_batches(rows).mapInArrow(run, schema)
 
 
 def map_chunks(
@@ -68,7 +71,7 @@ def filter_by_text(
         parts = chunks([pa.record_batch([texts], ["text"])], chunk_bytes)
         return pa.array(np.concatenate([np.zeros(0, bool), *(keeps(p["text"]) for p in parts)]))
 
-    return docs.where(passes(whole_text()))
+    return _in_small_batches(docs).where(passes(whole_text()))
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -213,3 +216,10 @@ def kinds_of(points: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
     present = np.flatnonzero(table)
     table[present] = [kind_of(chr(point)) for point in present]
     return table.take(points)
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
