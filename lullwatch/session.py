@@ -13,9 +13,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         # Recording the Python line behind every expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Lets streams and loops reuse the code that earlier batches have compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Lets Spark clear the checkpoints of finished batches while a stream keeps running.
+        # Lets Spark clear the checkpoints of finished sorts.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("lullwatch").config(map=defaults | (settings or {}))

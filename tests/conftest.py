@@ -19,8 +19,6 @@ def spark():
             # Thousands of tiny jobs: what counts is the cost of planning and compiling them.
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             # A zone with a clock change inside the data, since no result may depend on the zone.
             "spark.sql.session.timeZone": "Europe/Paris",
