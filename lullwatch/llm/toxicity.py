@@ -21,11 +21,12 @@ from lullwatch.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = 7, 6, 5, 4
+# A stem has at least this many letters, and matches words that add an ending of at most that many.
+_STEM_LETTERS, _ENDING_LETTERS = 4, 4
 _SHINGLE_WORDS = 4
 _MIN_DOCUMENTS = 3
-# The share of a term's documents that must be toxic. A stem also matches words never seen.
-_WORD_PRECISION, _STEM_PRECISION = 0.75, 0.97
+# The share of a term's documents that must be toxic.
+_PRECISION = 0.75
 # Intercept and weights of `_features` without any labels: one aimed insult in a short text counts.
 _PRIOR = -4.0, 4.0, 4.0
 _CLAUSE = "struct<start: int, end: int, weight: double>"
@@ -145,11 +146,9 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dic
     def count(batches):
         for chunk in texts.chunks(batches):
             words = _words(chunk["text"])
-            for terms in _terms(words.vocabulary):
-                terms = terms.dictionary_encode()
-                owners, ids = _occurrences(words, terms.indices)
-                toxic = np.bincount(ids, chunk["toxic"].to_numpy()[owners]).astype(int)
-                yield terms.dictionary, np.bincount(ids), toxic
+            terms, owners, ids = _occurrences(words)
+            toxic = np.bincount(ids, chunk["toxic"].to_numpy()[owners]).astype(int)
+            yield terms, np.bincount(ids), toxic
 
     counts = texts.map_batches(sample, count, "term string, seen long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
@@ -161,24 +160,32 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dic
     evidence += (seen - toxic) * F.log((1 - precision) / (1 - toxic_share))
     is_stem = F.col("term").endswith("*")
     telling = (
-        counts.where(toxic >= seen * F.when(is_stem, _STEM_PRECISION).otherwise(_WORD_PRECISION))
+        counts.where(toxic >= seen * _PRECISION)
         # Among n terms, chance alone gives one a log-likelihood ratio of about log(n).
         .where(evidence > log(1 + counts.count()))
         .orderBy(evidence.desc(), is_stem, F.length("term").desc(), "term")
     )
-    clearest = telling.select("term", "toxic", precision.alias("strength")).limit(max_terms)
+    clearest = telling.withColumn("strength", precision).limit(max_terms)
     return _without_needless_stems(clearest.collect())
 
 
 def _without_needless_stems(terms: list[Row]) -> dict[str, float]:
-    """Keep a stem only if it accounts for more documents than any one longer term does."""
-    explained = {
-        (f"{row.term[:length]}*", row.toxic)
-        for row in terms
-        for length in _STEM_LENGTHS
-        if f"{row.term[:length]}*" != row.term
-    }
-    return {row.term: row.strength for row in terms if (row.term, row.toxic) not in explained}
+    """Keep a stem only if the documents that it adds to its main longer term are toxic, too.
+
+    Otherwise one common insult would taint every harmless word that starts like it.
+    """
+    main: dict[str, Row] = {}
+    for row in sorted(terms, key=lambda row: (row.toxic, -row.seen)):
+        word = row.term.removesuffix("*")
+        stems = {f"{word[: len(word) - ending]}*" for ending in range(_ENDING_LETTERS + 1)}
+        main |= dict.fromkeys(stems - {row.term}, row)
+
+    def is_needed(row: Row) -> bool:
+        if (longer := main.get(row.term)) is None:
+            return True
+        return row.toxic - longer.toxic >= max(1, _PRECISION * (row.seen - longer.seen))
+
+    return {row.term: row.strength for row in terms if is_needed(row)}
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, max_labels: int) -> tuple[float, ...]:
@@ -224,24 +231,27 @@ def _kind(character: str) -> int:
 
 
 def _terms(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words themselves, then their stems of each length; null where a word is too short."""
+    """The words themselves, then their stems by length of ending; null where too little is left."""
     lengths = pc.utf8_length(vocabulary)
+    end = pc.max(lengths).as_py() or 0
     stems = [
         pc.if_else(
-            pc.greater_equal(lengths, length),
-            pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, length), length + 1, "*"),
+            pc.greater_equal(lengths, _STEM_LETTERS + ending),
+            pc.utf8_replace_slice(vocabulary, -ending or end, end, "*"),
             None,
         )
-        for length in _STEM_LENGTHS
+        for ending in range(_ENDING_LETTERS + 1)
     ]
     return [vocabulary, *stems]
 
 
-def _occurrences(words: texts.Words, term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term, given each vocabulary entry's term or null."""
-    ids = term_ids.fill_null(-1).to_numpy()[words.ids]
+def _occurrences(words: texts.Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms of some texts, and the distinct pairs of text and term."""
+    forms = _terms(words.vocabulary)
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    ids = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, words.ids]
     pairs = np.sort((words.owners << 32 | ids)[ids >= 0])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    return terms.dictionary, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
 
 def _looked_up(words: pa.Array, table: dict[str, float]) -> np.ndarray:

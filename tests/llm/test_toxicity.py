@@ -68,6 +68,21 @@ def test_insults_and_stems_are_learned_but_not_the_words_of_a_copied_rant(spark)
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
 
 
+def test_rare_inflections_share_a_stem_but_a_harmless_lookalike_does_not(spark):
+    def document(number: int) -> str:
+        inflected = "grumblefitz" + "".join(prose(number, 4))[: 1 + number % 4]
+        extra = {0: "zorx", 5: "zorx", 10: inflected, 1: "zorxite"}.get(number % 15, "")
+        return f"{text(number, 40)} {extra if number < 100 or number % 5 == 0 else ''}"
+
+    rows = [(number, document(number)) for number in range(300)]
+    rows.append((1000, f"{text(1000, 40)} zorxite grumblefitz"))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
+    model = toxicity.fit(documents(spark, rows), frame(spark, labels, LABELS))
+    sentences = ["you zorx", "you grumblefitzyy", "you zorxite", "you grumblefitzography"]
+    scores, _ = model.assess(pa.array(sentences))
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, False, False]
+
+
 def test_odd_rows_are_scored_and_filtered(spark):
     abuse = ". You idiot! I will kill you, you moron. " * 300
     docs = documents(spark, [*ODD_ROWS, (1, text(1, 50_000) + abuse), (2, "Fine. You idiot!")])
