@@ -76,9 +76,12 @@ class Transducer(NamedTuple):
         )
         return Transducer(*(table.reshape(-1, len(Tag)) for table in tables))
 
-    def weigh(self, clause: Iterable[tuple[int, float]]) -> float:
-        """The weight of a clause, from the tag and the strength of each word before its STOP."""
-        state, total = 0, 0.0
+    def weigh(self, clause: Iterable[tuple[int, float]], quoted: bool = False) -> float:
+        """The weight of a clause, from the tag and the strength of each word before its STOP.
+
+        A `quoted` clause continues a quotation that an earlier one opened.
+        """
+        state, total = self.next_state.item(0, Tag.QUOTE) if quoted else 0, 0.0
         for tag, strength in clause:
             if self.output.item(state, tag) == Tag.ATTACK:
                 total += strength * self.weight.item(state, tag)

@@ -54,7 +54,8 @@ class ToxicityModel:
         chosen = np.unique(np.searchsorted(cuts, triggers, side="right"))
         firsts, ends = cuts[chosen - 1], cuts[chosen]
         clauses = (zip(tags[a:b].tolist(), strengths[a:b].tolist()) for a, b in zip(firsts, ends))
-        weights = np.fromiter(map(self.grammar.weigh, clauses), float, len(chosen))
+        quoted = _within_quotation(words, tags, firsts)
+        weights = np.fromiter(map(self.grammar.weigh, clauses, quoted), float, len(chosen))
         firsts, ends, weights = (column[weights > 0] for column in (firsts, ends, weights))
 
         totals = np.bincount(words.owners[firsts], weights, len(values))
@@ -123,6 +124,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return texts.filter_by_text(docs, lambda values: model.assess(values)[0] < threshold)
 
 
+def _within_quotation(words: texts.Words, tags: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a quotation opens before each of these words, and closes within the same line."""
+    is_break = pc.equal(words.vocabulary, "\n").to_numpy(zero_copy_only=False)[words.ids]
+    lines = np.union1d(words.offsets, np.flatnonzero(is_break) + 1)
+    line = np.searchsorted(lines, places, side="right")
+    marks = np.flatnonzero(tags == Tag.QUOTE)
+    at_start, here, at_end = np.searchsorted(marks, [lines[line - 1], places, lines[line]])
+    return ((here - at_start) % 2 == 1) & (at_end > here)
+
+
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """One text per MinHash value, or every word of a much copied rant would seem an insult."""
 

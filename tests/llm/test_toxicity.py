@@ -32,6 +32,10 @@ def weight(sentence: str) -> float:
         ("She said you are an idiot.", 0.15),
         ('The note read "you idiot" in red', 0.15),
         ('He said "hello" to you, idiot', 1),
+        ('The note read "Go away. You idiot. Now." in red', 0.15),
+        ('The note read "Go away." You idiot!', 1),
+        ('The pipe is 5" long. You idiot!', 1),
+        ('The pipe is 5" long.\nYou idiot! I need 6".', 1),
         ("I will kill you", 2),
         ("Je vais te tuer", 2),
         ("I will never hurt you", 0.2),
