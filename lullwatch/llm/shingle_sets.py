@@ -17,7 +17,6 @@ PARITY_LONGS = 16
 SYMBOL_BYTES = 2
 
 _SUMMARY = "doc_id long, size long, digest binary, parity array<long>"
-_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -55,8 +54,7 @@ def sketches(docs: DataFrame, shingle_words: int, hashes: int) -> DataFrame:
         signatures = texts.packed(np.arange(chunk.num_rows + 1) * hashes, symbols)
         return chunk["doc_id"], *_summary(shingles, offsets), signatures
 
-    schema = f"{_SUMMARY}, signature binary"
-    return texts.map_chunks(texts.id_and_text(docs), work, schema, _CHUNK_BYTES)
+    return texts.map_chunks(texts.id_and_text(docs), work, f"{_SUMMARY}, signature binary")
 
 
 def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:

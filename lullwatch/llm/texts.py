@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # By default Spark fills a batch with up to 64 MB, and holds several copies of it outside its heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
@@ -47,6 +47,8 @@ def map_batches(
     def run(batches):
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker lives on between tasks, and would keep its peak size while it idles.
+        pa.default_memory_pool().release_unused()
 
     return _in_small_batches(rows).mapInArrow(run, schema)
 

@@ -242,7 +242,7 @@ def _kind(character: str) -> int:
 
 
 def _terms(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words themselves, then their stems by length of ending; null where too little is left."""
+    """The words themselves, then their stems by length of ending; null where too short."""
     lengths = pc.utf8_length(vocabulary)
     end = pc.max(lengths).as_py() or 0
     stems = [
