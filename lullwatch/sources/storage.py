@@ -70,15 +70,6 @@ def read_file(folder: str, name: str) -> bytes:
         return stream.read()
 
 
-def move_files(source: str, target: str, prefix: str = "") -> None:
-    """Move the visible files of one folder to another on the same file system."""
-    system, inner = locate(target)
-    system.create_dir(inner)
-    for name, info in list(list_folder(source)):
-        if info.is_file and not name.startswith((".", "_")):
-            system.move(info.path, child(inner, prefix + name))
-
-
 @contextmanager
 def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a retried task does no harm."""

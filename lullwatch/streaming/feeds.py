@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lullwatch.functions.times import epoch_micros, from_epoch_micros, period_number
+from lullwatch.functions.times import epoch_micros, from_epoch_micros
 from lullwatch.operators.normalize import union_batches
 from lullwatch.sources.folders import ANY_FILE_AGE, write_files
 from lullwatch.sources.scratch import scratch_folder
-from lullwatch.sources.storage import child, list_folder, move_files, qualified
 from lullwatch.streaming.ingest import ExportIngest
 from lullwatch.streaming.job import StreamJob
 
@@ -34,19 +33,15 @@ def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = 3) -> DataFrame
 
     The job is stopped after every batch and resumed from its checkpoint.
     """
-    wave_of = _waves([(feed.rows, feed.arrival) for feed in feeds], batches)
-    folders = [qualified(job.spark, scratch_folder(job.spark, "feed")) for _ in feeds]
-    for feed, folder in zip(feeds, folders, strict=True):
-        in_waves = feed.rows.withColumn("wave", wave_of(feed.arrival))
-        in_waves.write.partitionBy("wave").parquet(child(folder, "held"))
-        if not any(name.startswith("wave=") for name, _ in list_folder(child(folder, "held"))):
-            # One empty file makes one batch, which is what creates the job's tables.
-            feed.rows.write.parquet(child(folder, "landed"))
+    in_wave = _waves([(feed.rows, feed.arrival) for feed in feeds], batches)
+    landings = [scratch_folder(job.spark, "feed") for _ in feeds]
     for wave in range(batches):
         streams = []
-        for feed, folder in zip(feeds, folders, strict=True):
-            landing = child(folder, "landed")
-            move_files(child(folder, "held", f"wave={wave}"), landing, prefix=f"{wave}-")
+        for feed, landing in zip(feeds, landings, strict=True):
+            arrived = feed.rows.where(in_wave(feed.arrival, wave))
+            # Even an empty first file makes a batch, which is what creates the job's tables.
+            if wave == 0 or not arrived.isEmpty():
+                arrived.write.mode("append").parquet(landing)
             streams.append(read_feed(job.spark, landing, feed.schema))
         job.start(*streams).awaitTermination()
     return job.result()
@@ -54,18 +49,26 @@ def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = 3) -> DataFrame
 
 def replay_exports(job: ExportIngest, files: DataFrame, batches: int = 3) -> DataFrame:
     """`replay` for an archive of export files, which are restored to the job's landing folder."""
-    wave_of = _waves([(files, "exported_at")], batches)
+    in_wave = _waves([(files, "exported_at")], batches)
     for wave in range(batches):
-        write_files(files.where(wave_of("exported_at") == wave), job.landing)
+        write_files(files.where(in_wave("exported_at", wave)), job.landing)
         job.start().awaitTermination()
     return job.result()
 
 
-def _waves(tables: Sequence[tuple[DataFrame, str]], count: int) -> Callable[[str], Column]:
-    """Cut the time that the tables' arrival columns cover into `count` spans, numbered from 0."""
+def _waves(tables: Sequence[tuple[DataFrame, str]], count: int) -> Callable[[str, int], Column]:
+    """Cut the time that the tables' arrival columns cover into `count` spans, numbered from 0.
+
+    Returns the test of a column for one span. It is a plain range, so a scan can prune by it.
+    """
     arrivals = union_batches(*[rows.select(F.col(arrival).alias("at")) for rows, arrival in tables])
     first, last = arrivals.select(
         F.zeroifnull(epoch_micros(F.min("at"))), F.zeroifnull(epoch_micros(F.max("at")))
     ).first()
-    length, origin = (last - first) // count + 1, from_epoch_micros(F.lit(first))
-    return lambda arrival: period_number(F.col(arrival), length, origin)
+    length = (last - first) // count + 1
+
+    def in_wave(arrival: str, wave: int) -> Column:
+        start, end = (from_epoch_micros(F.lit(first + n * length)) for n in (wave, wave + 1))
+        return (F.col(arrival) >= start) & (F.col(arrival) < end)
+
+    return in_wave
