@@ -92,7 +92,7 @@ def check_indicator_formulas(
     is_difference = formula.rlike(rf"\A=\({ADDRESS}-{ADDRESS}\)\z")
     is_flag = formula.rlike(rf'\A=IF\({ADDRESS}(?:=0|>{active_above}), "TRUE", "FALSE"\)\z')
     operands = F.regexp_extract_all(formula, F.lit(ADDRESS), 0)
-    rows = cells.where(is_difference | is_flag).select(
+    rows = formulas = cells.where(is_difference | is_flag).select(
         *CELL_KEY, formula, cached, operands.alias("operands")
     )
     values = cells.select(
@@ -102,9 +102,10 @@ def check_indicator_formulas(
     )
     # A flag has one operand, which then serves as both.
     for name, place in (("first", 1), ("last", -1)):
-        rows = rows.withColumn("operand", F.try_element_at("operands", F.lit(place)))
+        operand = F.try_element_at("operands", F.lit(place))
+        rows, uses = (table.withColumn("operand", operand) for table in (rows, formulas))
         rows = (
-            join_salted(rows, values, [*_SHEET, "operand"], "left")
+            join_salted(rows, values, [*_SHEET, "operand"], "left", sample_from=uses)
             .withColumn(name, F.when(F.isnull("cell"), 0.0).otherwise(F.col("cell.number")))
             .drop("cell")
         )

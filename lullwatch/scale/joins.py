@@ -12,6 +12,11 @@ from lullwatch.sources.scratch import materialize
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
+# Once decoded, a broadcast lookup may take this many times the session's limit.
+_MAX_EXPANSION = 8
+# An estimate below this share of the limit is not worth a job to check it.
+_TRUSTED_SHARE = 0.01
+_BYTES_PER_ROW, _BYTES_PER_COLUMN = 32, 8
 
 
 def join_lookup(
@@ -26,7 +31,7 @@ def join_lookup(
     Spark can only guess at such a size, and would shuffle all of `rows` before it learned better.
     So a lookup that looks too large to broadcast is stored first, which tells its true size.
     """
-    if not _fits_broadcast(lookup):
+    if _estimated_bytes(lookup) > _broadcast_limit(lookup):
         lookup = materialize(lookup, "lookup")
     return join_salted(rows, lookup, keys, how, sample_from)
 
@@ -36,11 +41,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
 
     That tells which keys are hot, so `rows` is neither counted nor sampled.
     """
-    if not _fits_broadcast(summary):
+    if _estimated_bytes(summary) > _broadcast_limit(summary):
         summary = materialize(summary, "lookup")
-        if not _fits_broadcast(summary):
-            cuts = group_sizes(summary, keys, size).cuts
-            return _join_around(cuts, rows, summary.drop(size), list(keys), "inner")
+    if not _fits_broadcast(summary):
+        cuts = group_sizes(summary, keys, size).cuts
+        return _join_around(cuts, rows, summary.drop(size), list(keys), "inner")
     return _left_first(rows.join(F.broadcast(summary.drop(size)), list(keys)), rows)
 
 
@@ -53,8 +58,8 @@ def join_salted(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all rows of a hot key.
 
-    A lookup under the session's broadcast limit is broadcast, and `rows` is not shuffled. Beyond
-    the limit both sides are, and the hot keys of `rows` (or of the cheaper `sample_from`) are
+    A lookup that is small both on disk and in memory is broadcast, and `rows` is not shuffled.
+    Otherwise both sides are, and the hot keys of `rows` (or of the cheaper `sample_from`) are
     salted. The salt comes from the input partition, so it is the same when a task is retried and
     it also separates copies of one row.
     """
@@ -68,6 +73,9 @@ def join_salted(
 def _join_around(
     cuts: list[Cut], rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
 ) -> DataFrame:
+    if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
+        # Left to itself, Spark would trust its estimate and broadcast the lookup after all.
+        lookup = lookup.hint("merge")
     if cuts:
         salts = F.when(is_hot(cuts, keys), max(Counter(cuts).values()) + 1).otherwise(1)
         rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
@@ -102,13 +110,34 @@ def _left_first(joined: DataFrame, left: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Spark's own test for a broadcast join: its size estimate against the session's limit."""
+    """Whether the rows are small by Spark's estimate, and still small once they are decoded.
+
+    The estimate comes from the size of compressed files, and repetitive rows such as the cells of
+    workbooks take a hundred times that in memory.
+    """
+    estimate, limit = _estimated_bytes(rows), _broadcast_limit(rows)
+    if estimate > limit:
+        return False
+    return estimate <= _TRUSTED_SHARE * limit or _decoded_bytes(rows) <= _MAX_EXPANSION * limit
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    """Roughly what the rows take in memory, measured on the executors."""
+    overhead = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)
+    size = F.octet_length(F.struct("*").cast("string")) + overhead
+    return rows.select(F.zeroifnull(F.sum(size))).first()[0]
+
+
+def _estimated_bytes(rows: DataFrame) -> float:
     spark = rows.sparkSession
     # Spark drops the view behind {rows} afterwards. Without the filter, that would uncache `rows`.
     plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where("true")).collect()[0].plan
     estimate = re.search(r"sizeInBytes=([\d.E+]+ \w+)", plan)
-    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return estimate is not None and _bytes(estimate[1]) <= limit
+    return _bytes(estimate[1]) if estimate else float("inf")
+
+
+def _broadcast_limit(rows: DataFrame) -> float:
+    return _bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _bytes(size: str) -> float:
