@@ -3,6 +3,9 @@
 Each pass computes, tile by tile, all formulas whose links lead to values, and hands those values
 to the tiles that wait for them. Every formula adds up its own operands from left to right, so the
 results are the same to the last bit wherever the edges of the tiles fall.
+
+Tables with a row per formula are joined by merging. They compress so well that Spark would
+otherwise take them for small, and broadcast them.
 """
 
 from math import isfinite
@@ -40,7 +43,8 @@ def evaluate_chains(cells: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     results = materialize(map_tiles(tiled, _solve_tile, _RESULT), "chains")
     if not results.where(waiting).isEmpty():
         packed = packed_into_tiles(results.where(waiting), tile_rows).select(*CELL_KEY, "tile")
-        operands = materialize(operands.join(packed, list(CELL_KEY)), "chain-operands")
+        operands = operands.join(packed.hint("merge"), list(CELL_KEY))
+        operands = materialize(operands, "chain-operands")
         results = results.where(~waiting).union(_settle(operands, results))
     return results.select(*CELL_KEY, "number_value", "depth")
 
@@ -76,12 +80,12 @@ def _settle(operands: DataFrame, first_results: DataFrame) -> DataFrame:
         value = F.struct("number_value", "depth", "waiting")
         return results.where(~waiting).select(*CELL_KEY, value).toDF(*_TARGET, "handed")
 
-    needed = operands.select(_TARGET).distinct()
+    needed = operands.select(_TARGET).distinct().hint("merge")
     anchors = materialize(values(first_results).join(needed, _TARGET, "left_semi"), "anchors")
     results = first_results.where(waiting)
     before, left = None, results.count()
     while left not in (0, before):
-        rows = operands.join(results.where(waiting), list(CELL_KEY), "left_semi")
+        rows = operands.join(results.where(waiting).hint("merge"), list(CELL_KEY), "left_semi")
         rows = join_lookup(rows, anchors.union(values(results)), _TARGET, "left", operands)
         solved = map_tiles(rows, _solve_tile, _RESULT)
         results = materialize(results.where(~waiting).union(solved), "chains")

@@ -1,11 +1,28 @@
 """What jobs broadcast, sort and shuffle, which decides how much memory and disk they need."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.operators.cells import check_indicator_formulas
 from tests.support import CELLS, assert_same_rows, cell, frame, settings
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def stored_copies(spark, cells: list[tuple], copies: int, folder):
     """Many workbooks with the same cells, and the size of the few bytes that they compress to."""
     paths = spark.range(copies).select(F.format_string("reviews/%0200d.xlsx", "id"))
@@ -22,3 +39,15 @@ def test_cells_that_are_only_small_on_disk_are_not_broadcast(spark, tmp_path, ca
         assert_same_rows(checked.select("address", "number_value"), [("B1", 7.0)] * 200)
         checked.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_chains_broadcast_neither_cells_nor_formulas(spark, tmp_path, written_plans):
+    book = [cell(f"A{row}", row) for row in range(1, 100)]
+    book += [cell("B1", "=A1+A2"), cell("B9", "=B1+A9")]
+    cells, size = stored_copies(spark, book, 200, tmp_path / "cells")
+    written_plans.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2 * size)}):
+        results = evaluate_chains(cells, tile_rows=4).select("address", "number_value", "depth")
+        assert_same_rows(results, [("B1", 3.0, 1), ("B9", 12.0, 2)] * 200)
+    first_pass, waiting_operands, anchors = written_plans[:3]
+    assert "Broadcast" not in first_pass + waiting_operands + anchors
