@@ -1,7 +1,15 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_changing_defaults = Lock()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return the active session, or start one.
@@ -34,3 +42,24 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
         if sibling.conf.isModifiable(key):
             sibling.conf.set(key, value)
     return sibling
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, give a SQL setting this value unless the session has one of its own.
+
+    Where the blocks of several threads overlap, the value stays until the last one ends.
+    """
+    with _changing_defaults:
+        if applies := (spark, key) in _defaults_in_use or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _defaults_in_use[spark, key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _changing_defaults:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)

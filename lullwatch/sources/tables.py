@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullwatch.session import default_setting
 from lullwatch.sources.storage import child, list_folder, publish_file, qualified, read_file
 
 _POINTER = "_current.json"
@@ -22,6 +23,9 @@ _PARTITION = "partition"
 _VERSION, _REMOVED = "_version", "_removed"
 # This many appended folders are merged into one of the next tier, and so on up.
 _FOLDERS_PER_TIER = 8
+# By default a task sorts all its rows by partition before it writes any. With files kept open it
+# streams them, and sorts only what is left once it has met this many partitions.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -162,7 +166,8 @@ class Table:
             rows.write.parquet(folder)
             return {"": name}
         split = rows.withColumn(_PARTITION, F.col(f"`{self.partition_by}`"))
-        split.write.partitionBy(_PARTITION).parquet(folder)
+        with default_setting(split.sparkSession, *_OPEN_FILES):
+            split.write.partitionBy(_PARTITION).parquet(folder)
         return {
             unquote(entry.removeprefix(f"{_PARTITION}=")): child(name, entry)
             for entry, _ in list_folder(folder)

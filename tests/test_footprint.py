@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.operators.cells import check_indicator_formulas
-from tests.support import CELLS, assert_same_rows, cell, frame, settings
+from lullwatch.plans.loading import load_workbooks
+from tests.support import CELLS, assert_same_rows, cell, frame, settings, workbook
 
 
 @pytest.fixture
@@ -51,3 +52,16 @@ def test_chains_broadcast_neither_cells_nor_formulas(spark, tmp_path, written_pl
         assert_same_rows(results, [("B1", 3.0, 1), ("B9", 12.0, 2)] * 200)
     first_pass, waiting_operands, anchors = written_plans[:3]
     assert "Broadcast" not in first_pass + waiting_operands + anchors
+
+
+def test_decoded_cells_are_stored_without_a_sort(spark, tmp_path, written_plans):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.xlsx").write_bytes(workbook({"s": "<row><c><v>7</v></c></row>"}))
+    # Made up for the test: a file that is no workbook.
+    (tmp_path / "in" / "bad.xlsx").write_bytes(b"damaged")
+    delivery = load_workbooks(spark, tmp_path / "in", tmp_path / "out", with_dates=True)
+    assert_same_rows(delivery.rows().select("address", "cell_value"), [("A1", "7")])
+    assert_same_rows(delivery.malformed_files(), [("bad.xlsx",)])
+    (plan,) = written_plans
+    assert "Sort [" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
