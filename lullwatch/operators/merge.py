@@ -1,20 +1,24 @@
 """Merge new deliveries into stored tables. Doing any of these twice changes no stored value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.runs import nulls_last
 from lullwatch.functions.times import epoch_micros
 from lullwatch.operators.normalize import with_territory
+from lullwatch.scale.tuning import merge_repeats
 from lullwatch.schemas import RUN_COLUMNS
 
 
-def merge_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_runs(stored: DataFrame, incoming: DataFrame, layout: Column | None = None) -> DataFrame:
     """One row per run id, in its newest version, with the `merge_action` that led to it.
 
     An incoming version wins only if it is strictly later. That is a single ordering over both
     sides, so one aggregation does the work of two deduplications and a full join. Runs without
     an id are left out.
+
+    With `layout`, an expression of the id, the same shuffle leaves the runs ready to be written to
+    a table that is partitioned by it.
     """
     versions = (
         stored.select(*RUN_COLUMNS, F.lit(False).alias("is_incoming"))
@@ -28,12 +32,14 @@ def merge_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         "updated_at",
     )
     action = F.when(F.col("is_new"), "inserted").when(F.col("is_incoming"), "updated")
-    return (
-        versions.select("id", "is_incoming", precedence.alias("version"))
-        .groupBy("id")
-        .agg(F.min("version").alias("version"), F.bool_and("is_incoming").alias("is_new"))
-        .select("id", "is_new", "version.*")
-        .select(*RUN_COLUMNS, action.otherwise("kept").alias("merge_action"))
+    ranked = versions.select("id", "is_incoming", precedence).toDF("id", "is_new", "version")
+    merges = {"version": F.min, "is_new": F.bool_and}
+    if layout is None:
+        newest = ranked.groupBy("id").agg(*[merge(n).alias(n) for n, merge in merges.items()])
+    else:
+        newest = merge_repeats(ranked.select(layout.alias("_layout"), "*"), **merges)
+    return newest.select("id", "is_new", "version.*").select(
+        *RUN_COLUMNS, action.otherwise("kept").alias("merge_action")
     )
 
 

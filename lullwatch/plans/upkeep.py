@@ -13,7 +13,7 @@ from lullwatch.operators.quality import with_rejection_reasons
 from lullwatch.operators.replay import alerts_at_cutoffs
 from lullwatch.operators.stages import keep_territories
 from lullwatch.plans.loading import LENIENT, Delivery, ExportRules, load_territory_lists
-from lullwatch.scale.joins import join_skewed
+from lullwatch.scale.joins import join_lookup, join_skewed
 from lullwatch.scale.tuning import computed_once
 from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.exports import EXPORT_SUFFIX
@@ -31,6 +31,7 @@ class CollectStore:
 
     It is partitioned by ranges of ids. New runs have neighbouring ids, so a merge reads and
     rewrites only a few partitions, and it opens only the exports that it has not merged before.
+    Each run is stored with the `merge_action` of the last merge that rewrote its partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24):
@@ -47,8 +48,8 @@ class CollectStore:
         if self._merged_files.exists():
             self._merged_files.replace(self._merged_files.read().limit(0))
         self.without_id.replace(runs.where(F.col("id").isNull()))
-        newest = merge.merge_runs(runs, runs.limit(0)).select(*RUN_COLUMNS, self._id_range)
-        self.collects.replace(newest.hint("rebalance", "id_range"))
+        newest = merge.merge_runs(runs, runs.limit(0), layout=self._id_range)
+        self.collects.replace(newest.select(*RUN_COLUMNS, self._id_range, "merge_action"))
 
     def merge_exports(self, exports: str, rules: ExportRules = LENIENT) -> DataFrame:
         """Merge a folder of exports in, and return the table with each run's `merge_action`.
@@ -65,26 +66,33 @@ class CollectStore:
         nameless = delivery.rows().where(F.col("id").isNull())
         saved = self.without_id.read(like=nameless).select("file_path").distinct()
         self.without_id.append(join_skewed(nameless, saved, "file_path", "left_anti"))
-        actions = self._merge(delivery.rows().where(F.col("id").isNotNull()))
+        touched = self._merge(delivery.rows().where(F.col("id").isNotNull()))
         self._merged_files.append(new.join(delivery.malformed_files(), "file_path", "left_anti"))
-        merged = self.collects.read().join(actions, "id", "left").fillna({"merge_action": "kept"})
-        return merged.select(*RUN_COLUMNS, "merge_action")
+        action = F.when(F.col("id_range").isin(touched), F.col("merge_action"))
+        merged = self.collects.read().select(*RUN_COLUMNS, action.alias("merge_action"))
+        return merged.fillna({"merge_action": "kept"})
 
-    def _merge(self, runs: DataFrame) -> DataFrame:
-        """Apply the runs, and return the `id` and `merge_action` of those that took effect."""
+    def _merge(self, runs: DataFrame) -> list[int]:
+        """Apply the runs, and return the ranges in which any of them took effect."""
 
         def ranges_of(rows: DataFrame) -> list[int]:
             return rows.agg(F.collect_set(self._id_range)).first()[0]
 
         incoming = runs.select(*RUN_COLUMNS, self._id_range)
         rivals = self.collects.read(ranges_of(incoming), incoming, incoming.select("id").distinct())
+        # A stored run wins or loses by its time alone, so the rest of it need not be shuffled.
+        unused = {name: F.lit(None) for name in RUN_COLUMNS if name not in ("id", "updated_at")}
+        rivals = rivals.withColumns(unused)
         changes = merge.merge_runs(rivals, incoming).where(F.col("merge_action") != "kept")
         changes = materialize(changes, "changed-runs")
         touched = ranges_of(changes)
-        others = self.collects.read(touched, like=incoming).join(changes, "id", "left_anti")
-        fresh = changes.select(*RUN_COLUMNS, self._id_range).hint("rebalance", "id_range")
+        outdated = changes.where(F.col("merge_action") == "updated").select("id")
+        stored = self.collects.read(touched, incoming).withColumn("merge_action", F.lit("kept"))
+        others = join_lookup(stored, outdated, "id", "left_anti")
+        fresh = changes.select(*RUN_COLUMNS, self._id_range, "merge_action")
+        fresh = fresh.hint("rebalance", "id_range")
         self.collects.replace_partitions(fresh.unionByName(others), touched)
-        return changes.select("id", "merge_action")
+        return touched
 
 
 class TerritoryStore:

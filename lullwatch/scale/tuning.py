@@ -1,11 +1,13 @@
 """Ways around plans that Spark would otherwise make needlessly slow. None changes a result."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.scale.hot_keys import find_cuts, is_hot
+
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later conditions on a costly derived column from each deriving it again.
@@ -27,6 +29,22 @@ def aggregate_records(rows: DataFrame, keys: list[str], *aggregates: Column) ->
     return rows.groupBy(F.xxhash64(*keys).alias("_prefix"), *keys).agg(*aggregates).drop("_prefix")
 
 
+def merge_repeats(rows: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
+    """One row per key, where keys seldom repeat. The keys are the columns without a merge.
+
+    Combining such rows before a shuffle saves next to nothing, and laying them out for a
+    partitioned table would take a second shuffle. Here a single one groups them and gives each task
+    a range of keys. Only hot keys are combined first, so a merge must accept its own results, as
+    `min` does. `rows` is read several times.
+    """
+    keys = [name for name in rows.columns if name not in merges]
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    if cuts := find_cuts(rows, keys):
+        hot = is_hot(cuts, keys)
+        rows = rows.where(~hot).unionByName(rows.where(hot).groupBy(keys).agg(*merged))
+    return rows.repartitionByRange(*keys).groupBy(keys).agg(*merged)
+
+
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array of any length. `lit` would make one call to the JVM per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

@@ -1,5 +1,7 @@
 """What jobs broadcast, sort and shuffle, which decides how much memory and disk they need."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -7,7 +9,11 @@ from pyspark.sql import functions as F
 from lullwatch.formulas.chains import evaluate_chains
 from lullwatch.operators.cells import check_indicator_formulas
 from lullwatch.plans.loading import load_workbooks
-from tests.support import CELLS, assert_same_rows, cell, frame, settings, workbook
+from lullwatch.plans.upkeep import CollectStore
+from lullwatch.scale import tuning
+from tests.support import CELLS, RUNS, assert_same_rows, cell, frame, run, settings, workbook
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -65,3 +71,28 @@ def test_decoded_cells_are_stored_without_a_sort(spark, tmp_path, written_plans)
     (plan,) = written_plans
     assert "Sort [" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_runs_are_stored_with_one_shuffle_and_read_with_none(spark, tmp_path, written_plans):
+    store = CollectStore(spark, tmp_path / "store", ids_per_range=10)
+    store.fill(frame(spark, [run("T", n, when, 5) for n in (1, 2, 11) for when in (1, 2)], RUNS))
+    assert written_plans[-1].count("Exchange") == 1
+    times = {1: "2024-03-03", 2: "2024-03-02", 3: "2024-03-01"}
+    (tmp_path / "in").mkdir()
+    records = [{"id": run_id, "updated_at": time} for run_id, time in times.items()]
+    (tmp_path / "in" / "a.json").write_text(json.dumps(records))
+    with settings(spark, NO_BROADCAST):
+        store.merge_exports(str(tmp_path / "in")).write.parquet(str(tmp_path / "out"))
+    assert "Exchange" not in written_plans[-1]
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out")).select("id", "territory_uid", "merge_action"),
+        [(1, None, "updated"), (2, "T", "kept"), (3, None, "inserted"), (11, "T", "kept")],
+    )
+
+
+def test_a_hot_key_is_combined_before_repeats_are_merged(spark, eager_slicing, capsys):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, null, id % 999) AS key", "id AS least")
+    merged = tuning.merge_repeats(rows, least=F.min)
+    assert_same_rows(merged, rows.groupBy("key").agg(F.min("least")))
+    merged.explain()
+    assert "partial_min" in capsys.readouterr().out.split("rangepartitioning")[-1]
