@@ -1,9 +1,9 @@
 """Write tables as XLSX files, one workbook per group and one sheet per table.
 
-Spark sorts and numbers the rows and renders them as XML. A Python task only streams that text
-into a zip archive, so memory does not grow with the workbook. A sheet that outgrows the format
-continues in a further workbook, which is a task of its own: no task ever gets more than one
-workbook's worth of a large group.
+Spark sorts and numbers the rows and renders them as XML, each sheet on its own. That text goes
+to its workbook in compressed blocks, and a Python task only streams them into a zip archive. A
+sheet that outgrows the format continues in a further workbook, so no more rows than one sheet can
+hold ever have to be sorted together.
 """
 
 import io
@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from uuid import uuid4
@@ -37,6 +37,13 @@ CURRENT_RUN = "CURRENT.txt"
 _DEFAULT_WIDTH = 22
 # Longer sheets get ZIP64 headers, which let them exceed 2 GiB but which some programs dislike.
 _SMALL_SHEET_CHARS = 1 << 24
+_ROWS_PER_BLOCK = 128
+_BLOCK_CODEC = "zstd"
+_BLOCK = (
+    "_group string, _part bigint, _sheet bigint, _block bigint, "
+    "row_count bigint, size bigint, xml binary"
+)
+_BLOCKS_PER_BATCH = 256
 _WRITTEN = "group string, part bigint, file_path string, row_counts array<bigint>"
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -115,10 +122,13 @@ def write_workbooks(
     in_sheet = Window.partitionBy("_group", "_part", "_sheet").orderBy(*order)
     written = materialize(
         _with_part(rows, counted, order, max_rows)
-        .repartition("_group", "_part")
+        .repartition("_group", "_part", "_sheet")
         .withColumn("_row", (F.row_number().over(in_sheet) + 1).cast("string"))
         .sortWithinPartitions("_group", "_part", "_sheet", *order)
         .select("_group", "_part", "_sheet", row_xml.alias("xml"))
+        .mapInArrow(_pack_rows, _BLOCK)
+        .repartition("_group", "_part")
+        .sortWithinPartitions("_group", "_part", "_sheet", "_block")
         .mapInArrow(write, _WRITTEN),
         "workbooks-written",
     )
@@ -210,11 +220,40 @@ def _xml_text(text: Column) -> Column:
     return F.when(needs_care, F.array_join(F.transform(pieces, notated), "")).otherwise(text)
 
 
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+
+
+def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the XML of each sheet's consecutive rows into numbered, compressed blocks."""
+
+    def blocks() -> Iterator[dict]:
+        for (group, part, sheet), lines in groupby(_tuples(batches), itemgetter(0, 1, 2)):
+            for number, rows in enumerate(batched(map(itemgetter(3), lines), _ROWS_PER_BLOCK)):
+                xml = "".join(rows).encode()
+                yield {
+                    "_group": group,
+                    "_part": part,
+                    "_sheet": sheet,
+                    "_block": number,
+                    "row_count": len(rows),
+                    "size": len(xml),
+                    "xml": pa.compress(xml, _BLOCK_CODEC, asbytes=True),
+                }
+
+    return (pa.RecordBatch.from_pylist(some) for some in batched(blocks(), _BLOCKS_PER_BATCH))
+
+
+def _unpacked(block: tuple) -> tuple[int, str]:
+    """The number of rows in a block, and their XML."""
+    *_, row_count, size, xml = block
+    return row_count, pa.decompress(xml, size, _BLOCK_CODEC, asbytes=True).decode()
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, stem: str, layout: dict[str, dict[str, int]]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for (group, part), book in groupby(rows, itemgetter(0, 1)):
+    for (group, part), book in groupby(_tuples(batches), itemgetter(0, 1)):
         name = _file_name(stem, group, part)
         counts = {}
         with (
@@ -224,9 +263,8 @@ def _write_files(
             for member, xml in _package_parts(list(layout)).items():
                 archive.writestr(member, _PROLOGUE + xml)
             sheets = list(layout.values())
-            for index, lines in groupby(book, itemgetter(2)):
-                row_xml = map(itemgetter(3), lines)
-                counts[index] = _write_sheet(archive, index, sheets[index], row_xml)
+            for index, blocks in groupby(book, itemgetter(2)):
+                counts[index] = _write_sheet(archive, index, sheets[index], map(_unpacked, blocks))
             for index in sorted(set(range(len(sheets))) - set(counts)):
                 counts[index] = _write_sheet(archive, index, sheets[index], iter([]))
         yield pa.record_batch(
@@ -247,7 +285,7 @@ def _file_name(stem: str, group: str, part: int) -> str:
 
 
 def _write_sheet(
-    archive: zipfile.ZipFile, index: int, widths: dict[str, int], rows: Iterator[str]
+    archive: zipfile.ZipFile, index: int, widths: dict[str, int], blocks: Iterator[tuple[int, str]]
 ) -> int:
     columns = "".join(
         f'<col min="{place}" max="{place}" width="{width}" customWidth="1"/>'
@@ -257,18 +295,18 @@ def _write_sheet(
         f'<c r="{column_letters(place)}1" t="inlineStr"><is><t>{escape(name)}</t></is></c>'
         for place, name in enumerate(widths, start=1)
     )
-    count, first_rows, size = 0, [], 0
-    while size <= _SMALL_SHEET_CHARS and (row := next(rows, None)):
-        first_rows.append(row)
-        size += len(row)
+    count, first_blocks, size = 0, [], 0
+    while size <= _SMALL_SHEET_CHARS and (block := next(blocks, None)):
+        first_blocks.append(block)
+        size += len(block[1])
     is_large = size > _SMALL_SHEET_CHARS
     member = archive.open(f"xl/worksheets/sheet{index + 1}.xml", "w", force_zip64=is_large)
     with io.TextIOWrapper(member, encoding="utf-8", newline="") as sheet:
         sheet.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}"><cols>{columns}</cols>')
         sheet.write(f'<sheetData><row r="1">{header}</row>')
-        for row in chain(first_rows, rows):
-            sheet.write(row)
-            count += 1
+        for row_count, xml in chain(first_blocks, blocks):
+            sheet.write(xml)
+            count += row_count
         extent = f"A1:{column_letters(len(widths))}{count + 1}"
         sheet.write(f'</sheetData><autoFilter ref="{extent}"/></worksheet>')
     return count

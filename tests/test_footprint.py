@@ -1,6 +1,8 @@
 """What jobs broadcast, sort and shuffle, which decides how much memory and disk they need."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +13,18 @@ from lullwatch.operators.cells import check_indicator_formulas
 from lullwatch.plans.loading import load_workbooks
 from lullwatch.plans.upkeep import CollectStore
 from lullwatch.scale import tuning
-from tests.support import CELLS, RUNS, assert_same_rows, cell, frame, run, settings, workbook
+from lullwatch.sources.workbook_output import Sheet, write_workbooks
+from tests.support import (
+    CELLS,
+    RUNS,
+    assert_same_rows,
+    cell,
+    frame,
+    run,
+    settings,
+    workbook,
+    workbook_grid,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -96,3 +109,16 @@ def test_a_hot_key_is_combined_before_repeats_are_merged(spark, eager_slicing, c
     assert_same_rows(merged, rows.groupBy("key").agg(F.min("least")))
     merged.explain()
     assert "partial_min" in capsys.readouterr().out.split("rangepartitioning")[-1]
+
+
+def test_the_sheets_of_a_workbook_are_sorted_apart(spark, tmp_path, written_plans):
+    sizes = {"long": 1500, "short": 200}
+    sheets = [Sheet(title, spark.range(size)) for title, size in sizes.items()]
+    manifest = write_workbooks(sheets, F.lit("A"), [F.desc("id")], tmp_path)
+    assert_same_rows(manifest.select("sheet", "row_count"), sizes.items())
+    grids = workbook_grid(Path(manifest.first().file_path).read_bytes())
+    for title, size in sizes.items():
+        expected = enumerate(["id", *reversed(range(size))], start=1)
+        assert list(grids[title].items()) == [((row, 1), (value, None)) for row, value in expected]
+    first_shuffle = re.findall(r"hashpartitioning\(.*?\)", written_plans[-1])[-1]
+    assert "_sheet" in first_shuffle
