@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch.functions.times import monday_of
 from lullwatch.operators.normalize import union_batches
 from lullwatch.plans.loading import Delivery
-from lullwatch.scale.joins import join_lookup
+from lullwatch.scale.joins import join_lookup, join_salted
+from lullwatch.scale.tuning import merge_repeats
 from lullwatch.schemas import RUN_COLUMNS
 from lullwatch.sources.exports import EXPORT_SUFFIX, export_entries, loaded_runs
 from lullwatch.sources.folders import as_text, fetch_files, overlooked_files, stream_files
@@ -85,8 +86,8 @@ class DistinctCollects(StreamJob):
 
     With no bound on lateness, `dropDuplicates` would keep a copy of the whole table in the state
     store. The table itself serves instead: a repeat has the same time as its original, so a batch
-    is compared only with the weeks that it has runs in, and of those only the stored runs whose
-    hash it has are shuffled.
+    is compared only with the weeks that it has runs in. Hashes are compared first, and only the
+    stored runs whose hash the batch has join it in its one shuffle of whole rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -99,12 +100,19 @@ class DistinctCollects(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         weeks = [row.week for row in rows.select("week").distinct().collect()]
-        run = F.struct(*RUN_COLUMNS)
         run_hash = F.xxhash64(*RUN_COLUMNS).alias("run_hash")
-        known = self.collects.read(weeks, like=rows).select(run.alias("known"), run_hash)
-        known = join_lookup(known, rows.select(run_hash).distinct(), "run_hash", "left_semi")
-        new = rows.distinct().join(known, run == F.col("known"), "left_anti")
-        self.collects.append(new.hint("rebalance", "week"), batch)
+        # Runs of one territory have much in common, and compress well side by side.
+        layout = ["week", "territory_uid", "updated_at"]
+        columns = list(dict.fromkeys([*layout, *RUN_COLUMNS]))
+        runs = rows.select(*columns, F.lit(True).alias("is_new"))
+        if stored_weeks := sorted(set(weeks) & set(self.collects.partitions())):
+            stored = self.collects.read(stored_weeks).select("*", run_hash)
+            arrived = rows.where(F.col("week").isin(stored_weeks)).select(run_hash).distinct()
+            repeated = join_lookup(stored.select("run_hash"), arrived, "run_hash", "left_semi")
+            known = join_salted(stored, materialize(repeated, "repeats"), "run_hash", "left_semi")
+            runs = runs.union(known.select(*columns, F.lit(False)))
+        new = merge_repeats(runs, is_new=F.bool_and).where("is_new").select(rows.columns)
+        self.collects.append(new.sortWithinPartitions(layout), batch)
 
     def result(self) -> DataFrame:
         return self.collects.read().drop("week")

@@ -14,6 +14,7 @@ from lullwatch.plans.loading import load_workbooks
 from lullwatch.plans.upkeep import CollectStore
 from lullwatch.scale import tuning
 from lullwatch.sources.workbook_output import Sheet, write_workbooks
+from lullwatch.streaming.ingest import DistinctCollects
 from tests.support import (
     CELLS,
     RUNS,
@@ -122,3 +123,14 @@ def test_the_sheets_of_a_workbook_are_sorted_apart(spark, tmp_path, written_plan
         assert list(grids[title].items()) == [((row, 1), (value, None)) for row, value in expected]
     first_shuffle = re.findall(r"hashpartitioning\(.*?\)", written_plans[-1])[-1]
     assert "_sheet" in first_shuffle
+
+
+def test_a_batch_of_distinct_runs_is_shuffled_once(spark, tmp_path, written_plans):
+    job = DistinctCollects(spark, str(tmp_path))
+    early = [run("T", 1, 1, 5), run(None, None, 1, 2)]
+    # The second of these has the same hash as an early run, since a hash passes over nulls.
+    late = [run("T", 1, 2, 5), run(None, 2, 1, None)]
+    for batch, runs in enumerate([early * 2, early + late * 2]):
+        job.store(frame(spark, runs, RUNS).withColumn("week", F.lit("2024-02-26")), batch)
+        assert len(re.findall(r"Exchange \w+partitioning", written_plans[-1])) == 1
+    assert_same_rows(job.result(), early + late)
