@@ -26,9 +26,10 @@ from lullwatch.functions.runs import (
 )
 from lullwatch.functions.times import days, micros_between
 from lullwatch.operators.normalize import dated, with_territory
-from lullwatch.scale.joins import join_summary
+from lullwatch.scale.joins import join_salted, join_summary
 from lullwatch.scale.tuning import aggregate_records
 from lullwatch.schemas import RUN_COLUMNS
+from lullwatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -114,8 +115,17 @@ def earliest_run(runs: DataFrame) -> DataFrame:
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
-    """The newest dated run of each territory, whole."""
-    latest = _first_run(with_territory(runs), newest_first())
+    """The newest dated run of each territory, whole.
+
+    Picking a whole run takes a sort, and finding the newest time does not. So only the runs at
+    that time are sorted. They are found by a hash; any other run that shares it loses in the sort.
+    """
+    runs = with_territory(runs)
+    moment = F.xxhash64("territory_uid", "updated_at").alias("_moment")
+    newest = runs.groupBy("territory_uid").agg(F.max("updated_at").alias("updated_at"))
+    moments = materialize(newest.select(moment), "newest-times")
+    tied = join_salted(runs.select("*", moment), moments, "_moment", "left_semi")
+    latest = _first_run(tied.drop("_moment"), newest_first())
     return latest.where(F.col("updated_at").isNotNull())
 
 
@@ -171,8 +181,7 @@ def find_candidates(
 
 def _first_run(runs: DataFrame, order: list[Column]) -> DataFrame:
     rest = [name for name in runs.columns if name != "territory_uid"]
-    placed = runs.select(
-        "territory_uid", F.struct(*order).alias("place"), F.struct(*rest).alias("run")
-    )
-    first = aggregate_records(placed, ["territory_uid"], F.min_by("run", "place").alias("run"))
+    # Built before the aggregate, these structs would double the size of each row that it sorts.
+    run = F.min_by(F.struct(*rest), F.struct(*order)).alias("run")
+    first = aggregate_records(runs, ["territory_uid"], run)
     return first.select("territory_uid", "run.*").select(runs.columns)

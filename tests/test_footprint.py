@@ -3,12 +3,14 @@
 import json
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lullwatch.formulas.chains import evaluate_chains
+from lullwatch.operators import detector
 from lullwatch.operators.cells import check_indicator_formulas
 from lullwatch.plans.loading import load_workbooks
 from lullwatch.plans.upkeep import CollectStore
@@ -134,3 +136,12 @@ def test_a_batch_of_distinct_runs_is_shuffled_once(spark, tmp_path, written_plan
         job.store(frame(spark, runs, RUNS).withColumn("week", F.lit("2024-02-26")), batch)
         assert len(re.findall(r"Exchange \w+partitioning", written_plans[-1])) == 1
     assert_same_rows(job.result(), early + late)
+
+
+def test_only_runs_at_the_newest_time_are_sorted_to_find_the_latest(spark):
+    older = [run("T", n, n, 5) for n in range(1, 20)] + [run("T", 0, None, 5)]
+    tied = [run("T", 31, 20, None), run("T", 32, 20, 1), run("T", None, 20, 0)]
+    undated = [run("U", 40, None, 5)]
+    with patch.object(detector, "aggregate_records", wraps=tuning.aggregate_records) as sorting:
+        assert_same_rows(detector.latest_run(frame(spark, older + tied + undated, RUNS)), tied[:1])
+    assert_same_rows(sorting.call_args.args[0], tied + undated)
