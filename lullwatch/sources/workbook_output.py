@@ -120,9 +120,11 @@ def write_workbooks(
     order = [*order, *(F.col(f"`{column}`") for column in slots.values())]
     counted = rows if longest is None else _stacked([longest], group)[0]
     in_sheet = Window.partitionBy("_group", "_part", "_sheet").orderBy(*order)
+    # A stated count keeps Spark from merging these partitions by their compressed size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     written = materialize(
         _with_part(rows, counted, order, max_rows)
-        .repartition("_group", "_part", "_sheet")
+        .repartition(tasks, "_group", "_part", "_sheet")
         .withColumn("_row", (F.row_number().over(in_sheet) + 1).cast("string"))
         .sortWithinPartitions("_group", "_part", "_sheet", *order)
         .select("_group", "_part", "_sheet", row_xml.alias("xml"))
